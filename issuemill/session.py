@@ -19,6 +19,19 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that only save time, and that a running session cannot change.
+STARTUP_SETTINGS = {
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily run compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder for a session that suits the jobs. The master and the resources are left to the cluster."""
+    return SparkSession.builder.appName("issuemill").config(map=SETTINGS | STARTUP_SETTINGS)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SETTINGS`` to a session. Opening a dataset, landing folder or warehouse does this for the caller."""
