@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuemill.analytics.contributors import is_person
 from issuemill.enrichment.verdicts import severity_rank
 from issuemill.functions.dates import completed_days, instant, utc_date
 from issuemill.models.backlog import count_events, event_days, running_backlog
@@ -29,12 +30,11 @@ def monthly_by_label(labelled_issues: DataFrame) -> DataFrame:
 def aging(issues: DataFrame, comments: DataFrame, as_of: datetime) -> DataFrame:
     """The issues open at ``as_of`` per repository and age band, and how many of them have no comment."""
     now = instant(as_of)
-    is_open = (F.col("created_at") < now) & (F.col("closed_at").isNull() | (F.col("closed_at") >= now))
     age = completed_days("created_at", now)
     band = F.when(age < 7, "0-6").when(age < 30, "7-29").when(age < 365, "30-364").otherwise("365+")
     return (
         with_thread_totals(issues, comments)
-        .where(is_open)
+        .where(_is_open_at(now))
         .groupBy("repository", band.alias("age_band"))
         .agg(
             F.count("*").alias("open_issues"),
@@ -44,6 +44,29 @@ def aging(issues: DataFrame, comments: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def stale(issues: DataFrame, comments: DataFrame, as_of: datetime, idle_days: int) -> DataFrame:
+    """The issues open at ``as_of`` on which no person has written for ``idle_days``, and whose turn it is.
+
+    Bots are left out, because their reminders would make an abandoned issue look alive.
+    """
+    now = instant(as_of)
+    written = comments.where(is_person() & (F.col("created_at") < now))
+    last_comment = F.max(F.struct("created_at", "comment_id", "user_id")).alias("last")
+    was_answered = F.col("last").isNotNull() & ~F.equal_null("last.user_id", "user_id")
+    return (
+        with_thread_totals(issues, written, last_comment)
+        .where(_is_open_at(now))
+        .select(
+            "issue_id",
+            "repository",
+            F.when(was_answered, "author").otherwise("maintainers").alias("waiting_on"),
+            F.greatest("created_at", "last.created_at").alias("last_activity_at"),
+        )
+        .withColumn("idle_days", completed_days("last_activity_at", now))
+        .where(F.col("idle_days") >= idle_days)
+    )
+
+
 def triage_queue(issues: DataFrame, severities: DataFrame, length: int) -> DataFrame:
     """Each repository's most pressing unclosed issues: the gravest first, and of those the oldest."""
     candidates = issues.where(F.col("closed_at").isNull()).join(severities, "issue_id")
@@ -79,3 +102,7 @@ def spikes(issues: DataFrame) -> DataFrame:
             (F.sqrt(spread) / BASELINE_DAYS).alias("baseline_stddev"),
         )
     )
+
+
+def _is_open_at(moment: Column) -> Column:
+    return (F.col("created_at") < moment) & (F.col("closed_at").isNull() | (F.col("closed_at") >= moment))

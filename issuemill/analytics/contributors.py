@@ -65,6 +65,33 @@ def top_commenters(comments: DataFrame, places: int) -> DataFrame:
     )
 
 
+def bus_factor(issues: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per repository, the fewest people who together opened and wrote at least half of what people did there.
+
+    People with equal counts form one tier. Counts that differ add up quickly, so n records give fewer than the square
+    root of 2n tiers, and the window stays small for a repository of any size.
+    """
+    each, people = F.col("count"), F.col("people")
+    of_repository = Window.partitionBy("repository")
+    busier_tiers = F.sum(each * people).over(of_repository.orderBy(each.desc())) - each * people
+    still_needed = F.ceil((F.sum(each * people).over(of_repository) / 2 - busier_tiers) / each)
+    return (
+        union_all([issues, comments])
+        .where(is_person())
+        .groupBy("repository", "user_id")
+        .count()
+        .groupBy("repository", each)
+        .agg(F.count("*").alias("people"))
+        .withColumn("needed", F.greatest(F.least(still_needed, people), F.lit(0)))
+        .groupBy("repository")
+        .agg(
+            F.sum(people).alias("contributors"),
+            F.sum(each * people).alias("contributions"),
+            F.sum("needed").alias("bus_factor"),
+        )
+    )
+
+
 def retention(activity: DataFrame) -> DataFrame:
     """Of the people who were first active in a month, how many were active each number of months later."""
     active_months = activity.select("user_id", utc_month("created_at").alias("month")).distinct()

@@ -1,19 +1,26 @@
 """The pace of the discussions under issues."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.analytics.contributors import is_person
 from issuemill.functions.dates import seconds_between
 from issuemill.models.facts import url_owners
-from issuemill.operators.combine import lookup
+from issuemill.operators.combine import lookup, union_all
 from issuemill.operators.quantiles import exact_quantiles
 from issuemill.operators.sequences import with_previous
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_with
+
+# A thread with more comments than this is cut into slices for many tasks to sort.
+LONG_THREAD = 20_000
+
+_THREAD = ["issue_url"]
+_IN_THREAD = ["created_at", "comment_id"]
+_TURN = ["created_at", "user_id"]
 
 
 def first_responses(issues: DataFrame, comments: DataFrame) -> DataFrame:
-    """Each issue's earliest comment by a person other than its author, and the wait for it. ``issues`` is read twice."""
+    """Each issue's first comment by a person other than its author, and the wait for it. ``issues`` is read twice."""
     openings = issues.select("issue_id", "issue_url", F.struct("user_id", "created_at").alias("opening"))
     answers_author = ~F.equal_null("user_id", "opening.user_id") & (F.col("created_at") >= F.col("opening.created_at"))
     earliest = (
@@ -31,20 +38,51 @@ def first_responses(issues: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def reply_gaps(comments: DataFrame) -> DataFrame:
-    """Per thread: its comments, how often the speaker changes, and the longest and the median pause."""
-    keys = ["issue_url"]
-    # Stored because cutting the threads into slices samples them before it reads them.
-    timed = materialize(comments.dropna(subset=[*keys, "created_at"]))
-    is_change = F.col("previous").isNotNull() & ~F.equal_null("user_id", "previous.user_id")
+def reply_gaps(comments: DataFrame, long_thread: int = LONG_THREAD) -> DataFrame:
+    """Per thread: its comments, how often the speaker changes, and the longest and the median pause.
+
+    Ordinary threads take one shuffle. The few long ones take several, but none of them is ever held by one task.
+    """
+    timed = materialize(comments.dropna(subset=[*_THREAD, "created_at"]))
+    sizes = timed.groupBy(*_THREAD).count()
+    long_threads, long_count = materialize_with(sizes.where(F.col("count") > long_thread), F.count("*"))
+    if not long_count:
+        return _pace_of_whole_threads(timed)
+    short, long = (lookup(timed, long_threads, _THREAD, how) for how in ("left_anti", "left_semi"))
+    return union_all([_pace_of_whole_threads(short), _pace_of_sliced_threads(long)])
+
+
+def _pace_of_whole_threads(comments: DataFrame) -> DataFrame:
+    previous = F.lag(F.struct(*_TURN)).over(Window.partitionBy(*_THREAD).orderBy(*_IN_THREAD))
+    return (
+        comments.withColumn("previous", previous)
+        .groupBy(*_THREAD)
+        .agg(
+            F.count("*").alias("comment_count"),
+            F.count_if(_is_speaker_change()).alias("speaker_changes"),
+            F.max(_gap()).alias("longest_gap_seconds"),
+            F.median(_gap()).alias("median_gap_seconds"),
+        )
+    )
+
+
+def _pace_of_sliced_threads(comments: DataFrame) -> DataFrame:
     histogram = materialize(
-        with_previous(timed, keys, ["created_at", "comment_id"], ["created_at", "user_id"])
-        .groupBy(*keys, seconds_between("previous.created_at", "created_at").alias("value"))
-        .agg(F.count("*").alias("frequency"), F.count_if(is_change).alias("speaker_changes"))
+        with_previous(comments, _THREAD, _IN_THREAD, _TURN)
+        .groupBy(*_THREAD, _gap().alias("value"))
+        .agg(F.count("*").alias("frequency"), F.count_if(_is_speaker_change()).alias("speaker_changes"))
     )
-    totals = histogram.groupBy(*keys).agg(
+    totals = histogram.groupBy(*_THREAD).agg(
         F.sum("frequency").alias("comment_count"),
         F.sum("speaker_changes").alias("speaker_changes"),
         F.max("value").alias("longest_gap_seconds"),
     )
-    return totals.join(exact_quantiles(histogram, keys, {"median_gap_seconds": 0.5}), keys, "left")
+    return totals.join(exact_quantiles(histogram, _THREAD, {"median_gap_seconds": 0.5}), _THREAD, "left")
+
+
+def _gap() -> Column:
+    return seconds_between("previous.created_at", "created_at")
+
+
+def _is_speaker_change() -> Column:
+    return F.col("previous").isNotNull() & ~F.equal_null("user_id", "previous.user_id")

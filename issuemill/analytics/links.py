@@ -60,7 +60,7 @@ def influence(issues: DataFrame, comments: DataFrame, iteration_count: int = 20,
 
 
 def _links_between(urls: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Add the ``target`` URL that each mentioned ``number`` stands for. Both ends must be among ``urls``, and differ."""
+    """Add the ``target`` URL of each mentioned ``number``. Both ends must be among ``urls``, and differ."""
     links = mentions.withColumn("target", sibling_url("source", "number")).where(F.col("source") != F.col("target"))
     for end in ("source", "target"):
         links = lookup(links, urls.toDF(end), end, "left_semi")

@@ -38,6 +38,14 @@ def open_issue_aging(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     return backlog.aging(issues, current(bronze, COMMENTS, "issue_url"), as_of)
 
 
+def stale_issues(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, idle_days: int = 90) -> DataFrame:
+    """List the open issues that have gone quiet, and whether the author or the maintainers owe the next word."""
+    bronze = Dataset(spark, data_dir).bronze
+    issues = materialize(current(bronze, ISSUES, "issue_url", "repository", "user_id", "created_at", "closed_at"))
+    comments = current(bronze, COMMENTS, "issue_url", "user_id", "user_type", "created_at")
+    return backlog.stale(issues, comments, as_of, idle_days)
+
+
 def triage_queue(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """List each repository's most pressing open issues by classified severity and age."""
     data = Dataset(spark, data_dir)
@@ -129,6 +137,13 @@ def top_commenters(spark: SparkSession, data_dir: str, places: int = 5) -> DataF
     return contributors.top_commenters(comments, places)
 
 
+def repository_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count on how few people half of each repository's issues and comments depend."""
+    bronze = Dataset(spark, data_dir).bronze
+    issues, comments = (current(bronze, entity, "repository", "user_id", "user_type") for entity in (ISSUES, COMMENTS))
+    return contributors.bus_factor(issues, comments)
+
+
 def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow monthly cohorts of new contributors to see how many come back in later months."""
     return contributors.retention(_activities(Dataset(spark, data_dir).bronze))

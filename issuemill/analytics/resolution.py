@@ -39,7 +39,7 @@ def by_label(labelled_issues: DataFrame) -> DataFrame:
 
 
 def by_severity(issues: DataFrame, comments: DataFrame, severities: DataFrame) -> DataFrame:
-    """Per severity and creation year: the issues, their comments, and the median times to an answer and to the close."""
+    """Per severity and creation year: issues, comments, and the median times to an answer and to the close."""
     keys = ["severity", "created_year"]
     durations = F.create_map(
         F.lit("answer"), seconds_between("created_at", "first_comment_at"), F.lit("close"), _resolution_seconds()
@@ -100,6 +100,7 @@ def survival(issues: DataFrame) -> DataFrame:
     end = F.coalesce("closed_at", load_time_to_instant("ingestion_timestamp"))
     kind = F.when(F.col("is_pull_request"), "pull_request").otherwise("issue")
     of_kind = Window.partitionBy("kind")
+    stays_open = 1 - F.col("closed_count") / F.col("at_risk")
     return (
         issues.where(end >= F.col("created_at"))
         .groupBy(kind.alias("kind"), completed_days("created_at", end).alias("age_days"))
@@ -111,7 +112,7 @@ def survival(issues: DataFrame) -> DataFrame:
             "at_risk",
             "closed_count",
             (F.col("ended") - F.col("closed_count")).alias("censored_count"),
-            F.product(1 - F.col("closed_count") / F.col("at_risk")).over(of_kind.orderBy("age_days")).alias("open_share"),
+            F.product(stays_open).over(of_kind.orderBy("age_days")).alias("open_share"),
         )
     )
 

@@ -1,6 +1,6 @@
 """Both facts summed over the calendar."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import utc_date
@@ -11,14 +11,10 @@ _GRAINS = ("month", "quarter", "year", "total")
 
 def calendar_rollup(issues: DataFrame, comments: DataFrame, dates: DataFrame) -> DataFrame:
     """Events and distinct authors per month, quarter and year of the date dimension, and in total."""
-    created = F.struct(F.lit("issues_created").alias("kind"), F.col("created_at").alias("time"), "user_id")
-    closed = F.struct(F.lit("issues_closed").alias("kind"), F.col("closed_at").alias("time"), F.lit(None).alias("user_id"))
-    events = union_all(
-        [
-            issues.select(F.inline(F.array(created, closed))),
-            comments.select(F.lit("comments_created").alias("kind"), F.col("created_at").alias("time"), "user_id"),
-        ]
-    )
+    author = F.col("user_id")
+    of_issue = F.array(_event("issues_created", "created_at", author), _event("issues_closed", "closed_at", None))
+    of_comment = F.array(_event("comments_created", "created_at", author))
+    events = union_all([issues.select(F.inline(of_issue)), comments.select(F.inline(of_comment))])
     counts = {kind: F.col("kind") == kind for kind in ("issues_created", "issues_closed", "comments_created")}
     counts["weekend_events"] = F.col("is_weekend")
     periods = ["year", "quarter", "month"]
@@ -42,3 +38,7 @@ def calendar_rollup(issues: DataFrame, comments: DataFrame, dates: DataFrame) ->
         .where(F.col("year").isNotNull() | (F.col("grain") == "total"))
         .select("grain", *periods, *counts, "active_users")
     )
+
+
+def _event(kind: str, time: str, author: Column | None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(time).alias("time"), F.lit(author).alias("user_id"))

@@ -1,6 +1,6 @@
 """Estimates from summaries of fixed size. They need one pass over the raw comments and shuffle only the summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import utc_date
@@ -11,8 +11,9 @@ from issuemill.sources.tables import Table
 # 2**14 registers give a standard error under 1% in at most 16 kB. Small sets are held almost exactly, in less.
 REGISTER_BITS = 14
 
-# A frequent-items summary of this many keys miscounts by less than 0.05% of all rows.
+# A frequent-items summary of this many keys miscounts by less than this share of all rows.
 TRACKED_KEYS = 5_000
+COUNT_ERROR = 0.0005
 
 # Summaries from all tasks are merged in this many groups first, so that no one task has to merge them all.
 MERGE_GROUPS = 64
@@ -64,11 +65,15 @@ def heavy_keys(rows: DataFrame, kinds: dict[str, str], share: float) -> DataFram
         F.count("*").alias("total_rows"),
         *(F.expr(f"approx_top_k_accumulate({column}, {TRACKED_KEYS})").alias(kind) for kind, column in kinds.items()),
     )
-    top_of = "approx_top_k_estimate(approx_top_k_combine({}, {}), {})"
-    tops = (F.struct(F.lit(kind).alias("kind"), F.expr(top_of.format(kind, TRACKED_KEYS, most)).alias("top")) for kind in kinds)
+
+    def most_frequent(kind: str) -> Column:
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {TRACKED_KEYS}), {most})")
+        return F.struct(F.lit(kind).alias("kind"), top.alias("top"))
+
+    threshold = (share - COUNT_ERROR) * F.col("total_rows")
     return (
-        partial.agg(F.sum("total_rows").alias("total_rows"), F.array(*tops).alias("tops"))
+        partial.agg(F.sum("total_rows").alias("total_rows"), F.array(*map(most_frequent, kinds)).alias("tops"))
         .select("total_rows", F.inline("tops"))
         .select("kind", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= (share - 0.0005) * F.col("total_rows")))
+        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= threshold))
     )

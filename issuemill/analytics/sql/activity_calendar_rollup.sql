@@ -4,7 +4,9 @@ WITH events AS (
     UNION ALL SELECT 'commented', created_at::DATE, user_id FROM $current_comments
 )
 SELECT
-    CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END AS grain,
+    CASE grouping(year, quarter, month)
+        WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total'
+    END AS grain,
     year, quarter, month,
     count(*) FILTER (kind = 'created') AS issues_created,
     count(*) FILTER (kind = 'closed') AS issues_closed,

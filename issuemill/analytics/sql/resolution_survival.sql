@@ -1,7 +1,8 @@
 WITH ages AS (
     SELECT
         if(json_type(raw_json, '$.pull_request') = 'OBJECT', 'pull_request', 'issue') AS kind,
-        (date_diff('microsecond', created_at, coalesce(closed_at, ingestion_timestamp)) // 86400000000)::INT AS age_days,
+        (date_diff('microsecond', created_at, coalesce(closed_at, ingestion_timestamp)) // 86400000000)::INT
+            AS age_days,
         count(closed_at) AS closed_count,
         count(*) - count(closed_at) AS censored_count
     FROM $current_issues

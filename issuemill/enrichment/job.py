@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from issuemill.enrichment.classifiers import Classifier
 from issuemill.enrichment.verdicts import VERDICT_TYPES, with_verdicts
-from issuemill.sources.scratch import materialize_with
+from issuemill.sources.scratch import Slot
 from issuemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,22 +56,27 @@ def classify(issues: DataFrame, classifier: Classifier) -> Answers:
     return Answers(with_verdicts(classifier.ask(issues.select("issue_id", "title", "body"))))
 
 
-def enrich(warehouse: Warehouse, issues: DataFrame, classifier: Classifier, batch_size: int | None = None) -> Answers:
+def enrich(
+    warehouse: Warehouse,
+    issues: DataFrame,
+    classifier: Classifier,
+    batch_size: int | None = None,
+    slot: Slot | None = None,
+) -> Answers:
     """Classify the pending ones among ``issues``; append the verdicts to the log and the rest to the failures.
 
-    The answers are stored before they are split, so that nobody pays for a call twice. A run that stops before its
-    append has logged nothing and can simply be repeated.
+    The answers are stored before they are split, so that nobody pays for a call twice. A caller that runs the job over
+    and over passes a ``slot`` for them. A run that stops before its append has logged nothing and can be repeated.
     """
-    pending = pending_issues(issues, warehouse.enrichment_log.read(), batch_size)
-    is_valid = F.col("outcome") == "valid"
-    asked = classify(pending, classifier).rows
-    rows, valid, failed = materialize_with(asked, F.count_if(is_valid), F.count_if(~is_valid))
+    asked = classify(pending_issues(issues, warehouse.enrichment_log.read(), batch_size), classifier).rows
+    slot = slot or Slot(warehouse.spark)
+    rows, total, failed = slot.store(asked, F.count("*"), F.count_if(F.col("outcome") != "valid"))
     answers = Answers(rows)
-    if valid:
+    if failed < total:
         warehouse.enrichment_log.append(answers.verdicts)
     if failed:
         warehouse.enrichment_failures.append(answers.failures)
-        log.warning("%d of %d issues got no valid verdict; see the warehouse's enrichment failures", failed, valid + failed)
+        log.warning("%d of %d issues got no valid verdict; see the table enrichment_failures", failed, total)
     return answers
 
 

@@ -1,9 +1,9 @@
-"""Keeping an eye on logged verdicts: which no longer fit their issue, and which a person should look at."""
+"""Keeping an eye on logged verdicts: which no longer fit, how stable they are, and which a person should look at."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuemill.enrichment.verdicts import SEVERITIES
+from issuemill.enrichment.verdicts import SEVERITIES, logged_severities, with_verdicts
 from issuemill.operators.combine import lookup
 from issuemill.operators.ranking import top_per_group
 
@@ -31,6 +31,26 @@ def outdated_verdicts(issues: DataFrame, enrichment_log: DataFrame) -> DataFrame
     )
 
 
+def agreement(enrichment_log: DataFrame, replies: DataFrame) -> DataFrame:
+    """For the logged issues that a model was asked about too: how its first valid verdicts spread over the levels.
+
+    ``share`` is taken within one model and logged severity, so it is 1 on the diagonal if they always agree.
+    """
+    second_opinions = (
+        with_verdicts(replies)
+        .where(F.col("outcome") == "valid")
+        .groupBy("issue_id", "model_name")
+        .agg(F.min_by("severity", F.struct("attempt_no", "call_id")).alias("replied_severity"))
+    )
+    stratum = ["model_name", "logged_severity"]
+    return (
+        second_opinions.join(logged_severities(enrichment_log).toDF("issue_id", "logged_severity"), "issue_id")
+        .groupBy(*stratum, "replied_severity")
+        .agg(F.count("*").alias("issue_count"))
+        .withColumn("share", F.col("issue_count") / F.sum("issue_count").over(Window.partitionBy(*stratum)))
+    )
+
+
 def audit_sample(enrichment_log: DataFrame, per_stratum: int) -> DataFrame:
     """A repeatable sample of issues per model and severity, with the weights that scale it back up.
 

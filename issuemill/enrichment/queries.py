@@ -19,7 +19,8 @@ def enrich_pending_issues(
     """Classify every issue that is not in the log yet, and return the verdicts that were appended."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     job.start_log(warehouse, data.table("issues_enrich"))
-    return job.enrich(warehouse, _issue_texts(data), classifier or RecordedReplies(data.table("model_replies"))).verdicts
+    classifier = classifier or RecordedReplies(data.table("model_replies"))
+    return job.enrich(warehouse, _issue_texts(data), classifier).verdicts
 
 
 def enrich_retry_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 3) -> DataFrame:
@@ -74,6 +75,12 @@ def enrichment_outdated(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversight.outdated_verdicts(_issue_texts(data), data.table("issues_enrich"))
 
 
+def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare new replies with the verdicts already logged for the same issues, to see how stable severities are."""
+    data = Dataset(spark, data_dir)
+    return oversight.agreement(data.table("issues_enrich"), data.table("model_replies"))
+
+
 def enrichment_audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 25) -> DataFrame:
     """Draw a repeatable sample of classified issues per model and severity, for a person to check."""
     return oversight.audit_sample(Dataset(spark, data_dir).table("issues_enrich"), per_stratum)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.payload import evaluated_once, json_type, parse_whole
+from issuemill.functions.payload import json_type, parse_whole
 from issuemill.functions.text import or_empty
+from issuemill.operators.columns import with_column_once
 
 # The severity levels, gravest first.
 SEVERITIES = ("critical", "high", "medium", "low")
@@ -40,7 +41,7 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     return (
-        replies.withColumn("reply", evaluated_once(parse_whole("reply_text")))
+        with_column_once(replies, "reply", parse_whole("reply_text"))
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(F.col("outcome") == "valid", value) for name, value in values.items()})
         .drop("reply")

@@ -8,24 +8,15 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, for a costly column that is filtered on later.
-
-    Spark pushes a filter through a projection by copying the projected expression into it, so a text would be parsed
-    again for every field that a filter or join mentions. It pushes nothing through a generator.
-    """
-    return F.explode(F.array(value))
+def is_whole_json(text: Column | str) -> Column:
+    """Whether the whole text is exactly one well-formed JSON value."""
+    return _is_sealed(_parse_sealed(text), text)
 
 
 def parse_whole(text: Column | str) -> Column:
-    """The JSON value in ``text`` as a variant, or null unless the whole text is exactly one well-formed value.
-
-    Spark's parser stops after the first value and ignores what follows, so two records glued together would pass.
-    The text is therefore parsed as the head of an array that must go on with the text's own hash.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.variant_get(sealed, "$[0]", "variant"))
+    """The JSON value in ``text`` as a variant, or null unless the whole text is exactly one well-formed value."""
+    intact = F.filter(F.array(_parse_sealed(text)), lambda parsed: _is_sealed(parsed, text))
+    return F.variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
 def json_type(value: Column) -> Column:
@@ -47,7 +38,7 @@ def extract_fields(text: Column | str, shapes: Mapping[str, str]) -> Column:
         parent, _, name = path.rpartition(".")
         members.setdefault(parent, []).append(f"`{name}` {shape}")
     fields = members.pop("", []) + [f"`{parent}` struct<{', '.join(inner)}>" for parent, inner in members.items()]
-    return evaluated_once(F.from_json(text, ", ".join(fields), _STANDARD_JSON))
+    return F.from_json(text, ", ".join(fields), _STANDARD_JSON)
 
 
 def to_integer(text: Column) -> Column:
@@ -66,3 +57,15 @@ def to_time(text: Column) -> Column:
 def element_ids(elements: Column) -> Column:
     """The ``id`` of every element of a JSON array, null where an element has none."""
     return F.transform(elements, lambda element: F.get_json_object(element, "$.id"))
+
+
+def _parse_sealed(text: Column | str) -> Column:
+    """The text parsed as the head of an array that goes on with the text's own hash.
+
+    Spark's parser stops after the first value and ignores what follows, so two records glued together would pass.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _is_sealed(parsed: Column, text: Column | str) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))

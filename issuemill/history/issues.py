@@ -1,30 +1,9 @@
-"""How issues changed between loads.
+"""How issues changed between loads. Every function takes versions: one row per issue and load."""
 
-Every function takes versions: one row per issue and load. A window over an issue therefore holds no more rows than
-there were loads, however many copies of the issue bronze has.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TRACKED_COLUMNS = ("state", "title", "milestone_id", "locked")
-
-
-def state_periods(versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """One row per unbroken period in which the ``tracked`` columns kept their values. The last has no ``valid_to``."""
-    values = F.struct(*tracked)
-    return (
-        versions.withColumn("is_change", ~values.eqNullSafe(F.lag(values).over(_in_load_order())))
-        .where("is_change")
-        .select(
-            "issue_id",
-            F.col("ingestion_timestamp").alias("valid_from"),
-            F.lead("ingestion_timestamp").over(_in_load_order()).alias("valid_to"),
-            *tracked,
-        )
-    )
+from issuemill.history.periods import in_load_order
 
 
 def label_changes(versions: DataFrame) -> DataFrame:
@@ -33,7 +12,7 @@ def label_changes(versions: DataFrame) -> DataFrame:
     changes = F.create_map(F.lit("added"), F.array_except(now, before), F.lit("removed"), F.array_except(before, now))
     return (
         versions.where(now.isNotNull())
-        .withColumn("label_ids_before", F.lag(now).over(_in_load_order()))
+        .withColumn("label_ids_before", F.lag(now).over(in_load_order("issue_id")))
         .select("issue_id", "ingestion_timestamp", F.explode(changes).alias("change", "changed_ids"))
         .select("issue_id", "ingestion_timestamp", F.explode("changed_ids").alias("label_id"), "change")
         .where(F.col("label_id").isNotNull())
@@ -46,7 +25,7 @@ def with_transitions(versions: DataFrame) -> DataFrame:
     Versions in any state other than open or closed are kept, but neither start nor end a transition.
     """
     is_known = F.col("state").isin("open", "closed")
-    earlier = _in_load_order().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_load_order("issue_id").rowsBetween(Window.unboundedPreceding, -1)
     previous = F.last(F.when(is_known, F.struct("state", "ingestion_timestamp")), ignorenulls=True).over(earlier)
     direction = F.when(F.col("state") == "closed", "closed").otherwise("reopened")
     return versions.withColumn("previous", previous).select(
@@ -54,7 +33,3 @@ def with_transitions(versions: DataFrame) -> DataFrame:
         F.when(is_known & (F.col("state") != F.col("previous.state")), direction).alias("transition"),
         F.col("previous.ingestion_timestamp").alias("previous_observed_at"),
     )
-
-
-def _in_load_order() -> WindowSpec:
-    return Window.partitionBy("issue_id").orderBy("ingestion_timestamp")

@@ -1,13 +1,19 @@
 """What each load did to the warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuemill.functions.dates import load_time
+from issuemill.history.periods import in_load_order
 from issuemill.models import silver
 from issuemill.models.entities import Entity
 from issuemill.operators.combine import lookup
 from issuemill.sources.bronze import Bronze
 
+_EFFECTS = ("inserted", "newer", "unchanged", "outdated")
+
 
 def change_summary(bronze: Bronze, entity: Entity) -> DataFrame:
     """Per load, how many records were new, and how many newer, equally old or older than their previous version."""
@@ -18,7 +24,7 @@ def change_summary(bronze: Bronze, entity: Entity) -> DataFrame:
     )
     # Inside a struct, a missing time is the lowest and equals another missing one.
     age = F.struct("updated_at")
-    age_before = F.lag(age).over(Window.partitionBy(entity.key).orderBy("ingestion_timestamp"))
+    age_before = F.lag(age).over(in_load_order(entity.key))
     effect = (
         F.when(F.col(entity.key).isNull(), "no_id")
         .when(F.col("age_before").isNull(), "inserted")
@@ -33,14 +39,34 @@ def change_summary(bronze: Bronze, entity: Entity) -> DataFrame:
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.when(F.col("effect") == "no_id", F.col("copies")).otherwise(0)).alias("null_ids"),
-            *(F.count_if(F.col("effect") == name).alias(name) for name in ("inserted", "newer", "unchanged", "outdated")),
+            *(F.count_if(F.col("effect") == name).alias(name) for name in _EFFECTS),
+        )
+        .withColumn("fact_rows", F.sum("inserted").over(in_load_order("entity")))
+    )
+
+
+def freshness(bronze: Bronze, entity: Entity, fresh_from: datetime) -> DataFrame:
+    """Per file: its last load, that load's rows next to those of the one before, and whether it is too long ago.
+
+    Only the lineage columns are read.
+    """
+    loads = bronze.table(entity.name).groupBy(*silver.LINEAGE).count()
+    return (
+        loads.withColumn("count_before", F.lag("count").over(in_load_order("source_file")))
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("load_count"),
+            F.max("ingestion_timestamp").alias("last_loaded_at"),
+            F.max_by("count", "ingestion_timestamp").alias("last_rows"),
+            F.max_by("count_before", "ingestion_timestamp").alias("previous_rows"),
         )
-        .withColumn("fact_rows", F.sum("inserted").over(Window.partitionBy("entity").orderBy("ingestion_timestamp")))
+        .withColumn("is_stale", F.col("last_loaded_at") < load_time(fresh_from))
+        .select(F.lit(entity.name).alias("entity"), "*")
     )
 
 
 def vanished_records(bronze: Bronze, entity: Entity) -> DataFrame:
-    """The current records whose file was loaded again without them. Merges never delete, so the facts still hold them."""
+    """The current records whose file was loaded again without them. Merges never delete, so the facts keep them."""
     newest_first = Window.partitionBy("source_file").orderBy(F.desc("ingestion_timestamp"))
     superseded_loads = (
         bronze.table(entity.name)

@@ -1,10 +1,11 @@
 """The history of a dataset's loads."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.history import issues, loads
+from issuemill.history.periods import unchanged_periods
 from issuemill.models import backlog, silver
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES
 from issuemill.operators.combine import union_all
@@ -14,8 +15,16 @@ from issuemill.sources.warehouse import Warehouse
 
 def issue_state_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the periods in which each issue had one state, title, milestone and lock."""
-    versions = silver.versions(Dataset(spark, data_dir).bronze, ISSUES, *issues.TRACKED_COLUMNS)
-    return Warehouse(spark, warehouse_dir).gold("issue_state_history").replace(issues.state_periods(versions))
+    tracked = ("state", "title", "milestone_id", "locked")
+    periods = unchanged_periods(silver.versions(Dataset(spark, data_dir).bronze, ISSUES, *tracked), "issue_id", tracked)
+    return Warehouse(spark, warehouse_dir).gold("issue_state_history").replace(periods)
+
+
+def user_name_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the periods in which each user had one name, type and admin flag, so that old names can be traced."""
+    versions = silver.user_versions(Dataset(spark, data_dir).bronze)
+    periods = unchanged_periods(versions, "user_id", ("username", "type", "site_admin"))
+    return Warehouse(spark, warehouse_dir).gold("user_name_history").replace(periods)
 
 
 def issue_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +38,14 @@ def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(loads.change_summary(bronze, entity) for entity in (ISSUES, COMMENTS))
 
 
+def source_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 7, 1), max_age_days: int = 30
+) -> DataFrame:
+    """Show when each file was loaded last and how its size changed, to notice extracts that stopped or shrank."""
+    bronze, fresh_from = Dataset(spark, data_dir).bronze, as_of - timedelta(days=max_age_days)
+    return union_all(loads.freshness(bronze, entity, fresh_from) for entity in ENTITIES)
+
+
 def vanished_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records that the warehouse still holds although newer full extracts no longer contain them."""
     bronze = Dataset(spark, data_dir).bronze

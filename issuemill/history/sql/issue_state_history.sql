@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY issue_id ORDER BY ingestion_timestamp)
-        - row_number() OVER (PARTITION BY issue_id, state, title, milestone_id, locked ORDER BY ingestion_timestamp) AS run
+        - row_number() OVER (PARTITION BY issue_id, state, title, milestone_id, locked ORDER BY ingestion_timestamp)
+            AS run
     FROM $issue_versions
 ),
 periods AS (

@@ -24,12 +24,13 @@ def terms() -> Column:
 
 
 def learn_rules(issues: DataFrame, places: int, min_issues: int) -> DataFrame:
-    """From ``terms`` and ``label_names``: per ``word``, the best labels among those on at least ``min_issues`` issues."""
+    """From ``terms`` and ``label_names``: each ``word``'s best labels among those on at least ``min_issues``."""
     label_name = F.explode("label_names").alias("label_name")
     candidates = issues.select(label_name).groupBy("label_name").count().where(F.col("count") >= min_issues)
     occurrences = issues.select(F.explode("terms").alias("word"), "label_names")
     with_word = occurrences.groupBy("word").agg(F.count("*").alias("with_word"))
-    with_both = occurrences.select("word", label_name).groupBy("word", "label_name").agg(F.count("*").alias("with_both"))
+    labelled = occurrences.select("word", label_name)
+    with_both = labelled.groupBy("word", "label_name").agg(F.count("*").alias("with_both"))
     rules = lookup(lookup(with_both, candidates, "label_name", "left_semi"), with_word, "word").select(
         "word", "label_name", (F.col("with_both") / (F.col("with_word") + _DOUBT)).alias("score")
     )

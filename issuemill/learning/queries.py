@@ -1,6 +1,5 @@
-"""Each model trained and applied on a dataset. How well it did on the later issues is written to the log."""
+"""Each model trained and applied on a dataset. Its score on the later issues is logged and kept in the warehouse."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,13 @@ from issuemill.enrichment.verdicts import logged_severities
 from issuemill.learning import closing, forecast, label_rules, topics
 from issuemill.learning.features import is_held_out
 from issuemill.learning.severity import SeverityModel
+from issuemill.learning.storage import report_score
 from issuemill.models.entities import ISSUES, LABELS
 from issuemill.models.silver import current
 from issuemill.sources.dataset import Dataset
 from issuemill.sources.scratch import materialize, materialize_with
 from issuemill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 TRAIN_BEFORE = datetime(2024, 1, 1)
 
 
@@ -26,7 +24,8 @@ def learn_severity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Train a severity model on the logged verdicts, save it, and classify all issues with the saved copy."""
-    data, model_folder = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).model("severity")
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    model_folder = warehouse.model("severity")
     split = F.when(F.isnull("severity"), "unlabeled").when(is_held_out(train_before), "test").otherwise("train")
     issues = materialize(
         current(data.bronze, ISSUES, "title", "body", "created_at")
@@ -40,15 +39,20 @@ def learn_severity(
         scored.select("issue_id", "split", "logged_severity", "predicted_severity", "confidence"),
         F.avg(F.when(F.col("split") == "test", is_right.cast("int"))),
     )
-    log.info("Severity model: test accuracy %s", accuracy)
+    report_score(warehouse, "severity", "accuracy", accuracy)
     return predictions
 
 
 def learn_label_suggestions(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE, places: int = 3, min_issues: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    train_before: datetime = TRAIN_BEFORE,
+    places: int = 3,
+    min_issues: int = 5,
 ) -> DataFrame:
     """Suggest labels for later issues from the text of earlier ones."""
-    bronze = Dataset(spark, data_dir).bronze
+    bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
     texts = materialize(
         current(bronze, ISSUES, "title", "body", "created_at", "label_ids").select(
             "issue_id", "label_ids", label_rules.terms(), is_held_out(train_before).alias("held_out")
@@ -58,7 +62,7 @@ def learn_label_suggestions(
     issues = materialize(texts.join(names, "issue_id"))
     rules = label_rules.learn_rules(issues.where(~F.col("held_out")), places, min_issues)
     suggestions = materialize(label_rules.suggest(issues.where("held_out"), rules, places))
-    log.info("Label suggestions: hit rate of the first suggestion %s", label_rules.hit_rate(suggestions, issues))
+    report_score(warehouse, "label_rules", "hit_rate", label_rules.hit_rate(suggestions, issues))
     return suggestions
 
 
@@ -66,12 +70,13 @@ def learn_close_within_30_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Predict from what a later issue said when it was opened whether it would be closed within 30 days."""
-    bronze, model_folder = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir).model("closing")
+    bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
+    model_folder = warehouse.model("closing")
     columns = ("title", "body", *closing.TRAITS, "created_at", "closed_at", "ingestion_timestamp")
     outcomes = materialize(closing.observed_outcomes(current(bronze, ISSUES, *columns), days=30))
     closing.train(outcomes.where(~is_held_out(train_before)), model_folder)
     predictions = closing.predict(outcomes.where(is_held_out(train_before)), model_folder)
-    log.info("Closing model: area under the ROC curve %s", closing.area_under_curve(predictions))
+    report_score(warehouse, "closing", "area_under_roc", closing.area_under_curve(predictions))
     return predictions.withColumnRenamed("label", "closed_in_30_days")
 
 

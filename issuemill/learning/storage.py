@@ -1,11 +1,17 @@
-"""Saving fitted models. Each goes to a new subfolder, so a stopped save leaves the previous model usable."""
+"""Saving fitted models and their scores. A stopped save leaves the previous model usable."""
 
+import logging
 from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.sql import functions as F
 
 from issuemill.sources.commits import commits, committing
 from issuemill.sources.files import Folder
+from issuemill.sources.frames import constant_frame
+from issuemill.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 Model = TypeVar("Model", bound=MLReadable)
 
@@ -21,3 +27,12 @@ def load_model(model_class: type[Model], folder: Folder) -> Model:
     if not editions:
         raise FileNotFoundError(f"No model has been saved to {folder.uri}.")
     return model_class.load(folder.child(f"{editions[-1].folder_name}/model"))
+
+
+def report_score(warehouse: Warehouse, model: str, metric: str, score: float | None) -> None:
+    """Log how a model did on held-out issues, and add that to the audit table ``model_scores``."""
+    log.info("Model %s: %s is %s", model, metric, score)
+    row = constant_frame(
+        warehouse.spark, F.lit(model), F.lit(metric), F.lit(score).cast("double"), F.current_timestamp()
+    )
+    warehouse.audit("model_scores").append(row.toDF("model", "metric", "score", "scored_at"))

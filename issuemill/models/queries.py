@@ -37,10 +37,14 @@ def silver_issues_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.publish("silver_issues_labels", silver.issues_labels(Dataset(spark, data_dir).bronze))
 
 
+def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the authors embedded in issues and comments, each as they were loaded last."""
+    return silver.publish("silver_users", silver.users(Dataset(spark, data_dir).bronze))
+
+
 def dim_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the most recently loaded details of every author of an issue or comment."""
-    users = silver.publish("silver_users", silver.users(Dataset(spark, data_dir).bronze))
-    return Warehouse(spark, warehouse_dir).gold("dim_users").replace(users)
+    return Warehouse(spark, warehouse_dir).gold("dim_users").replace(silver_users(spark, data_dir))
 
 
 def dim_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -61,6 +65,12 @@ def dim_issues_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return Warehouse(spark, warehouse_dir).gold("dim_issues_labels").replace(silver.label_pairs(issues))
 
 
+def fact_issues_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the issue fact from all of bronze, as is needed after a change to how its columns are derived."""
+    issues = silver.current(Dataset(spark, data_dir).bronze, ISSUES, *facts.ISSUE_INPUTS)
+    return Warehouse(spark, warehouse_dir).gold("fact_issues").replace(facts.issue_facts(issues))
+
+
 def fact_comments_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the comment fact from all of bronze, resolving every comment against today's issues."""
     bronze = Dataset(spark, data_dir).bronze

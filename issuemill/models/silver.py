@@ -4,7 +4,7 @@ Parsing is the largest cost of almost every job, so each function takes the colu
 only those. A value that is missing, JSON null or not convertible to its type is null.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from issuemill.functions.dates import load_time_to_instant
 from issuemill.functions.payload import extract_fields
 from issuemill.functions.text import repository_of
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, Entity, Field
+from issuemill.operators.columns import with_column_once
 from issuemill.operators.combine import union_all
 from issuemill.operators.ranking import first_per_group, greatest_per_group
 from issuemill.sources.bronze import Bronze
@@ -28,23 +29,18 @@ _USER_TIE_BREAKERS = ("source_file", "username", "type", "site_admin")
 
 def extracted(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
     """The bronze rows with a struct ``payload`` of the still unconverted values behind ``columns``."""
-    fields = [entity.fields[name] for name in columns if name in entity.fields]
-    shapes = {field.path: field.shape for field in fields}
-    return bronze.table(entity.name).withColumn("payload", extract_fields("raw_json", shapes))
+    return with_column_once(bronze.table(entity.name), "payload", _payload(entity, columns))
 
 
-def rows(bronze: Bronze, entity: Entity, *columns: str, strict: bool = False) -> DataFrame:
-    """One typed row per bronze row. ``columns`` are fields of the entity, bronze columns, or ``repository``.
-
-    With ``strict``, reading a value of the wrong type raises an error that names its file.
-    """
-    return extracted(bronze, entity, *columns).select(*(_typed(entity, name, strict) for name in columns))
+def rows(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
+    """One typed row per bronze row. ``columns`` are fields of the entity, bronze columns, or ``repository``."""
+    return extracted(bronze, entity, *columns).select(*(_typed(entity, name) for name in columns))
 
 
 def current(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
     """The id and ``columns`` of each record as it was loaded last. Rows without an id are no record.
 
-    A later load wins even if it brings an older copy. On a stream, a record is emitted again whenever a row of it comes.
+    A later load wins even if it brings an older copy. A stream emits a record again whenever a row of it comes.
     """
     return _greatest(bronze, entity, [entity.key], ["ingestion_timestamp", *_ORDER_IN_LOAD], columns)
 
@@ -60,8 +56,12 @@ def without_id(bronze: Bronze, entity: Entity) -> DataFrame:
 
 
 def records(bronze: Bronze, entity: Entity, strict: bool = False) -> DataFrame:
-    """The silver view of an entity: all its published columns with lineage, for every bronze row."""
-    return rows(bronze, entity, *entity.published, *LINEAGE, strict=strict)
+    """The silver view of an entity: all its published columns with lineage, for every bronze row.
+
+    With ``strict``, reading a value of the wrong type raises an error that names its file.
+    """
+    parsed = bronze.table(entity.name).withColumn("payload", _payload(entity, entity.published))
+    return parsed.select(*(_typed(entity, name, strict) for name in entity.published), *LINEAGE)
 
 
 def label_pairs(issues: DataFrame) -> DataFrame:
@@ -102,6 +102,12 @@ def users(bronze: Bronze) -> DataFrame:
     return latest_users(authors(bronze))
 
 
+def user_versions(bronze: Bronze) -> DataFrame:
+    """Each known user's details in each load that mentions them."""
+    known = authors(bronze).where(F.col("user_id").isNotNull())
+    return first_per_group(known, ["user_id", "ingestion_timestamp"], [*map(F.asc_nulls_last, _USER_TIE_BREAKERS)])
+
+
 VIEWS: dict[str, Callable[[Bronze], DataFrame]] = {
     **{f"silver_{entity.name}": partial(records, entity=entity) for entity in ENTITIES},
     "silver_issues_labels": issues_labels,
@@ -115,19 +121,29 @@ def publish(name: str, view: DataFrame) -> DataFrame:
     return view
 
 
+def publish_all(bronze: Bronze) -> None:
+    for name, view in VIEWS.items():
+        publish(name, view(bronze))
+
+
 def is_inconvertible(field: Field) -> Column:
     """Over ``extracted`` rows: whether the field has a value that its type cannot take."""
     text = F.col(f"payload.{field.path}")
     return text.isNotNull() & field.convert(text).isNull()
 
 
-def _greatest(bronze: Bronze, entity: Entity, keys: list[str], order: list[str], columns: tuple[str, ...]) -> DataFrame:
+def _greatest(bronze: Bronze, entity: Entity, keys: list[str], order: list[str], columns: Iterable[str]) -> DataFrame:
     wanted = [name for name in dict.fromkeys(columns) if name not in keys]
     keyed = rows(bronze, entity, *dict.fromkeys(keys + order + wanted)).where(F.col(entity.key).isNotNull())
     return greatest_per_group(keyed, keys, order, wanted)
 
 
-def _typed(entity: Entity, name: str, strict: bool) -> Column:
+def _payload(entity: Entity, columns: Iterable[str]) -> Column:
+    fields = (entity.fields[name] for name in columns if name in entity.fields)
+    return extract_fields("raw_json", {field.path: field.shape for field in fields})
+
+
+def _typed(entity: Entity, name: str, strict: bool = False) -> Column:
     field = entity.fields.get(name)
     if field is None:
         return repository_of().alias(name) if name == "repository" else F.col(name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.operators.combine import lookup, union_all
-from issuemill.sources.scratch import Iterations, materialize, materialize_with
+from issuemill.sources.scratch import Slot, materialize, materialize_with
 
 EDGES_PER_SALT = 250_000
 
@@ -19,10 +19,10 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
     Every iteration doubles the distance that a pointer spans, so a chain of n links needs log2(n) of them. As long as
     any chain is unfinished, an iteration finishes some node; once one finishes none, only cycles are left.
     """
-    iterations = Iterations(pointers.sparkSession)
+    slot = Slot(pointers.sparkSession)
     unfinished = F.count_if(~F.col("finished"))
     first_hop = {"root": F.col("target"), "hops": F.lit(1).cast("bigint"), "finished": F.lit(False)}
-    state, remaining = iterations.store(pointers.withColumns(first_hop), unfinished)
+    state, remaining = slot.store(pointers.withColumns(first_hop), unfinished)
     remaining_before = None
     while remaining not in (0, remaining_before):
         onward = state.select(F.col("source").alias("root"), F.struct("root", "hops", "finished").alias("onward"))
@@ -34,7 +34,7 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
             F.coalesce("onward.finished", F.lit(True)).alias("finished"),
         )
         remaining_before = remaining
-        state, remaining = iterations.store(union_all([state.where("finished"), advanced]), unfinished)
+        state, remaining = slot.store(union_all([state.where("finished"), advanced]), unfinished)
     return state.select(
         "source", "target", *(F.when(F.col("finished"), F.col(name)).alias(name) for name in ("root", "hops"))
     )
@@ -46,14 +46,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). They never add to the number of edges, and shorten long paths geometrically.
     """
-    iterations = Iterations(edges.sparkSession)
+    slot = Slot(edges.sparkSession)
     downward = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("neighbour")
     )
-    links, unsettled = iterations.store(downward.distinct(), F.count("*"))
+    links, unsettled = slot.store(downward.distinct(), F.count("*"))
     while unsettled:
-        links, _ = iterations.store(_large_star(links), F.count("*"))
-        links, unsettled = iterations.store(_small_star(links), F.count_if("moved"))
+        links, _ = slot.store(_large_star(links), F.count("*"))
+        links, unsettled = slot.store(_small_star(links), F.count_if("moved"))
     return links.select("node", F.col("neighbour").alias("component"))
 
 
@@ -91,7 +91,7 @@ def page_rank(edges: DataFrame, iteration_count: int, damping: float) -> DataFra
     nodes, node_count = materialize_with(_degrees(edges), F.count("*"))
     routes = _salted_routes(edges, nodes, damping).repartition("source", "salt").sortWithinPartitions("source", "salt")
     routes.persist()
-    iterations = Iterations(edges.sparkSession)
+    slot = Slot(edges.sparkSession)
     inflows, total_inflow = nodes.select("node", "salts", F.lit(0.0).alias("inflow")), 0.0
 
     def score():
@@ -107,7 +107,7 @@ def page_rank(edges: DataFrame, iteration_count: int, damping: float) -> DataFra
                 .groupBy(F.col("target").alias("node"), F.col("target_salts").alias("salts"))
                 .agg(F.sum(score() * F.col("share")).alias("inflow"))
             )
-            inflows, total_inflow = iterations.store(passed_on, F.sum("inflow"))
+            inflows, total_inflow = slot.store(passed_on, F.sum("inflow"))
     finally:
         routes.unpersist()
     return nodes.join(inflows, "node", "left").select("node", score().alias("score"), "weight_in")

@@ -38,8 +38,8 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap_micros: int, count
     """Join the spans of a group that overlap or lie at most ``gap_micros`` apart.
 
     Spans and results have the columns ``session_start``, ``session_end`` and the one named ``count``, so earlier
-    results can be merged with later spans. Callers reduce their events to one span per time bucket first, which bounds a window by
-    the number of buckets.
+    results can be merged with later spans. Callers reduce their events to one span per time bucket first, which bounds
+    a window by the number of buckets.
     """
     in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

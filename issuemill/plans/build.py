@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import CALENDAR, Calendar
 from issuemill.models import backlog, dimensions, facts, lifecycle, silver
-from issuemill.models.entities import COMMENTS, ISSUES, LABELS, MILESTONES
+from issuemill.models.entities import COMMENTS, ISSUES, Entity
 from issuemill.operators.combine import union_all
 from issuemill.plans import merges
-from issuemill.quality.star_schema import QualityReport, checked_ids, run_checks
+from issuemill.quality.star_schema import QualityReport, checked_lists, run_checks
 from issuemill.session import concurrently
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.scratch import materialize
@@ -31,37 +31,40 @@ GOLD_TABLES = DIMENSIONS + FACTS + MARTS
 def build(
     warehouse: Warehouse,
     bronze: Bronze,
+    full_refresh: bool = False,
     calendar: Calendar = CALENDAR,
     after_stage: Callable[[str], None] = lambda stage: None,
 ) -> QualityReport:
     """Build every model, even if checks fail, and return the checks' results for the caller to act on.
 
+    A ``full_refresh`` ignores what is stored and reads all of bronze, as does the first build.
     ``after_stage`` is told when ``dimensions``, ``fact_issues``, ``fact_comments`` and ``marts`` are stored.
     """
-    spark = warehouse.spark
-    new = {entity.name: merges.unmerged(warehouse, bronze, entity) for entity in (ISSUES, COMMENTS)}
-    new_rows = Bronze(lambda entity: new[entity].table(entity))
+    incremental = not full_refresh and all(warehouse.gold(name).exists() for name in DIMENSIONS + FACTS)
+    update = _StarUpdate(warehouse, bronze, incremental)
 
     new_issues, *_ = concurrently(
-        spark,
-        partial(_store_bridge, warehouse, new_rows),
-        partial(_store_users, warehouse, new_rows),
+        warehouse.spark,
+        update.store_bridge,
+        update.store_users,
+        *(partial(merges.set_aside, warehouse, update.new_rows, entity) for entity in (ISSUES, COMMENTS)),
         lambda: warehouse.gold("dim_labels").replace(dimensions.labels(bronze)),
         lambda: warehouse.gold("dim_milestones").replace(dimensions.milestones(bronze)),
-        lambda: warehouse.gold("dim_dates").replace(dimensions.dates(spark, calendar)),
-        lambda: [silver.publish(name, view(bronze)) for name, view in silver.VIEWS.items()],
+        lambda: warehouse.gold("dim_dates").replace(dimensions.dates(warehouse.spark, calendar)),
+        partial(silver.publish_all, bronze),
     )
     after_stage("dimensions")
-    merges.apply_delta(warehouse, ISSUES, new_rows, facts.issue_facts(new_issues.drop("label_ids")))
+    issues = update.store_fact(ISSUES, facts.issue_facts(new_issues))
     after_stage("fact_issues")
-    merges.merge_comments(warehouse, bronze)
+    new_comments = silver.current(update.new_rows, COMMENTS, *facts.COMMENT_INPUTS)
+    update.store_fact(COMMENTS, facts.comment_facts(new_comments, issues))
     after_stage("fact_comments")
 
     star = {name: warehouse.gold(name).read() for name in DIMENSIONS + FACTS}
     report, *_ = concurrently(
-        spark,
+        warehouse.spark,
         lambda: run_checks(warehouse, star | _checked_silver(warehouse, bronze, star)),
-        lambda: warehouse.gold("mart_backlog_daily").replace(backlog.daily_backlog(star["fact_issues"], (), calendar)),
+        lambda: warehouse.gold("mart_backlog_daily").replace(backlog.daily_backlog(issues, calendar=calendar)),
         partial(_store_lifecycle, warehouse, star),
     )
     after_stage("marts")
@@ -91,20 +94,36 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _store_bridge(warehouse: Warehouse, new_rows: Bronze) -> DataFrame:
-    """Replace the bridge, giving reloaded issues their present labels. Returns those issues, parsed and stored."""
-    issues = materialize(silver.current(new_rows, ISSUES, *facts.ISSUE_INPUTS, "label_ids"))
-    bridge = warehouse.gold("dim_issues_labels")
-    kept = [bridge.read().join(issues, "issue_id", "left_anti")] if bridge.exists() else []
-    bridge.replace(union_all([silver.label_pairs(issues), *kept]))
-    return issues
+class _StarUpdate:
+    """Stores the tables that are made of issues and comments, from the ``new_rows`` and what was stored before."""
 
+    def __init__(self, warehouse: Warehouse, bronze: Bronze, incremental: bool):
+        self._warehouse = warehouse
+        self._incremental = incremental
+        unmerged = {entity.name: merges.unmerged(warehouse, bronze, entity) for entity in (ISSUES, COMMENTS)}
+        self.new_rows = Bronze(lambda entity: unmerged[entity].table(entity)) if incremental else bronze
 
-def _store_users(warehouse: Warehouse, new_rows: Bronze) -> None:
-    """Replace the user dimension. Its old rows stand in for all the earlier loads that they won against."""
-    users = warehouse.gold("dim_users")
-    known = [users.read()] if users.exists() else []
-    users.replace(silver.latest_users(union_all([silver.authors(new_rows), *known])))
+    def store_bridge(self) -> DataFrame:
+        """Replace the bridge, giving reloaded issues their present labels. Returns those issues, parsed and stored."""
+        issues = materialize(silver.current(self.new_rows, ISSUES, *facts.ISSUE_INPUTS, "label_ids"))
+        bridge = self._warehouse.gold("dim_issues_labels")
+        kept = [bridge.read().join(issues, "issue_id", "left_anti")] if self._incremental else []
+        bridge.replace(union_all([silver.label_pairs(issues), *kept]))
+        return issues.drop("label_ids")
+
+    def store_users(self) -> None:
+        """Replace the user dimension. Its old rows stand in for all the earlier loads that they won against."""
+        users = self._warehouse.gold("dim_users")
+        known = [users.read()] if self._incremental else []
+        users.replace(silver.latest_users(union_all([silver.authors(self.new_rows), *known])))
+
+    def store_fact(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """Store the fact rows made of the new rows. Returns the whole fact."""
+        fact = merges.fact_table(self._warehouse, entity)
+        if not self._incremental:
+            return fact.replace(rows)
+        fact.merge(rows, [entity.key])
+        return fact.read()
 
 
 def _store_lifecycle(warehouse: Warehouse, star: dict[str, DataFrame]) -> None:
@@ -117,7 +136,7 @@ def _checked_silver(warehouse: Warehouse, bronze: Bronze, star: dict[str, DataFr
 
     For issues and comments the merges have stored both, which spares parsing all of bronze in every build.
     """
-    models = {f"silver_{entity.name}": checked_ids(bronze, entity) for entity in (LABELS, MILESTONES)}
+    models = checked_lists(bronze)
     for entity in (ISSUES, COMMENTS):
         parts = (star[f"fact_{entity.name}"], merges.set_aside_table(warehouse, entity).read())
         models[f"silver_{entity.name}"] = union_all(part.select(entity.key) for part in parts)

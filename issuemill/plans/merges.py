@@ -34,33 +34,35 @@ def unmerged(warehouse: Warehouse, bronze: Bronze, entity: Entity) -> Bronze:
     return bronze.loaded_after(fact_table(warehouse, entity).high_water_mark())
 
 
+def set_aside(warehouse: Warehouse, new: Bronze, entity: Entity) -> None:
+    """Keep the rows of ``new`` that have no id. They are merged by file and load, so none is ever doubled.
+
+    This must come before the merge of the fact, which moves the mark past these rows.
+    """
+    set_aside_table(warehouse, entity).merge(silver.without_id(new, entity), silver.LINEAGE)
+
+
 def merge_issues(warehouse: Warehouse, bronze: Bronze, extra_columns: Sequence[str] = ()) -> None:
     """Merge the newly loaded issues. ``extra_columns`` widen the fact, and stay null in rows that are not merged."""
     new = unmerged(warehouse, bronze, ISSUES)
-    apply_delta(warehouse, ISSUES, new, facts.issue_facts(silver.current(new, ISSUES, *facts.ISSUE_INPUTS, *extra_columns)))
+    set_aside(warehouse, new, ISSUES)
+    issues = silver.current(new, ISSUES, *facts.ISSUE_INPUTS, *extra_columns)
+    fact_table(warehouse, ISSUES).merge(facts.issue_facts(issues), [ISSUES.key])
 
 
-def merge_comments(warehouse: Warehouse, bronze: Bronze) -> None:
-    """Merge the newly loaded comments, each resolved against the stored issue fact.
+def merge_comments(warehouse: Warehouse, bronze: Bronze, issues: DataFrame) -> None:
+    """Merge the newly loaded comments, each resolved against the ``issue_id`` and ``issue_url`` of all ``issues``.
 
     A comment that comes before its issue stays an orphan until it is loaded again or ``repair_orphans`` runs.
     """
     new = unmerged(warehouse, bronze, COMMENTS)
+    set_aside(warehouse, new, COMMENTS)
     comments = silver.current(new, COMMENTS, *facts.COMMENT_INPUTS)
-    apply_delta(warehouse, COMMENTS, new, facts.comment_facts(comments, fact_table(warehouse, ISSUES).read()))
-
-
-def apply_delta(warehouse: Warehouse, entity: Entity, new: Bronze, delta: DataFrame) -> None:
-    """Merge ``delta``, the fact rows made of ``new``, and set the rest of ``new`` aside.
-
-    The fact comes last because it moves the mark. Set-aside rows are merged by file and load, so none is ever doubled.
-    """
-    set_aside_table(warehouse, entity).merge(silver.without_id(new, entity), silver.LINEAGE)
-    fact_table(warehouse, entity).merge(delta, [entity.key])
+    fact_table(warehouse, COMMENTS).merge(facts.comment_facts(comments, issues), [COMMENTS.key])
 
 
-def repair_orphans(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
-    """Give the orphans in the comment fact their issue if it has come since. Returns the outcome for each orphan.
+def repair_orphans(warehouse: Warehouse, bronze: Bronze, issues: DataFrame) -> DataFrame:
+    """Give the orphans in the comment fact their issue if it is among ``issues`` now. Returns each orphan's outcome.
 
     The fact keeps no URL, so that is read from bronze again, from the oldest load that left an orphan onwards.
     """
@@ -70,7 +72,7 @@ def repair_orphans(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
     )
     recent = bronze.loaded_since(datetime.fromisoformat(oldest_load) if oldest_load else datetime.max)
     located = orphans.join(silver.current(recent, COMMENTS, "issue_url"), "comment_id", "left")
-    resolved = materialize(facts.with_issue_id(located, fact_table(warehouse, ISSUES).read()))
+    resolved = materialize(facts.with_issue_id(located, issues))
     is_repaired = F.col("issue_id").isNotNull()
     fact.merge(resolved.where(is_repaired).drop("issue_url"), [COMMENTS.key])
     return resolved.select("comment_id", "issue_url", "issue_id", is_repaired.alias("repaired"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from issuemill.enrichment.classifiers import RecordedReplies
 from issuemill.functions.dates import utc_date
+from issuemill.models import silver
+from issuemill.models.entities import ISSUES
 from issuemill.plans import build, merges
 from issuemill.plans.daily import run_daily
 from issuemill.plans.lifecycle_refresh import refresh_lifecycle
@@ -115,8 +117,8 @@ def fact_comments_merge(
     """Maintain the comment fact through several runs, each resolving new comments against the issues known by then."""
     bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
     for run_at in run_times:
-        merges.merge_issues(warehouse, bronze.loaded_before(run_at))
-        merges.merge_comments(warehouse, bronze.loaded_before(run_at))
+        known = bronze.loaded_before(run_at)
+        merges.merge_comments(warehouse, known, silver.current(known, ISSUES, "issue_url"))
     return warehouse.gold("fact_comments").read()
 
 
@@ -136,9 +138,9 @@ def fact_issues_new_column(
 
 def orphan_comment_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Attach the comments that were merged before their issue arrived, without rebuilding the comment fact."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
     fact_comments_merge(spark, data_dir, warehouse.path)
-    return merges.repair_orphans(warehouse, Dataset(spark, data_dir).bronze)
+    return merges.repair_orphans(warehouse, bronze, silver.current(bronze, ISSUES, "issue_url"))
 
 
 def merge_delta_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
+-- Landed lines have their fields sorted by name, which decides between records that tie on updated_at.
 WITH landed AS (
     SELECT
         entity,
-        unnest(records)::VARCHAR AS raw_json,
+        json_normalize(unnest(records))::VARCHAR AS raw_json,
         TIMESTAMP '2025-07-09' AS ingestion_timestamp,
         'raw/' || entity || '/' || url_encode(repository) AS source_file
     FROM (

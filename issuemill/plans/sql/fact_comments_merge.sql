@@ -14,6 +14,8 @@ merged AS (
     GROUP BY ALL
 ),
 settled AS (
-    SELECT comment_id, min(issue_id) AS issue_id FROM merged LEFT JOIN issues_then USING (run_at, issue_url) GROUP BY ALL
+    SELECT comment_id, min(issue_id) AS issue_id
+    FROM merged LEFT JOIN issues_then USING (run_at, issue_url)
+    GROUP BY ALL
 )
 SELECT f.* REPLACE (settled.issue_id AS issue_id) FROM $fact_comments_full_refresh f JOIN settled USING (comment_id)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.operators.combine import union_all
+from issuemill.sources.frames import constant_frame
 
 CHECK_COLUMNS = ("model", "column_name", "check_type")
 
@@ -71,7 +72,7 @@ def report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFram
     found = violations(models, checks)
     failures = F.when(F.col("check_type") == "unique", 1).otherwise(F.col("row_count"))
     all_checks = F.flatten(_checks_by_domain(checks, _domains(checks)))
-    declared = found.sparkSession.range(0, 1, numPartitions=1).select(F.inline(all_checks), F.lit(0).alias("failures"))
+    declared = constant_frame(found.sparkSession, F.inline(all_checks), F.lit(0).alias("failures"))
     return (
         union_all([found.withColumn("failures", failures), declared])
         .groupBy(*CHECK_COLUMNS)

@@ -69,3 +69,10 @@ def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     bronze = Dataset(spark, data_dir).bronze
     issues = materialize(silver.current(bronze, ISSUES, "issue_url", "repository", "comments"))
     return reconciliation.comment_count_mismatches(issues, silver.current(bronze, COMMENTS, "issue_url"))
+
+
+def orphan_comment_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why comments have no issue, and name the issue where only its URL has changed."""
+    bronze = Dataset(spark, data_dir).bronze
+    comments, issues = (silver.current(bronze, entity, "issue_url") for entity in (COMMENTS, ISSUES))
+    return reconciliation.orphan_threads(comments, issues, silver.rows(bronze, ISSUES, "issue_id", "issue_url"))

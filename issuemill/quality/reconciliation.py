@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.models.facts import with_thread_totals
+from issuemill.models.facts import url_owners, with_thread_totals
 
 
 def comment_count_mismatches(issues: DataFrame, comments: DataFrame) -> DataFrame:
@@ -14,3 +14,20 @@ def comment_count_mismatches(issues: DataFrame, comments: DataFrame) -> DataFram
         .where(~F.col("reported").eqNullSafe(F.col("loaded")))
         .withColumn("missing", F.col("reported") - F.col("loaded"))
     )
+
+
+def orphan_threads(comments: DataFrame, issues: DataFrame, issue_rows: DataFrame) -> DataFrame:
+    """The URLs whose comments belong to none of the current ``issues``, each with the ``cause``.
+
+    * ``no_url``: the comments name no issue.
+    * ``url_changed``: one of all the loaded ``issue_rows`` had this URL, as before a repository is renamed.
+    * ``issue_not_loaded``: no issue ever had it.
+    """
+    threads = comments.groupBy("issue_url").agg(F.count("*").alias("comment_count"))
+    former_owners = url_owners(issue_rows.dropna(subset="issue_id")).withColumnRenamed("issue_id", "former_issue_id")
+    cause = F.when(F.isnull("issue_url"), "no_url").when(F.isnull("former_issue_id"), "issue_not_loaded")
+    return (
+        threads.join(url_owners(issues), "issue_url", "left_anti")
+        .join(former_owners, "issue_url", "left")
+        .select("issue_url", cause.otherwise("url_changed").alias("cause"), "former_issue_id", "comment_count")
+    )

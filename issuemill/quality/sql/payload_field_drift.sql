@@ -3,7 +3,9 @@ WITH objects AS (
     FROM $all_payloads
     WHERE json_type(raw_json) = 'OBJECT'
 ),
-fields AS (SELECT *, unnest(json_keys(raw_json)) AS field_name, unnest(json_type(raw_json, '$.*')) AS kind FROM objects),
+fields AS (
+    SELECT *, unnest(json_keys(raw_json)) AS field_name, unnest(json_type(raw_json, '$.*')) AS kind FROM objects
+),
 counts AS (
     SELECT
         entity,

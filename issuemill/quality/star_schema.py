@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import date_keys
 from issuemill.models import dimensions, facts, silver
-from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, Entity
+from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, LABELS, MILESTONES, Entity
+from issuemill.operators.combine import union_all
 from issuemill.quality import checks
 from issuemill.quality.checks import Key, not_null, relationship, unique
+from issuemill.session import concurrently
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.scratch import materialize
 from issuemill.sources.warehouse import Warehouse
@@ -81,12 +83,19 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Quality
 
 def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, DataFrame]:
     """The checked columns of every model, straight from bronze, for checking data without building a warehouse."""
-    issue_times, comment_times = facts.ISSUE_EVENTS.values(), facts.COMMENT_EVENTS.values()
-    issues = materialize(silver.current(bronze, ISSUES, "issue_url", "user_id", "milestone_id", "label_ids", *issue_times))
-    comments = silver.current(bronze, COMMENTS, "issue_url", "user_id", *comment_times)
-    user_ids = silver.rows(bronze, ISSUES, "user_id").union(silver.rows(bronze, COMMENTS, "user_id")).distinct()
+    issue_columns = ("issue_url", "user_id", "milestone_id", "label_ids", *facts.ISSUE_EVENTS.values())
+    issues, issue_rows, comment_rows = concurrently(
+        spark,
+        lambda: materialize(silver.current(bronze, ISSUES, *issue_columns)),
+        lambda: materialize(silver.rows(bronze, ISSUES, "issue_id", "user_id")),
+        lambda: materialize(silver.rows(bronze, COMMENTS, "comment_id", "user_id")),
+    )
+    comments = silver.current(bronze, COMMENTS, "issue_url", "user_id", *facts.COMMENT_EVENTS.values())
+    user_ids = union_all([issue_rows, comment_rows]).select("user_id").distinct()
     return {
-        **{f"silver_{entity.name}": checked_ids(bronze, entity) for entity in ENTITIES},
+        "silver_issues": checked_ids(issue_rows, ISSUES),
+        "silver_comments": checked_ids(comment_rows, COMMENTS),
+        **checked_lists(bronze),
         "silver_users": user_ids,
         "dim_users": user_ids,
         "dim_dates": dimensions.dates(spark),
@@ -98,11 +107,18 @@ def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, DataFrame]:
     }
 
 
-def checked_ids(bronze: Bronze, entity: Entity) -> DataFrame:
+def checked_lists(bronze: Bronze) -> dict[str, DataFrame]:
+    """The checked ids of the two small silver models, labels and milestones."""
+    return {
+        f"silver_{entity.name}": checked_ids(silver.rows(bronze, entity, entity.key), entity)
+        for entity in (LABELS, MILESTONES)
+    }
+
+
+def checked_ids(rows: DataFrame, entity: Entity) -> DataFrame:
     """The id column of a silver model as it is checked: once per current record, and null for each row without an id.
 
     The repeats that full extracts bring are expected, so they must not fail the uniqueness check.
     """
-    ids = silver.rows(bronze, entity, entity.key)
-    has_id = F.col(entity.key).isNotNull()
+    ids, has_id = rows.select(entity.key), F.col(entity.key).isNotNull()
     return ids.where(has_id).distinct().union(ids.where(~has_id))

@@ -9,17 +9,31 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
+# The results, and the handling of hot keys, depend on these.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A repeated field name does not make a JSON text malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Hot join keys are split at run time, even where that costs a later stage its partitioning.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A repeated field name does not make a JSON text malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that only save time, and that a running session cannot change.
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Most landed files are small. Spark's default gives a task only 32 of them, which leaves bronze in small files too.
+    "spark.sql.files.openCostInBytes": "1m",
+    # The streams have no watermark, so their state is kept on disk and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These only save time, and a running session cannot change them.
 STARTUP_SETTINGS = {
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,15 +41,21 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The landing folder has a subfolder per repository, and by default Spark starts a task to list each of them.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
-def session_builder() -> SparkSession.Builder:
+def session_builder(web_ui: bool = False) -> SparkSession.Builder:
     """A builder for a session that suits the jobs. The master and the resources are left to the cluster."""
-    return SparkSession.builder.appName("issuemill").config(map=SETTINGS | STARTUP_SETTINGS)
+    settings = REQUIRED_SETTINGS | STARTUP_SETTINGS | {"spark.ui.enabled": web_ui}
+    return SparkSession.builder.appName("issuemill").config(map=settings)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SETTINGS`` to a session. Opening a dataset, landing folder or warehouse does this for the caller."""
-    for name, value in SETTINGS.items():
+    """Prepare a running session. Opening a dataset, landing folder or warehouse does this for the caller."""
+    defaults = DEFAULT_SETTINGS | {_LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

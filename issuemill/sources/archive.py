@@ -13,7 +13,7 @@ from issuemill.operators.combine import lookup
 from issuemill.sources.landing import Landing, is_entity_file, part_name
 from issuemill.sources.scratch import materialize_with
 
-LINES_PER_PART = 100_000
+LINES_PER_PART = 25_000
 
 
 class LandingArchive:
@@ -42,7 +42,7 @@ class LandingArchive:
 
     def restore(self, moment: datetime = datetime.max) -> Landing:
         """Bring the folder to its state just before ``moment``. Files that did not change are not touched."""
-        versions, lines = self.versions_at(moment), self._lines
+        versions, lines = self.versions_at(moment), self._lines.where(F.col("modified_at") < load_time(moment))
         if self._restored_until:
             lines = lines.where(F.col("modified_at") >= load_time(self._restored_until))
         part = F.floor((F.col("line_no") - F.col("first_line")) / self._lines_per_part)

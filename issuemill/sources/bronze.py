@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import as_naive_utc, load_time
-from issuemill.functions.payload import evaluated_once
 from issuemill.functions.text import entity_of
+from issuemill.operators.columns import with_column_once
 from issuemill.operators.combine import lookup
 from issuemill.sources.commits import commits, committing
 from issuemill.sources.files import Folder
+from issuemill.sources.frames import empty_frame, write_measured
 from issuemill.sources.landing import ENTITY_NAMES, Landing, line_fault
 from issuemill.sources.scratch import materialize_with
-from issuemill.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ HISTORY_SCHEMA = (
 
 _REJECTS = "rejects"
 _HISTORY = "history"
+_PART = ("path", "written_at")
 
 
 class Bronze:
@@ -45,10 +46,11 @@ class Bronze:
 
     def loaded_since(self, moment: datetime) -> "Bronze":
         """The rows loaded at or after ``moment``. Partitions of earlier load dates are not opened."""
+        since = load_time(moment)
 
         def read(entity: str) -> DataFrame:
-            rows = self._read(entity).where(F.col("ingestion_timestamp") >= load_time(moment))
-            return rows.where(F.col("load_date") >= F.to_date(load_time(moment))) if "load_date" in rows.columns else rows
+            rows = self._read(entity).where(F.col("ingestion_timestamp") >= since)
+            return rows.where(F.col("load_date") >= F.to_date(since)) if "load_date" in rows.columns else rows
 
         return Bronze(read)
 
@@ -110,17 +112,16 @@ class BronzeStore(Bronze):
         if not entities:
             return LoadOutcome()
         is_pending = F.col("action") != "unchanged"
-        files, oldest_pending = materialize_with(
-            self._with_actions(landing.files(entities)), F.min(F.when(is_pending, F.col("started_at"))).cast("string")
+        parts, oldest_pending = materialize_with(
+            self._with_actions(landing.parts(entities)), F.min(F.when(is_pending, F.col("written_at"))).cast("string")
         )
         with committing(self._root, "load", ".".join([stamp, *entities])) as folder:
             if oldest_pending:
-                lines = landing.lines(entities, written_since=datetime.fromisoformat(oldest_pending)).drop("position")
-                listed = lookup(lines, files.where(is_pending), "source_file", "inner").where(
-                    F.col("written_at").between(F.col("started_at"), F.col("modified_at"))
-                )
+                lines = landing.lines(entities, written_since=datetime.fromisoformat(oldest_pending))
+                # A file that was rewritten after the listing matches no listed part, and is left to the next load.
+                listed = lookup(lines.select(*_PART, "line"), parts.where(is_pending), _PART, "inner")
                 _write_lines(listed.withColumn("ingestion_timestamp", load_time(run_at)), folder)
-            outcome = self._write_history(files, run_at, folder)
+            outcome = self._write_history(parts.where("is_first"), run_at, folder)
             if outcome.rejected_lines and on_error == "abort":
                 raise MalformedLinesError(outcome)
         if outcome.rejected_lines:
@@ -140,11 +141,11 @@ class BronzeStore(Bronze):
             raise ValueError(f"Cannot load {entity} as of {stamp}: a load as of {max(stamps)} exists.")
         return stamp not in stamps
 
-    def _with_actions(self, files: DataFrame) -> DataFrame:
+    def _with_actions(self, parts: DataFrame) -> DataFrame:
         version = F.struct("modified_at", "size")
         last_seen = self.history().groupBy("source_file").agg(F.max_by(version, "run_at").alias("last_seen"))
         action = F.when(F.col("last_seen").isNull(), "new").when(F.col("last_seen") == version, "unchanged")
-        return files.join(last_seen, "source_file", "left").withColumn("action", action.otherwise("changed"))
+        return parts.join(last_seen, "source_file", "left").withColumn("action", action.otherwise("changed"))
 
     def _write_history(self, files: DataFrame, run_at: datetime, folder: Folder) -> LoadOutcome:
         """Record what a load did with each file. The counts are taken from the rows it has just written."""
@@ -156,11 +157,10 @@ class BronzeStore(Bronze):
             .agg(F.count_if(~is_reject).alias("rows_loaded"), F.count_if(is_reject).alias("rows_rejected"))
         )
         listed = files.select(load_time(run_at).alias("run_at"), "source_file", "modified_at", "size", "action")
-        path = folder.child(f"table={_HISTORY}")
-        listed.join(counts, "source_file", "left").fillna(0).write.parquet(path)
+        history = listed.join(counts, "source_file", "left").fillna(0)
         offending_file = F.min(F.when(F.col("rows_rejected") > 0, F.col("source_file")))
-        totals = (F.count("*"), F.zeroifnull(F.sum("rows_rejected")), offending_file)
-        return LoadOutcome(*self._spark.read.schema(HISTORY_SCHEMA).parquet(path).agg(*totals).first())
+        totals = (F.count("*"), F.coalesce(F.sum("rows_rejected"), F.lit(0)), offending_file)
+        return LoadOutcome(*write_measured(history, folder.child(f"table={_HISTORY}"), *totals))
 
     def _scan(self, table: str, schema: str) -> DataFrame:
         names = (f"{commit.folder_name}/table={table}" for commit in commits(self._root))
@@ -172,7 +172,7 @@ class BronzeStore(Bronze):
 
 def _write_lines(lines: DataFrame, folder: Folder) -> None:
     """Route lines to their entity's table or to the rejects in a single pass. Blanks and null tokens are dropped."""
-    checked = lines.withColumn("fault", evaluated_once(line_fault(F.col("line"))))
+    checked = with_column_once(lines, "fault", line_fault(F.col("line")))
     table = F.when(F.col("fault").isNull(), entity_of()).when(F.col("fault") == "malformed", _REJECTS)
     routed = checked.select(
         F.col("line").alias("raw_json"),

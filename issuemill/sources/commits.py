@@ -2,7 +2,7 @@
 
 Overwriting a folder in place loses it when the job stops half way. Every write therefore goes to a new subfolder and
 counts only once an empty marker file of the same name exists. That needs no rename and works on object stores. Nothing
-that was committed is ever changed or removed. There is one writer at a time.
+that was committed is ever changed or removed. Writes whose order matters must not run at the same time.
 """
 
 from collections.abc import Iterator

@@ -1,4 +1,7 @@
-"""A dataset: a folder of exported Parquet tables, each named ``TABLE.parquet``. All queries read one."""
+"""A dataset, which is what all queries read: a folder of Parquet tables, each named ``TABLE.parquet``.
+
+A warehouse folder can be opened as a dataset too. It offers its bronze tables and its enrichment log, for batch reads.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from issuemill.session import configure
 from issuemill.sources.bronze import BRONZE_SCHEMA, Bronze
 from issuemill.sources.files import Folder
+from issuemill.sources.warehouse import LOG_SCHEMA, Warehouse
 
 SCHEMAS = {
     "bronze_issues": BRONZE_SCHEMA,
@@ -17,17 +21,15 @@ SCHEMAS = {
         "request_id bigint, repository string, run_no int, endpoint string, page_no int, http_status int,"
         " response_body string"
     ),
-    "issues_enrich": (
-        "issue_id string, title string, body string, severity string, confidence double, reasoning string,"
-        " evidence string, model_name string, enriched_at timestamp"
-    ),
+    "issues_enrich": LOG_SCHEMA,
     "model_replies": (
         "call_id bigint, issue_id string, attempt_no int, model_name string, replied_at timestamp, reply_text string"
     ),
 }
 
-# Below this many compressed bytes per core, a table has too few row groups to keep all cores parsing.
-SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
+# Below this many compressed bytes per core, a table has too few row groups to keep all cores parsing, and is spread.
+SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
+SPREAD_BYTES_PER_TASK = 384 << 10
 STREAM_BATCH_BYTES_PER_CORE = 128 << 20
 
 
@@ -36,10 +38,19 @@ class Dataset:
         self._spark = configure(spark)
         self._root = Folder(spark, path)
         self._cores = spark.sparkContext.defaultParallelism
-        self.bronze = Bronze(lambda entity: self._payloads(f"bronze_{entity}"))
-        self.bronze_stream = Bronze(lambda entity: self.stream(f"bronze_{entity}"))
+        self._warehouse = Warehouse(spark, path) if self._root.exists("bronze") else None
+
+    @property
+    def bronze(self) -> Bronze:
+        return self._warehouse.bronze if self._warehouse else Bronze(lambda entity: self._payloads(f"bronze_{entity}"))
+
+    @property
+    def bronze_stream(self) -> Bronze:
+        return Bronze(lambda entity: self.stream(f"bronze_{entity}"))
 
     def table(self, name: str) -> DataFrame:
+        if self._warehouse and name == "issues_enrich":
+            return self._warehouse.enrichment_log.read()
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._root.child(f"{name}.parquet"))
 
     def stream(self, name: str) -> DataFrame:
@@ -53,7 +64,8 @@ class Dataset:
         return reader.parquet(self._root.child(f"{{{name}.parquet}}"))
 
     def _payloads(self, name: str) -> DataFrame:
-        rows = self.table(name)
-        if self._root.size(f"{name}.parquet") >= self._cores * SPREAD_BELOW_BYTES_PER_CORE:
+        rows, size = self.table(name), self._root.size(f"{name}.parquet")
+        tasks = min(self._cores, size // SPREAD_BYTES_PER_TASK)
+        if tasks < 2 or size >= self._cores * SPREAD_BELOW_BYTES_PER_CORE:
             return rows
-        return rows.repartition(self._cores, F.col("_metadata.row_index"))
+        return rows.repartition(tasks, F.col("_metadata.row_index"))

@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 LANDED_STATUSES = ("complete", "truncated")
 
 
+class ExtractFailedError(Exception):
+    """Some extracts failed. All others were landed."""
+
+
 def extract(
     repositories: DataFrame, transport: Transport, landing: Landing, endpoints: Sequence[Endpoint] = ENDPOINTS
 ) -> DataFrame:
@@ -43,6 +47,12 @@ def extract(
     return report.select("repository", "entity", "status")
 
 
+def raise_if_failed(report: DataFrame) -> None:
+    failures = report.agg(_summary("failed")).first()[0]
+    if failures:
+        raise ExtractFailedError(f"Extracts: {failures}")
+
+
 def replay_runs(recording: DataFrame, landing: Landing) -> DataFrame:
     """Repeat all recorded runs in order into one folder. Returns their reports, each with its ``run_no``."""
     run_numbers = sorted(recording.agg(F.collect_set("run_no")).first()[0]) or [1]

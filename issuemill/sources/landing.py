@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import instant
-from issuemill.functions.payload import parse_whole
+from issuemill.functions.payload import is_whole_json
 from issuemill.session import configure
 from issuemill.sources.files import Folder
 from issuemill.sources.scratch import new_folder
@@ -40,7 +40,7 @@ _ESCAPES = {"/.": "/%2E", "/_": "/%5F", ":": "%3A"}
 def line_fault(text: Column) -> Column:
     """Why a line is no record: ``blank``, ``null_token`` or ``malformed``. Null for well-formed JSON."""
     return (
-        F.when(parse_whole(text).isNotNull(), F.lit(None))
+        F.when(is_whole_json(text), F.lit(None))
         .when(F.trim(text) == "", "blank")
         .when(text.isin(*NULL_TOKENS), "null_token")
         .otherwise("malformed")
@@ -86,40 +86,44 @@ class Landing:
             .save()
         )
 
-    def files(self, entities: Sequence[str] = ENTITY_NAMES) -> DataFrame:
-        """One row per non-empty file, from the folder listing alone.
+    def parts(self, entities: Sequence[str] = ENTITY_NAMES) -> DataFrame:
+        """The ``path`` and ``written_at`` of each part of each non-empty file, from the folder listing alone.
 
-        ``modified_at`` and ``size`` cover all its parts; ``started_at`` is the time of the first.
+        ``source_file``, ``modified_at`` and ``size`` describe the whole file, and ``is_first`` marks its first part.
         """
-        parts = self._scan("binaryFile", _LISTING_SCHEMA, entities)
-        started_at = F.max(F.when(~F.col("path").rlike(_PART_SUFFIX), F.col("written_at")))
+        of_file = Window.partitionBy("source_file")
         return (
-            parts.withColumn("started_at", started_at.over(Window.partitionBy("source_file")))
+            self._scan("binaryFile", _LISTING_SCHEMA, entities)
+            .withColumn("is_first", ~F.col("path").rlike(_PART_SUFFIX))
+            .withColumn("started_at", F.max(F.when(F.col("is_first"), F.col("written_at"))).over(of_file))
             .where(F.col("written_at") >= F.col("started_at"))
-            .groupBy("source_file", "started_at")
-            .agg(F.max("written_at").alias("modified_at"), F.sum("length").alias("size"))
+            .withColumns({"modified_at": F.max("written_at").over(of_file), "size": F.sum("length").over(of_file)})
+            .select("path", "written_at", "is_first", "source_file", "modified_at", "size")
         )
 
     def lines(self, entities: Sequence[str] = ENTITY_NAMES, written_since: datetime | None = None) -> DataFrame:
-        """Every ``line`` with its ``source_file``, the time its part was ``written_at``, and its ``position`` there.
+        """Every ``line`` with its ``source_file``, its part's ``path`` and ``written_at``, and its ``position`` there.
 
         Invalid UTF-8 becomes U+FFFD. Files older than ``written_since`` are not opened.
         """
-        rows = self._scan("text", "value string", entities, written_since)
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        return rows.select("source_file", "written_at", F.make_valid_utf8("value").alias("line"), position.alias("position"))
+        return self._scan("text", "value string", entities, written_since).select(
+            "source_file", "path", "written_at", F.make_valid_utf8("value").alias("line"), position.alias("position")
+        )
 
     def _scan(self, form: str, schema: str, entities: Sequence[str], since: datetime | None = None) -> DataFrame:
         folders = [self._root.child(f"raw/{entity}") for entity in entities if self._root.exists(f"raw/{entity}")]
         rows = self._spark.read.load(folders, form, schema, recursiveFileLookup=True, lineSep="\n")
-        written_at = F.col("_metadata.file_modification_time")
+        path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
         if since:
             rows = rows.where(written_at >= instant(since))
-        return rows.withColumns({"source_file": self._source_file(), "written_at": written_at.cast("timestamp_ntz")})
+        return rows.withColumns(
+            {"path": path, "source_file": self._source_file(path), "written_at": written_at.cast("timestamp_ntz")}
+        )
 
-    def _source_file(self) -> Column:
-        """The scanned file's name relative to the landing folder."""
-        encoded_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    def _source_file(self, uri: Column) -> Column:
+        """The name of the file that a scanned part belongs to, relative to the landing folder."""
+        encoded_path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
         path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
         name = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self.path)) + 2))
         for plain, escaped in _ESCAPES.items():

@@ -9,9 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from issuemill.sources.files import Folder, NewFolder
+from issuemill.sources.frames import write_measured
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,41 +33,43 @@ def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return its stored copy."""
-    return _store(frame, new_folder(frame.sparkSession, "frame"), frame.sparkSession)
+    return materialize_with(frame)[0]
 
 
 def materialize_with(frame: DataFrame, *measures: Column) -> tuple:
     """The stored copy of ``frame``, followed by the values of the aggregates ``measures``, taken in the same pass."""
-    return Iterations(frame.sparkSession).store(frame, *measures)
+    return Slot(frame.sparkSession).store(frame, *measures)
 
 
 @contextmanager
 def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """A stored copy of ``frame``, read by the session ``spark``, that lasts for a ``with`` block."""
-    folder = new_folder(spark, "stage")
+    slot = Slot(spark)
     try:
-        yield _store(frame, folder, spark)
+        yield slot.store(frame)[0]
     finally:
-        folder.remove()
+        slot.clear()
 
 
-class Iterations:
-    """The successive states of an iterative job. Storing one discards the one before."""
+class Slot:
+    """Holds one stored frame at a time, such as the state of an iteration. Storing one discards the one before."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._latest: NewFolder | None = None
+        self._held: NewFolder | None = None
 
-    def store(self, state: DataFrame, *measures: Column) -> tuple:
-        """Write ``state``; return its stored copy followed by the values of the aggregates ``measures``."""
+    def store(self, frame: DataFrame, *measures: Column) -> tuple:
+        """Write ``frame``; return its stored copy followed by the values of the aggregates ``measures``."""
         folder = new_folder(self._spark, "frame")
-        observation, names = Observation(), [f"measure_{at}" for at in range(len(measures))]
-        observed = state.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names)))
-        stored = _store(observed, folder, self._spark)
-        if self._latest:
-            self._latest.remove()
-        self._latest = folder
-        return stored, *map(observation.get.get, names)
+        values = write_measured(frame, folder.uri, *measures)
+        self.clear()
+        self._held = folder
+        return self._spark.read.schema(frame.schema).parquet(folder.uri), *values
+
+    def clear(self) -> None:
+        if self._held:
+            self._held.remove()
+            self._held = None
 
 
 @cache
@@ -74,8 +77,3 @@ def _application_folder(spark: SparkSession, parent: str) -> NewFolder:
     folder = NewFolder(Folder(spark, parent), "issuemill")
     folder.remove_at_exit()
     return folder
-
-
-def _store(frame: DataFrame, folder: NewFolder, spark: SparkSession) -> DataFrame:
-    frame.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(frame.schema).parquet(folder.uri)

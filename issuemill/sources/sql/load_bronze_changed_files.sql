@@ -13,6 +13,7 @@ SELECT
     run_at,
     source_file,
     modified_at,
-    CASE WHEN seen_before IS NULL THEN 'new' WHEN seen_before = modified_at THEN 'unchanged' ELSE 'changed' END AS action,
+    CASE WHEN seen_before IS NULL THEN 'new' WHEN seen_before = modified_at THEN 'unchanged' ELSE 'changed' END
+        AS action,
     if(seen_before = modified_at, 0, good_lines) AS rows_loaded
 FROM compared

@@ -2,21 +2,33 @@
 
 import json
 from collections.abc import Sequence
-from typing import Any
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from issuemill.operators.combine import join_groups, upsert
+from issuemill.operators.combine import join_groups, union_all
 from issuemill.sources.commits import Commit, commits, committing
 from issuemill.sources.files import Folder
+from issuemill.sources.frames import empty_frame, write_measured
 
-# Merged deltas are folded into the table once they are both this many and this large a share of its bytes.
-COMPACT_AFTER_MERGES = 8
-COMPACT_AT_SHARE = 0.2
+# Deltas are folded into the table once there are several that make up a fair share of its bytes, or very many.
+COMPACT_FROM_DELTAS = 8
+COMPACT_FROM_SHARE = 0.2
+MOST_DELTAS = 200
 
-_LAYOUT_FILE = "_layout.json"
+_LOAD_TIME = "ingestion_timestamp"
+_DESCRIPTION_FILE = "_table.json"
+
+
+class _Description(NamedTuple):
+    """The table as of a commit: its columns, the key of its deltas, and the latest load time among its rows."""
+
+    schema: StructType = StructType()
+    key: Sequence[str] = ()
+    loaded_until: str = ""
 
 
 class Table:
@@ -38,42 +50,42 @@ class Table:
 
     def read(self) -> DataFrame:
         base, deltas = self._live_commits()
+        schema, key, _ = self._description(base + deltas)
         if not deltas:
-            return self._scan(base).drop("commit")
-        schema, key = self._layout(deltas[-1])
-        changes = self._scan(deltas)
-        newest = _newest_rows(changes, key) if len(deltas) > 1 else changes
-        return upsert(self._scan(base, schema), newest, key).drop("commit")
+            return self._scan(base, schema).drop("commit")
+        changes = self._scan(deltas, schema)
+        untouched = join_groups(self._scan(base, schema), changes.select(*key), key, "left_anti")
+        return union_all([untouched, _newest_rows(changes, key) if len(deltas) > 1 else changes]).drop("commit")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some merge keys. Other rows are dropped before the deltas are applied."""
         base, deltas = self._live_commits()
-        rows = join_groups(self._scan(base + deltas), keys, keys.columns, "left_semi")
+        stored = self._scan(base + deltas, self._description(base + deltas).schema)
+        rows = join_groups(stored, keys, keys.columns, "left_semi")
         return (_newest_rows(rows, keys.columns) if deltas else rows).drop("commit")
 
-    def high_water_mark(self, column: str = "ingestion_timestamp") -> Any:
-        """The greatest value of a column that merges never lower; ``None`` for a missing or empty table."""
-        base, deltas = self._live_commits()
-        return self._scan(base + deltas).agg(F.max(column)).first()[0] if base else None
+    def high_water_mark(self) -> datetime | None:
+        """The latest ``ingestion_timestamp`` in the table, if any. Every write notes it, so no row is read."""
+        loaded_until = self._description(commits(self._root)).loaded_until
+        return datetime.fromisoformat(loaded_until) if loaded_until else None
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole contents and return them as stored. They may be computed from this very table."""
-        self._write(rows, "replace", label, rows.schema)
+        self._write(rows, "replace", label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         if self._live_commits()[1]:
             raise ValueError(f"{self._root.uri} holds merged deltas; compact it before appending.")
-        self._write(rows, "append", label, self._widened(rows.schema))
+        self._write(rows, "append", label)
 
     def merge(self, delta: DataFrame, key: Sequence[str], label: str = "") -> None:
         """Replace the stored rows of every key in ``delta`` and insert the rest. Nothing else is deleted.
 
         A null key is a key like any other. Columns that only the delta has are added, and are null in older rows.
         """
-        self._write(delta, "merge" if self.exists() else "replace", label, self._widened(delta.schema), key)
-        base, deltas = self._live_commits()
-        if len(deltas) >= COMPACT_AFTER_MERGES and self._size(deltas) >= COMPACT_AT_SHARE * self._size(base):
+        self._write(delta, "merge" if self.exists() else "replace", label, key)
+        if self._needs_compaction():
             self.compact()
 
     def compact(self) -> None:
@@ -84,12 +96,17 @@ class Table:
         base, deltas = self._live_commits()
         return [self._root.child(commit.folder_name) for commit in commits(self._root) if commit not in base + deltas]
 
-    def _write(self, rows: DataFrame, kind: str, label: str, schema: StructType, key: Sequence[str] = ()) -> None:
-        if label and any(commit.label == label for commit in commits(self._root)):
+    def _write(self, rows: DataFrame, kind: str, label: str, key: Sequence[str] = ()) -> None:
+        history = commits(self._root)
+        if label and any(commit.label == label for commit in history):
             return
+        before = _Description() if kind == "replace" else self._description(history)
+        schema = self._widened(before.schema, rows.schema)
+        measures = [F.max(_LOAD_TIME).cast("string")] if _LOAD_TIME in rows.columns else []
         with committing(self._root, kind, label) as folder:
-            rows.write.mode("append").parquet(folder.uri)
-            folder.write_text(_LAYOUT_FILE, json.dumps({"schema": schema.jsonValue(), "key": list(key)}))
+            load_times = filter(None, [before.loaded_until, *write_measured(rows, folder.uri, *measures)])
+            after = {"schema": schema.jsonValue(), "key": key, "loaded_until": max(load_times, default="")}
+            folder.write_text(_DESCRIPTION_FILE, json.dumps(after))
 
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The commits from the last replacement on: those that hold plain rows, and those that hold deltas."""
@@ -98,39 +115,36 @@ class Table:
         live = history[start:]
         return [c for c in live if c.kind != "merge"], [c for c in live if c.kind == "merge"]
 
-    def _layout(self, commit: Commit) -> tuple[StructType, list[str]]:
-        layout = json.loads(self._root.read_text(f"{commit.folder_name}/{_LAYOUT_FILE}"))
-        return StructType.fromJson(layout["schema"]), layout["key"]
-
-    def _widened(self, incoming: StructType) -> StructType:
-        history = commits(self._root)
+    def _description(self, history: Sequence[Commit]) -> _Description:
         if not history:
-            return incoming
-        stored, _ = self._layout(history[-1])
-        for field in incoming:
-            if field.name not in stored.names:
-                stored.add(field)
-            elif field.dataType.simpleString() != stored[field.name].dataType.simpleString():
-                raise ValueError(f"Column {field.name} of {self._root.uri} cannot change its type.")
-        return stored
-
-    def _scan(self, selected: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
+            return _Description()
+        stored = json.loads(self._root.read_text(f"{history[-1].folder_name}/{_DESCRIPTION_FILE}"))
+        return _Description(StructType.fromJson(stored["schema"]), stored["key"], stored["loaded_until"])
+
+    def _widened(self, stored: StructType, incoming: StructType) -> StructType:
+        for name in set(stored.names) & set(incoming.names):
+            if stored[name].dataType.simpleString() != incoming[name].dataType.simpleString():
+                raise ValueError(f"Column {name} of {self._root.uri} cannot change its type.")
+        return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])
+
+    def _scan(self, selected: Sequence[Commit], schema: StructType) -> DataFrame:
         if not selected:
             if self._empty_schema is None:
                 raise FileNotFoundError(f"No table has been written to {self._root.uri}.")
             return empty_frame(self._spark, self._empty_schema)
-        reader = self._spark.read.schema(schema or self._layout(selected[-1])[0]).option("basePath", self._root.uri)
+        reader = self._spark.read.schema(schema).option("basePath", self._root.uri)
         return reader.parquet(*(self._root.child(commit.folder_name) for commit in selected))
 
+    def _needs_compaction(self) -> bool:
+        base, deltas = self._live_commits()
+        if len(deltas) < COMPACT_FROM_DELTAS:
+            return False
+        return len(deltas) >= MOST_DELTAS or self._size(deltas) >= COMPACT_FROM_SHARE * self._size(base)
+
     def _size(self, selected: Sequence[Commit]) -> int:
         return sum(self._root.size(commit.folder_name) for commit in selected)
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def _newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("commit")))
     return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -4,21 +4,26 @@ from pyspark.sql import SparkSession
 
 from issuemill.session import configure
 from issuemill.sources.bronze import BronzeStore
-from issuemill.sources.dataset import SCHEMAS
 from issuemill.sources.files import Folder
 from issuemill.sources.scratch import new_folder
 from issuemill.sources.tables import Table
 
-FAILURE_SCHEMA = "issue_id string, outcome string, reply_text string, error string, model_name string, replied_at timestamp"
+LOG_SCHEMA = (
+    "issue_id string, title string, body string, severity string, confidence double, reasoning string,"
+    " evidence string, model_name string, enriched_at timestamp"
+)
+FAILURE_SCHEMA = (
+    "issue_id string, outcome string, reply_text string, error string, model_name string, replied_at timestamp"
+)
 
 
 class Warehouse:
-    """All stored state of the jobs. Without a ``path`` it is a new scratch folder that lasts as long as the application.
+    """All stored state of the jobs. Without a ``path`` it is a scratch folder that lasts as long as the application.
 
     * ``bronze/``: raw payloads, rejected lines and the load history.
     * ``gold/``: the star schema and the marts.
     * ``ai/``: the classifier's verdicts and failures, and trained models.
-    * ``audit/``: check results and rows that were set aside.
+    * ``audit/``: check results, model scores and rows that were set aside.
     * ``state/`` and ``progress/``: what incremental and streaming jobs remember between runs.
     """
 
@@ -32,24 +37,24 @@ class Warehouse:
 
     @property
     def enrichment_log(self) -> Table:
-        return Table(self.spark, f"{self.path}/ai/issues_enrich", SCHEMAS["issues_enrich"])
+        return self._table("ai", "issues_enrich", LOG_SCHEMA)
 
     @property
     def enrichment_failures(self) -> Table:
-        return Table(self.spark, f"{self.path}/ai/failures", FAILURE_SCHEMA)
+        return self._table("ai", "enrichment_failures", FAILURE_SCHEMA)
 
     @property
     def enriched_mart(self) -> Table:
-        return self.gold("mart_issues_enriched", SCHEMAS["issues_enrich"])
+        return self.gold("mart_issues_enriched", LOG_SCHEMA)
 
     def gold(self, name: str, schema: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/gold/{name}", schema)
+        return self._table("gold", name, schema)
 
     def audit(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/audit/{name}")
+        return self._table("audit", name)
 
     def state(self, name: str, schema: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/state/{name}", schema)
+        return self._table("state", name, schema)
 
     def model(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/ai/models/{name}")
@@ -57,3 +62,12 @@ class Warehouse:
     def progress(self, stream_name: str) -> str:
         """The checkpoint location of a stream."""
         return f"{self.path}/progress/{stream_name}"
+
+    def tables(self) -> dict[str, Table]:
+        """Every gold, enrichment and audit table that has been written, by name."""
+        root = Folder(self.spark, self.path)
+        found = {name: self._table(layer, name) for layer in ("gold", "ai", "audit") for name in root.names(layer)}
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def _table(self, layer: str, name: str, schema: str | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{layer}/{name}", schema)

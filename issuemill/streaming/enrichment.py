@@ -8,6 +8,7 @@ from issuemill.enrichment.classifiers import Classifier
 from issuemill.models import silver
 from issuemill.models.entities import ISSUES
 from issuemill.sources.bronze import Bronze
+from issuemill.sources.scratch import Slot
 from issuemill.sources.warehouse import Warehouse
 from issuemill.streaming import runner
 
@@ -20,9 +21,10 @@ def start_enrichment(
     Those two tables are all the state that the stream needs: a later row of the issue, or a replayed batch, finds it in
     one of them. Failed issues are left to the batch job, which tries them again.
     """
+    slot = Slot(warehouse.spark)
 
     def classify_new(batch: DataFrame, _: str) -> None:
         issues = silver.current(Bronze(lambda entity: batch), ISSUES, "title", "body")
-        job.enrich(warehouse, job.pending_issues(issues, warehouse.enrichment_failures.read()), classifier)
+        job.enrich(warehouse, job.pending_issues(issues, warehouse.enrichment_failures.read()), classifier, slot=slot)
 
     return runner.start(warehouse, "enrichment", bronze.table(ISSUES.name), classify_new, every)

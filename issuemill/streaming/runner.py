@@ -12,14 +12,6 @@ from issuemill.sources.warehouse import Warehouse
 # Gets a batch's rows and a label that is the same when the batch is replayed after a stop.
 Sink = Callable[[DataFrame, str], None]
 
-# Without a watermark, state grows with the number of keys, so it is kept on disk and saved as changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(warehouse: Warehouse, name: str, updates: DataFrame, sink: Sink, every: str | None) -> StreamingQuery:
     """Feed ``sink`` with the rows that each batch adds to or changes in ``updates``.
@@ -27,8 +19,6 @@ def start(warehouse: Warehouse, name: str, updates: DataFrame, sink: Sink, every
     Progress is saved in the warehouse under ``name``, and a stream of that name resumes where the last one stopped.
     It runs a batch ``every`` interval, such as ``"1 minute"``; without one it ends when it has caught up.
     """
-    for setting, value in STATE_SETTINGS.items():
-        warehouse.spark.conf.set(setting, value)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.progress(name))
@@ -58,4 +48,5 @@ def sightings(events: DataFrame, identity: Sequence[str], *aggregates: Column) -
     before the shuffle, and an event is new if all its deliveries fell into batches with the same start time.
     """
     is_new = F.min("batch_time") == F.max("batch_time")
-    return events.withColumn("batch_time", F.current_timestamp()).groupBy(*identity).agg(is_new.alias("is_new"), *aggregates)
+    deliveries = events.withColumn("batch_time", F.current_timestamp())
+    return deliveries.groupBy(*identity).agg(is_new.alias("is_new"), *aggregates)

@@ -1,5 +1,7 @@
 WITH events AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY issue_url ORDER BY created_at) + INTERVAL 24 HOUR AS is_break
+    SELECT
+        *,
+        created_at > lag(created_at) OVER (PARTITION BY issue_url ORDER BY created_at) + INTERVAL 24 HOUR AS is_break
     FROM (SELECT DISTINCT comment_id, issue_url, created_at FROM $typed_comments)
     WHERE COLUMNS(*) IS NOT NULL
 )

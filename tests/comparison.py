@@ -47,7 +47,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    columns = [column.cast("timestamp[us]") if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [each.cast("timestamp[us]") if pa.types.is_timestamp(each.type) else each for each in table.columns]
     return pa.table(columns, names=table.column_names)
 
 

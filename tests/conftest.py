@@ -9,11 +9,18 @@ from issuemill.sources.warehouse import Warehouse
 from tests.builders import write_dataset
 from tests.messy import messy_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # Many short jobs end sooner without the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    builder = session_builder().master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    session = builder.config("spark.ui.enabled", "false").config("spark.driver.memory", "6g").getOrCreate()
+    session = session_builder().master("local[*]").config(map=TEST_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

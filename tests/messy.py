@@ -160,7 +160,8 @@ class _Maker(Random):
 
     def response(self, entity: str) -> tuple[int, str | None]:
         if self.random() < 0.08:
-            return self.pick((403, "[]"), (500, None), (200, None), (200, '{"message": "no"}'), (200, "[{"), (200, "[] x"))
+            unusable = (None, '{"message": "no"}', "[{", "[] x")
+            return self.pick((403, "[]"), (500, None), *((200, body) for body in unusable))
         return 200, "[\n" + ",\n".join(self.payload(entity) for _ in range(self.pick(0, 3, 99, 100, 100, 101))) + "]"
 
     def log_row(self) -> tuple:
