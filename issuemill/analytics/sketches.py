@@ -1,6 +1,6 @@
 """Estimates from summaries of fixed size. They need one pass over the raw comments and shuffle only the summaries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import utc_date
@@ -60,20 +60,16 @@ def heavy_keys(rows: DataFrame, kinds: dict[str, str], share: float) -> DataFram
 
     None is missed; a value that falls short of the share by less than the summary's error may be reported too.
     """
-    most = int(2 / share) + 1
-    partial = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("total_rows"),
-        *(F.expr(f"approx_top_k_accumulate({column}, {TRACKED_KEYS})").alias(kind) for kind, column in kinds.items()),
-    )
-
-    def most_frequent(kind: str) -> Column:
-        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {TRACKED_KEYS}), {most})")
-        return F.struct(F.lit(kind).alias("kind"), top.alias("top"))
-
+    keys = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(column).alias("key")) for kind, column in kinds.items()))
+    summary = F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS})")
+    most_frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED_KEYS}), {TRACKED_KEYS})")
     threshold = (share - COUNT_ERROR) * F.col("total_rows")
     return (
-        partial.agg(F.sum("total_rows").alias("total_rows"), F.array(*map(most_frequent, kinds)).alias("tops"))
-        .select("total_rows", F.inline("tops"))
-        .select("kind", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
+        rows.select(F.inline(keys))
+        .groupBy("kind", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("row_count"), summary.alias("summary"))
+        .groupBy("kind")
+        .agg(F.sum("row_count").alias("total_rows"), most_frequent.alias("most_frequent"))
+        .select("kind", F.inline("most_frequent").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= threshold))
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from issuemill.session import session_builder
+from issuemill.session import configure, session_builder
 from issuemill.sources.warehouse import Warehouse
 from tests.builders import write_dataset
 from tests.messy import messy_tables
@@ -22,7 +22,7 @@ TEST_SETTINGS = {
 def spark() -> SparkSession:
     session = session_builder().master("local[*]").config(map=TEST_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return configure(session)
 
 
 @pytest.fixture(scope="session")
