@@ -99,9 +99,9 @@ def daily(
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over the silver views and the stored tables of a warehouse."""
     warehouse = Warehouse(spark, warehouse_dir)
-    silver.publish_all(warehouse.bronze)
     loads = {"load_history": warehouse.bronze.history(), "rejected_lines": warehouse.bronze.rejects()}
-    for name, rows in (loads | {name: table.read() for name, table in warehouse.tables().items()}).items():
+    tables = {name: table.read() for name, table in warehouse.tables().items()}
+    for name, rows in (silver.views(warehouse.bronze) | loads | tables).items():
         rows.createOrReplaceTempView(name)
     return spark.sql(statement)
 

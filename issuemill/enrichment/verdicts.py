@@ -33,19 +33,16 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
     kinds = {name: F.coalesce(json_type(member), F.lit("null")) for name, member in members.items()}
     outcome = (
         F.when(F.col("reply_text").isNull(), "no_reply")
-        .when(~json_type(F.col("reply")).eqNullSafe("object"), "bad_json")
+        .when(~json_type("reply").eqNullSafe("object"), "bad_json")
         .when(F.lit("null").isin(*kinds.values()), "missing_field")
         .when(~values["severity"].isin(*SEVERITIES), "bad_severity")
         .when((kinds["confidence"] != "number") | ~values["confidence"].between(0, 1), "bad_confidence")
         .when((kinds["reasoning"] != "string") | (kinds["evidence"] != "string"), "bad_text")
         .otherwise("valid")
     )
-    return (
-        with_column_once(replies, "reply", parse_whole("reply_text"))
-        .withColumn("outcome", outcome)
-        .withColumns({name: F.when(F.col("outcome") == "valid", value) for name, value in values.items()})
-        .drop("reply")
-    )
+    judged = with_column_once(with_column_once(replies, "reply", parse_whole("reply_text")), "outcome", outcome)
+    verdict = {name: F.when(F.col("outcome") == "valid", value) for name, value in values.items()}
+    return judged.withColumns(verdict).drop("reply")
 
 
 def logged_severities(enrichment_log: DataFrame) -> DataFrame:

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The types that Spark gives to parsed JSON values, each with its name in JSON.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
+
 
 def is_whole_json(text: Column | str) -> Column:
     """Whether the whole text is exactly one well-formed JSON value."""
@@ -19,12 +31,11 @@ def parse_whole(text: Column | str) -> Column:
     return F.variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column | str) -> Column:
     """The kind of a variant: string, number, boolean, object, array or null. An absent value has no kind."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    kinds = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    kind = F.try_element_at(F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values()))), opening)
-    return F.when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
+    kinds = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    outer_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.try_element_at(kinds, outer_type)
 
 
 def extract_fields(text: Column | str, shapes: Mapping[str, str]) -> Column:

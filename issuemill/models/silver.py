@@ -4,8 +4,7 @@ Parsing is the largest cost of almost every job, so each function takes the colu
 only those. A value that is missing, JSON null or not convertible to its type is null.
 """
 
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,11 +107,13 @@ def user_versions(bronze: Bronze) -> DataFrame:
     return first_per_group(known, ["user_id", "ingestion_timestamp"], [*map(F.asc_nulls_last, _USER_TIE_BREAKERS)])
 
 
-VIEWS: dict[str, Callable[[Bronze], DataFrame]] = {
-    **{f"silver_{entity.name}": partial(records, entity=entity) for entity in ENTITIES},
-    "silver_issues_labels": issues_labels,
-    "silver_users": users,
-}
+def views(bronze: Bronze, stored_users: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six silver views by name. A user dimension that is up to date spares readers a pass over all of bronze."""
+    return {
+        **{f"silver_{entity.name}": records(bronze, entity) for entity in ENTITIES},
+        "silver_issues_labels": issues_labels(bronze),
+        "silver_users": users(bronze) if stored_users is None else stored_users,
+    }
 
 
 def publish(name: str, view: DataFrame) -> DataFrame:
@@ -121,11 +122,6 @@ def publish(name: str, view: DataFrame) -> DataFrame:
     return view
 
 
-def publish_all(bronze: Bronze) -> None:
-    for name, view in VIEWS.items():
-        publish(name, view(bronze))
-
-
 def is_inconvertible(field: Field) -> Column:
     """Over ``extracted`` rows: whether the field has a value that its type cannot take."""
     text = F.col(f"payload.{field.path}")

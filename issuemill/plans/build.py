@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import CALENDAR, Calendar
 from issuemill.models import backlog, dimensions, facts, lifecycle, silver
-from issuemill.models.entities import COMMENTS, ISSUES, Entity
+from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, Entity
 from issuemill.operators.combine import union_all
 from issuemill.plans import merges
 from issuemill.quality.star_schema import QualityReport, checked_lists, run_checks
@@ -22,6 +22,7 @@ from issuemill.sources.bronze import Bronze
 from issuemill.sources.scratch import materialize
 from issuemill.sources.warehouse import Warehouse
 
+VIEWS = (*(f"silver_{entity.name}" for entity in ENTITIES), "silver_issues_labels", "silver_users")
 DIMENSIONS = ("dim_users", "dim_labels", "dim_milestones", "dim_issues_labels", "dim_dates")
 FACTS = ("fact_issues", "fact_comments")
 MARTS = ("mart_backlog_daily", "mart_issue_lifecycle")
@@ -51,7 +52,6 @@ def build(
         lambda: warehouse.gold("dim_labels").replace(dimensions.labels(bronze)),
         lambda: warehouse.gold("dim_milestones").replace(dimensions.milestones(bronze)),
         lambda: warehouse.gold("dim_dates").replace(dimensions.dates(warehouse.spark, calendar)),
-        partial(silver.publish_all, bronze),
     )
     after_stage("dimensions")
     issues = update.store_fact(ISSUES, facts.issue_facts(new_issues))
@@ -66,6 +66,7 @@ def build(
         lambda: run_checks(warehouse, star | _checked_silver(warehouse, bronze, star)),
         lambda: warehouse.gold("mart_backlog_daily").replace(backlog.daily_backlog(issues, calendar=calendar)),
         partial(_store_lifecycle, warehouse, star),
+        lambda: [silver.publish(*view) for view in silver.views(bronze, star["dim_users"]).items()],
     )
     after_stage("marts")
     return report
@@ -73,7 +74,7 @@ def build(
 
 def summary(warehouse: Warehouse, report: QualityReport) -> DataFrame:
     """One row per model of a finished build: how it is kept, its number of rows, and how its checks went."""
-    views = {name: warehouse.spark.table(name) for name in silver.VIEWS}
+    views = {name: warehouse.spark.table(name) for name in VIEWS}
     tables = {name: warehouse.gold(name).read() for name in GOLD_TABLES}
     checks = report.results.groupBy("model").agg(
         F.count("*").alias("check_count"), F.count_if(~F.col("passed")).alias("failed_checks")

@@ -86,14 +86,10 @@ def field_profile(payloads: DataFrame) -> DataFrame:
     Every object also yields one entry without a name, whose count is the load's number of objects.
     """
     members = F.try_variant_get(F.try_parse_json("raw_json"), "$", "map<string, variant>")
-    entries = F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(member["key"].alias("field_name"), json_type(member["value"]).alias("json_type")),
-    )
     load = ["entity", "ingestion_timestamp"]
     counts = materialize(
-        payloads.select(*load, F.inline(F.array_append(entries, F.lit(None))))
-        .groupBy(*load, "field_name", "json_type")
+        payloads.select(*load, F.inline(F.array_append(F.map_entries(members), F.lit(None))))
+        .groupBy(*load, F.col("key").alias("field_name"), json_type("value").alias("json_type"))
         .agg(F.count("*").alias("row_count"))
     )
     is_total = F.col("field_name").isNull()

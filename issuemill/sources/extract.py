@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from issuemill.functions.payload import parse_whole
 from issuemill.functions.text import entity_of, repository_of
 from issuemill.operators.combine import union_all
+from issuemill.sources.frames import write_measured
 from issuemill.sources.landing import Landing
-from issuemill.sources.scratch import materialize, materialize_with
+from issuemill.sources.scratch import materialize
 from issuemill.sources.transports import ENDPOINTS, PAGE_SIZE, Endpoint, RecordedTransport, Transport
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ class ExtractFailedError(Exception):
 def extract(
     repositories: DataFrame, transport: Transport, landing: Landing, endpoints: Sequence[Endpoint] = ENDPOINTS
 ) -> DataFrame:
-    """Land every entity of every ``repository``, and report the ``status`` of each.
+    """Land every entity of every ``repository``, and report the ``status`` of each, in the landing folder too.
 
     * ``complete``: read up to a short page, and landed.
     * ``truncated``: landed, although the page at the cap was still full.
@@ -38,12 +39,12 @@ def extract(
     """
     repositories = repositories.select("repository").distinct()
     pages = materialize(_with_records(transport.fetch(repositories, endpoints)))
-    report, trouble = materialize_with(
-        _statuses(repositories, pages, endpoints), F.concat_ws("; ", _summary("failed"), _summary("truncated"))
-    )
+    statuses, report_path = _statuses(repositories, pages, endpoints), landing.new_report_path()
+    troubles = write_measured(statuses, report_path, _summary("failed"), _summary("truncated"))
+    report = statuses.sparkSession.read.schema(statuses.schema).parquet(report_path)
     landing.write(_lines(report.where(F.col("status").isin(*LANDED_STATUSES)), pages))
-    if trouble:
-        log.warning("Incomplete extracts: %s", trouble)
+    for trouble in filter(None, troubles):
+        log.warning("Extracts: %s; all are listed in %s", trouble, report_path)
     return report.select("repository", "entity", "status")
 
 

@@ -7,7 +7,7 @@ parts are written after it; one that is older than the file is left over from an
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import instant
 from issuemill.functions.payload import is_whole_json
 from issuemill.session import configure
-from issuemill.sources.files import Folder
+from issuemill.sources.files import Folder, NewFolder
 from issuemill.sources.scratch import new_folder
 
 ENTITY_NAMES = ("issues", "comments", "labels", "milestones")
@@ -86,6 +86,10 @@ class Landing:
             .save()
         )
 
+    def new_report_path(self) -> str:
+        """An empty folder under ``reports/``, named after the present time, for the report of an extraction."""
+        return NewFolder(self._root, f"reports/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}").uri
+
     def parts(self, entities: Sequence[str] = ENTITY_NAMES) -> DataFrame:
         """The ``path`` and ``written_at`` of each part of each non-empty file, from the folder listing alone.
 

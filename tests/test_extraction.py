@@ -52,6 +52,7 @@ def test_only_finished_extracts_replace_landed_files(spark, tmp_path, caplog):
         ("team/a", "comments", "skipped"),
         ("team/a", "issues", "failed"),
     ]
+    assert spark.read.parquet(str(tmp_path / "reports" / "*")).count() == 16
     with pytest.raises(ExtractFailedError, match="issues of team/a"):
         raise_if_failed(report)
     assert tuples(landed_records(landing).groupBy("repository", "entity").count()) == [

@@ -22,7 +22,9 @@ def test_a_text_is_json_only_if_all_of_it_is(spark):
 
 
 def test_json_types(spark):
-    expected = {'"1"': "string", "-1.5": "number", "false": "boolean", "{}": "object", "[]": "array", "null": "null"}
+    expected = {'"1"': "string", "false": "boolean", "null": "null", '{"a<(": 1, "😀": 2, "ﬁ": 3, "": 4}': "object"}
+    expected |= dict.fromkeys(["0", "-1.5", "0.001", "1e400", "9" * 30, "9" * 50], "number")
+    expected |= dict.fromkeys(["[]", '[1, "a", {}]', f"[0.{'0' * 30}1, {'9' * 30}]"], "array")
     assert applied(spark, payload.json_type(payload.parse_whole("given")), [*expected, "?"]) == expected | {"?": None}
 
 
