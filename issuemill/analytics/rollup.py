@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import utc_date
 from issuemill.operators.combine import union_all
+from issuemill.sources.frames import constant_frame
 
 _GRAINS = ("month", "quarter", "year", "total")
 
@@ -25,7 +26,7 @@ def calendar_rollup(issues: DataFrame, comments: DataFrame, dates: DataFrame) ->
         .agg(*(F.count_if(applies).alias(name) for name, applies in counts.items()))
     )
     # A rollup of no rows has no total, so a row of zeros outside any period is added, and kept in the total only.
-    zeros = dates.limit(1).select(*(F.lit(0).alias(name) for name in counts))
+    zeros = constant_frame(dates.sparkSession, *(F.lit(0).alias(name) for name in counts))
     grain = F.lit(list(_GRAINS))[F.bit_count(F.grouping_id())]
     return (
         union_all([monthly, zeros])

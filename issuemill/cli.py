@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from issuemill.models import silver
 from issuemill.plans.build import build as build_warehouse
 from issuemill.plans.daily import run_daily
 from issuemill.quality.star_schema import ChecksFailedError
-from issuemill.session import session_builder
+from issuemill.session import concurrently, session_builder
 from issuemill.sources import extract as extraction
 from issuemill.sources.bronze import MalformedLinesError
 from issuemill.sources.http import HttpClient
@@ -49,12 +50,11 @@ def extract(
 def load(
     spark: SparkSession, landing_dir: str, warehouse_dir: str, run_at: datetime | None = None, strict: bool = False
 ) -> None:
-    """Append new and changed landed files to bronze. A strict load stops at the first entity with a malformed line."""
+    """Append new and changed landed files to bronze. A strict load stores nothing of an entity with a bad line."""
     bronze, landing = Warehouse(spark, warehouse_dir).bronze, Landing(spark, landing_dir)
     run_at = run_at or datetime.now(timezone.utc)
     if strict:
-        for entity in ENTITY_NAMES:
-            bronze.load(landing, run_at, [entity], on_error="abort")
+        concurrently(spark, *(partial(bronze.load, landing, run_at, [entity], "abort") for entity in ENTITY_NAMES))
     else:
         bronze.load(landing, run_at)
 

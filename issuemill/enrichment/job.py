@@ -44,11 +44,18 @@ def start_log(warehouse: Warehouse, earlier_log: DataFrame) -> None:
         warehouse.enrichment_log.append(earlier_log)
 
 
-def pending_issues(issues: DataFrame, settled: DataFrame, batch_size: int | None = None) -> DataFrame:
-    """Id, title and body of the issues without a row in ``settled``; with ``batch_size``, of the first few by id."""
+def pending_issues(issues: DataFrame, settled: DataFrame) -> DataFrame:
+    """Id, title and body of the issues without a row in ``settled``."""
     settled_ids = settled.select("issue_id").distinct()
-    pending = issues.select("issue_id", "title", "body").join(settled_ids, "issue_id", "left_anti")
-    return pending if batch_size is None else pending.orderBy("issue_id").limit(batch_size)
+    return issues.select("issue_id", "title", "body").join(settled_ids, "issue_id", "left_anti")
+
+
+def next_batch(pending: DataFrame, size: int, failures: DataFrame | None = None) -> DataFrame:
+    """The first pending issues by id. Those with earlier ``failures`` wait, or they could fill every batch."""
+    if failures is None:
+        return pending.orderBy("issue_id").limit(size)
+    tried = pending.join(failures.groupBy("issue_id").count(), "issue_id", "left")
+    return tried.orderBy(F.asc_nulls_first("count"), "issue_id").limit(size).drop("count")
 
 
 def classify(issues: DataFrame, classifier: Classifier) -> Answers:
@@ -68,8 +75,10 @@ def enrich(
     The answers are stored before they are split, so that nobody pays for a call twice. A caller that runs the job over
     and over passes a ``slot`` for them. A run that stops before its append has logged nothing and can be repeated.
     """
-    asked = classify(pending_issues(issues, warehouse.enrichment_log.read(), batch_size), classifier).rows
-    slot = slot or Slot(warehouse.spark)
+    pending = pending_issues(issues, warehouse.enrichment_log.read())
+    if batch_size is not None:
+        pending = next_batch(pending, batch_size, warehouse.enrichment_failures.read())
+    asked, slot = classify(pending, classifier).rows, slot or Slot(warehouse.spark)
     rows, total, failed = slot.store(asked, F.count("*"), F.count_if(F.col("outcome") != "valid"))
     answers = Answers(rows)
     if failed < total:

@@ -47,7 +47,7 @@ def mart_issues_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str
 def enrich_next_batch(spark: SparkSession, data_dir: str, batch_size: int = 10) -> DataFrame:
     """Pick the next few unclassified issues, to bound the cost of one run."""
     data = Dataset(spark, data_dir)
-    return job.pending_issues(_issue_texts(data), data.table("issues_enrich"), batch_size)
+    return job.next_batch(job.pending_issues(_issue_texts(data), data.table("issues_enrich")), batch_size)
 
 
 def enrich_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

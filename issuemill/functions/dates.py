@@ -1,6 +1,7 @@
 """Dates, date keys and durations. Days are UTC days whatever the session's time zone."""
 
 from datetime import date, datetime, timezone
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -62,9 +63,10 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def date_keys(**times: str) -> list[Column]:
+@cache
+def date_keys(**times: str) -> tuple[Column, ...]:
     """One key column per time: ``closed="closed_at"`` gives ``closed_date_key``."""
-    return [date_key(utc_date(time)).alias(f"{event}_date_key") for event, time in times.items()]
+    return tuple(date_key(utc_date(time)).alias(f"{event}_date_key") for event, time in times.items())
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -29,7 +29,7 @@ def time(path: str) -> Field:
     return Field(path, payload.to_time)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Entity:
     """``published`` are the columns of the silver view, the id first. ``internal`` ones are read on request only."""
 

@@ -5,6 +5,7 @@ only those. A value that is missing, JSON null or not convertible to its type is
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,7 +140,9 @@ def _payload(entity: Entity, columns: Iterable[str]) -> Column:
     return extract_fields("raw_json", {field.path: field.shape for field in fields})
 
 
+@cache
 def _typed(entity: Entity, name: str, strict: bool = False) -> Column:
+    """Cached, because every step in building an expression is a call into the JVM."""
     field = entity.fields.get(name)
     if field is None:
         return repository_of().alias(name) if name == "repository" else F.col(name)

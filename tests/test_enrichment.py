@@ -1,7 +1,8 @@
 import json
 
 from issuemill.enrichment import job
-from issuemill.enrichment.classifiers import INSTRUCTIONS, KeywordRules, RemoteModel, hosted_model
+from issuemill.enrichment.classifiers import INSTRUCTIONS, KeywordRules, RecordedReplies, RemoteModel, hosted_model
+from issuemill.sources.dataset import SCHEMAS
 from issuemill.sources.http import HttpClient, Response
 from tests.builders import frame, verdict
 from tests.comparison import tuples
@@ -56,3 +57,10 @@ def test_batches_go_by_id_and_an_empty_one_writes_nothing(spark, warehouse, tmp_
     batches = [tuples(job.enrich(warehouse, issues, KeywordRules(), 2).verdicts, "issue_id") for _ in range(3)]
     assert batches == [[("10",), ("11",)], [("9",)], []]
     assert len(list(tmp_path.glob("warehouse/ai/*/commit=*"))) == 2
+
+
+def test_issues_that_keep_failing_do_not_hold_up_the_others(spark, warehouse):
+    issues = frame(spark, [("1", "", ""), ("2", "", "")], ISSUES)
+    silent = RecordedReplies(frame(spark, [], SCHEMAS["model_replies"]))
+    asked = [tuples(job.enrich(warehouse, issues, silent, 1).failures, "issue_id") for _ in range(3)]
+    assert asked == [[("1",)], [("2",)], [("1",)]]

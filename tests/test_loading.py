@@ -1,7 +1,10 @@
+import json
 from datetime import datetime
+from random import Random
 
 import pytest
 
+from issuemill.quality.audits import line_findings
 from issuemill.sources.archive import LandingArchive
 from issuemill.sources.bronze import LoadOutcome, MalformedLinesError
 from issuemill.sources.dataset import SCHEMAS
@@ -75,3 +78,23 @@ def test_parts_of_a_long_file_count_only_for_their_own_version(spark, warehouse)
         (day(2), LABELS_FILE, "new", 5),
         (day(3), LABELS_FILE, "changed", 3),
     ]
+
+
+def test_damaged_lines_are_read_as_python_reads_them(spark):
+    # A made-up record, corrupted on purpose at random places.
+    record = r'{"id": -1.5e3, "tags": [true, null, {}], "text": "é€😀 \n \u00e9 \""}'.encode()
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\/01.e-+ \t\r\x00\x80\xa0\xc0\xed\xf4\xff'] + [b""]
+    random, lines, expected = Random(1), [], []
+    for number in range(3_000):
+        at = random.randrange(len(record) + 1)
+        line = record[:at] + b"".join(random.choices(pieces, k=2)) + record[at + random.choice([0, 1, 2, 99]) :]
+        lines.append((ISSUES_FILE, day(1), number, line))
+        text = line.decode(errors="replace")
+        try:
+            json.loads(text)
+        except ValueError:
+            expected.append((number, "malformed" if text.strip(" ") else "blank", text))
+        else:
+            expected += [(number, "repaired", text)] if text.encode() != line else []
+    findings = line_findings(frame(spark, lines, SCHEMAS["landing_lines"]))
+    assert tuples(findings, "line_no", "finding", "line_text") == expected
