@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import CALENDAR, Calendar
 from issuemill.models import backlog, dimensions, facts, lifecycle, silver
-from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, Entity
+from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, LABELS, MILESTONES, Entity
 from issuemill.operators.combine import union_all
 from issuemill.plans import merges
-from issuemill.quality.star_schema import QualityReport, checked_lists, run_checks
+from issuemill.quality.star_schema import QualityReport, run_checks, with_checked_silver
 from issuemill.session import concurrently
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.scratch import materialize
@@ -63,7 +63,7 @@ def build(
     star = {name: warehouse.gold(name).read() for name in DIMENSIONS + FACTS}
     report, *_ = concurrently(
         warehouse.spark,
-        lambda: run_checks(warehouse, star | _checked_silver(warehouse, bronze, star)),
+        partial(_check, warehouse, bronze, star),
         lambda: warehouse.gold("mart_backlog_daily").replace(backlog.daily_backlog(issues, calendar=calendar)),
         partial(_store_lifecycle, warehouse, star),
         lambda: [silver.publish(*view) for view in silver.views(bronze, star["dim_users"]).items()],
@@ -132,13 +132,8 @@ def _store_lifecycle(warehouse: Warehouse, star: dict[str, DataFrame]) -> None:
     warehouse.gold("mart_issue_lifecycle").replace(lifecycle.lifecycle_of_facts(*inputs))
 
 
-def _checked_silver(warehouse: Warehouse, bronze: Bronze, star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The silver models as they are checked: the current records, and every row without an id.
-
-    For issues and comments the merges have stored both, which spares parsing all of bronze in every build.
-    """
-    models = checked_lists(bronze)
-    for entity in (ISSUES, COMMENTS):
-        parts = (star[f"fact_{entity.name}"], merges.set_aside_table(warehouse, entity).read())
-        models[f"silver_{entity.name}"] = union_all(part.select(entity.key) for part in parts)
-    return models | {"silver_users": star["dim_users"]}
+def _check(warehouse: Warehouse, bronze: Bronze, star: dict[str, DataFrame]) -> QualityReport:
+    """The id-less issues and comments of all loads have been set aside, which spares parsing all of bronze again."""
+    without_id = {entity: merges.set_aside_table(warehouse, entity).read() for entity in (ISSUES, COMMENTS)}
+    without_id |= {entity: silver.without_id(bronze, entity) for entity in (LABELS, MILESTONES)}
+    return run_checks(warehouse, with_checked_silver(star, without_id))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from issuemill.enrichment import job as enrichment
 from issuemill.enrichment.classifiers import Classifier
+from issuemill.functions.dates import CALENDAR, Calendar
 from issuemill.plans.build import build
 from issuemill.quality.star_schema import QualityReport
 from issuemill.sources.landing import Landing
@@ -27,6 +28,7 @@ def run_daily(
     run_at: datetime,
     classifier: Classifier,
     batch_size: int | None = None,
+    calendar: Calendar = CALENDAR,
     after_stage: Callable[[str], None] = log_stage,
 ) -> QualityReport:
     """Load new and changed files, build and check the warehouse, then classify new issues and publish the verdicts.
@@ -40,7 +42,7 @@ def run_daily(
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.bronze.load(Landing(spark, landing_dir), run_at)
     after_stage("load")
-    report = build(warehouse, warehouse.bronze, after_stage=after_stage)
+    report = build(warehouse, warehouse.bronze, calendar=calendar, after_stage=after_stage)
     if report.passed:
         enrichment.enrich(warehouse, warehouse.gold("fact_issues").read(), classifier, batch_size)
         after_stage("enrich")

@@ -35,11 +35,12 @@ def unmerged(warehouse: Warehouse, bronze: Bronze, entity: Entity) -> Bronze:
 
 
 def set_aside(warehouse: Warehouse, new: Bronze, entity: Entity) -> None:
-    """Keep the rows of ``new`` that have no id. They are merged by file and load, so none is ever doubled.
+    """Keep the rows of ``new`` that have no id. Their table has a mark of its own, so none is ever doubled.
 
-    This must come before the merge of the fact, which moves the mark past these rows.
+    This must come before the merge of the fact, after which these rows are no longer new.
     """
-    set_aside_table(warehouse, entity).merge(silver.without_id(new, entity), silver.LINEAGE)
+    table = set_aside_table(warehouse, entity)
+    table.append(silver.without_id(new.loaded_after(table.high_water_mark()), entity))
 
 
 def merge_issues(warehouse: Warehouse, bronze: Bronze, extra_columns: Sequence[str] = ()) -> None:

@@ -1,4 +1,4 @@
-"""Declarative checks on keys, evaluated together in one scan per table and one shuffle.
+"""Declarative checks on keys, evaluated together in one scan per model and one shuffle.
 
 Run one by one, 35 checks would scan the facts a dozen times and join on keys as skewed as a bot's user id. Instead all
 checked columns that hold the same kind of key are counted side by side, per value. A row of those counts then answers

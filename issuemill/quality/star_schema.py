@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ _LABEL = Key("dim_labels", "label_id")
 _MILESTONE = Key("dim_milestones", "milestone_id")
 _DATE = Key("dim_dates", "date_key")
 
+_RECORD_KEYS = {ISSUES: _ISSUE, COMMENTS: _COMMENT, LABELS: _LABEL, MILESTONES: _MILESTONE}
 _PRIMARY_KEYS = (
     *(Key(f"silver_{entity.name}", entity.key) for entity in ENTITIES),
     Key("silver_users", "user_id"),
-    *(_ISSUE, _COMMENT, _USER, _LABEL, _MILESTONE),
+    *_RECORD_KEYS.values(),
+    _USER,
 )
 _PARENTS = {
     "fact_issues": (_USER, _MILESTONE),
@@ -81,44 +84,46 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Quality
     return QualityReport(results, failed)
 
 
+def with_checked_silver(star: Mapping[str, DataFrame], without_id: Mapping[Entity, DataFrame]) -> dict[str, DataFrame]:
+    """Add the silver models as they are checked: the current records, and every row without an id.
+
+    The repeats that full extracts bring are expected, so they must not fail the uniqueness check.
+    """
+    checked = {
+        f"silver_{entity.name}": star[key.model].select(entity.key).union(without_id[entity].select(entity.key))
+        for entity, key in _RECORD_KEYS.items()
+    }
+    return {**star, **checked, "silver_users": star["dim_users"]}
+
+
 def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, DataFrame]:
     """The checked columns of every model, straight from bronze, for checking data without building a warehouse."""
-    issue_columns = ("issue_url", "user_id", "milestone_id", "label_ids", *facts.ISSUE_EVENTS.values())
-    issues, issue_rows, comment_rows = concurrently(
+
+    def store_current(entity: Entity, events: Mapping[str, str], *columns: str) -> DataFrame:
+        current = silver.current(bronze, entity, *columns, *events.values())
+        return materialize(current.select(entity.key, *columns, *date_keys(**events)))
+
+    issues, comments, labels, milestones, issue_rows, comment_rows = concurrently(
         spark,
-        lambda: materialize(silver.current(bronze, ISSUES, *issue_columns)),
+        partial(store_current, ISSUES, facts.ISSUE_EVENTS, "issue_url", "user_id", "milestone_id", "label_ids"),
+        partial(store_current, COMMENTS, facts.COMMENT_EVENTS, "issue_url", "user_id"),
+        partial(store_current, LABELS, {}),
+        partial(store_current, MILESTONES, dimensions.MILESTONE_EVENTS),
         lambda: materialize(silver.rows(bronze, ISSUES, "issue_id", "user_id")),
         lambda: materialize(silver.rows(bronze, COMMENTS, "comment_id", "user_id")),
     )
-    comments = silver.current(bronze, COMMENTS, "issue_url", "user_id", *facts.COMMENT_EVENTS.values())
-    user_ids = union_all([issue_rows, comment_rows]).select("user_id").distinct()
-    return {
-        "silver_issues": checked_ids(issue_rows, ISSUES),
-        "silver_comments": checked_ids(comment_rows, COMMENTS),
-        **checked_lists(bronze),
-        "silver_users": user_ids,
-        "dim_users": user_ids,
+    star = {
+        "dim_users": union_all([issue_rows, comment_rows]).select("user_id").distinct(),
         "dim_dates": dimensions.dates(spark),
-        "dim_labels": dimensions.labels(bronze),
-        "dim_milestones": dimensions.milestones(bronze),
+        "dim_labels": labels,
+        "dim_milestones": milestones,
         "dim_issues_labels": silver.label_pairs(issues),
-        "fact_issues": issues.select("*", *date_keys(**facts.ISSUE_EVENTS)),
-        "fact_comments": facts.with_issue_id(comments, issues).select("*", *date_keys(**facts.COMMENT_EVENTS)),
+        "fact_issues": issues,
+        "fact_comments": facts.with_issue_id(comments, issues),
     }
-
-
-def checked_lists(bronze: Bronze) -> dict[str, DataFrame]:
-    """The checked ids of the two small silver models, labels and milestones."""
-    return {
-        f"silver_{entity.name}": checked_ids(silver.rows(bronze, entity, entity.key), entity)
-        for entity in (LABELS, MILESTONES)
+    without_id = {
+        ISSUES: issue_rows.where(F.isnull("issue_id")),
+        COMMENTS: comment_rows.where(F.isnull("comment_id")),
+        **{entity: silver.without_id(bronze, entity) for entity in (LABELS, MILESTONES)},
     }
-
-
-def checked_ids(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The id column of a silver model as it is checked: once per current record, and null for each row without an id.
-
-    The repeats that full extracts bring are expected, so they must not fail the uniqueness check.
-    """
-    ids, has_id = rows.select(entity.key), F.col(entity.key).isNotNull()
-    return ids.where(has_id).distinct().union(ids.where(~has_id))
+    return with_checked_silver(star, without_id)

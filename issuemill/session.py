@@ -42,8 +42,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# The landing folder has a subfolder per repository, and by default Spark starts a task to list each of them.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark starts a task to list each repository's subfolder of the landing folder. That pays on a cluster only.
+LOCAL_DEFAULT_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "4"}
 
 
 def session_builder(web_ui: bool = False) -> SparkSession.Builder:
@@ -54,13 +54,18 @@ def session_builder(web_ui: bool = False) -> SparkSession.Builder:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a running session. Opening a dataset, landing folder or warehouse does this for the caller."""
-    defaults = DEFAULT_SETTINGS | {_LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    defaults = DEFAULT_SETTINGS | (LOCAL_DEFAULT_SETTINGS if is_local(spark) else {})
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that the tail of one write does not leave the cluster idle.
 

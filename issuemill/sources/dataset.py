@@ -3,6 +3,8 @@
 A warehouse folder can be opened as a dataset too. It offers its bronze tables and its enrichment log, for batch reads.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ class Dataset:
 
     @property
     def bronze(self) -> Bronze:
-        return self._warehouse.bronze if self._warehouse else Bronze(lambda entity: self._payloads(f"bronze_{entity}"))
+        """A table's files are listed once, so all passes of a job see the same rows."""
+        return self._warehouse.bronze if self._warehouse else Bronze(cache(self._payloads))
 
     @property
     def bronze_stream(self) -> Bronze:
@@ -63,8 +66,8 @@ class Dataset:
         # A stream takes a plain path for a folder. As a pattern, it may also name a single file.
         return reader.parquet(self._root.child(f"{{{name}.parquet}}"))
 
-    def _payloads(self, name: str) -> DataFrame:
-        rows, size = self.table(name), self._root.size(f"{name}.parquet")
+    def _payloads(self, entity: str) -> DataFrame:
+        rows, size = self.table(f"bronze_{entity}"), self._root.size(f"bronze_{entity}.parquet")
         tasks = min(self._cores, size // SPREAD_BYTES_PER_TASK)
         if tasks < 2 or size >= self._cores * SPREAD_BELOW_BYTES_PER_CORE:
             return rows

@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from issuemill.session import is_local
 from issuemill.sources.files import Folder, NewFolder
 from issuemill.sources.frames import write_measured
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="issuemill-"))
     return context.getCheckpointDir()

@@ -16,7 +16,7 @@ LANDING_TIMES = [datetime(2025, 7, day, hour) for day, hour in [(1, 8), (1, 9),
 REPOSITORIES = ["alpha", "beta gamma", ".dotted", "_under", "ünï+50%", "co:lon", "[br]{ace}*"]
 NAMES = ["bug", "Bug", " bug ", "Ärger", "ärger", "docs", "", "Zeta", "🚧 blocked", "ﬁx", None]
 TEXTS = [
-    "", " padded ", "NULL", "Data LOSS on save", "It CRASHes\nslowly", "worKaround", 'a "typo" 😀  ',
+    "", " padded ", "NULL", "Data LOSS on save", "It CRASHes\nslowly", "wor\u212aaround", 'a "typo" 😀 \u2028',
     "100% %s {body}", None, MISSING,
 ]
 URL_PREFIXES = ["https://forge.example/a/issues/", "https://forge.example/b/issues/"]
