@@ -104,7 +104,10 @@ def deliver(folder: Path, **tables: list[tuple]) -> str:
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         if name in tables:
-            pq.write_table(arrow_table(tables[name], schema), table_folder / f"{uuid4().hex}.parquet")
+            # A running stream must not see the file half written.
+            draft = table_folder / ".draft"
+            pq.write_table(arrow_table(tables[name], schema), draft)
+            draft.rename(table_folder / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

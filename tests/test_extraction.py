@@ -1,7 +1,11 @@
 """Extraction over HTTP. A function stands in for the network, so no socket is opened."""
 
 import json
+from email import message_from_string
+from io import BytesIO
 from urllib.parse import parse_qs, urlsplit
+from urllib.request import HTTPSHandler
+from urllib.response import addinfourl
 
 import pytest
 
@@ -87,3 +91,22 @@ def test_the_token_is_read_where_the_call_is_made(monkeypatch):
     monkeypatch.setenv("TRACKER_TOKEN", "not-a-secret")
     assert client.call("https://tracker.example").body == "Bearer not-a-secret"
     assert "not-a-secret" not in repr(client)
+
+
+def test_the_token_follows_a_redirect_only_within_its_site(monkeypatch):
+    moves = {"https://tracker.example/old": "/new", "https://tracker.example/new": "https://other.example/"}
+    shown_token = []
+
+    def answer(handler, request):
+        shown_token.append(request.has_header("Authorization"))
+        target = moves.get(request.full_url)
+        headers = message_from_string(f"Location: {target}" if target else "")
+        reply = addinfourl(BytesIO(b"gone"), headers, request.full_url, 301 if target else 404)
+        reply.msg = ""
+        return reply
+
+    monkeypatch.setattr(HTTPSHandler, "https_open", answer)
+    # A token made up for this test.
+    monkeypatch.setenv("TRACKER_TOKEN", "not-a-secret")
+    assert HttpClient("TRACKER_TOKEN").call("https://tracker.example/old") == Response(404, "gone")
+    assert shown_token == [True, True, False]

@@ -6,8 +6,10 @@ from random import Random
 import pytest
 
 from issuemill.catalog import QUERIES
-from tests.builders import deliver
-from tests.comparison import assert_matches_statement
+from issuemill.sources.dataset import Dataset
+from issuemill.streaming.star_schema import start_fact_issues
+from tests.builders import deliver, issue, loaded
+from tests.comparison import assert_matches_statement, tuples
 from tests.messy import messy_tables
 from tests.stops import stopped_after_a_commit
 
@@ -25,6 +27,12 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(set_conf):
+    """Every start of a stream opens one state store per partition."""
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture(scope="module")
 def deliveries() -> list[dict[str, list[tuple]]]:
     """The streamed tables, shuffled and cut in three. The tables that stand still come with the first part."""
@@ -37,9 +45,7 @@ def deliveries() -> list[dict[str, list[tuple]]]:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_order_batches_and_stops_do_not_change_the_result(spark, warehouse, tmp_path, set_conf, deliveries, name):
-    # Every restart opens one state store per partition.
-    set_conf({"spark.sql.shuffle.partitions": "2"})
+def test_order_batches_and_stops_do_not_change_the_result(spark, warehouse, tmp_path, deliveries, name):
     folder = tmp_path / "data"
     catch_up = partial(QUERIES[name], spark, str(folder), warehouse.path)
     deliver(folder, **deliveries[0])
@@ -50,3 +56,18 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, warehouse, tmp_
             catch_up()
     deliver(folder, **deliveries[2])
     assert_matches_statement(catch_up(), name, str(folder))
+
+
+def test_a_running_stream_picks_up_new_files_and_late_rows_never_win(spark, warehouse, tmp_path):
+    folder = tmp_path / "data"
+    data = Dataset(spark, deliver(folder, bronze_issues=loaded(2, issue(1, state="closed"))))
+    stream = start_fact_issues(warehouse, data.bronze_stream, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        deliver(folder, bronze_issues=loaded(1, issue(1), issue(2)))
+        # The first wait can end on a poll that listed the folder just before the delivery.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(warehouse.gold("fact_issues").read(), "issue_id", "state") == [("1", "closed"), ("2", "open")]
