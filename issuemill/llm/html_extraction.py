@@ -8,7 +8,7 @@ well-marked pages prepare the model for pages without such marks.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 from math import log
@@ -48,12 +48,13 @@ def fit_token_weights(
     column, a page's own ``article`` element is its label. Pages whose label is missing or not found teach nothing.
     """
     label = text_of(label_column) if label_column else F.lit(None).cast("string")
-    hashed = pages.select(text_of(html_column).alias("html"), label.alias("label")).withColumn("hash", F.xxhash64("html"))
+    hashed = pages.select(text_of(html_column).alias("html"), label.alias("label"))
+    hashed = hashed.withColumn("hash", F.xxhash64("html"))
     drawn = hashed.select("hash").distinct().orderBy("hash").limit(max_pages)
     sample = hashed.join(F.broadcast(drawn), "hash", "left_semi").distinct()
 
     def count(labelled: pa.Array) -> list[list]:
-        return [[list(_count_tokens(read_page(html), label)) for html, label in labelled.to_pylist()]]
+        return [[_count_tokens(read_page(html), label) for html, label in labelled.to_pylist()]]
 
     totals = (
         annotate(sample, F.array("html", "label"), count, _COUNTS)
@@ -124,13 +125,17 @@ def _places(page: Page, evidence: str | None) -> list[str]:
     return places
 
 
-def _count_tokens(page: Page, label: str | None) -> Iterator[tuple[str, str, bool, int]]:
+def _count_tokens(page: Page, label: str | None) -> list[tuple[str, str, bool, int]]:
     article = page.zones.get("article") if label is None else _locate(page.tokens, label)
+    if not article:
+        return []
     counts = Counter()
-    for evidence in (*page.zones, None) if article else ():
+    for token in page.furniture:
+        counts[token.kind, _ANYWHERE, False] += _size(token)
+    for evidence in (*page.zones, None):
         for at, (token, place) in enumerate(zip(page.tokens, _places(page, evidence))):
             counts[token.kind, place, at in article] += _size(token)
-    return ((_counted_as(kind), place, in_article, count) for (kind, place, in_article), count in counts.items())
+    return [(_counted_as(kind), place, in_article, count) for (kind, place, in_article), count in counts.items()]
 
 
 def _locate(tokens: list[Token], main_text: str, probe_length: int = 60) -> range | None:

@@ -8,7 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 BLOCKS = frozenset(
@@ -65,10 +65,14 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """``zones`` are stretches of tokens that probably hold the article, by their evidence, the most reliable first."""
+    """``zones`` are stretches of tokens that probably hold the article, by their evidence, the most reliable first.
+
+    ``furniture`` are the tokens that were taken out of the sequence.
+    """
 
     tokens: list[Token]
     zones: dict[str, range]
+    furniture: list[Token]
 
 
 @dataclass(slots=True)
@@ -106,8 +110,8 @@ def read_page(html: str) -> Page:
     shown_before = list(accumulate(shown, initial=0))
     for element in kept:
         element.start, element.end = shown_before[element.start], shown_before[element.end]
-    tokens = [token for token, is_shown in zip(tokens, shown) if is_shown]
-    return Page(tokens, _zones(tokens, kept))
+    sequence = list(compress(tokens, shown))
+    return Page(sequence, _zones(sequence, kept), [token for token, is_shown in zip(tokens, shown) if not is_shown])
 
 
 def _parse(html: str) -> tuple[list[Token], list[_Element]]:
