@@ -23,10 +23,15 @@ def terms() -> Column:
     return F.array_append(distinct_words(), _ANY_ISSUE).alias("terms")
 
 
-def learn_rules(issues: DataFrame, places: int, min_issues: int) -> DataFrame:
-    """From ``terms`` and ``label_names``: each ``word``'s best labels among those on at least ``min_issues``."""
+def candidate_names(issues: DataFrame, min_issues: int) -> DataFrame:
+    """Each ``label_name`` that at least ``min_issues`` carry."""
+    uses = issues.select(F.explode("label_names").alias("label_name")).groupBy("label_name").count()
+    return uses.where(F.col("count") >= min_issues).drop("count")
+
+
+def learn_rules(issues: DataFrame, candidates: DataFrame, places: int) -> DataFrame:
+    """From ``terms`` and ``label_names``: each ``word``'s best labels among the ``candidates``."""
     label_name = F.explode("label_names").alias("label_name")
-    candidates = issues.select(label_name).groupBy("label_name").count().where(F.col("count") >= min_issues)
     occurrences = issues.select(F.explode("terms").alias("word"), "label_names")
     with_word = occurrences.groupBy("word").agg(F.count("*").alias("with_word"))
     labelled = occurrences.select("word", label_name)
@@ -47,10 +52,13 @@ def suggest(issues: DataFrame, rules: DataFrame, places: int) -> DataFrame:
     return _best(scores, "issue_id", places).select("issue_id", "place", "label_name", "score")
 
 
-def hit_rate(suggestions: DataFrame, issues: DataFrame) -> float | None:
-    """Among the labelled issues that got suggestions, the share that carry their first one."""
-    first = suggestions.where(F.col("place") == 1).join(issues.where(F.size("label_names") > 0), "issue_id")
-    return first.agg(F.avg(F.array_contains("label_names", F.col("label_name")).cast("int"))).first()[0]
+def hit_rate(suggestions: DataFrame, issues: DataFrame, candidates: DataFrame) -> float | None:
+    """Among the issues that got suggestions and carry one of the ``candidates``, the share that carry their first."""
+    carried = issues.select("issue_id", F.explode("label_names").alias("label_name"))
+    first = suggestions.where(F.col("place") == 1).select("issue_id", F.col("label_name").alias("suggested"))
+    scored = lookup(carried, candidates, "label_name", "left_semi").join(first, "issue_id")
+    hits = F.count_if(F.col("label_name") == F.col("suggested"))
+    return scored.agg(F.try_divide(hits, F.count_distinct("issue_id"))).first()[0]
 
 
 def _best(scores: DataFrame, key: str, places: int) -> DataFrame:

@@ -60,9 +60,10 @@ def learn_label_suggestions(
     )
     names = with_label_names(texts.select("issue_id", "label_ids"), current(bronze, LABELS, "name"))
     issues = materialize(texts.join(names, "issue_id"))
-    rules = label_rules.learn_rules(issues.where(~F.col("held_out")), places, min_issues)
+    candidates = materialize(label_rules.candidate_names(issues.where(~F.col("held_out")), min_issues))
+    rules = label_rules.learn_rules(issues.where(~F.col("held_out")), candidates, places)
     suggestions = materialize(label_rules.suggest(issues.where("held_out"), rules, places))
-    report_score(warehouse, "label_rules", "hit_rate", label_rules.hit_rate(suggestions, issues))
+    report_score(warehouse, "label_rules", "hit_rate", label_rules.hit_rate(suggestions, issues, candidates))
     return suggestions
 
 
@@ -80,9 +81,15 @@ def learn_close_within_30_days(
     return predictions.withColumnRenamed("label", "closed_in_30_days")
 
 
-def learn_issue_topics(spark: SparkSession, data_dir: str, topic_count: int = 8) -> DataFrame:
-    """Discover recurring themes in titles and bodies, and report each theme's key words and open backlog."""
-    return topics.themes(current(Dataset(spark, data_dir).bronze, ISSUES, "title", "body", "closed_at"), topic_count)
+def learn_issue_topics(
+    spark: SparkSession, data_dir: str, topic_count: int = 8, min_issues: int = 2, max_share: float = 0.15
+) -> DataFrame:
+    """Discover recurring themes in titles and bodies, and report each theme's key words and open backlog.
+
+    A word counts if at least ``min_issues`` have it, but no more than ``max_share`` of all.
+    """
+    issues = current(Dataset(spark, data_dir).bronze, ISSUES, "title", "body", "closed_at")
+    return topics.themes(issues, topic_count, min_issues, max_share)
 
 
 def forecast_issue_inflow(
