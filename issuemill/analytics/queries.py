@@ -13,7 +13,6 @@ from issuemill.models.entities import COMMENTS, ISSUES, LABELS, MILESTONES
 from issuemill.models.silver import current
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.dataset import Dataset
-from issuemill.sources.scratch import materialize
 from issuemill.sources.warehouse import Warehouse
 
 REPORT_TIME = datetime(2025, 7, 1)
@@ -34,14 +33,14 @@ def backlog_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_issue_aging(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Break each repository's open backlog down by age, with how much of it nobody has commented on."""
     bronze = Dataset(spark, data_dir).bronze
-    issues = materialize(current(bronze, ISSUES, "issue_url", "repository", "created_at", "closed_at"))
+    issues = current(bronze, ISSUES, "issue_url", "repository", "created_at", "closed_at")
     return backlog.aging(issues, current(bronze, COMMENTS, "issue_url"), as_of)
 
 
 def stale_issues(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, idle_days: int = 90) -> DataFrame:
     """List the open issues that have gone quiet, and whether the author or the maintainers owe the next word."""
     bronze = Dataset(spark, data_dir).bronze
-    issues = materialize(current(bronze, ISSUES, "issue_url", "repository", "user_id", "created_at", "closed_at"))
+    issues = current(bronze, ISSUES, "issue_url", "repository", "user_id", "created_at", "closed_at")
     comments = current(bronze, COMMENTS, "issue_url", "user_id", "user_type", "created_at")
     return backlog.stale(issues, comments, as_of, idle_days)
 
@@ -88,7 +87,7 @@ def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each issue waited for its first answer from a person other than its author."""
     bronze = Dataset(spark, data_dir).bronze
-    issues = materialize(current(bronze, ISSUES, "issue_url", "user_id", "created_at"))
+    issues = current(bronze, ISSUES, "issue_url", "user_id", "created_at")
     comments = current(bronze, COMMENTS, "issue_url", "user_id", "user_type", "created_at")
     return discussions.first_responses(issues, comments)
 
@@ -107,7 +106,7 @@ def resolution_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether graver issues are answered and closed sooner."""
     data = Dataset(spark, data_dir)
-    issues = materialize(current(data.bronze, ISSUES, "issue_url", "created_at", "closed_at"))
+    issues = current(data.bronze, ISSUES, "issue_url", "created_at", "closed_at")
     comments = current(data.bronze, COMMENTS, "issue_url", "created_at")
     return resolution.by_severity(issues, comments, logged_severities(data.table("issues_enrich")))
 

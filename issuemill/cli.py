@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 import issuemill
 from issuemill.catalog import QUERIES
 from issuemill.enrichment import job as enrichment
-from issuemill.enrichment.classifiers import Classifier, KeywordRules, hosted_model
+from issuemill.enrichment.classifiers import Classifier, KeywordRules, RemoteModel, hosted_model
 from issuemill.learning.severity import SeverityModel
 from issuemill.models import silver
+from issuemill.models.added_columns import add_column
+from issuemill.models.entities import COMMENTS, ISSUES
 from issuemill.plans.build import build as build_warehouse
 from issuemill.plans.daily import run_daily
 from issuemill.quality.star_schema import ChecksFailedError
-from issuemill.session import concurrently, session_builder
+from issuemill.session import session_builder
 from issuemill.sources import extract as extraction
-from issuemill.sources.bronze import MalformedLinesError
-from issuemill.sources.http import HttpClient
-from issuemill.sources.landing import ENTITY_NAMES, Landing
-from issuemill.sources.transports import HttpTransport
+from issuemill.sources.bronze import MalformedLinesError, UnreadableFilesError
+from issuemill.sources.http import HttpClient, ServiceError
+from issuemill.sources.landing import Landing
+from issuemill.sources.transports import HttpTransport, endpoints_up_to
 from issuemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,12 +41,14 @@ def extract(
     landing_dir: str,
     token_variable: str | None = None,
     concurrency: int = HttpTransport.concurrency,
+    max_pages: int | None = None,
 ) -> None:
-    """Land the labels, milestones, issues and comments of the repositories named in a text file, one per line."""
-    names = spark.read.text(repository_list).select(F.trim("value").alias("repository"))
-    transport = HttpTransport(base_url, HttpClient(token_variable), concurrency)
-    report = extraction.extract(names.where(F.col("repository") != ""), transport, Landing(spark, landing_dir))
-    extraction.raise_if_failed(report)
+    """Land the labels, milestones, issues and comments of the repositories named in a text file, one per line.
+
+    Every listing is read to its last page. One that --max-pages cuts short is landed, but fails the command.
+    """
+    run = _extraction(spark, base_url, repository_list, token_variable, concurrency, max_pages)
+    extraction.raise_if_incomplete(run(Landing(spark, landing_dir)))
 
 
 def load(
@@ -52,11 +56,16 @@ def load(
 ) -> None:
     """Append new and changed landed files to bronze. A strict load stores nothing of an entity with a bad line."""
     bronze, landing = Warehouse(spark, warehouse_dir).bronze, Landing(spark, landing_dir)
-    run_at = run_at or datetime.now(timezone.utc)
-    if strict:
-        concurrently(spark, *(partial(bronze.load, landing, run_at, [entity], "abort") for entity in ENTITY_NAMES))
-    else:
-        bronze.load(landing, run_at)
+    outcome = bronze.load(landing, run_at or datetime.now(timezone.utc), on_error="abort" if strict else "continue")
+    outcome.raise_if_unreadable()
+
+
+def widen(spark: SparkSession, warehouse_dir: str, fact: str, column: str, path: str, data_type: str = "string") -> None:
+    """Let fact_issues or fact_comments take a further payload value, at a dotted path, in all later runs."""
+    entities = {"fact_issues": ISSUES, "fact_comments": COMMENTS}
+    if fact not in entities:
+        raise SystemExit(f"The fact must be one of {', '.join(entities)}.")
+    add_column(Warehouse(spark, warehouse_dir), entities[fact], column, path, data_type)
 
 
 def build(spark: SparkSession, warehouse_dir: str, full_refresh: bool = False) -> None:
@@ -72,10 +81,12 @@ def enrich(
     model_url: str | None = None,
     token_variable: str | None = None,
     batch_size: int | None = None,
+    tasks: int = RemoteModel.tasks,
+    chunk_size: int = RemoteModel.chunk_size,
 ) -> None:
     """Classify the pending issues and publish the enriched mart. The model is keywords, local, or a hosted one."""
     warehouse = Warehouse(spark, warehouse_dir)
-    classifier = _classifier(warehouse, model, model_url, token_variable)
+    classifier = _classifier(warehouse, model, model_url, token_variable, tasks=tasks, chunk_size=chunk_size)
     enrichment.enrich(warehouse, warehouse.gold("fact_issues").read(), classifier, batch_size)
     enrichment.publish(warehouse)
 
@@ -88,12 +99,20 @@ def daily(
     model_url: str | None = None,
     token_variable: str | None = None,
     batch_size: int | None = None,
+    tasks: int = RemoteModel.tasks,
+    chunk_size: int = RemoteModel.chunk_size,
     run_at: datetime | None = None,
+    tracker_url: str | None = None,
+    repository_list: str | None = None,
+    tracker_token_variable: str | None = None,
 ) -> None:
-    """Load, build and, if all checks pass, enrich. After a stop, simply run it again."""
-    classifier = _classifier(Warehouse(spark, warehouse_dir), model, model_url, token_variable)
-    run_at = run_at or datetime.now(timezone.utc)
-    run_daily(spark, landing_dir, warehouse_dir, run_at, classifier, batch_size).raise_if_failed()
+    """Extract if a tracker is named, then load, build and, if all checks pass, enrich. After a stop, run it again."""
+    if bool(tracker_url) != bool(repository_list):
+        raise SystemExit("An extraction needs both --tracker-url and --repository-list.")
+    first = _extraction(spark, tracker_url, repository_list, tracker_token_variable) if tracker_url else None
+    warehouse, run_at = Warehouse(spark, warehouse_dir), run_at or datetime.now(timezone.utc)
+    classifier = _classifier(warehouse, model, model_url, token_variable, tasks=tasks, chunk_size=chunk_size)
+    run_daily(spark, landing_dir, warehouse_dir, run_at, classifier, batch_size, extraction=first).raise_if_failed()
 
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
@@ -106,11 +125,12 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-COMMANDS = {command.__name__: command for command in (extract, load, build, enrich, daily, sql)}
+COMMANDS = {command.__name__: command for command in (extract, load, widen, build, enrich, daily, sql)}
+_FAILURES = (ChecksFailedError, MalformedLinesError, UnreadableFilesError, extraction.ExtractFailedError, ServiceError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if it met failed checks, malformed lines or failed extracts."""
+    """Run one command. Returns 1 if it met failed checks, bad files, incomplete extracts or an unusable service."""
     options = vars(_parser().parse_args(arguments))
     command, output = options.pop("command"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -118,7 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder(options.pop("web_ui")).getOrCreate()
     try:
         result = command(spark, **options)
-    except (ChecksFailedError, MalformedLinesError, extraction.ExtractFailedError) as failure:
+    except _FAILURES as failure:
         log.error("%s", failure)
         return 1
     if output:
@@ -128,9 +148,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _classifier(warehouse: Warehouse, model: str, model_url: str | None, token_variable: str | None) -> Classifier:
+def _extraction(
+    spark: SparkSession,
+    base_url: str,
+    repository_list: str,
+    token_variable: str | None,
+    concurrency: int = HttpTransport.concurrency,
+    max_pages: int | None = None,
+) -> Callable[[Landing], DataFrame]:
+    names = spark.read.text(repository_list).select(F.trim("value").alias("repository")).where("repository != ''")
+    transport = HttpTransport(base_url, HttpClient(token_variable), concurrency)
+    return partial(extraction.extract, names, transport, endpoints=endpoints_up_to(max_pages))
+
+
+def _classifier(
+    warehouse: Warehouse, model: str, model_url: str | None, token_variable: str | None, **sizes: int
+) -> Classifier:
     if model_url:
-        return hosted_model(model_url, model, HttpClient(token_variable))
+        return hosted_model(model_url, model, HttpClient(token_variable), **sizes)
     if model == "keywords":
         return KeywordRules()
     if model == "local":

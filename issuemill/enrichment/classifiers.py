@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from issuemill.enrichment.verdicts import prompt
 from issuemill.functions.text import ascii_lower, issue_text
 from issuemill.operators.ranking import first_per_group
-from issuemill.sources.http import HttpClient
+from issuemill.sources.http import HttpClient, ServiceError, is_passing_trouble
 
 ANSWER_SCHEMA = (
     "issue_id string, title string, body string, reply_text string, error string, model_name string,"
@@ -51,8 +51,13 @@ Answer with one JSON object and nothing else. Its members are "severity" (one of
 (a number from 0 to 1), "reasoning" (a sentence or two) and "evidence" (one string quoting what decided the matter).
 """
 
+# Answers that tell of a wrong token, address or model name.
+_SETUP_STATUSES = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+
 
 class Classifier(Protocol):
+    """One that is costly to ask also has a ``chunk_size``, and is asked about that many issues at a time."""
+
     def ask(self, issues: DataFrame) -> DataFrame:
         """One row in ``ANSWER_SCHEMA`` for each row of ``issue_id``, ``title`` and ``body``.
 
@@ -116,13 +121,15 @@ class RemoteModel:
     """Calls ``complete`` with each issue's prompt, from the executors.
 
     The calls wait on the network, so each of the ``tasks`` keeps ``calls_per_task`` of them in flight. The product of
-    the two is the most that the service ever sees at once; choose it to fit the service's quota.
+    the two is the most that the service ever sees at once; choose it to fit the service's quota. Calls cost money, so the
+    job logs their answers in chunks of about ``chunk_size`` issues.
     """
 
     model_name: str
     complete: Callable[[str], str]
     tasks: int = 8
     calls_per_task: int = 4
+    chunk_size: int = 2_000
 
     def ask(self, issues: DataFrame) -> DataFrame:
         requests = issues.repartition(self.tasks, "issue_id").withColumn("prompt", prompt())
@@ -155,12 +162,13 @@ class ChatCompletion:
     def __call__(self, request: str) -> str:
         conversation = [{"role": "system", "content": INSTRUCTIONS}, {"role": "user", "content": request}]
         settings = {"model": self.model_name, "temperature": 0, "response_format": {"type": "json_object"}}
-        status, body = self.client.call(self.url, json.dumps({**settings, "messages": conversation}))
-        if status != HTTPStatus.OK:
-            raise ConnectionError(f"Status {status}: {body}")
-        return json.loads(body)["choices"][0]["message"]["content"]
+        response = self.client.call(self.url, json.dumps({**settings, "messages": conversation}))
+        if response.status != HTTPStatus.OK:
+            is_general = response.status in _SETUP_STATUSES or is_passing_trouble(response)
+            raise (ServiceError if is_general else ConnectionError)(f"Status {response.status}: {response.body}")
+        return json.loads(response.body)["choices"][0]["message"]["content"]
 
 
-def hosted_model(url: str, model_name: str, client: HttpClient = HttpClient(), **concurrency: int) -> RemoteModel:
-    """A hosted language model as a classifier. ``concurrency`` is passed on to ``RemoteModel``."""
-    return RemoteModel(model_name, ChatCompletion(url, model_name, client), **concurrency)
+def hosted_model(url: str, model_name: str, client: HttpClient = HttpClient(), **sizes: int) -> RemoteModel:
+    """A hosted language model as a classifier. ``sizes`` are passed on to ``RemoteModel``."""
+    return RemoteModel(model_name, ChatCompletion(url, model_name, client), **sizes)

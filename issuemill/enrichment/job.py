@@ -5,18 +5,23 @@ whose answer was unusable has no row and so stays pending.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.enrichment.classifiers import Classifier
 from issuemill.enrichment.verdicts import VERDICT_TYPES, with_verdicts
-from issuemill.sources.scratch import Slot
+from issuemill.sources.http import ServiceError
+from issuemill.sources.scratch import Slot, staged
 from issuemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOTS = 1 << 40
+
 
 @dataclass(frozen=True)
 class Answers:
@@ -52,10 +57,11 @@ def pending_issues(issues: DataFrame, settled: DataFrame) -> DataFrame:
 
 def next_batch(pending: DataFrame, size: int, failures: DataFrame | None = None) -> DataFrame:
     """The first pending issues by id. Those with earlier ``failures`` wait, or they could fill every batch."""
-    if failures is None:
-        return pending.orderBy("issue_id").limit(size)
-    tried = pending.join(failures.groupBy("issue_id").count(), "issue_id", "left")
-    return tried.orderBy(F.asc_nulls_first("count"), "issue_id").limit(size).drop("count")
+    ids, order = pending.select("issue_id"), ["issue_id"]
+    if failures is not None:
+        ids = ids.join(failures.groupBy("issue_id").count(), "issue_id", "left")
+        order = [F.asc_nulls_first("count"), *order]
+    return pending.join(ids.orderBy(*order).limit(size), "issue_id", "left_semi")
 
 
 def classify(issues: DataFrame, classifier: Classifier) -> Answers:
@@ -72,23 +78,53 @@ def enrich(
 ) -> Answers:
     """Classify the pending ones among ``issues``; append the verdicts to the log and the rest to the failures.
 
-    The answers are stored before they are split, so that nobody pays for a call twice. A caller that runs the job over
-    and over passes a ``slot`` for them. A run that stops before its append has logged nothing and can be repeated.
+    A costly classifier is asked chunk by chunk, and each chunk is logged before the next begins, so a stopped run
+    repeats the calls of one chunk at most. If a whole chunk gets no reply because the service is set up wrongly or is
+    down, the run raises ``ServiceError``. A caller that runs the job over and over passes a ``slot`` for the answers.
     """
     pending = pending_issues(issues, warehouse.enrichment_log.read())
     if batch_size is not None:
         pending = next_batch(pending, batch_size, warehouse.enrichment_failures.read())
-    asked, slot = classify(pending, classifier).rows, slot or Slot(warehouse.spark)
-    rows, total, failed = slot.store(asked, F.count("*"), F.count_if(F.col("outcome") != "valid"))
-    answers = Answers(rows)
-    if failed < total:
-        warehouse.enrichment_log.append(answers.verdicts)
-    if failed:
-        warehouse.enrichment_failures.append(answers.failures)
-        log.warning("%d of %d issues got no valid verdict; see the table enrichment_failures", failed, total)
-    return answers
+    slot = slot or Slot(warehouse.spark)
+    chunks, later_slot = _chunks(pending, getattr(classifier, "chunk_size", None)), Slot(warehouse.spark)
+    rows = _ask_and_log(warehouse, next(chunks), classifier, slot)
+    for chunk in chunks:
+        rows = slot.extend(_ask_and_log(warehouse, chunk, classifier, later_slot))
+    later_slot.clear()
+    return Answers(rows)
 
 
 def publish(warehouse: Warehouse) -> DataFrame:
     """Replace the enriched mart by the whole log, as it is."""
     return warehouse.enriched_mart.replace(warehouse.enrichment_log.read())
+
+
+def _chunks(issues: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """At least one chunk. The issues are stored in the order of a hash, so reading a range of it skips the others."""
+    if size is None:
+        yield issues
+        return
+    lot = F.pmod(F.xxhash64("issue_id"), F.lit(_LOTS))
+    with staged(issues.sparkSession, issues.withColumn("lot", lot).orderBy("lot")) as stored:
+        count = max(1, ceil(stored.count() / size))
+        for number in range(count):
+            yield stored.where(F.col("lot").between(number * _LOTS // count, (number + 1) * _LOTS // count - 1))
+
+
+def _ask_and_log(warehouse: Warehouse, issues: DataFrame, classifier: Classifier, slot: Slot) -> DataFrame:
+    """The answers are stored before they are split, so that nobody pays for a call twice."""
+    rows, total, failed, replies, service_error = slot.store(
+        classify(issues, classifier).rows,
+        F.count("*"),
+        F.count_if(F.col("outcome") != "valid"),
+        F.count("reply_text"),
+        F.min(F.when(F.col("error").startswith(ServiceError.__name__), F.col("error"))),
+    )
+    if service_error and not replies:
+        raise ServiceError(f"None of {total} issue(s) got a reply: {service_error}")
+    if failed < total:
+        warehouse.enrichment_log.append(Answers(rows).verdicts)
+    if failed:
+        warehouse.enrichment_failures.append(Answers(rows).failures)
+        log.warning("%d of %d issues got no valid verdict; see the table enrichment_failures", failed, total)
+    return rows

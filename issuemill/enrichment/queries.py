@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.enrichment import job, oversight, verdicts
-from issuemill.enrichment.classifiers import Classifier, KeywordRules, RecordedReplies
+from issuemill.enrichment.classifiers import Classifier, KeywordRules, RecordedReplies, RemoteModel, hosted_model
 from issuemill.models import silver
 from issuemill.models.entities import ISSUES
 from issuemill.operators.combine import union_all
 from issuemill.sources.dataset import Dataset
-from issuemill.sources.scratch import materialize
+from issuemill.sources.http import HttpClient, Send, ServiceError, send_over_network
 from issuemill.sources.warehouse import Warehouse
 
+MODEL_SETTINGS = "spark.issuemill.model"
+
 
 def enrich_pending_issues(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, classifier: Classifier | None = None
@@ -23,11 +25,37 @@ def enrich_pending_issues(
     return job.enrich(warehouse, _issue_texts(data), classifier).verdicts
 
 
+def enrich_with_hosted_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    model_url: str | None = None,
+    model_name: str | None = None,
+    token_variable: str | None = None,
+    tasks: int = RemoteModel.tasks,
+    calls_per_task: int = RemoteModel.calls_per_task,
+    chunk_size: int = RemoteModel.chunk_size,
+    send: Send = send_over_network,
+) -> DataFrame:
+    """Have a hosted language model grade every pending issue, and return the verdicts that were appended.
+
+    The address, the model and the token variable default to the session's settings spark.issuemill.model.url,
+    spark.issuemill.model.name and spark.issuemill.model.tokenVariable.
+    """
+    model_url = model_url or spark.conf.get(f"{MODEL_SETTINGS}.url", None)
+    model_name = model_name or spark.conf.get(f"{MODEL_SETTINGS}.name", None)
+    if not (model_url and model_name):
+        raise ServiceError("A hosted model needs an address and a name.")
+    client = HttpClient(token_variable or spark.conf.get(f"{MODEL_SETTINGS}.tokenVariable", None), send=send)
+    sizes = {"tasks": tasks, "calls_per_task": calls_per_task, "chunk_size": chunk_size}
+    return enrich_pending_issues(spark, data_dir, warehouse_dir, hosted_model(model_url, model_name, client, **sizes))
+
+
 def enrich_retry_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 3) -> DataFrame:
     """Run the classification several times, and show how many calls each pending issue took."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     job.start_log(warehouse, data.table("issues_enrich"))
-    issues, replies = materialize(_issue_texts(data)), data.table("model_replies")
+    issues, replies = _issue_texts(data), data.table("model_replies")
     answers = union_all(job.enrich(warehouse, issues, RecordedReplies(replies, run + 1)).rows for run in range(runs))
     return answers.groupBy("issue_id").agg(
         F.when(F.bool_or(F.col("outcome") == "valid"), "enriched").otherwise("pending").alias("status"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "issuemill_end_of_record"
 
 # The types that Spark gives to parsed JSON values, each with its name in JSON.
 _JSON_TYPES = {
@@ -39,17 +40,24 @@ def json_type(value: Column | str) -> Column:
 
 
 def extract_fields(text: Column | str, shapes: Mapping[str, str]) -> Column:
-    """A struct of just the given fields, from one pass over the text.
+    """A struct of just the given fields, from one pass over the text; null unless all of the text is one JSON object.
 
     ``shapes`` maps a path such as ``title`` or ``user.id`` to a type whose leaves are strings. Any JSON value can be
-    read as a string, so a field of an unexpected type never spoils its neighbours.
+    read as a string, so a field of an unexpected type never spoils its neighbours. Spark ignores what follows the first
+    value, so the text is read as a member of an object whose next member must be reached.
     """
-    members: dict[str, list[str]] = {}
-    for path, shape in shapes.items():
-        parent, _, name = path.rpartition(".")
-        members.setdefault(parent, []).append(f"`{name}` {shape}")
-    fields = members.pop("", []) + [f"`{parent}` struct<{', '.join(inner)}>" for parent, inner in members.items()]
-    return F.from_json(text, ", ".join(fields), _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"record":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    parsed = F.from_json(wrapped, f"record {_struct_of(shapes)}, {_END_MARK} boolean", _STANDARD_JSON)
+    return F.get(F.filter(F.array(parsed), lambda whole: whole[_END_MARK]), 0)["record"]
+
+
+def to_id(text: Column) -> Column:
+    """An id as it is written. An object or a list is none."""
+    return F.when(~F.left(text, F.lit(1)).isin("{", "["), text)
+
+
+def to_number(text: Column) -> Column:
+    return text.try_cast("double")
 
 
 def to_integer(text: Column) -> Column:
@@ -67,7 +75,16 @@ def to_time(text: Column) -> Column:
 
 def element_ids(elements: Column) -> Column:
     """The ``id`` of every element of a JSON array, null where an element has none."""
-    return F.transform(elements, lambda element: F.get_json_object(element, "$.id"))
+    return F.transform(F.transform(elements, lambda element: F.get_json_object(element, "$.id")), to_id)
+
+
+def _struct_of(shapes: Mapping[str, str]) -> str:
+    members: dict[str, dict[str, str]] = {}
+    for path, shape in shapes.items():
+        name, _, rest = path.partition(".")
+        members.setdefault(name, {})[rest] = shape
+    fields = (f"`{name}` {inner.get('') or _struct_of(inner)}" for name, inner in members.items())
+    return f"struct<{', '.join(fields)}>"
 
 
 def _parse_sealed(text: Column | str) -> Column:

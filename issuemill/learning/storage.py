@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import functions as F
 
-from issuemill.sources.commits import commits, committing
+from issuemill.sources.commits import committing, state_of
 from issuemill.sources.files import Folder
 from issuemill.sources.frames import constant_frame
 from issuemill.sources.warehouse import Warehouse
@@ -17,13 +17,13 @@ Model = TypeVar("Model", bound=MLReadable)
 
 
 def save_model(model: MLWritable, folder: Folder) -> None:
-    with committing(folder, "replace") as edition:
-        model.save(edition.child("model"))
+    with committing(folder, "replace", replacing=state_of(folder).live) as edition:
+        model.save(edition.folder.child("model"))
 
 
 def load_model(model_class: type[Model], folder: Folder) -> Model:
     """The model that was saved to ``folder`` last."""
-    editions = commits(folder)
+    editions = state_of(folder).live
     if not editions:
         raise FileNotFoundError(f"No model has been saved to {folder.uri}.")
     return model_class.load(folder.child(f"{editions[-1].folder_name}/model"))

@@ -1,13 +1,14 @@
-"""The dimensions of the star schema. Users and the issue-label bridge come straight from silver."""
+"""The dimensions of the star schema. Users, labels and the issue-label bridge come straight from silver."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import CALENDAR, Calendar, date_key, date_keys
-from issuemill.models import silver
 from issuemill.models.entities import LABELS, MILESTONES
-from issuemill.sources.bronze import Bronze
+from issuemill.models.silver import LINEAGE
 
+LABEL_INPUTS = (*LABELS.published, *LINEAGE)
+MILESTONE_INPUTS = (*MILESTONES.published, *LINEAGE)
 MILESTONE_EVENTS = {"created": "created_at", "updated": "updated_at", "closed": "closed_at", "due": "due_on"}
 
 
@@ -39,12 +40,6 @@ def dates(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
     )
 
 
-def labels(bronze: Bronze) -> DataFrame:
-    """One row per label that was ever loaded, as it was loaded last."""
-    return silver.current(bronze, LABELS, *LABELS.published, *silver.LINEAGE)
-
-
-def milestones(bronze: Bronze) -> DataFrame:
-    """One row per milestone that was ever loaded. Of the closing time only the date key is kept."""
-    current = silver.current(bronze, MILESTONES, *MILESTONES.published, *silver.LINEAGE)
-    return current.select(*MILESTONES.published, *date_keys(**MILESTONE_EVENTS), *silver.LINEAGE).drop("closed_at")
+def milestones(current: DataFrame) -> DataFrame:
+    """From the current ``MILESTONE_INPUTS``. Of the closing time only the date key is kept."""
+    return current.select(*MILESTONES.published, *date_keys(**MILESTONE_EVENTS), *LINEAGE).drop("closed_at")

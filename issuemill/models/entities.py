@@ -17,6 +17,14 @@ class Field:
     shape: str = "string"
 
 
+def identifier(path: str) -> Field:
+    return Field(path, payload.to_id)
+
+
+def number(path: str) -> Field:
+    return Field(path, payload.to_number)
+
+
 def integer(path: str) -> Field:
     return Field(path, payload.to_integer)
 
@@ -31,11 +39,15 @@ def time(path: str) -> Field:
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """``published`` are the columns of the silver view, the id first. ``internal`` ones are read on request only."""
+    """``published`` are the columns of the silver view, the id first. ``internal`` ones are read on request only.
+
+    ``added`` are those that the entity's fact has gained in one warehouse.
+    """
 
     name: str
     published: Mapping[str, Field]
     internal: Mapping[str, Field] = field(default_factory=dict)
+    added: Mapping[str, Field] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -43,7 +55,7 @@ class Entity:
 
     @property
     def fields(self) -> Mapping[str, Field]:
-        return {**self.published, **self.internal}
+        return {**self.published, **self.internal, **self.added}
 
 
 _AUTHOR = {"username": Field("user.login"), "user_type": Field("user.type"), "site_admin": flag("user.site_admin")}
@@ -51,11 +63,11 @@ _AUTHOR = {"username": Field("user.login"), "user_type": Field("user.type"), "si
 ISSUES = Entity(
     "issues",
     published={
-        "issue_id": Field("id"),
+        "issue_id": identifier("id"),
         "issue_number": integer("number"),
         "issue_url": Field("url"),
-        "user_id": Field("user.id"),
-        "milestone_id": Field("milestone.id"),
+        "user_id": identifier("user.id"),
+        "milestone_id": identifier("milestone.id"),
         "state": Field("state"),
         "title": Field("title"),
         "body": Field("body"),
@@ -76,9 +88,9 @@ ISSUES = Entity(
 COMMENTS = Entity(
     "comments",
     published={
-        "comment_id": Field("id"),
+        "comment_id": identifier("id"),
         "issue_url": Field("issue_url"),
-        "user_id": Field("user.id"),
+        "user_id": identifier("user.id"),
         "author_association": Field("author_association"),
         "body": Field("body"),
         "created_at": time("created_at"),
@@ -90,7 +102,7 @@ COMMENTS = Entity(
 LABELS = Entity(
     "labels",
     published={
-        "label_id": Field("id"),
+        "label_id": identifier("id"),
         "name": Field("name"),
         "color": Field("color"),
         "description": Field("description"),
@@ -103,7 +115,7 @@ LABELS = Entity(
 MILESTONES = Entity(
     "milestones",
     published={
-        "milestone_id": Field("id"),
+        "milestone_id": identifier("id"),
         "number": integer("number"),
         "title": Field("title"),
         "description": Field("description"),

@@ -24,10 +24,12 @@ def issue_facts(issues: DataFrame) -> DataFrame:
 
 def comment_facts(comments: DataFrame, issues: DataFrame) -> DataFrame:
     """Trades each comment's ``issue_url`` for the ``issue_id``, null for an orphan, and adds the date keys."""
+    added = [name for name in comments.columns if name not in COMMENT_INPUTS]
     return with_issue_id(comments, issues).select(
         *("issue_id" if name == "issue_url" else name for name in COMMENTS.published),
         *date_keys(**COMMENT_EVENTS),
         "ingestion_timestamp",
+        *added,
     )
 
 

@@ -3,12 +3,15 @@
 A gold table is stored in the warehouse at ``warehouse_dir``, or in a scratch warehouse, and returned as stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.models import backlog, dimensions, facts, lifecycle, silver
+from issuemill.models.added_columns import with_added_columns
 from issuemill.models.entities import COMMENTS, ISSUES, LABELS, MILESTONES
+from issuemill.session import concurrently
 from issuemill.sources.dataset import Dataset
-from issuemill.sources.scratch import materialize
 from issuemill.sources.warehouse import Warehouse
 
 
@@ -49,14 +52,14 @@ def dim_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
 
 def dim_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one current row per label."""
-    labels = dimensions.labels(Dataset(spark, data_dir).bronze)
+    labels = silver.current(Dataset(spark, data_dir).bronze, LABELS, *dimensions.LABEL_INPUTS)
     return Warehouse(spark, warehouse_dir).gold("dim_labels").replace(labels)
 
 
 def dim_milestones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one current row per milestone, with date keys."""
-    milestones = dimensions.milestones(Dataset(spark, data_dir).bronze)
-    return Warehouse(spark, warehouse_dir).gold("dim_milestones").replace(milestones)
+    milestones = silver.current(Dataset(spark, data_dir).bronze, MILESTONES, *dimensions.MILESTONE_INPUTS)
+    return Warehouse(spark, warehouse_dir).gold("dim_milestones").replace(dimensions.milestones(milestones))
 
 
 def dim_issues_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -67,16 +70,19 @@ def dim_issues_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def fact_issues_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the issue fact from all of bronze, as is needed after a change to how its columns are derived."""
-    issues = silver.current(Dataset(spark, data_dir).bronze, ISSUES, *facts.ISSUE_INPUTS)
-    return Warehouse(spark, warehouse_dir).gold("fact_issues").replace(facts.issue_facts(issues))
+    warehouse = Warehouse(spark, warehouse_dir)
+    entity = with_added_columns(warehouse, ISSUES)
+    issues = silver.current(Dataset(spark, data_dir).bronze, entity, *facts.ISSUE_INPUTS, *entity.added)
+    return warehouse.gold("fact_issues").replace(facts.issue_facts(issues))
 
 
 def fact_comments_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the comment fact from all of bronze, resolving every comment against today's issues."""
-    bronze = Dataset(spark, data_dir).bronze
-    comments = silver.current(bronze, COMMENTS, *facts.COMMENT_INPUTS)
+    bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
+    entity = with_added_columns(warehouse, COMMENTS)
+    comments = silver.current(bronze, entity, *facts.COMMENT_INPUTS, *entity.added)
     issues = silver.current(bronze, ISSUES, "issue_url")
-    return Warehouse(spark, warehouse_dir).gold("fact_comments").replace(facts.comment_facts(comments, issues))
+    return warehouse.gold("fact_comments").replace(facts.comment_facts(comments, issues))
 
 
 def mart_backlog_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -88,9 +94,11 @@ def mart_backlog_daily(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def mart_issue_lifecycle(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each issue's comment and label metrics with its response, discussion and resolution times."""
     bronze = Dataset(spark, data_dir).bronze
-    mart = lifecycle.lifecycle_of_records(
-        materialize(silver.current(bronze, ISSUES, *lifecycle.ISSUE_INPUTS)),
-        silver.current(bronze, COMMENTS, *lifecycle.COMMENT_INPUTS),
-        silver.current(bronze, LABELS, *lifecycle.LABEL_INPUTS),
+    records = concurrently(
+        spark,
+        partial(silver.current, bronze, ISSUES, *lifecycle.ISSUE_INPUTS),
+        partial(silver.current, bronze, COMMENTS, *lifecycle.COMMENT_INPUTS),
+        partial(silver.current, bronze, LABELS, *lifecycle.LABEL_INPUTS),
     )
+    mart = lifecycle.lifecycle_of_records(*records)
     return Warehouse(spark, warehouse_dir).gold("mart_issue_lifecycle").replace(mart)

@@ -5,7 +5,7 @@ only those. A value that is missing, JSON null or not convertible to its type is
 """
 
 from collections.abc import Iterable
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import load_time_to_instant
 from issuemill.functions.payload import extract_fields
 from issuemill.functions.text import repository_of
+from issuemill.models import precedence
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, Entity, Field
 from issuemill.operators.columns import with_column_once
 from issuemill.operators.combine import union_all
-from issuemill.operators.ranking import first_per_group, greatest_per_group
+from issuemill.operators.ranking import first_per_group
 from issuemill.sources.bronze import Bronze
+from issuemill.sources.scratch import Slot, materialize
 
 LINEAGE = ("source_file", "ingestion_timestamp")
 USER_COLUMNS = ("user_id", "username", "type", "site_admin", *LINEAGE)
+AUTHOR_INPUTS = ("user_id", "username", "user_type", "site_admin", *LINEAGE)
 
-# Decides between the rows of one record within one load. The payload text makes the order total.
-_ORDER_IN_LOAD = ("updated_at", "raw_json", "source_file")
 _USER_TIE_BREAKERS = ("source_file", "username", "type", "site_admin")
 
 
@@ -37,22 +38,62 @@ def rows(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
     return extracted(bronze, entity, *columns).select(*(_typed(entity, name) for name in columns))
 
 
-def current(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
-    """The id and ``columns`` of each record as it was loaded last. Rows without an id are no record.
+class Latest:
+    """The choice of one row per record, or ``per_load`` per record and load. Rows without an id are no record."""
 
-    A later load wins even if it brings an older copy. A stream emits a record again whenever a row of it comes.
+    def __init__(self, entity: Entity, columns: Iterable[str], per_load: bool = False):
+        self._entity = entity
+        self._keys = [entity.key, "ingestion_timestamp"] if per_load else [entity.key]
+        self._columns = [name for name in dict.fromkeys(columns) if name not in self._keys]
+        self.inputs = list(dict.fromkeys([*self._keys, *precedence.RANKED_BY, *self._columns]))
+
+    def leaders(self, source: Bronze | DataFrame) -> DataFrame:
+        """The first step, from bronze or from typed ``inputs``. A stream emits a record whenever a row of it comes."""
+        typed = source if isinstance(source, DataFrame) else rows(source, self._entity, *self.inputs)
+        return precedence.leaders(typed.where(f"{self._entity.key} is not null"), self._keys, self._columns)
+
+    def settle(self, leaders: DataFrame, bronze: Bronze, slot: Slot | None = None) -> DataFrame:
+        """The second step, which stores ``leaders`` and looks up the payloads of tied rows in ``bronze``."""
+
+        def parse(some: Bronze) -> DataFrame:
+            return rows(some, self._entity, *self.inputs, "raw_json")
+
+        return precedence.settle(leaders, self._keys, bronze, parse, slot or Slot(leaders.sparkSession))
+
+
+class Parsed:
+    """An entity's ``rows``, parsed once and stored, for a job that needs several things from them."""
+
+    def __init__(self, bronze: Bronze, entity: Entity, *columns: str):
+        self._bronze, self.entity = bronze, entity
+        typed = rows(bronze, entity, *Latest(entity, columns).inputs, "raw_json")
+        self.rows = materialize(typed.withColumn("raw_json", F.when(F.isnull(entity.key), F.col("raw_json"))))
+
+    def current(self, *columns: str) -> DataFrame:
+        latest = Latest(self.entity, columns)
+        return latest.settle(latest.leaders(self.rows), self._bronze)
+
+    def without_id(self) -> DataFrame:
+        """The rows that ``current`` passes over, with their payloads."""
+        return self.rows.where(F.isnull(self.entity.key)).select(self.entity.key, "raw_json", *LINEAGE)
+
+    def authors(self) -> DataFrame:
+        return self.rows.select(*AUTHOR_INPUTS).toDF(*USER_COLUMNS)
+
+
+def current(bronze: Bronze, entity: Entity, *columns: str, slot: Slot | None = None) -> DataFrame:
+    """The id and ``columns`` of each record as it was loaded last, even if a later load brought an older copy.
+
+    The ranking is run at once and stored in ``slot`` or a scratch folder, so the result is cheap to read repeatedly.
     """
-    return _greatest(bronze, entity, [entity.key], ["ingestion_timestamp", *_ORDER_IN_LOAD], columns)
+    latest = Latest(entity, columns)
+    return latest.settle(latest.leaders(bronze), bronze, slot)
 
 
 def versions(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
     """The id, ``ingestion_timestamp`` and ``columns`` of each record in each load that holds it."""
-    return _greatest(bronze, entity, [entity.key, "ingestion_timestamp"], list(_ORDER_IN_LOAD), columns)
-
-
-def without_id(bronze: Bronze, entity: Entity) -> DataFrame:
-    """The bronze rows that ``current`` passes over."""
-    return rows(bronze, entity, entity.key, "raw_json", *LINEAGE).where(F.col(entity.key).isNull())
+    latest = Latest(entity, columns, per_load=True)
+    return latest.settle(latest.leaders(bronze), bronze)
 
 
 def records(bronze: Bronze, entity: Entity, strict: bool = False) -> DataFrame:
@@ -75,8 +116,7 @@ def issues_labels(bronze: Bronze) -> DataFrame:
 
 def authors(bronze: Bronze) -> DataFrame:
     """The author embedded in every issue row and every comment row."""
-    columns = ("user_id", "username", "user_type", "site_admin", *LINEAGE)
-    return union_all(rows(bronze, entity, *columns) for entity in (ISSUES, COMMENTS)).toDF(*USER_COLUMNS)
+    return union_all(rows(bronze, entity, *AUTHOR_INPUTS) for entity in (ISSUES, COMMENTS)).toDF(*USER_COLUMNS)
 
 
 def latest_users(candidates: DataFrame) -> DataFrame:
@@ -129,18 +169,12 @@ def is_inconvertible(field: Field) -> Column:
     return text.isNotNull() & field.convert(text).isNull()
 
 
-def _greatest(bronze: Bronze, entity: Entity, keys: list[str], order: list[str], columns: Iterable[str]) -> DataFrame:
-    wanted = [name for name in dict.fromkeys(columns) if name not in keys]
-    keyed = rows(bronze, entity, *dict.fromkeys(keys + order + wanted)).where(F.col(entity.key).isNotNull())
-    return greatest_per_group(keyed, keys, order, wanted)
-
-
 def _payload(entity: Entity, columns: Iterable[str]) -> Column:
     fields = (entity.fields[name] for name in columns if name in entity.fields)
     return extract_fields("raw_json", {field.path: field.shape for field in fields})
 
 
-@cache
+@lru_cache(maxsize=1024)
 def _typed(entity: Entity, name: str, strict: bool = False) -> Column:
     """Cached, because every step in building an expression is a call into the JVM."""
     field = entity.fields.get(name)

@@ -1,25 +1,30 @@
 """The warehouse build: silver views, the star schema, two marts and the checks, in the order of their dependencies.
 
-Issues and comments make up nearly all of bronze, and a build parses only those loaded since the last one. Everything
-else is computed from stored, typed tables. The facts are merged after all other tables that are made of the new rows,
-so a build that stopped anywhere can be repeated from its start.
+The warehouse lists the loads that are built into it, with their sizes. A build compares that list with bronze, and
+parses each table once, from its oldest unlisted load on. So it also takes in loads that arrived late, and does not
+depend on the facts' high-water marks, which other jobs move. Everything else is computed from stored, typed tables, and
+ends as after a fresh build. The list follows the facts, so a build that stopped anywhere can be repeated from its start.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.dates import CALENDAR, Calendar
+from issuemill.functions.dates import CALENDAR, Calendar, load_time
 from issuemill.models import backlog, dimensions, facts, lifecycle, silver
+from issuemill.models.added_columns import with_added_columns
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, LABELS, MILESTONES, Entity
 from issuemill.operators.combine import union_all
 from issuemill.plans import merges
 from issuemill.quality.star_schema import QualityReport, run_checks, with_checked_silver
 from issuemill.session import concurrently
 from issuemill.sources.bronze import Bronze
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_with
+from issuemill.sources.tables import Table
 from issuemill.sources.warehouse import Warehouse
 
 VIEWS = (*(f"silver_{entity.name}" for entity in ENTITIES), "silver_issues_labels", "silver_users")
@@ -28,6 +33,14 @@ FACTS = ("fact_issues", "fact_comments")
 MARTS = ("mart_backlog_daily", "mart_issue_lifecycle")
 GOLD_TABLES = DIMENSIONS + FACTS + MARTS
 
+_ORIGIN = "build"
+_INPUTS = {
+    ISSUES: (*facts.ISSUE_INPUTS, "label_ids"),
+    COMMENTS: facts.COMMENT_INPUTS,
+    LABELS: dimensions.LABEL_INPUTS,
+    MILESTONES: dimensions.MILESTONE_INPUTS,
+}
+
 
 def build(
     warehouse: Warehouse,
@@ -38,35 +51,27 @@ def build(
 ) -> QualityReport:
     """Build every model, even if checks fail, and return the checks' results for the caller to act on.
 
-    A ``full_refresh`` ignores what is stored and reads all of bronze, as does the first build.
+    A ``full_refresh`` ignores what is stored and reads all of bronze. So does the first build, and one that finds a
+    dimension or fact replaced by another job, since nothing tells which loads that job has read.
     ``after_stage`` is told when ``dimensions``, ``fact_issues``, ``fact_comments`` and ``marts`` are stored.
     """
-    incremental = not full_refresh and all(warehouse.gold(name).exists() for name in DIMENSIONS + FACTS)
-    update = _StarUpdate(warehouse, bronze, incremental)
-
-    new_issues, *_ = concurrently(
-        warehouse.spark,
-        update.store_bridge,
-        update.store_users,
-        *(partial(merges.set_aside, warehouse, update.new_rows, entity) for entity in (ISSUES, COMMENTS)),
-        lambda: warehouse.gold("dim_labels").replace(dimensions.labels(bronze)),
-        lambda: warehouse.gold("dim_milestones").replace(dimensions.milestones(bronze)),
-        lambda: warehouse.gold("dim_dates").replace(dimensions.dates(warehouse.spark, calendar)),
-    )
+    bronze = bronze.snapshot()
+    update = _StarUpdate(warehouse, bronze, full_refresh)
+    update.store_dimensions(calendar)
     after_stage("dimensions")
-    issues = update.store_fact(ISSUES, facts.issue_facts(new_issues))
+    issues = update.store_issues()
     after_stage("fact_issues")
-    new_comments = silver.current(update.new_rows, COMMENTS, *facts.COMMENT_INPUTS)
-    update.store_fact(COMMENTS, facts.comment_facts(new_comments, issues))
+    update.store_comments(issues)
     after_stage("fact_comments")
 
     star = {name: warehouse.gold(name).read() for name in DIMENSIONS + FACTS}
     report, *_ = concurrently(
         warehouse.spark,
-        partial(_check, warehouse, bronze, star),
+        partial(_check, warehouse, star),
         lambda: warehouse.gold("mart_backlog_daily").replace(backlog.daily_backlog(issues, calendar=calendar)),
         partial(_store_lifecycle, warehouse, star),
         lambda: [silver.publish(*view) for view in silver.views(bronze, star["dim_users"]).items()],
+        update.store_built_loads,
     )
     after_stage("marts")
     return report
@@ -95,36 +100,104 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+class _NewRows(NamedTuple):
+    """All rows of an entity loaded ``since`` some time, and the ``current`` ones among them."""
+
+    since: datetime
+    parsed: silver.Parsed
+    current: DataFrame
+
+
 class _StarUpdate:
-    """Stores the tables that are made of issues and comments, from the ``new_rows`` and what was stored before."""
+    """Stores the dimensions and facts, from the rows that are not built in yet and what was stored before."""
 
-    def __init__(self, warehouse: Warehouse, bronze: Bronze, incremental: bool):
+    def __init__(self, warehouse: Warehouse, bronze: Bronze, full_refresh: bool):
         self._warehouse = warehouse
-        self._incremental = incremental
-        unmerged = {entity.name: merges.unmerged(warehouse, bronze, entity) for entity in (ISSUES, COMMENTS)}
-        self.new_rows = Bronze(lambda entity: unmerged[entity].table(entity)) if incremental else bronze
-
-    def store_bridge(self) -> DataFrame:
-        """Replace the bridge, giving reloaded issues their present labels. Returns those issues, parsed and stored."""
-        issues = materialize(silver.current(self.new_rows, ISSUES, *facts.ISSUE_INPUTS, "label_ids"))
-        bridge = self._warehouse.gold("dim_issues_labels")
-        kept = [bridge.read().join(issues, "issue_id", "left_anti")] if self._incremental else []
-        bridge.replace(union_all([silver.label_pairs(issues), *kept]))
-        return issues.drop("label_ids")
-
-    def store_users(self) -> None:
-        """Replace the user dimension. Its old rows stand in for all the earlier loads that they won against."""
-        users = self._warehouse.gold("dim_users")
-        known = [users.read()] if self._incremental else []
-        users.replace(silver.latest_users(union_all([silver.authors(self.new_rows), *known])))
+        self._built_loads = warehouse.state("built_loads")
+        kept_up = [self._built_loads, *map(warehouse.gold, DIMENSIONS + FACTS)]
+        self._incremental = not full_refresh and all(table.origin() == _ORIGIN for table in kept_up)
+
+        tagged = (bronze.table(entity.name).withColumn("entity", F.lit(entity.name)) for entity in ENTITIES)
+        self._loads = union_all(tagged).groupBy("entity", "ingestion_timestamp").count()
+        since = {entity.name: datetime.max if self._incremental else datetime.min for entity in ENTITIES}
+        if self._incremental:
+            self._loads = materialize(self._loads)
+            unbuilt = self._loads.join(self._built_loads.read(), self._loads.columns, "left_anti")
+            since.update(unbuilt.groupBy("entity").agg(F.min("ingestion_timestamp")).collect())
+        parses = (partial(self._parse, bronze, entity, since[entity.name]) for entity in ENTITIES)
+        self._new = dict(zip(ENTITIES, concurrently(warehouse.spark, *parses)))
+
+    def store_dimensions(self, calendar: Calendar) -> None:
+        """Replace the dimensions, and the lists of id-less rows and of comment URLs that later builds rely on."""
+        gold, new = self._warehouse.gold, {entity: rows.current for entity, rows in self._new.items()}
+        concurrently(
+            self._warehouse.spark,
+            self._store_users,
+            partial(self._renew, gold("dim_issues_labels"), ISSUES, silver.label_pairs(new[ISSUES])),
+            partial(self._renew, gold("dim_labels"), LABELS, new[LABELS]),
+            partial(self._renew, gold("dim_milestones"), MILESTONES, dimensions.milestones(new[MILESTONES])),
+            lambda: gold("dim_dates").replace(dimensions.dates(self._warehouse.spark, calendar), origin=_ORIGIN),
+            partial(self._upsert, self._comment_urls(), COMMENTS, new[COMMENTS].select("comment_id", "issue_url")),
+            *(partial(self._set_aside, entity) for entity in ENTITIES),
+        )
+
+    def store_issues(self) -> DataFrame:
+        """Returns the whole fact."""
+        fact = merges.fact_table(self._warehouse, ISSUES)
+        self._upsert(fact, ISSUES, facts.issue_facts(self._new[ISSUES].current.drop("label_ids")))
+        return fact.read()
 
-    def store_fact(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        """Store the fact rows made of the new rows. Returns the whole fact."""
-        fact = merges.fact_table(self._warehouse, entity)
+    def store_comments(self, issues: DataFrame) -> None:
+        """Older comments follow their URL to whichever issue has it now. Only ids and URLs are read to find them."""
+        fact = merges.fact_table(self._warehouse, COMMENTS)
+        self._upsert(fact, COMMENTS, facts.comment_facts(self._new[COMMENTS].current, issues))
         if not self._incremental:
-            return fact.replace(rows)
-        fact.merge(rows, [entity.key])
-        return fact.read()
+            return
+        attached = fact.read().select("comment_id", F.col("issue_id").alias("attached_to"))
+        owners = facts.with_issue_id(self._comment_urls().read(), issues).join(attached, "comment_id")
+        moved = owners.where(~F.equal_null("issue_id", "attached_to")).select("comment_id", "issue_id")
+        moved, moved_count = materialize_with(moved, F.count("*"))
+        if moved_count:
+            stored = fact.read_matching(moved.select("comment_id")).drop("issue_id")
+            fact.merge(stored.join(moved, "comment_id"), [COMMENTS.key])
+
+    def store_built_loads(self) -> None:
+        self._built_loads.replace(self._loads, origin=_ORIGIN)
+
+    def _parse(self, bronze: Bronze, entity: Entity, since: datetime) -> _NewRows:
+        widened = with_added_columns(self._warehouse, entity)
+        columns, author = (*_INPUTS[entity], *widened.added), silver.AUTHOR_INPUTS if "user_id" in entity.fields else ()
+        parsed = silver.Parsed(bronze.loaded_since(since), widened, *columns, *author)
+        return _NewRows(since, parsed, parsed.current(*columns))
+
+    def _store_users(self) -> None:
+        """The stored users stand in for all the earlier loads that they won against."""
+        users = self._warehouse.gold("dim_users")
+        candidates = [self._new[entity].parsed.authors() for entity in (ISSUES, COMMENTS)]
+        users.replace(silver.latest_users(union_all([*candidates, *self._stored(users)])), origin=_ORIGIN)
+
+    def _set_aside(self, entity: Entity) -> None:
+        table, new = merges.set_aside_table(self._warehouse, entity), self._new[entity]
+        earlier = [rows.where(F.col("ingestion_timestamp") < load_time(new.since)) for rows in self._stored(table)]
+        table.replace(union_all([new.parsed.without_id(), *earlier]))
+
+    def _renew(self, table: Table, entity: Entity, rows: DataFrame) -> None:
+        """Replace a table by ``rows`` and its stored rows of the records that were not loaded again."""
+        reloaded = self._new[entity].current
+        kept = [stored.join(reloaded, entity.key, "left_anti") for stored in self._stored(table)]
+        table.replace(union_all([rows, *kept]), origin=_ORIGIN)
+
+    def _upsert(self, table: Table, entity: Entity, rows: DataFrame) -> None:
+        if self._incremental:
+            table.merge(rows, [entity.key])
+        else:
+            table.replace(rows, origin=_ORIGIN)
+
+    def _stored(self, table: Table) -> list[DataFrame]:
+        return [table.read()] if self._incremental else []
+
+    def _comment_urls(self) -> Table:
+        return self._warehouse.state("built_comment_urls")
 
 
 def _store_lifecycle(warehouse: Warehouse, star: dict[str, DataFrame]) -> None:
@@ -132,8 +205,7 @@ def _store_lifecycle(warehouse: Warehouse, star: dict[str, DataFrame]) -> None:
     warehouse.gold("mart_issue_lifecycle").replace(lifecycle.lifecycle_of_facts(*inputs))
 
 
-def _check(warehouse: Warehouse, bronze: Bronze, star: dict[str, DataFrame]) -> QualityReport:
-    """The id-less issues and comments of all loads have been set aside, which spares parsing all of bronze again."""
-    without_id = {entity: merges.set_aside_table(warehouse, entity).read() for entity in (ISSUES, COMMENTS)}
-    without_id |= {entity: silver.without_id(bronze, entity) for entity in (LABELS, MILESTONES)}
+def _check(warehouse: Warehouse, star: dict[str, DataFrame]) -> QualityReport:
+    """The id-less rows of all loads have been set aside, which spares parsing all of bronze again."""
+    without_id = {entity: merges.set_aside_table(warehouse, entity).read() for entity in ENTITIES}
     return run_checks(warehouse, with_checked_silver(star, without_id))

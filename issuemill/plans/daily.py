@@ -1,22 +1,48 @@
-"""The daily job, from landed files to published marts."""
+"""The daily job, from the tracker's pages or from landed files to published marts."""
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from issuemill.enrichment import job as enrichment
 from issuemill.enrichment.classifiers import Classifier
-from issuemill.functions.dates import CALENDAR, Calendar
+from issuemill.functions.dates import CALENDAR, Calendar, load_time
 from issuemill.plans.build import build
 from issuemill.quality.star_schema import QualityReport
+from issuemill.sources import extract
+from issuemill.sources.bronze import LoadOutcome
+from issuemill.sources.frames import constant_frame
 from issuemill.sources.landing import Landing
 from issuemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class DailyRun:
+    """How a run went: its checks, its load, and the report of its extraction if it had one."""
+
+    checks: QualityReport
+    load: LoadOutcome
+    extracts: DataFrame | None
+
+    @property
+    def passed(self) -> bool:
+        """Whether all checks passed, so that the run went through to the end."""
+        return self.checks.passed
+
+    def raise_if_failed(self) -> None:
+        """Signal failed checks, unreadable files, and extracts that failed or were cut short."""
+        self.checks.raise_if_failed()
+        self.load.raise_if_unreadable()
+        if self.extracts is not None:
+            extract.raise_if_incomplete(self.extracts)
+
+
 def log_stage(stage: str) -> None:
     log.info("Finished stage %s", stage)
 
@@ -30,22 +56,56 @@ def run_daily(
     batch_size: int | None = None,
     calendar: Calendar = CALENDAR,
     after_stage: Callable[[str], None] = log_stage,
-) -> QualityReport:
+    extraction: Callable[[Landing], DataFrame] | None = None,
+) -> DailyRun:
     """Load new and changed files, build and check the warehouse, then classify new issues and publish the verdicts.
 
-    If any check fails, the job ends before the classifier is asked anything; the returned report says so.
+    ``extraction``, such as ``partial(extract, repositories, transport)``, fills the landing folder first. Failed
+    extracts and unreadable files hold nothing back. If any check fails, the job ends before the classifier is asked
+    anything. Every run that ends is written to the audit tables ``runs`` and ``failed_extracts``.
 
     Every stage works out from the stored tables what is left to do. After a stop at any point, call the job again with
     the same ``run_at``: nothing is lost and nothing is doubled. ``after_stage`` is called with the name of each
     finished stage, and may raise to stop the job there.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.bronze.load(Landing(spark, landing_dir), run_at)
+    warehouse, landing, extracts, verdicts = Warehouse(spark, warehouse_dir), Landing(spark, landing_dir), None, None
+    if extraction:
+        extracts = extraction(landing)
+        after_stage("extract")
+    outcome = warehouse.bronze.load(landing, run_at)
     after_stage("load")
-    report = build(warehouse, warehouse.bronze, calendar=calendar, after_stage=after_stage)
-    if report.passed:
-        enrichment.enrich(warehouse, warehouse.gold("fact_issues").read(), classifier, batch_size)
+    run = DailyRun(build(warehouse, warehouse.bronze, calendar=calendar, after_stage=after_stage), outcome, extracts)
+    if run.passed:
+        verdicts = enrichment.enrich(warehouse, warehouse.gold("fact_issues").read(), classifier, batch_size).verdicts
         after_stage("enrich")
         enrichment.publish(warehouse)
         after_stage("publish")
-    return report
+    _record(warehouse, run_at, run, verdicts)
+    return run
+
+
+def _record(warehouse: Warehouse, run_at: datetime, run: DailyRun, verdicts: DataFrame | None) -> None:
+    """A repeated run replaces its own rows."""
+    stamp, failures = load_time(run_at).alias("run_at"), None
+    if run.extracts is not None:
+        failures = run.extracts.where(F.col("status") == "failed")
+        warehouse.audit("failed_extracts").merge(failures.select(stamp, "*"), ["run_at"])
+    files = warehouse.bronze.history().where(F.col("run_at") == load_time(run_at))
+    counted = {
+        "failed_extracts": failures,
+        "failed_files": files.where(F.col("action") == "failed"),
+        "issue_rows": warehouse.gold("fact_issues").read(),
+        "comment_rows": warehouse.gold("fact_comments").read(),
+        "classified": verdicts,
+        "published_rows": warehouse.enriched_mart.read(),
+    }
+    totals = {name: F.lit(0) if rows is None else rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
+    totals["rows_loaded"] = F.coalesce(files.agg(F.sum("rows_loaded")).scalar(), F.lit(0))
+    totals["failed_checks"] = F.lit(len(run.checks.failed))
+    row = constant_frame(
+        warehouse.spark,
+        stamp,
+        *(total.cast("bigint").alias(name) for name, total in totals.items()),
+        F.lit(list(run.checks.failed)).cast("array<string>").alias("failed_check_names"),
+    )
+    warehouse.audit("runs").merge(row, ["run_at"])

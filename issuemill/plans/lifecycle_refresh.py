@@ -61,7 +61,7 @@ def refresh_lifecycle(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
 def _read_input(warehouse: Warehouse, bronze: Bronze, entity: Entity, columns: tuple[str, ...]) -> _Input:
     table = warehouse.state(f"lifecycle_{entity.name}")
     new = bronze.loaded_after(table.high_water_mark())
-    loaded = materialize(silver.current(new, entity, *columns, "ingestion_timestamp"))
+    loaded = silver.current(new, entity, *columns, "ingestion_timestamp")
     return _Input(table, entity.key, table.read() if table.exists() else loaded.limit(0), loaded)
 
 

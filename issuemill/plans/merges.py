@@ -6,14 +6,18 @@ the load. That mark lives in the fact itself: a stopped merge has moved nothing,
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.functions.dates import load_time
 from issuemill.models import facts, silver
+from issuemill.models.added_columns import with_added_columns
 from issuemill.models.entities import COMMENTS, ISSUES, Entity
 from issuemill.operators.combine import lookup
 from issuemill.operators.ranking import greatest_per_group
+from issuemill.session import concurrently
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.scratch import materialize, materialize_with
 from issuemill.sources.tables import Table
@@ -29,39 +33,33 @@ def set_aside_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.audit(f"{entity.name}_without_id")
 
 
-def unmerged(warehouse: Warehouse, bronze: Bronze, entity: Entity) -> Bronze:
-    """Bronze above the high-water mark of the entity's fact."""
-    return bronze.loaded_after(fact_table(warehouse, entity).high_water_mark())
-
-
-def set_aside(warehouse: Warehouse, new: Bronze, entity: Entity) -> None:
-    """Keep the rows of ``new`` that have no id. Their table has a mark of its own, so none is ever doubled.
-
-    This must come before the merge of the fact, after which these rows are no longer new.
-    """
-    table = set_aside_table(warehouse, entity)
-    table.append(silver.without_id(new.loaded_after(table.high_water_mark()), entity))
-
-
-def merge_issues(warehouse: Warehouse, bronze: Bronze, extra_columns: Sequence[str] = ()) -> None:
-    """Merge the newly loaded issues. ``extra_columns`` widen the fact, and stay null in rows that are not merged."""
-    new = unmerged(warehouse, bronze, ISSUES)
-    set_aside(warehouse, new, ISSUES)
-    issues = silver.current(new, ISSUES, *facts.ISSUE_INPUTS, *extra_columns)
+def merge_issues(warehouse: Warehouse, bronze: Bronze) -> None:
+    """Merge the newly loaded issues."""
+    issues = _unmerged(warehouse, bronze, ISSUES, facts.ISSUE_INPUTS)
     fact_table(warehouse, ISSUES).merge(facts.issue_facts(issues), [ISSUES.key])
 
 
-def merge_comments(warehouse: Warehouse, bronze: Bronze, issues: DataFrame) -> None:
-    """Merge the newly loaded comments, each resolved against the ``issue_id`` and ``issue_url`` of all ``issues``.
+def merge_comments(warehouse: Warehouse, bronze: Bronze) -> None:
+    """Merge the newly loaded comments, each resolved against the present URLs of all issues in ``bronze``.
 
-    A comment that comes before its issue stays an orphan until it is loaded again or ``repair_orphans`` runs.
+    A comment that comes before its issue stays an orphan until it is loaded again, or a repair or a build runs.
     """
-    new = unmerged(warehouse, bronze, COMMENTS)
-    set_aside(warehouse, new, COMMENTS)
-    comments = silver.current(new, COMMENTS, *facts.COMMENT_INPUTS)
+    comments, issues = concurrently(
+        warehouse.spark,
+        partial(_unmerged, warehouse, bronze, COMMENTS, facts.COMMENT_INPUTS),
+        partial(issue_urls, warehouse, bronze),
+    )
     fact_table(warehouse, COMMENTS).merge(facts.comment_facts(comments, issues), [COMMENTS.key])
 
 
+def issue_urls(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
+    """The present ``issue_url`` of every issue, from a stored list into which only newly loaded issues are merged."""
+    table = warehouse.state("merged_issue_urls")
+    new = bronze.loaded_after(table.high_water_mark())
+    table.merge(silver.current(new, ISSUES, "issue_url", "ingestion_timestamp"), [ISSUES.key])
+    return table.read()
+
+
 def repair_orphans(warehouse: Warehouse, bronze: Bronze, issues: DataFrame) -> DataFrame:
     """Give the orphans in the comment fact their issue if it is among ``issues`` now. Returns each orphan's outcome.
 
@@ -101,7 +99,8 @@ def merge_valid_extracts(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
     accepted = verdicts.where("accepted").select(*extract)
 
     valid = Bronze(lambda entity: lookup(bronze.table(entity), accepted, extract, "left_semi"))
-    issues = silver.rows(valid, ISSUES, *facts.ISSUE_INPUTS)
+    widened = with_added_columns(warehouse, ISSUES)
+    issues = silver.rows(valid, widened, *facts.ISSUE_INPUTS, *widened.added)
     merged = greatest_per_group(issues, ["issue_id"], merge_order, issues.drop("issue_id").columns)
     fact_table(warehouse, ISSUES).replace(facts.issue_facts(merged))
 
@@ -114,3 +113,16 @@ def merge_valid_extracts(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
     )
     replaced = F.when(F.col("accepted"), F.col("row_count") - F.col("inserted")).otherwise(0)
     return verdicts.join(insertions, extract, "left").fillna(0, "inserted").withColumn("replaced", replaced)
+
+
+def _unmerged(warehouse: Warehouse, bronze: Bronze, entity: Entity, columns: Sequence[str]) -> DataFrame:
+    """The current records among the rows above the high-water mark of the entity's fact, with its added columns.
+
+    The rows without an id are set aside on the way. Their table has a mark of its own, so none is ever doubled.
+    """
+    entity, aside = with_added_columns(warehouse, entity), set_aside_table(warehouse, entity)
+    new = bronze.loaded_after(fact_table(warehouse, entity).high_water_mark())
+    parsed = silver.Parsed(new, entity, *columns, *entity.added)
+    is_unseen = F.col("ingestion_timestamp") > load_time(aside.high_water_mark() or datetime.min)
+    set_aside = partial(aside.append, parsed.without_id().where(is_unseen))
+    return concurrently(warehouse.spark, partial(parsed.current, *columns, *entity.added), set_aside)[0]

@@ -5,26 +5,32 @@ Each keeps its tables in the warehouse at ``warehouse_dir``, or in a scratch war
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.enrichment.classifiers import RecordedReplies
-from issuemill.functions.dates import utc_date
-from issuemill.models import silver
-from issuemill.models.entities import ISSUES
-from issuemill.plans import build, merges
+from issuemill.functions.dates import load_time, utc_date
+from issuemill.models.added_columns import add_column
+from issuemill.models.entities import COMMENTS, ISSUES
+from issuemill.operators.combine import union_all
+from issuemill.plans import backfill, build, merges
 from issuemill.plans.daily import run_daily
 from issuemill.plans.lifecycle_refresh import refresh_lifecycle
+from issuemill.session import concurrently
 from issuemill.sources.archive import LandingArchive
+from issuemill.sources.bronze import Bronze
 from issuemill.sources.dataset import Dataset
-from issuemill.sources.extract import landed_repository, replay_runs
+from issuemill.sources.extract import extract, landed_repository, replay_runs
 from issuemill.sources.landing import ENTITY_NAMES, Landing
+from issuemill.sources.transports import RecordedTransport
 from issuemill.sources.warehouse import Warehouse
 
 MERGE_TIMES = (datetime(2025, 3, 1), datetime(2025, 5, 1), datetime.max)
+WIDENING_TIMES = (datetime(2025, 3, 1), datetime(2025, 6, 15), datetime.max)
+CHAIN_TIMES = (datetime(2025, 7, 6), datetime(2025, 7, 7), datetime(2025, 7, 8))
 
 # Each day's run time, and the stage after which that run is stopped once.
 RESTART_DRILL = (
@@ -86,6 +92,47 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return build.summary(warehouse, build.build(warehouse, Dataset(spark, data_dir).bronze))
 
 
+def warehouse_backfill(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, late_day: date = date(2025, 6, 2)
+) -> DataFrame:
+    """Build the warehouse, take in one day's load after the later ones, and list what that changed in each table."""
+    source, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
+    is_late = F.to_date("ingestion_timestamp") == late_day
+    warehouse.bronze.copy_from(Bronze(lambda entity: source.table(entity).where(~is_late)), "punctual_loads.0")
+    build.build(warehouse, warehouse.bronze)
+    warehouse.bronze.copy_from(Bronze(lambda entity: source.table(entity).where(is_late)), "late_load.0")
+    return backfill.backfill(warehouse, warehouse.bronze).changes
+
+
+def extract_to_enrichment_runs(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    strict: bool = False,
+    run_times: Sequence[datetime] = CHAIN_TIMES,
+) -> DataFrame:
+    """Run the whole chain from extraction to the enriched mart on successive days, and return the log of the runs.
+
+    Run 0 starts from the newest landed files, and each later one repeats the recorded extraction of its number first.
+    Failures are logged. With ``strict`` they also raise, after the last run.
+    """
+    data, warehouse, runs = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir), []
+    landing = LandingArchive(data.table("landing_lines")).restore()
+    for run_no, run_at in enumerate(run_times):
+        transport = RecordedTransport(data.table("api_pages"), run_no)
+        extraction = partial(extract, transport.repositories(), transport) if run_no else None
+        classifier = RecordedReplies(data.table("model_replies"), attempt_no=run_no + 1)
+        runs.append(run_daily(spark, landing.path, warehouse.path, run_at, classifier, extraction=extraction))
+    for run in runs if strict else ():
+        run.raise_if_failed()
+    run_no = F.array_position(F.array(*map(load_time, run_times)), F.col("run_at")) - 1
+    return warehouse.audit("runs").read().where(run_no >= 0).select(
+        run_no.cast("int").alias("run_no"),
+        *("failed_extracts", "rows_loaded", "issue_rows", "comment_rows", "failed_checks", "classified"),
+        "published_rows",
+    )
+
+
 def extract_to_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
@@ -117,8 +164,7 @@ def fact_comments_merge(
     """Maintain the comment fact through several runs, each resolving new comments against the issues known by then."""
     bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
     for run_at in run_times:
-        known = bronze.loaded_before(run_at)
-        merges.merge_comments(warehouse, known, silver.current(known, ISSUES, "issue_url"))
+        merges.merge_comments(warehouse, bronze.loaded_before(run_at))
     return warehouse.gold("fact_comments").read()
 
 
@@ -132,15 +178,46 @@ def fact_issues_new_column(
     """Add a column to the issue fact during a merge, without rebuilding the rows stored before."""
     bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
     merges.merge_issues(warehouse, bronze.loaded_before(added_at))
-    merges.merge_issues(warehouse, bronze, extra_columns=[column])
+    add_column(warehouse, ISSUES, column, column, "string")
+    merges.merge_issues(warehouse, bronze)
     return warehouse.gold("fact_issues").read().select("issue_id", "state", column, "ingestion_timestamp")
 
 
+def facts_schema_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    column: str = "reaction_count",
+    path: str = "reactions.total_count",
+    data_type: str = "bigint",
+    run_times: Sequence[datetime] = WIDENING_TIMES,
+) -> DataFrame:
+    """Add a column to both facts after their first run. The later runs fill it without being told."""
+    bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
+
+    def merge_both(run_at: datetime) -> None:
+        jobs = (merges.merge_issues, merges.merge_comments)
+        concurrently(spark, *(partial(merge, warehouse, bronze.loaded_before(run_at)) for merge in jobs))
+
+    merge_both(run_times[0])
+    for entity in (ISSUES, COMMENTS):
+        add_column(warehouse, entity, column, path, data_type)
+    for run_at in run_times[1:]:
+        merge_both(run_at)
+    return union_all(
+        merges.fact_table(warehouse, entity)
+        .read()
+        .withColumns({"table_name": F.lit(f"fact_{entity.name}"), "record_id": F.col(entity.key)})
+        .select("table_name", "record_id", "ingestion_timestamp", column)
+        for entity in (ISSUES, COMMENTS)
+    )
+
+
 def orphan_comment_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Attach the comments that were merged before their issue arrived, without rebuilding the comment fact."""
     bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
     fact_comments_merge(spark, data_dir, warehouse.path)
-    return merges.repair_orphans(warehouse, bronze, silver.current(bronze, ISSUES, "issue_url"))
+    return merges.repair_orphans(warehouse, bronze, merges.issue_urls(warehouse, bronze))
 
 
 def merge_delta_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuemill.functions.payload import json_type
+from issuemill.functions.payload import json_type, to_id
 from issuemill.models import silver
 from issuemill.models.entities import Entity
 from issuemill.operators.combine import lookup
@@ -24,8 +24,8 @@ def line_findings(lines: DataFrame) -> DataFrame:
 
 
 def cast_failures(bronze: Bronze, entity: Entity) -> DataFrame:
-    """One row per payload value on which the strict silver view would stop."""
-    typed = {name: field for name, field in entity.published.items() if field.convert}
+    """One row per number, flag or time on which the strict silver view would stop."""
+    typed = {name: field for name, field in entity.published.items() if field.convert not in (None, to_id)}
     findings = (
         F.struct(
             F.lit(field.path).alias("field_name"),
@@ -37,7 +37,7 @@ def cast_failures(bronze: Bronze, entity: Entity) -> DataFrame:
         silver.extracted(bronze, entity, entity.key, *typed)
         .select(
             F.lit(entity.name).alias("entity"),
-            F.col("payload.id").alias("record_id"),
+            to_id(F.col("payload.id")).alias("record_id"),
             F.inline(F.array(*findings)),
             *silver.LINEAGE,
         )

@@ -8,7 +8,6 @@ from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES
 from issuemill.operators.combine import union_all
 from issuemill.quality import audits, checks, reconciliation, star_schema
 from issuemill.sources.dataset import Dataset
-from issuemill.sources.scratch import materialize
 from issuemill.sources.warehouse import Warehouse
 
 
@@ -67,7 +66,7 @@ def landing_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find issues whose loaded comments disagree with the tracker's own count, a sign of cut or outdated extracts."""
     bronze = Dataset(spark, data_dir).bronze
-    issues = materialize(silver.current(bronze, ISSUES, "issue_url", "repository", "comments"))
+    issues = silver.current(bronze, ISSUES, "issue_url", "repository", "comments")
     return reconciliation.comment_count_mismatches(issues, silver.current(bronze, COMMENTS, "issue_url"))
 
 

@@ -16,7 +16,6 @@ from issuemill.quality import checks
 from issuemill.quality.checks import Key, not_null, relationship, unique
 from issuemill.session import concurrently
 from issuemill.sources.bronze import Bronze
-from issuemill.sources.scratch import materialize
 from issuemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,21 +98,20 @@ def with_checked_silver(star: Mapping[str, DataFrame], without_id: Mapping[Entit
 def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, DataFrame]:
     """The checked columns of every model, straight from bronze, for checking data without building a warehouse."""
 
-    def store_current(entity: Entity, events: Mapping[str, str], *columns: str) -> DataFrame:
-        current = silver.current(bronze, entity, *columns, *events.values())
-        return materialize(current.select(entity.key, *columns, *date_keys(**events)))
+    def parse(entity: Entity, events: Mapping[str, str], *columns: str) -> tuple[silver.Parsed, DataFrame]:
+        parsed = silver.Parsed(bronze, entity, *columns, *events.values())
+        return parsed, parsed.current(*columns, *events.values()).select(entity.key, *columns, *date_keys(**events))
 
-    issues, comments, labels, milestones, issue_rows, comment_rows = concurrently(
+    results = concurrently(
         spark,
-        partial(store_current, ISSUES, facts.ISSUE_EVENTS, "issue_url", "user_id", "milestone_id", "label_ids"),
-        partial(store_current, COMMENTS, facts.COMMENT_EVENTS, "issue_url", "user_id"),
-        partial(store_current, LABELS, {}),
-        partial(store_current, MILESTONES, dimensions.MILESTONE_EVENTS),
-        lambda: materialize(silver.rows(bronze, ISSUES, "issue_id", "user_id")),
-        lambda: materialize(silver.rows(bronze, COMMENTS, "comment_id", "user_id")),
+        partial(parse, ISSUES, facts.ISSUE_EVENTS, "issue_url", "user_id", "milestone_id", "label_ids"),
+        partial(parse, COMMENTS, facts.COMMENT_EVENTS, "issue_url", "user_id"),
+        partial(parse, LABELS, {}),
+        partial(parse, MILESTONES, dimensions.MILESTONE_EVENTS),
     )
+    tables, (issues, comments, labels, milestones) = zip(*results)
     star = {
-        "dim_users": union_all([issue_rows, comment_rows]).select("user_id").distinct(),
+        "dim_users": union_all(table.rows.select("user_id") for table in tables[:2]).distinct(),
         "dim_dates": dimensions.dates(spark),
         "dim_labels": labels,
         "dim_milestones": milestones,
@@ -121,9 +119,4 @@ def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, DataFrame]:
         "fact_issues": issues,
         "fact_comments": facts.with_issue_id(comments, issues),
     }
-    without_id = {
-        ISSUES: issue_rows.where(F.isnull("issue_id")),
-        COMMENTS: comment_rows.where(F.isnull("comment_id")),
-        **{entity: silver.without_id(bronze, entity) for entity in (LABELS, MILESTONES)},
-    }
-    return with_checked_silver(star, without_id)
+    return with_checked_silver(star, {table.entity: table.without_id() for table in tables})

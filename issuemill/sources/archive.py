@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import load_time
 from issuemill.operators.combine import lookup
-from issuemill.sources.landing import Landing, is_entity_file, part_name
+from issuemill.sources.landing import Landing, is_entity_file
 from issuemill.sources.scratch import materialize_with
 
 LINES_PER_PART = 25_000
 
 
 class LandingArchive:
-    """Plays the archived file versions into ``landing``, a new scratch folder, moving forward in time."""
+    """Plays the archived file versions into ``landing``, by default a new scratch folder, moving forward in time."""
 
-    def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART):
-        self.landing = Landing(lines.sparkSession)
+    def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART, landing: Landing | None = None):
+        self.landing = landing or Landing(lines.sparkSession)
         self._lines = lines
         self._lines_per_part = lines_per_part
         self._restored_until: datetime | None = None
@@ -48,12 +48,10 @@ class LandingArchive:
         part = F.floor((F.col("line_no") - F.col("first_line")) / self._lines_per_part)
         parts = lookup(lines, versions, ["source_file", "modified_at"], "inner").select(
             part.alias("part"),
-            part_name(F.col("source_file"), part).alias("file_name"),
+            F.col("source_file").alias("file_name"),
             F.col("line_no").alias("position"),
             F.col("line_bytes").alias("line"),
         )
-        self.landing.write(parts.where(F.col("part") == 0))
-        if self._long_version_count:
-            self.landing.write(parts.where(F.col("part") > 0))
+        self.landing.write(parts, has_later_parts=self._long_version_count > 0)
         self._restored_until = moment
         return self.landing

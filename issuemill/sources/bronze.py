@@ -3,19 +3,21 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cache, partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import as_naive_utc, load_time
 from issuemill.functions.text import entity_of
 from issuemill.operators.columns import with_column_once
-from issuemill.operators.combine import lookup
-from issuemill.sources.commits import commits, committing
+from issuemill.operators.combine import lookup, union_all
+from issuemill.session import concurrently
+from issuemill.sources.commits import Commit, committing, state_of
 from issuemill.sources.files import Folder
 from issuemill.sources.frames import empty_frame, write_measured
-from issuemill.sources.landing import ENTITY_NAMES, Landing, line_fault
+from issuemill.sources.landing import ENTITY_NAMES, Landing, is_hidden_from_spark, line_fault
 from issuemill.sources.scratch import materialize_with
 
 log = logging.getLogger(__name__)
@@ -23,12 +25,11 @@ log = logging.getLogger(__name__)
 BRONZE_SCHEMA = "raw_json string, ingestion_timestamp timestamp_ntz, source_file string"
 HISTORY_SCHEMA = (
     "run_at timestamp_ntz, source_file string, modified_at timestamp_ntz, size bigint, action string,"
-    " rows_loaded bigint, rows_rejected bigint"
+    " rows_loaded bigint, rows_rejected bigint, error string"
 )
 
 _REJECTS = "rejects"
 _HISTORY = "history"
-_PART = ("path", "written_at")
 
 
 class Bronze:
@@ -40,6 +41,10 @@ class Bronze:
     def table(self, entity: str) -> DataFrame:
         return self._read(entity).select("raw_json", "ingestion_timestamp", "source_file")
 
+    def snapshot(self) -> "Bronze":
+        """The tables with their files listed once, so that all passes of a job see the same rows."""
+        return Bronze(cache(self._read))
+
     def loaded_before(self, moment: datetime) -> "Bronze":
         """The tables as they were just before ``moment``."""
         return Bronze(lambda entity: self._read(entity).where(F.col("ingestion_timestamp") < load_time(moment)))
@@ -59,41 +64,62 @@ class Bronze:
         return self.loaded_since(mark + datetime.resolution) if mark else self
 
 
+class BronzeStream(Bronze):
+    """The four tables as streams. ``at_rest`` holds at least the rows that they have delivered, whenever it is read."""
+
+    def __init__(self, read: Callable[[str], DataFrame], at_rest: Bronze):
+        super().__init__(read)
+        self.at_rest = at_rest
+
+
 class LoadOutcome(NamedTuple):
-    """How many files a load saw, how many malformed lines it met, and a file that held one."""
+    """How many files a load saw, how many malformed lines and unreadable files it met, and a file that was at fault."""
 
     file_count: int = 0
     rejected_lines: int = 0
     offending_file: str | None = None
+    failed_files: int = 0
+
+    def describe_faults(self) -> str:
+        faults = f"{self.rejected_lines} malformed line(s) and {self.failed_files} unreadable file(s)"
+        return f"{faults}; see {self.offending_file}"
+
+    def raise_if_unreadable(self) -> None:
+        if self.failed_files:
+            raise UnreadableFilesError(f"{self.failed_files} file(s) could not be read; the load history names them.")
+
+
+class UnreadableFilesError(Exception):
+    """Some files could not be read to their end. All others were loaded."""
 
 
 class MalformedLinesError(Exception):
-    """A strict load met lines that are not JSON, and stored nothing."""
+    """A strict load met lines that are not JSON, or a file that cannot be read, and stored nothing of that entity."""
 
     def __init__(self, outcome: LoadOutcome):
-        super().__init__(f"Load aborted over {outcome.rejected_lines} malformed line(s); see {outcome.offending_file}")
+        super().__init__(f"Load aborted over {outcome.describe_faults()}")
         self.outcome = outcome
 
 
 class BronzeStore(Bronze):
     """Bronze in a folder, with the rejected lines and the history of loaded files.
 
-    A load writes its rows, rejects and history as one commit, so the three agree wherever a job stops.
+    The load of an entity writes its rows, rejects and history as one commit, so the three agree wherever a job stops.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(lambda entity: self._scan(entity, BRONZE_SCHEMA))
+        super().__init__(lambda entity: self._scan([entity], BRONZE_SCHEMA))
         self._spark = spark
         self._root = Folder(spark, path)
 
     def rejects(self) -> DataFrame:
         """The malformed lines of all loads."""
-        rows = self._scan(_REJECTS, BRONZE_SCHEMA)
+        rows = self._scan([_REJECTS], BRONZE_SCHEMA)
         return rows.select(F.col("raw_json").alias("line"), "ingestion_timestamp", "source_file")
 
     def history(self) -> DataFrame:
-        """One row per load and file that it saw, whose ``action`` is ``new``, ``changed`` or ``unchanged``."""
-        return self._scan(_HISTORY, HISTORY_SCHEMA).drop("commit", "table")
+        """One row per load and file that it saw. The ``action`` is ``new``, ``changed``, ``unchanged`` or ``failed``."""
+        return self._scan([_HISTORY], HISTORY_SCHEMA).drop("commit", "table")
 
     def load(
         self,
@@ -104,81 +130,122 @@ class BronzeStore(Bronze):
     ) -> LoadOutcome:
         """Append the files that are new, or whose time or size changed, stamped with ``run_at``.
 
-        Malformed lines are set aside, or with ``on_error="abort"`` raise ``MalformedLinesError``. Repeating a finished
-        load does nothing. Run times must rise, because the facts pick up new rows by their load time.
+        Malformed lines are set aside. A file that cannot be read to its end stores nothing, is recorded as failed, and
+        is tried again by every later load. With ``on_error="abort"`` both raise ``MalformedLinesError`` instead. Each
+        entity is committed on its own, whatever happens to the others. Repeating a finished load does nothing. Run
+        times must rise, because the facts pick up new rows by their load time.
         """
-        stamp = f"{as_naive_utc(run_at):%Y%m%dT%H%M%S%f}"
-        entities = [entity for entity in entities if self._is_due(entity, stamp)]
+        entities = [entity for entity in entities if self._is_due(entity, _label(entity, run_at))]
         if not entities:
             return LoadOutcome()
-        is_pending = F.col("action") != "unchanged"
-        parts, oldest_pending = materialize_with(
-            self._with_actions(landing.parts(entities)), F.min(F.when(is_pending, F.col("written_at"))).cast("string")
-        )
-        with committing(self._root, "load", ".".join([stamp, *entities])) as folder:
-            if oldest_pending:
-                lines = landing.lines(entities, written_since=datetime.fromisoformat(oldest_pending))
-                # A file that was rewritten after the listing matches no listed part, and is left to the next load.
-                listed = lookup(lines.select(*_PART, "line"), parts.where(is_pending), _PART, "inner")
-                _write_lines(listed.withColumn("ingestion_timestamp", load_time(run_at)), folder)
-            outcome = self._write_history(parts.where("is_first"), run_at, folder)
-            if outcome.rejected_lines and on_error == "abort":
-                raise MalformedLinesError(outcome)
-        if outcome.rejected_lines:
-            log.warning("Set %d malformed line(s) aside; see %s", outcome.rejected_lines, outcome.offending_file)
+        parts, *plans = materialize_with(self._with_actions(landing, entities), *map(_reading_plan, entities))
+        loads = (partial(self._load_entity, landing, parts, run_at, on_error, *each) for each in zip(entities, plans))
+        file_counts, rejected, offending, failed = zip(*concurrently(self._spark, *loads))
+        outcome = LoadOutcome(sum(file_counts), sum(rejected), min(filter(None, offending), default=None), sum(failed))
+        if outcome.offending_file:
+            log.warning("Went on past %s", outcome.describe_faults())
         return outcome
 
     def append(self, lines: DataFrame, label: str) -> None:
         """Store each ``line`` under its own ``source_file`` and ``ingestion_timestamp``, once per ``label``."""
-        if all(commit.label != label for commit in commits(self._root)):
-            with committing(self._root, "append", label) as folder:
-                _write_lines(lines, folder)
-
-    def _is_due(self, entity: str, stamp: str) -> bool:
-        loads = (commit.label.split(".") for commit in commits(self._root) if commit.kind == "load")
-        stamps = [loaded_at for loaded_at, *loaded in loads if entity in loaded]
-        if stamp not in stamps and stamp < max(stamps, default=stamp):
-            raise ValueError(f"Cannot load {entity} as of {stamp}: a load as of {max(stamps)} exists.")
-        return stamp not in stamps
-
-    def _with_actions(self, parts: DataFrame) -> DataFrame:
-        version = F.struct("modified_at", "size")
-        last_seen = self.history().groupBy("source_file").agg(F.max_by(version, "run_at").alias("last_seen"))
+        self._append(_routed(lines), label)
+
+    def copy_from(self, other: Bronze, label: str) -> None:
+        """Take over all rows of ``other`` as they are, with their own load times, once per ``label``."""
+        self._append(union_all(other.table(name).withColumn("table", F.lit(name)) for name in ENTITY_NAMES), label)
+
+    def _append(self, rows: DataFrame, label: str) -> None:
+        if not state_of(self._root).has_seen(label):
+            with committing(self._root, "append", label) as draft:
+                _write_rows(rows, draft.folder)
+        while small := state_of(self._root).foldable_appends():
+            with committing(self._root, "append", replacing=small) as draft:
+                _write_rows(self._scan([*ENTITY_NAMES, _REJECTS], f"{BRONZE_SCHEMA}, table string", small), draft.folder)
+
+    def _is_due(self, entity: str, label: str) -> bool:
+        labels = [each.label for each in state_of(self._root).live if each.label.startswith(f"load_{entity}.")]
+        if label not in labels and label < max(labels, default=label):
+            raise ValueError(f"Cannot load {entity} as {label}: the later {max(labels)} exists.")
+        return label not in labels
+
+    def _with_actions(self, landing: Landing, entities: Sequence[str]) -> DataFrame:
+        version, loaded = F.struct("modified_at", "size"), self.history().where(F.col("action") != "failed")
+        last_seen = loaded.groupBy("source_file").agg(F.max_by(version, "run_at").alias("last_seen"))
         action = F.when(F.col("last_seen").isNull(), "new").when(F.col("last_seen") == version, "unchanged")
-        return parts.join(last_seen, "source_file", "left").withColumn("action", action.otherwise("changed"))
+        parts = landing.parts(entities).join(last_seen, "source_file", "left")
+        parts = landing.with_errors(parts.withColumn("action", action.otherwise("changed")), _is_pending())
+        return parts.withColumn("action", F.when(F.isnull("error"), F.col("action")).otherwise("failed"))
+
+    def _load_entity(
+        self, landing: Landing, parts: DataFrame, run_at: datetime, on_error: str, entity: str, plan: Row
+    ) -> LoadOutcome:
+        parts = parts.where(entity_of() == entity)
+        with committing(self._root, "load", _label(entity, run_at)) as draft:
+            if plan.oldest_pending:
+                pending = parts.where(_is_pending())
+                seen = landing.lines([entity], datetime.fromisoformat(plan.oldest_pending), plan.unreadable)
+                lines = lookup(seen.select("name", "line"), pending.select("name", "source_file"), "name", "inner")
+                if plan.has_hidden:
+                    lines = union_all([lines, landing.hidden_lines(pending)])
+                _write_rows(_routed(lines.withColumn("ingestion_timestamp", load_time(run_at))), draft.folder)
+            outcome = self._write_history(parts.where("is_first"), run_at, draft.folder)
+            if outcome.offending_file and on_error == "abort":
+                raise MalformedLinesError(outcome)
+        return outcome
 
     def _write_history(self, files: DataFrame, run_at: datetime, folder: Folder) -> LoadOutcome:
         """Record what a load did with each file. The counts are taken from the rows it has just written."""
-        is_reject = F.col("table") == _REJECTS
+        is_reject, has_failed = F.col("table") == _REJECTS, F.col("action") == "failed"
         counts = (
             self._spark.read.schema("source_file string, table string")
             .parquet(folder.uri)
             .groupBy("source_file")
             .agg(F.count_if(~is_reject).alias("rows_loaded"), F.count_if(is_reject).alias("rows_rejected"))
         )
-        listed = files.select(load_time(run_at).alias("run_at"), "source_file", "modified_at", "size", "action")
+        listed = files.select(load_time(run_at).alias("run_at"), "source_file", "modified_at", "size", "action", "error")
         history = listed.join(counts, "source_file", "left").fillna(0)
-        offending_file = F.min(F.when(F.col("rows_rejected") > 0, F.col("source_file")))
-        totals = (F.count("*"), F.coalesce(F.sum("rows_rejected"), F.lit(0)), offending_file)
+        offending_file = F.min(F.when(has_failed | (F.col("rows_rejected") > 0), F.col("source_file")))
+        totals = (F.count("*"), F.coalesce(F.sum("rows_rejected"), F.lit(0)), offending_file, F.count_if(has_failed))
         return LoadOutcome(*write_measured(history, folder.child(f"table={_HISTORY}"), *totals))
 
-    def _scan(self, table: str, schema: str) -> DataFrame:
-        names = (f"{commit.folder_name}/table={table}" for commit in commits(self._root))
-        paths = [self._root.child(name) for name in names if self._root.exists(name)]
+    def _scan(self, tables: Sequence[str], schema: str, commits: Sequence[Commit] = ()) -> DataFrame:
+        paths = [
+            self._root.child(f"{commit.folder_name}/{subfolder}")
+            for commit in commits or state_of(self._root).live
+            for subfolder in commit.subfolders
+            if subfolder.removeprefix("table=") in tables
+        ]
         if not paths:
             return empty_frame(self._spark, schema)
         return self._spark.read.schema(schema).option("basePath", self._root.uri).parquet(*paths)
 
 
-def _write_lines(lines: DataFrame, folder: Folder) -> None:
-    """Route lines to their entity's table or to the rejects in a single pass. Blanks and null tokens are dropped."""
+def _label(entity: str, run_at: datetime) -> str:
+    return f"load_{entity}.{as_naive_utc(run_at):%Y%m%dT%H%M%S%f}"
+
+
+def _is_pending() -> Column:
+    return F.col("action").isin("new", "changed")
+
+
+def _reading_plan(entity: str) -> Column:
+    """What the scan of an entity must know beforehand. The names are a part of the listing that the scan holds anyway."""
+    is_own = entity_of() == entity
+    return F.struct(
+        F.min(F.when(is_own & _is_pending(), F.col("written_at"))).cast("string").alias("oldest_pending"),
+        F.bool_or(is_own & _is_pending() & is_hidden_from_spark(F.col("name"))).alias("has_hidden"),
+        F.collect_list(F.when(is_own & (F.col("action") == "failed"), F.col("name"))).alias("unreadable"),
+    )
+
+
+def _routed(lines: DataFrame) -> DataFrame:
+    """Lines as rows with the ``table`` that they go to: their entity's or the rejects. Blanks and null tokens go."""
     checked = with_column_once(lines, "fault", line_fault(F.col("line")))
     table = F.when(F.col("fault").isNull(), entity_of()).when(F.col("fault") == "malformed", _REJECTS)
-    routed = checked.select(
-        F.col("line").alias("raw_json"),
-        "ingestion_timestamp",
-        "source_file",
-        table.alias("table"),
-        F.to_date("ingestion_timestamp").alias("load_date"),
-    )
-    routed.where(F.col("table").isNotNull()).write.partitionBy("table", "load_date").mode("append").parquet(folder.uri)
+    routed = checked.select(F.col("line").alias("raw_json"), "ingestion_timestamp", "source_file", table.alias("table"))
+    return routed.where(F.col("table").isNotNull())
+
+
+def _write_rows(rows: DataFrame, folder: Folder) -> None:
+    dated = rows.drop("commit").withColumn("load_date", F.to_date("ingestion_timestamp"))
+    dated.write.partitionBy("table", "load_date").mode("append").parquet(folder.uri)

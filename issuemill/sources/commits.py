@@ -1,42 +1,112 @@
 """All-or-nothing writes on plain Parquet.
 
-Overwriting a folder in place loses it when the job stops half way. Every write therefore goes to a new subfolder and
-counts only once an empty marker file of the same name exists. That needs no rename and works on object stores. Nothing
-that was committed is ever changed or removed. Writes whose order matters must not run at the same time.
+Overwriting a folder in place loses it when the job stops half way. Every write therefore goes to a new subfolder, and
+counts only once a small numbered file lists it among the live ones. A hint names the newest such file, so reading and
+writing take the same few calls however long the history is. Nothing that was committed is ever changed or removed.
+Only one application may write to a folder at a time.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from threading import Lock
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+
 from issuemill.sources.files import Folder, NewFolder
 
-_MARKERS = "_commits"
+# This many appends of one tier are rewritten as one of the next, so a row is copied at most ``LAST_TIER`` times.
+APPENDS_PER_FOLD = 32
+LAST_TIER = 2
+
+_STATES, _HINT = "_commits", "_newest_commit"
+_committing = Lock()
 
 
 class Commit(NamedTuple):
-    """A finished write. ``label`` is the writer's own name for it, by which a repeated job recognises its work."""
+    """A finished write. ``label`` is the writer's name for it, by which a repeated job recognises its work."""
 
     folder_name: str
     kind: str
     label: str
+    tier: int
+    subfolders: Sequence[str]
+
+
+class State(NamedTuple):
+    """The ``live`` commits, oldest first, and the ``notes`` of the last one. ``version`` counts all commits."""
+
+    version: int
+    live: list[Commit]
+    last_labels: dict[str, str]
+    notes: dict
+
+    def has_seen(self, label: str) -> bool:
+        """Labels have the form WRITER.NUMBER. A writer can only repeat its last write, so only that is remembered."""
+        return bool(label) and label in self.last_labels.values()
+
+    def foldable_appends(self) -> list[Commit]:
+        """The appends that are due to be rewritten as one, if any."""
+        tiers = ([each for each in self.live if (each.kind, each.tier) == ("append", tier)] for tier in range(LAST_TIER))
+        return next((tier for tier in tiers if len(tier) >= APPENDS_PER_FOLD), [])
+
 
+@dataclass
+class Draft:
+    """A write in progress: the ``folder`` for its files, and the ``notes`` that it will leave."""
 
-def commits(root: Folder) -> list[Commit]:
-    """The finished writes under ``root``, oldest first."""
-    return [Commit(name, *name.rpartition("-")[0].split("-", 2)[1:]) for name in root.names(_MARKERS)]
+    folder: Folder
+    notes: dict = field(default_factory=dict)
+
+
+def state_of(root: Folder) -> State:
+    """The newest state. The hint may lag behind it, or be lost, if a writer stopped right after its commit."""
+    try:
+        version = int(root.read_text(_HINT)) if root.exists(_HINT) else 0
+    except (Py4JJavaError, ValueError):
+        version = 0
+    while root.exists(_state_name(version + 1)):
+        version += 1
+    if not version:
+        return _empty_state(root)
+    stored = json.loads(root.read_text(_state_name(version)))
+    return State(version, [Commit(*commit) for commit in stored["live"]], stored["last_labels"], stored["notes"])
 
 
 @contextmanager
-def committing(root: Folder, kind: str, label: str = "") -> Iterator[Folder]:
+def committing(root: Folder, kind: str, label: str = "", replacing: Sequence[Commit] = ()) -> Iterator[Draft]:
     """Yield a new folder to write into. It is committed if the block ends normally, and discarded if it raises.
 
     The folder is named like a partition, so readers see a column ``commit`` that sorts in the order of writing.
     """
-    folder = NewFolder(root, f"commit={len(commits(root)):08d}-{kind}-{label}")
+    folder = NewFolder(root, f"commit={state_of(root).version:08d}-{kind}-{label}")
+    draft = Draft(folder)
     try:
-        yield folder
+        yield draft
     except Exception:
         folder.remove()
         raise
-    root.write_text(f"{_MARKERS}/{folder.name}", "")
+    tier = max((commit.tier + 1 for commit in replacing if kind == "append"), default=0)
+    with _committing:
+        before = state_of(root)
+        live = [commit for commit in before.live if commit not in replacing]
+        after = {
+            "live": [*live, Commit(folder.name, kind, label, tier, folder.matching("*=*"))],
+            "last_labels": before.last_labels | ({label.rpartition(".")[0]: label} if label else {}),
+            "notes": draft.notes,
+        }
+        root.write_text(_state_name(before.version + 1), json.dumps(after))
+        root.overwrite_text(_HINT, str(before.version + 1))
+
+
+def _empty_state(root: Folder) -> State:
+    """An empty state, unless the folder has the marker files of release 0.1, which must not pass for an empty table."""
+    if root.matching(f"{_STATES}/commit=*"):
+        raise ValueError(f"{root.uri} has the layout of issuemill 0.1. Export it with that release and load it anew.")
+    return State(0, [], {}, {})
+
+
+def _state_name(version: int) -> str:
+    return f"{_STATES}/{version:08d}.json"

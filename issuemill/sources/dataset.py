@@ -3,13 +3,10 @@
 A warehouse folder can be opened as a dataset too. It offers its bronze tables and its enrichment log, for batch reads.
 """
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from issuemill.session import configure
-from issuemill.sources.bronze import BRONZE_SCHEMA, Bronze
+from issuemill.sources.bronze import BRONZE_SCHEMA, Bronze, BronzeStream
 from issuemill.sources.files import Folder
 from issuemill.sources.warehouse import LOG_SCHEMA, Warehouse
 
@@ -29,9 +26,6 @@ SCHEMAS = {
     ),
 }
 
-# Below this many compressed bytes per core, a table has too few row groups to keep all cores parsing, and is spread.
-SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
-SPREAD_BYTES_PER_TASK = 384 << 10
 STREAM_BATCH_BYTES_PER_CORE = 128 << 20
 
 
@@ -45,11 +39,11 @@ class Dataset:
     @property
     def bronze(self) -> Bronze:
         """A table's files are listed once, so all passes of a job see the same rows."""
-        return self._warehouse.bronze if self._warehouse else Bronze(cache(self._payloads))
+        return (self._warehouse.bronze if self._warehouse else Bronze(self._payloads)).snapshot()
 
     @property
-    def bronze_stream(self) -> Bronze:
-        return Bronze(lambda entity: self.stream(f"bronze_{entity}"))
+    def bronze_stream(self) -> BronzeStream:
+        return BronzeStream(lambda entity: self.stream(f"bronze_{entity}"), at_rest=Bronze(self._payloads))
 
     def table(self, name: str) -> DataFrame:
         if self._warehouse and name == "issues_enrich":
@@ -67,8 +61,4 @@ class Dataset:
         return reader.parquet(self._root.child(f"{{{name}.parquet}}"))
 
     def _payloads(self, entity: str) -> DataFrame:
-        rows, size = self.table(f"bronze_{entity}"), self._root.size(f"bronze_{entity}.parquet")
-        tasks = min(self._cores, size // SPREAD_BYTES_PER_TASK)
-        if tasks < 2 or size >= self._cores * SPREAD_BELOW_BYTES_PER_CORE:
-            return rows
-        return rows.repartition(tasks, F.col("_metadata.row_index"))
+        return self.table(f"bronze_{entity}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.payload import parse_whole
 from issuemill.functions.text import entity_of, repository_of
-from issuemill.operators.combine import union_all
+from issuemill.operators.combine import lookup, union_all
 from issuemill.sources.frames import write_measured
 from issuemill.sources.landing import Landing
 from issuemill.sources.scratch import materialize
@@ -18,10 +18,13 @@ from issuemill.sources.transports import ENDPOINTS, PAGE_SIZE, Endpoint, Recorde
 log = logging.getLogger(__name__)
 
 LANDED_STATUSES = ("complete", "truncated")
+PAGES_PER_PART = 250
+
+_EXTRACT = ["repository", "endpoint"]
 
 
 class ExtractFailedError(Exception):
-    """Some extracts failed. All others were landed."""
+    """Some extracts failed or were cut short by a page cap. All others were landed."""
 
 
 def extract(
@@ -31,7 +34,8 @@ def extract(
 
     * ``complete``: read up to a short page, and landed.
     * ``truncated``: landed, although the page at the cap was still full.
-    * ``failed``: a page was refused or was no JSON array.
+    * ``failed``: a page was refused or was no JSON array. The report has its ``http_status``, its whole body as the
+      ``message``, and as the ``cause`` one of ``refused``, ``bad_body`` and ``http_error``.
     * ``skipped``: an earlier entity of the same repository failed.
 
     A landed entity replaces the repository's previous file; the others leave it untouched. The responses are stored
@@ -40,26 +44,37 @@ def extract(
     repositories = repositories.select("repository").distinct()
     pages = materialize(_with_records(transport.fetch(repositories, endpoints)))
     statuses, report_path = _statuses(repositories, pages, endpoints), landing.new_report_path()
-    troubles = write_measured(statuses, report_path, _summary("failed"), _summary("truncated"))
+    longest, trouble = write_measured(statuses, report_path, F.max("pages_read"), troubles())
     report = statuses.sparkSession.read.schema(statuses.schema).parquet(report_path)
-    landing.write(_lines(report.where(F.col("status").isin(*LANDED_STATUSES)), pages))
-    for trouble in filter(None, troubles):
+    lines = _lines(report.where(F.col("status").isin(*LANDED_STATUSES)), pages)
+    landing.write(lines, has_later_parts=(longest or 0) > PAGES_PER_PART)
+    if trouble:
         log.warning("Extracts: %s; all are listed in %s", trouble, report_path)
-    return report.select("repository", "entity", "status")
+    return report.drop("endpoint")
+
+
+def troubles() -> Column:
+    """Over a report: how many extracts failed or were truncated, with an example of each. Empty if none."""
 
+    def summary(status: str) -> Column:
+        reason = F.concat(F.lit(" ("), "cause", F.lit(", status "), F.col("http_status").cast("string"), F.lit(")"))
+        example = F.min(F.when(F.col("status") == status, F.concat_ws("", "entity", F.lit(" of "), "repository", reason)))
+        return F.concat(F.count_if(F.col("status") == status).cast("string"), F.lit(f" {status}, such as the "), example)
 
-def raise_if_failed(report: DataFrame) -> None:
-    failures = report.agg(_summary("failed")).first()[0]
-    if failures:
-        raise ExtractFailedError(f"Extracts: {failures}")
+    return F.concat_ws("; ", summary("failed"), summary("truncated"))
 
 
-def replay_runs(recording: DataFrame, landing: Landing) -> DataFrame:
+def raise_if_incomplete(report: DataFrame) -> None:
+    if trouble := report.agg(troubles()).first()[0]:
+        raise ExtractFailedError(f"Extracts: {trouble}")
+
+
+def replay_runs(recording: DataFrame, landing: Landing, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
     """Repeat all recorded runs in order into one folder. Returns their reports, each with its ``run_no``."""
     run_numbers = sorted(recording.agg(F.collect_set("run_no")).first()[0]) or [1]
     transports = [RecordedTransport(recording, run_no) for run_no in run_numbers]
     return union_all(
-        extract(transport.repositories(), transport, landing).withColumn("run_no", F.lit(transport.run_no))
+        extract(transport.repositories(), transport, landing, endpoints).withColumn("run_no", F.lit(transport.run_no))
         for transport in transports
     )
 
@@ -72,7 +87,7 @@ def landed_repository(source_file: str = "source_file") -> Column:
 def landed_records(landing: Landing) -> DataFrame:
     """The extracts read back: each ``raw_json`` with its ``repository``, ``entity`` and ``line_no``.
 
-    Numbering sorts one file at a time, and the page caps bound the length of a file.
+    Numbering sorts one file in one task, so this is for extracts whose length page caps bound.
     """
     line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("position")).cast("bigint")
     return landing.lines().select(
@@ -88,59 +103,75 @@ def _with_records(responses: DataFrame) -> DataFrame:
     elements = F.try_variant_get(parse_whole("response_body"), "$", "array<variant>")
     records = F.transform(elements, lambda element: F.to_json(element))
     is_ok = F.col("http_status") == HTTPStatus.OK.value
-    pages = responses.select("repository", "endpoint", "page_no", F.when(is_ok, records).alias("records"))
-    return pages.withColumn("record_count", F.array_size("records"))
+    pages = responses.withColumn("records", F.when(is_ok, records))
+    message = F.when(F.isnull("records"), F.col("response_body"))
+    return pages.withColumns({"record_count": F.array_size("records"), "message": message}).drop("response_body")
 
 
 def _statuses(repositories: DataFrame, pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Per repository and endpoint: the ``last_page`` that counts, and the ``status`` that follows from it."""
+    """Per repository and endpoint: the page that ends its extract, and the ``status`` that follows from it.
+
+    An extract can only end at page 1 or after a full page, and does so at the first such page that is not full or is at
+    the cap. That takes joins and sums, but never all pages of an extract in one place.
+    """
     listings = [
         F.struct(
             F.lit(step).alias("step"),
             F.lit(endpoint.path).alias("endpoint"),
             F.lit(endpoint.entity).alias("entity"),
-            F.lit(endpoint.page_cap).alias("page_cap"),
+            F.lit(endpoint.page_cap).cast("int").alias("page_cap"),
         )
         for step, endpoint in enumerate(endpoints)
     ]
-    page_no, record_count = F.col("page_no"), F.col("record_count")
-    outline = (
-        pages.where(page_no.between(1, max(endpoint.page_cap for endpoint in endpoints)))
-        .groupBy("repository", "endpoint")
+    extracts = repositories.select("repository", F.inline(F.array(*listings)))
+    page_no, is_full = F.col("page_no"), F.col("record_count") >= PAGE_SIZE
+    full = pages.where(is_full & (page_no >= 1)).select(*_EXTRACT, "page_no")
+    reachable = full.withColumn("page_no", page_no + 1).union(extracts.select(*_EXTRACT, F.lit(1)))
+    first_not_full = reachable.join(full, full.columns, "left_anti").groupBy(*_EXTRACT).agg(F.min(page_no).alias("stop"))
+    ends = extracts.join(first_not_full, _EXTRACT).withColumn("last_page", F.least("stop", "page_cap"))
+
+    is_failure = (page_no == F.col("last_page")) & F.isnull("record_count")
+    read = (
+        lookup(pages.drop("records"), ends, _EXTRACT, "right")
+        .groupBy(*ends.columns)
         .agg(
-            F.collect_set(F.when(record_count >= PAGE_SIZE, page_no)).alias("full_pages"),
-            F.collect_set(F.when(record_count.isNull(), page_no)).alias("bad_pages"),
+            F.sum(F.when(page_no.between(1, F.col("last_page")), F.col("record_count"))).alias("record_count"),
+            F.max(F.when(is_failure, F.struct("http_status", "message"))).alias("failure"),
         )
     )
-    full_pages = F.coalesce("full_pages", F.array())
-    first_not_full = F.array_min(F.array_except(F.sequence(F.lit(1), "page_cap"), full_pages))
-    ends_badly = F.array_contains("bad_pages", F.col("last_page"))
+    ends_badly = F.col("failure").isNotNull()
     first_failed_step = F.min(F.when(ends_badly, F.col("step"))).over(Window.partitionBy("repository"))
     status = (
         F.when(F.col("step") > first_failed_step, "skipped")
         .when(ends_badly, "failed")
-        .when(first_not_full.isNull(), "truncated")
+        .when(F.col("stop") > F.col("last_page"), "truncated")
         .otherwise("complete")
     )
-    return (
-        repositories.select("repository", F.inline(F.array(*listings)))
-        .join(outline, ["repository", "endpoint"], "left")
-        .withColumn("last_page", F.coalesce(first_not_full, "page_cap"))
-        .select("repository", "endpoint", "entity", "last_page", status.alias("status"))
+    failure = F.when(F.col("status") == "failed", F.col("failure"))
+    cause = (
+        F.when(failure["http_status"] == HTTPStatus.FORBIDDEN.value, "refused")
+        .when(failure["http_status"] == HTTPStatus.OK.value, "bad_body")
+        .when(failure.isNotNull(), "http_error")
+    )
+    landed_count = F.when(F.col("status").isin(*LANDED_STATUSES), F.col("record_count"))
+    return read.withColumn("status", status).select(
+        *_EXTRACT,
+        "entity",
+        "status",
+        F.when(F.col("status") == "skipped", 0).otherwise(F.col("last_page")).alias("pages_read"),
+        F.coalesce(landed_count, F.lit(0)).alias("record_count"),
+        cause.alias("cause"),
+        *(failure[name].alias(name) for name in ("http_status", "message")),
     )
 
 
 def _lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
     """The lines of the files to land. The outer join and explode leave a null line for an empty extract."""
-    counted = landed.withColumn("page_no", F.explode(F.sequence(F.lit(1), "last_page")))
+    counted = landed.withColumn("page_no", F.explode(F.sequence(F.lit(1), "pages_read")))
     file_name = F.format_string("raw/%s/%s/%s_raw.json", "entity", F.url_encode("repository"), "entity")
+    part = F.floor((F.col("page_no") - 1) / PAGES_PER_PART)
     return (
-        counted.join(pages, ["repository", "endpoint", "page_no"], "left")
+        counted.join(pages, [*_EXTRACT, "page_no"], "left")
         .select(file_name.alias("file_name"), "page_no", F.posexplode_outer("records").alias("index", "line"))
-        .select("file_name", F.struct("page_no", "index").alias("position"), "line")
+        .select("file_name", part.alias("part"), F.struct("page_no", "index").alias("position"), "line")
     )
-
-
-def _summary(status: str) -> Column:
-    example = F.min(F.when(F.col("status") == status, F.concat_ws(" of ", "entity", "repository")))
-    return F.concat(F.count_if(F.col("status") == status).cast("string"), F.lit(f" {status}, such as the "), example)

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -28,16 +29,30 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path(name)))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a subfolder."""
-        return self._file_system.getContentSummary(self._path(name)).getLength()
+    def matching(self, pattern: str) -> list[str]:
+        """The last name in the path of everything that a glob pattern matches."""
+        own_path = re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", self.uri)
+        found = self._file_system.globStatus(self._path_class(f"{own_path}/{pattern}"))
+        return sorted(status.getPath().getName() for status in found or ())
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._file_system.getContentSummary(self._path_class(self.uri)).getLength()
 
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
-        with closing(self._file_system.create(self._path(name), False)) as stream:
+        """Create a file that readers see whole or not at all."""
+        draft = f"_draft-{uuid4().hex}"
+        self.overwrite_text(draft, text)
+        self._file_system.mkdirs(self._path(name).getParent())
+        if self.exists(name) or not self._file_system.rename(self._path(draft), self._path(name)):
+            raise FileExistsError(f"Another writer has created {self.child(name)}.")
+
+    def overwrite_text(self, name: str, text: str) -> None:
+        with closing(self._file_system.create(self._path(name), True)) as stream:
             stream.write(text.encode())
 
     def _path(self, name: str):

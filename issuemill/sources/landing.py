@@ -1,26 +1,23 @@
 """The landing folder: JSON-lines files under ``raw/ENTITY/``, plain or gzipped, rewritten under fixed names.
 
-A long file may go on in parts, ``NAME.part1``, ``NAME.part2`` and so on, so that many tasks can write and read it. Its
-parts are written after it; one that is older than the file is left over from an earlier version and is not read.
+A long file may go on in parts, ``NAME.issuemill-part-1`` and so on, so that many tasks can write and read it. Its parts
+are written after it; one that is older than the file is left over from an earlier version and is not read. That suffix
+is the only reserved name besides Hadoop's checksum files, ``.NAME.crc``. Every other file counts.
 """
 
-import posixpath
 import re
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs as arrow_files
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import instant
 from issuemill.functions.payload import is_whole_json
 from issuemill.session import configure
+from issuemill.sources import landed_files
 from issuemill.sources.files import Folder, NewFolder
 from issuemill.sources.scratch import new_folder
 
@@ -29,12 +26,16 @@ ENTITY_NAMES = ("issues", "comments", "labels", "milestones")
 # Lines that stand for "no record".
 NULL_TOKENS = ("\\N", "NULL")
 
-_PART_SUFFIX = r"\.part\d+(\.gz)?$"
-_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PART_MARK = ".issuemill-part-"
+_PART_SUFFIX = rf"{re.escape(_PART_MARK)}(\d+)(\.gz)?$"
+_CHECKSUM_FILE = r"/\.[^/]+\.crc$"
 
 # Spark skips names that start with a dot or an underscore, and Hadoop cannot address names with a colon.
 _ESCAPES = {"/.": "/%2E", "/_": "/%5F", ":": "%3A"}
+_HIDDEN_FROM_SPARK = r"/[._]|:|\._COPYING_$"
+
+# File systems tell their clients the time of a file with differing precision.
+_CLOCK_SLACK = timedelta(seconds=2)
 
 
 def line_fault(text: Column) -> Column:
@@ -51,10 +52,8 @@ def is_entity_file(source_file: Column) -> Column:
     return source_file.rlike(f"^raw/({'|'.join(ENTITY_NAMES)})/")
 
 
-def part_name(source_file: Column, number: Column) -> Column:
-    """The name under which part ``number`` of a file is stored. Part 0 is the file itself."""
-    compression = F.when(source_file.endswith(".gz"), ".gz").otherwise("")
-    return F.when(number == 0, source_file).otherwise(F.format_string("%s.part%d%s", source_file, number, compression))
+def is_hidden_from_spark(name: Column) -> Column:
+    return name.rlike(_HIDDEN_FROM_SPARK)
 
 
 class Landing:
@@ -65,92 +64,115 @@ class Landing:
         self._root = Folder(spark, path) if path else new_folder(spark, "landing")
         self.path = self._root.uri
 
-    def write(self, lines: DataFrame) -> None:
+    def write(self, lines: DataFrame, has_later_parts: bool) -> None:
         """Replace every file that ``lines`` names in ``file_name`` by its ``line`` values in ``position`` order.
 
-        A single null line gives an empty file. Spark's own writers cannot choose file names, so each task streams its
-        lines to a hidden file and moves that into place: readers never see half a file, and a repeated task does no
-        harm. One task writes one file, so callers keep files short or cut them into parts.
+        One task writes each ``part`` of a file, counted from 0. A single null line gives an empty file. Readers never
+        see half a part, and a repeated task does no harm.
         """
-        stored_name = F.col("file_name")
+        is_first = F.col("part") == 0
+        compression = F.when(F.col("file_name").endswith(".gz"), ".gz").otherwise("")
+        suffix = F.when(is_first, "").otherwise(F.format_string(f"{_PART_MARK}%d%s", "part", compression))
+        name = F.concat("file_name", suffix)
         for plain, escaped in _ESCAPES.items():
-            stored_name = F.replace(stored_name, F.lit(plain), F.lit(escaped))
+            name = F.replace(name, F.lit(plain), F.lit(escaped))
         content = F.coalesce(F.concat(F.col("line").cast("binary"), F.lit(b"\n")), F.lit(b""))
-        (
-            lines.repartition("file_name")
-            .sortWithinPartitions("file_name", "position")
-            .select(stored_name.alias("name"), content.alias("content"))
-            .mapInArrow(partial(_write_files, self.path), "name string")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
+        drafts = NewFolder(self._root, "drafts")
+        try:
+            for chosen in (is_first, ~is_first)[: 1 + has_later_parts]:
+                (
+                    lines.where(chosen)
+                    .repartition("file_name", "part")
+                    .sortWithinPartitions("file_name", "part", "position")
+                    .select(name.alias("name"), content.alias("content"))
+                    .mapInArrow(partial(landed_files.write_files, self.path, drafts.name), "name string")
+                    .write.format("noop")
+                    .mode("append")
+                    .save()
+                )
+        finally:
+            drafts.remove()
 
     def new_report_path(self) -> str:
         """An empty folder under ``reports/``, named after the present time, for the report of an extraction."""
         return NewFolder(self._root, f"reports/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}").uri
 
     def parts(self, entities: Sequence[str] = ENTITY_NAMES) -> DataFrame:
-        """The ``path`` and ``written_at`` of each part of each non-empty file, from the folder listing alone.
+        """The stored ``name`` and ``written_at`` of each part of each non-empty file, as the executors list them.
 
         ``source_file``, ``modified_at`` and ``size`` describe the whole file, and ``is_first`` marks its first part.
         """
-        of_file = Window.partitionBy("source_file")
+        tasks = self._spark.sparkContext.defaultParallelism
+        lister = partial(landed_files.list_files, self.path, self._folders(entities), tasks)
+        name, of_file = F.col("name"), Window.partitionBy("source_file")
         return (
-            self._scan("binaryFile", _LISTING_SCHEMA, entities)
-            .withColumn("is_first", ~F.col("path").rlike(_PART_SUFFIX))
+            self._spark.range(0, tasks, numPartitions=tasks)
+            .mapInArrow(lister, landed_files.LISTING_SCHEMA)
+            .where(~name.rlike(_CHECKSUM_FILE))
+            .withColumns({"source_file": _source_file(name), "is_first": ~name.rlike(_PART_SUFFIX)})
+            .withColumn("written_at", F.timestamp_millis("written_millis").cast("timestamp_ntz"))
             .withColumn("started_at", F.max(F.when(F.col("is_first"), F.col("written_at"))).over(of_file))
             .where(F.col("written_at") >= F.col("started_at"))
             .withColumns({"modified_at": F.max("written_at").over(of_file), "size": F.sum("length").over(of_file)})
-            .select("path", "written_at", "is_first", "source_file", "modified_at", "size")
+            .select("name", "written_at", "is_first", "source_file", "modified_at", "size")
+        )
+
+    def with_errors(self, parts: DataFrame, wanted: Column) -> DataFrame:
+        """Add an ``error`` to all parts of each ``wanted`` file of which some part cannot be read to its end."""
+        root_uri = self.path
+
+        def errors(names: pa.Array) -> pa.Array:
+            return landed_files.reading_errors(root_uri, names)
+
+        return (
+            parts.repartition(self._spark.sparkContext.defaultParallelism, "name")
+            .withColumn("error", F.arrow_udf(errors, "string")(F.when(wanted, F.col("name"))))
+            .withColumn("error", F.min("error").over(Window.partitionBy("source_file")))
         )
 
-    def lines(self, entities: Sequence[str] = ENTITY_NAMES, written_since: datetime | None = None) -> DataFrame:
-        """Every ``line`` with its ``source_file``, its part's ``path`` and ``written_at``, and its ``position`` there.
+    def lines(
+        self,
+        entities: Sequence[str] = ENTITY_NAMES,
+        written_since: datetime | None = None,
+        except_for: Sequence[str] = (),
+    ) -> DataFrame:
+        """Every ``line`` that Spark's reader sees, with its ``source_file``, ``position`` there, and part's ``name``.
 
-        Invalid UTF-8 becomes U+FFFD. Files older than ``written_since`` are not opened.
+        Invalid UTF-8 becomes U+FFFD. Parts much older than ``written_since`` or named in ``except_for`` are not opened.
         """
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        return self._scan("text", "value string", entities, written_since).select(
-            "source_file", "path", "written_at", F.make_valid_utf8("value").alias("line"), position.alias("position")
+        folders = [self._root.child(folder) for folder in self._folders(entities)]
+        rows = self._spark.read.load(folders, "text", "value string", recursiveFileLookup=True, lineSep="\n")
+        encoded_path = F.regexp_replace("_metadata.file_path", landed_files.SCHEME_AND_HOST, "")
+        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+        name = F.substr(path, F.lit(len(re.sub(landed_files.SCHEME_AND_HOST, "", self.path)) + 2))
+        rows = rows.where(~is_hidden_from_spark(name) & ~name.isin(*except_for))
+        if written_since:
+            rows = rows.where(F.col("_metadata.file_modification_time") >= instant(written_since - _CLOCK_SLACK))
+        part = F.regexp_extract(name, _PART_SUFFIX, 1).try_cast("bigint")
+        position = F.struct(part, "_metadata.file_block_start", F.monotonically_increasing_id())
+        return rows.select(
+            _source_file(name).alias("source_file"),
+            name.alias("name"),
+            F.make_valid_utf8("value").alias("line"),
+            position.alias("position"),
         )
 
-    def _scan(self, form: str, schema: str, entities: Sequence[str], since: datetime | None = None) -> DataFrame:
-        folders = [self._root.child(f"raw/{entity}") for entity in entities if self._root.exists(f"raw/{entity}")]
-        rows = self._spark.read.load(folders, form, schema, recursiveFileLookup=True, lineSep="\n")
-        path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-        if since:
-            rows = rows.where(written_at >= instant(since))
-        return rows.withColumns(
-            {"path": path, "source_file": self._source_file(path), "written_at": written_at.cast("timestamp_ntz")}
+    def hidden_lines(self, parts: DataFrame) -> DataFrame:
+        """Every ``line`` with its ``source_file``, of those among ``parts`` that Spark's reader does not see."""
+        return (
+            parts.where(is_hidden_from_spark(F.col("name")))
+            .select("name", "source_file")
+            .repartition(self._spark.sparkContext.defaultParallelism, "name")
+            .mapInArrow(partial(landed_files.read_lines, self.path), "source_file string, line binary")
+            .withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
         )
 
-    def _source_file(self, uri: Column) -> Column:
-        """The name of the file that a scanned part belongs to, relative to the landing folder."""
-        encoded_path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-        name = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self.path)) + 2))
-        for plain, escaped in _ESCAPES.items():
-            name = F.replace(name, F.lit(escaped), F.lit(plain))
-        return F.regexp_replace(name, _PART_SUFFIX, "")
-
-
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_root(root_uri)
-    rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"].to_pylist()))
-    for name, lines in groupby(rows, key=itemgetter(0)):
-        target = f"{root}/{name}"
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid4().hex}.tmp"
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(draft, "gzip" if name.endswith(".gz") else None, 1 << 20) as stream:
-            for _, content in lines:
-                stream.write(content)
-        file_system.move(draft, target)
-        yield pa.record_batch({"name": [name]})
-
-
-def _open_root(uri: str) -> tuple[arrow_files.FileSystem, str]:
-    if uri.startswith("file:"):
-        return arrow_files.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri)
-    return arrow_files.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    def _folders(self, entities: Sequence[str]) -> list[str]:
+        return [f"raw/{entity}" for entity in entities if self._root.exists(f"raw/{entity}")]
+
+
+def _source_file(name: Column) -> Column:
+    """The name of the file that a stored part belongs to."""
+    for plain, escaped in _ESCAPES.items():
+        name = F.replace(name, F.lit(escaped), F.lit(plain))
+    return F.regexp_replace(name, _PART_SUFFIX, "")

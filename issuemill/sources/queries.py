@@ -13,12 +13,13 @@ from issuemill.functions.payload import extract_fields
 from issuemill.functions.text import entity_of
 from issuemill.operators.combine import union_all
 from issuemill.session import concurrently
+from issuemill.sources import compaction
 from issuemill.sources.archive import LandingArchive
 from issuemill.sources.bronze import BronzeStore, MalformedLinesError
 from issuemill.sources.dataset import Dataset
-from issuemill.sources.extract import LANDED_STATUSES, extract, landed_records, replay_runs
+from issuemill.sources.extract import LANDED_STATUSES, extract, landed_records, raise_if_incomplete, replay_runs
 from issuemill.sources.landing import ENTITY_NAMES, Landing
-from issuemill.sources.transports import RecordedTransport
+from issuemill.sources.transports import RecordedTransport, endpoints_up_to
 from issuemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,22 @@ def extract_rerun_after_stop(spark: SparkSession, data_dir: str, landing_dir: st
     return outcomes.join(lengths, ["repository", "entity"], "left").fillna(0, "record_count")
 
 
+def extract_full_history(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Repeat all recorded runs to the last page of every listing, and report why each failed extract failed.
+
+    Failures are logged. With ``strict`` they also raise ``ExtractFailedError``, after all other extracts have landed.
+    """
+    recording = Dataset(spark, data_dir).table("api_pages")
+    reports = replay_runs(recording, Landing(spark, landing_dir), endpoints_up_to(None))
+    if strict:
+        raise_if_incomplete(reports)
+    return reports.withColumn("status", F.coalesce("cause", "status")).select(
+        "repository", "run_no", "entity", "status", "pages_read", "record_count", "http_status", "message"
+    )
+
+
 def load_bronze_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -100,6 +117,15 @@ def load_bronze_changed_files(
     )
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store bronze without the repeats of full extracts: one row per payload and unbroken stretch of a file's loads."""
+    bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse(spark, warehouse_dir)
+    stored = concurrently(spark, *(partial(compaction.compact, warehouse, bronze, entity) for entity in ENTITY_NAMES))
+    compacted = union_all(rows.select(F.lit(name).alias("entity"), "*") for name, rows in zip(ENTITY_NAMES, stored))
+    compaction.report_savings(warehouse, compacted)
+    return compacted
+
+
 def _archive(spark: SparkSession, data_dir: str) -> LandingArchive:
     return LandingArchive(Dataset(spark, data_dir).table("landing_lines"))
 

@@ -67,6 +67,11 @@ class Slot:
         self._held = folder
         return self._spark.read.schema(frame.schema).parquet(folder.uri), *values
 
+    def extend(self, frame: DataFrame) -> DataFrame:
+        """Add rows of the same columns to the stored frame, and return all of it."""
+        write_measured(frame, self._held.uri)
+        return self._spark.read.schema(frame.schema).parquet(self._held.uri)
+
     def clear(self) -> None:
         if self._held:
             self._held.remove()

@@ -1,16 +1,14 @@
 """Stored tables that can be replaced, appended to or merged into without ever being half written."""
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from issuemill.operators.combine import join_groups, union_all
-from issuemill.sources.commits import Commit, commits, committing
+from issuemill.sources.commits import Commit, State, committing, state_of
 from issuemill.sources.files import Folder
 from issuemill.sources.frames import empty_frame, write_measured
 
@@ -20,15 +18,6 @@ COMPACT_FROM_SHARE = 0.2
 MOST_DELTAS = 200
 
 _LOAD_TIME = "ingestion_timestamp"
-_DESCRIPTION_FILE = "_table.json"
-
-
-class _Description(NamedTuple):
-    """The table as of a commit: its columns, the key of its deltas, and the latest load time among its rows."""
-
-    schema: StructType = StructType()
-    key: Sequence[str] = ()
-    loaded_until: str = ""
 
 
 class Table:
@@ -39,87 +28,106 @@ class Table:
     replayed streaming batch do nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        """``schema``, if given, makes a table that was never written read as empty."""
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, primary_key: str | None = None):
+        """``schema`` makes a table that was never written read as empty. Merges must respect a ``primary_key``."""
         self._spark = spark
         self._root = Folder(spark, path)
         self._empty_schema = schema
+        self._primary_key = primary_key
 
     def exists(self) -> bool:
-        return bool(commits(self._root))
+        return bool(state_of(self._root).live)
 
     def read(self) -> DataFrame:
-        base, deltas = self._live_commits()
-        schema, key, _ = self._description(base + deltas)
+        state = state_of(self._root)
+        base, deltas = _base_and_deltas(state)
         if not deltas:
-            return self._scan(base, schema).drop("commit")
-        changes = self._scan(deltas, schema)
-        untouched = join_groups(self._scan(base, schema), changes.select(*key), key, "left_anti")
+            return self._scan(state, base).drop("commit")
+        changes, key = self._scan(state, deltas), state.notes["key"]
+        untouched = join_groups(self._scan(state, base), changes.select(*key), key, "left_anti")
         return union_all([untouched, _newest_rows(changes, key) if len(deltas) > 1 else changes]).drop("commit")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some merge keys. Other rows are dropped before the deltas are applied."""
-        base, deltas = self._live_commits()
-        stored = self._scan(base + deltas, self._description(base + deltas).schema)
-        rows = join_groups(stored, keys, keys.columns, "left_semi")
-        return (_newest_rows(rows, keys.columns) if deltas else rows).drop("commit")
+        state = state_of(self._root)
+        rows = join_groups(self._scan(state, state.live), keys, keys.columns, "left_semi")
+        return (_newest_rows(rows, keys.columns) if _base_and_deltas(state)[1] else rows).drop("commit")
 
     def high_water_mark(self) -> datetime | None:
         """The latest ``ingestion_timestamp`` in the table, if any. Every write notes it, so no row is read."""
-        loaded_until = self._description(commits(self._root)).loaded_until
+        loaded_until = state_of(self._root).notes.get("loaded_until")
         return datetime.fromisoformat(loaded_until) if loaded_until else None
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def origin(self) -> str | None:
+        """What the job that last replaced the table gave as its ``origin``. Merges and compaction leave it as it is."""
+        return state_of(self._root).notes.get("origin")
+
+    def replace(self, rows: DataFrame, label: str = "", origin: str | None = None) -> DataFrame:
         """Make ``rows`` the whole contents and return them as stored. They may be computed from this very table."""
-        self._write(rows, "replace", label)
+        state = state_of(self._root)
+        if not state.has_seen(label):
+            self._write(rows, "replace", label, {"origin": origin}, state.live)
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        if self._live_commits()[1]:
+        state = state_of(self._root)
+        if _base_and_deltas(state)[1]:
             raise ValueError(f"{self._root.uri} holds merged deltas; compact it before appending.")
-        self._write(rows, "append", label)
+        if not state.has_seen(label):
+            self._write(rows, "append", label, state.notes)
+        while small := (state := state_of(self._root)).foldable_appends():
+            self._write(self._scan(state, small).drop("commit"), "append", "", state.notes, small)
 
     def merge(self, delta: DataFrame, key: Sequence[str], label: str = "") -> None:
         """Replace the stored rows of every key in ``delta`` and insert the rest. Nothing else is deleted.
 
-        A null key is a key like any other. Columns that only the delta has are added, and are null in older rows.
+        Columns that only the delta has are added, and are null in older rows. A key may be null and have several rows,
+        unless the table has a primary key: then such a delta raises ``ValueError`` and changes nothing.
         """
-        self._write(delta, "merge" if self.exists() else "replace", label, key)
+        state = state_of(self._root)
+        if not state.has_seen(label):
+            kind = "merge" if state.live else "replace"
+            self._write(delta, kind, label, state.notes | {"key": key}, unique=self._primary_key)
         if self._needs_compaction():
             self.compact()
 
     def compact(self) -> None:
-        self.replace(self.read())
+        state = state_of(self._root)
+        self._write(self.read(), "replace", "", state.notes | {"base_bytes": 0, "delta_bytes": 0}, state.live)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier contents. They are left in place for running readers, and for the operator to expire."""
-        base, deltas = self._live_commits()
-        return [self._root.child(commit.folder_name) for commit in commits(self._root) if commit not in base + deltas]
-
-    def _write(self, rows: DataFrame, kind: str, label: str, key: Sequence[str] = ()) -> None:
-        history = commits(self._root)
-        if label and any(commit.label == label for commit in history):
-            return
-        before = _Description() if kind == "replace" else self._description(history)
-        schema = self._widened(before.schema, rows.schema)
+        live = [commit.folder_name for commit in state_of(self._root).live]
+        earlier = (name for name in self._root.matching("commit=*") if live and name < live[-1])
+        return [self._root.child(name) for name in earlier if name not in live]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        notes: dict,
+        replacing: Sequence[Commit] = (),
+        unique: str | None = None,
+    ) -> None:
+        """The notes describe the table after a commit: its columns, its sizes, and the latest load time of its rows."""
+        schema = self._widened(_schema(notes), rows.schema)
         measures = [F.max(_LOAD_TIME).cast("string")] if _LOAD_TIME in rows.columns else []
-        with committing(self._root, kind, label) as folder:
-            load_times = filter(None, [before.loaded_until, *write_measured(rows, folder.uri, *measures)])
-            after = {"schema": schema.jsonValue(), "key": key, "loaded_until": max(load_times, default="")}
-            folder.write_text(_DESCRIPTION_FILE, json.dumps(after))
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The commits from the last replacement on: those that hold plain rows, and those that hold deltas."""
-        history = commits(self._root)
-        start = max((at for at, commit in enumerate(history) if commit.kind == "replace"), default=0)
-        live = history[start:]
-        return [c for c in live if c.kind != "merge"], [c for c in live if c.kind == "merge"]
-
-    def _description(self, history: Sequence[Commit]) -> _Description:
-        if not history:
-            return _Description()
-        stored = json.loads(self._root.read_text(f"{history[-1].folder_name}/{_DESCRIPTION_FILE}"))
-        return _Description(StructType.fromJson(stored["schema"]), stored["key"], stored["loaded_until"])
+        size = "delta_bytes" if kind == "merge" else "base_bytes"
+        with committing(self._root, kind, label, replacing) as draft:
+            load_times = filter(None, [notes.get("loaded_until"), *write_measured(rows, draft.folder.uri, *measures)])
+            if unique:
+                self._require_unique(self._spark.read.schema(rows.schema).parquet(draft.folder.uri), unique)
+            draft.notes = notes | {
+                "schema": schema.jsonValue(),
+                "loaded_until": max(load_times, default=None),
+                size: notes.get(size, 0) + draft.folder.size(),
+            }
+
+    def _require_unique(self, written: DataFrame, key: str) -> None:
+        offending = written.groupBy(key).count().where((F.col("count") > 1) | F.isnull(key))
+        if example := offending.agg(F.first(F.struct(key, "count"))).first()[0]:
+            raise ValueError(f"Refused a delta for {self._root.uri}: {example[1]} row(s) have the {key} {example[0]}.")
 
     def _widened(self, stored: StructType, incoming: StructType) -> StructType:
         for name in set(stored.names) & set(incoming.names):
@@ -127,22 +135,29 @@ class Table:
                 raise ValueError(f"Column {name} of {self._root.uri} cannot change its type.")
         return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])
 
-    def _scan(self, selected: Sequence[Commit], schema: StructType) -> DataFrame:
+    def _scan(self, state: State, selected: Sequence[Commit]) -> DataFrame:
         if not selected:
             if self._empty_schema is None:
                 raise FileNotFoundError(f"No table has been written to {self._root.uri}.")
             return empty_frame(self._spark, self._empty_schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._root.uri)
+        reader = self._spark.read.schema(_schema(state.notes)).option("basePath", self._root.uri)
         return reader.parquet(*(self._root.child(commit.folder_name) for commit in selected))
 
     def _needs_compaction(self) -> bool:
-        base, deltas = self._live_commits()
-        if len(deltas) < COMPACT_FROM_DELTAS:
+        state = state_of(self._root)
+        delta_count = len(_base_and_deltas(state)[1])
+        if delta_count < COMPACT_FROM_DELTAS:
             return False
-        return len(deltas) >= MOST_DELTAS or self._size(deltas) >= COMPACT_FROM_SHARE * self._size(base)
+        return delta_count >= MOST_DELTAS or state.notes["delta_bytes"] >= COMPACT_FROM_SHARE * state.notes["base_bytes"]
+
+
+def _schema(notes: dict) -> StructType:
+    return StructType.fromJson(notes["schema"]) if "schema" in notes else StructType()
+
 
-    def _size(self, selected: Sequence[Commit]) -> int:
-        return sum(self._root.size(commit.folder_name) for commit in selected)
+def _base_and_deltas(state: State) -> tuple[list[Commit], list[Commit]]:
+    """The live commits that hold plain rows, and those that hold deltas."""
+    return [each for each in state.live if each.kind != "merge"], [each for each in state.live if each.kind == "merge"]
 
 
 def _newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:

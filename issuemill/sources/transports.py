@@ -3,7 +3,7 @@
 import json
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from http import HTTPStatus
 from typing import Protocol
 from urllib.parse import quote, urlencode
@@ -24,7 +24,7 @@ PAGE_SCHEMA = "repository string, endpoint string, page_no int, http_status int,
 @dataclass(frozen=True)
 class Endpoint:
     path: str
-    page_cap: int
+    page_cap: int | None
     filters: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -32,7 +32,7 @@ class Endpoint:
         return self.path.rpartition("/")[2]
 
 
-# The service's listings in the order in which they are read, each with the most pages to ask for.
+# The service's listings in the order in which they are read, each with the most pages of a quick extract.
 ENDPOINTS = (
     Endpoint("labels", 2),
     Endpoint("milestones", 30, {"state": "all"}),
@@ -41,6 +41,13 @@ ENDPOINTS = (
 )
 
 
+def endpoints_up_to(max_pages: int | None) -> tuple[Endpoint, ...]:
+    """The listings with one cap for all of them, or without any."""
+    if max_pages is not None and max_pages < 1:
+        raise ValueError("An extract needs at least one page.")
+    return tuple(replace(endpoint, page_cap=max_pages) for endpoint in ENDPOINTS)
+
+
 class Transport(Protocol):
     def fetch(self, repositories: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
         """The responses for these repositories in ``PAGE_SCHEMA``, one row per page.
@@ -88,12 +95,12 @@ class HttpTransport:
         """Spend no request on a page that could not count: none after a short page, and none after a failure."""
         for endpoint in endpoints:
             page_no, size = 0, PAGE_SIZE
-            while size >= PAGE_SIZE and page_no < endpoint.page_cap:
+            while size >= PAGE_SIZE and page_no != endpoint.page_cap:
                 time.sleep(self.pause_seconds if page_no else 0)
                 page_no += 1
                 query = urlencode({**endpoint.filters, "per_page": PAGE_SIZE, "page": page_no})
                 response = self.client.call(f"{self.base_url}/{quote(repository)}/{endpoint.path}?{query}")
-                yield repository, endpoint.path, page_no, *response
+                yield repository, endpoint.path, page_no, response.status, response.body
                 size = _record_count(response)
                 if size is None:
                     return

@@ -16,14 +16,17 @@ FAILURE_SCHEMA = (
     "issue_id string, outcome string, reply_text string, error string, model_name string, replied_at timestamp"
 )
 
+_PRIMARY_KEYS = {"fact_issues": "issue_id", "fact_comments": "comment_id"}
+
 
 class Warehouse:
     """All stored state of the jobs. Without a ``path`` it is a scratch folder that lasts as long as the application.
 
     * ``bronze/``: raw payloads, rejected lines and the load history.
+    * ``archive/``: a compact copy of the payloads.
     * ``gold/``: the star schema and the marts.
     * ``ai/``: the classifier's verdicts and failures, and trained models.
-    * ``audit/``: check results, model scores and rows that were set aside.
+    * ``audit/``: check results, the log of runs, model scores and rows that were set aside.
     * ``state/`` and ``progress/``: what incremental and streaming jobs remember between runs.
     """
 
@@ -53,6 +56,9 @@ class Warehouse:
     def audit(self, name: str) -> Table:
         return self._table("audit", name)
 
+    def archive(self, name: str) -> Table:
+        return self._table("archive", name)
+
     def state(self, name: str, schema: str | None = None) -> Table:
         return self._table("state", name, schema)
 
@@ -70,4 +76,4 @@ class Warehouse:
         return {name: table for name, table in found.items() if table.exists()}
 
     def _table(self, layer: str, name: str, schema: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{layer}/{name}", schema)
+        return Table(self.spark, f"{self.path}/{layer}/{name}", schema, _PRIMARY_KEYS.get(name))

@@ -21,10 +21,11 @@ def start_enrichment(
     Those two tables are all the state that the stream needs: a later row of the issue, or a replayed batch, finds it in
     one of them. Failed issues are left to the batch job, which tries them again.
     """
-    slot = Slot(warehouse.spark)
+    issue_slot, answer_slot = Slot(warehouse.spark), Slot(warehouse.spark)
 
     def classify_new(batch: DataFrame, _: str) -> None:
-        issues = silver.current(Bronze(lambda entity: batch), ISSUES, "title", "body")
-        job.enrich(warehouse, job.pending_issues(issues, warehouse.enrichment_failures.read()), classifier, slot=slot)
+        issues = silver.current(Bronze(lambda entity: batch), ISSUES, "title", "body", slot=issue_slot)
+        untried = job.pending_issues(issues, warehouse.enrichment_failures.read())
+        job.enrich(warehouse, untried, classifier, slot=answer_slot)
 
     return runner.start(warehouse, "enrichment", bronze.table(ISSUES.name), classify_new, every)

@@ -10,7 +10,7 @@ from issuemill.history.issues import with_transitions
 from issuemill.models import backlog, silver
 from issuemill.models.entities import ISSUES
 from issuemill.operators.combine import union_all, upsert
-from issuemill.sources.bronze import Bronze
+from issuemill.sources.bronze import BronzeStream
 from issuemill.sources.tables import Table
 from issuemill.sources.warehouse import Warehouse
 from issuemill.streaming import runner
@@ -23,22 +23,20 @@ _VERSIONS_SCHEMA = (
 )
 
 
-def start_backlog(warehouse: Warehouse, bronze: Bronze, every: str | None = None) -> StreamingQuery:
+def start_backlog(warehouse: Warehouse, bronze: BronzeStream, every: str | None = None) -> StreamingQuery:
     """Keep ``mart_backlog_daily`` live. A batch takes back what its issues counted for, and counts them anew."""
-    issues = silver.current(bronze, ISSUES, *backlog.EVENT_TIMES)
-    sink = runner.on_stored_copy(warehouse, partial(_recount, warehouse))
-    return runner.start(warehouse, "backlog", issues, sink, every)
+    issues = silver.Latest(ISSUES, backlog.EVENT_TIMES)
+    return runner.start_latest(warehouse, "backlog", bronze, issues, partial(_recount, warehouse), every)
 
 
-def start_transitions(warehouse: Warehouse, bronze: Bronze, every: str | None = None) -> StreamingQuery:
+def start_transitions(warehouse: Warehouse, bronze: BronzeStream, every: str | None = None) -> StreamingQuery:
     """Keep each issue's versions with the transitions between them.
 
     A late version can fall between two stored ones and move or undo a transition, so an issue's versions, one per load,
     are always replaced together.
     """
-    versions = silver.versions(bronze, ISSUES, "state", "closed_at")
-    sink = runner.on_stored_copy(warehouse, partial(_revise_transitions, warehouse))
-    return runner.start(warehouse, "transitions", versions, sink, every)
+    versions, sink = silver.Latest(ISSUES, ["state", "closed_at"], per_load=True), partial(_revise_transitions, warehouse)
+    return runner.start_latest(warehouse, "transitions", bronze, versions, sink, every)
 
 
 def transitions(warehouse: Warehouse) -> DataFrame:

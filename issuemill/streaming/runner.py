@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuemill.sources.scratch import staged
+from issuemill.models.silver import Latest
+from issuemill.sources.bronze import BronzeStream
+from issuemill.sources.scratch import Slot, staged
 from issuemill.sources.warehouse import Warehouse
 
 # Gets a batch's rows and a label that is the same when the batch is replayed after a stop.
@@ -27,6 +29,21 @@ def start(warehouse: Warehouse, name: str, updates: DataFrame, sink: Sink, every
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def start_latest(
+    warehouse: Warehouse, name: str, bronze: BronzeStream, latest: Latest, sink: Sink, every: str | None
+) -> StreamingQuery:
+    """Feed ``sink`` with a stored copy of the winning row of each record of which a batch brings any row.
+
+    The stream's state holds the leading row's wanted columns but no payload. Ties are settled from bronze at rest.
+    """
+    slot = Slot(warehouse.spark)
+
+    def settling_sink(batch: DataFrame, label: str) -> None:
+        sink(latest.settle(batch, bronze.at_rest, slot), label)
+
+    return start(warehouse, name, latest.leaders(bronze), settling_sink, every)
+
+
 def on_stored_copy(warehouse: Warehouse, sink: Sink) -> Sink:
     """Hand ``sink`` a stored copy of each batch, for sinks that read a batch several times or not at all.
 

@@ -1,64 +1,83 @@
 """The facts and the user dimension, maintained from streams of bronze rows.
 
-The streams' state holds the winning row of each key, so a batch emits a key's present row whichever of its rows has
-just come. Merging such rows a second time changes nothing, which makes a replayed batch harmless.
+The streams' state holds the typed columns of each key's leading row, so a batch emits a key's present row whichever of
+its rows has just come. Merging such rows a second time changes nothing, which makes a replayed batch harmless. Spark
+cannot widen a state, so a fact's stream that is started after the fact has gained a column begins anew.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from issuemill.models import facts, silver
+from issuemill.models.added_columns import with_added_columns
 from issuemill.models.entities import COMMENTS, ISSUES
 from issuemill.operators.combine import lookup, union_all, upsert
-from issuemill.sources.bronze import Bronze
+from issuemill.sources.bronze import BronzeStream
+from issuemill.sources.scratch import Slot
 from issuemill.sources.warehouse import Warehouse
 from issuemill.streaming import runner
 
 
-def start_fact_issues(warehouse: Warehouse, bronze: Bronze, every: str | None = None) -> StreamingQuery:
-    issues = facts.issue_facts(silver.current(bronze, ISSUES, *facts.ISSUE_INPUTS))
-    return _start_upserts(warehouse, "fact_issues", issues, "issue_id", every)
+def start_fact_issues(warehouse: Warehouse, bronze: BronzeStream, every: str | None = None) -> StreamingQuery:
+    def merge(issues: DataFrame, label: str) -> None:
+        warehouse.gold("fact_issues").merge(facts.issue_facts(issues), ["issue_id"], label)
+
+    entity = with_added_columns(warehouse, ISSUES)
+    latest = silver.Latest(entity, [*facts.ISSUE_INPUTS, *entity.added])
+    return runner.start_latest(warehouse, "+".join(["fact_issues", *entity.added]), bronze, latest, merge, every)
+
 
+def start_dim_users(warehouse: Warehouse, bronze: BronzeStream, every: str | None = None) -> StreamingQuery:
+    def merge(users: DataFrame, _: str) -> None:
+        warehouse.gold("dim_users").merge(users, ["user_id"])
 
-def start_dim_users(warehouse: Warehouse, bronze: Bronze, every: str | None = None) -> StreamingQuery:
-    return _start_upserts(warehouse, "dim_users", silver.users(bronze), "user_id", every)
+    return runner.start(warehouse, "dim_users", silver.users(bronze), merge, every)
 
 
-def start_fact_comments(warehouse: Warehouse, bronze: Bronze, every: str | None = None) -> StreamingQuery:
+def start_fact_comments(warehouse: Warehouse, bronze: BronzeStream, every: str | None = None) -> StreamingQuery:
     """Keep every comment attached to the issue that has its URL now, whichever of the two arrives first.
 
     Spark's join of two streams can only add matches. Here a match must also be undone when an issue's URL changes, so
     each batch is joined with two stored lists: the URL of every issue, and of every comment.
     """
-    issues = silver.current(bronze, ISSUES, "issue_url")
-    comments = silver.current(bronze, COMMENTS, *facts.COMMENT_INPUTS)
-    sink = runner.on_stored_copy(warehouse, partial(_attach_comments, warehouse))
-    return runner.start(warehouse, "fact_comments", union_all([issues, comments]), sink, every)
+    entity = with_added_columns(warehouse, COMMENTS)
+    sides = {
+        "issue": silver.Latest(ISSUES, ["issue_url"]),
+        "comment": silver.Latest(entity, [*facts.COMMENT_INPUTS, *entity.added]),
+    }
+    slots = {side: Slot(warehouse.spark) for side in sides}
 
+    def attach(batch: DataFrame, label: str) -> None:
+        issues, comments = (
+            latest.settle(batch.where(f"{side} is not null").select(f"{side}.*"), bronze.at_rest, slots[side])
+            for side, latest in sides.items()
+        )
+        _attach_comments(warehouse, issues, comments, label)
 
-def _start_upserts(warehouse: Warehouse, name: str, rows: DataFrame, key: str, every: str | None) -> StreamingQuery:
-    return runner.start(warehouse, name, rows, lambda batch, _: warehouse.gold(name).merge(batch, [key]), every)
+    both = union_all(latest.leaders(bronze).select(F.struct("*").alias(side)) for side, latest in sides.items())
+    name = "+".join(["fact_comments", *entity.added])
+    return runner.start(warehouse, name, both, runner.on_stored_copy(warehouse, attach), every)
 
 
-def _attach_comments(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    """The issue URLs are stored last, so that a replayed batch still sees which of them moved."""
+def _attach_comments(warehouse: Warehouse, issues: DataFrame, arrived: DataFrame, label: str) -> None:
+    """Only the URLs that the batch touches are grouped and joined.
+
+    The issue URLs are stored last, so that a replayed batch still sees which of them moved.
+    """
     fact = warehouse.gold("fact_comments")
     issue_urls = warehouse.state("issue_urls", "issue_id string, issue_url string")
     comment_urls = warehouse.state("comment_urls")
-    issues = batch.where(F.col("issue_id").isNotNull()).select("issue_id", "issue_url")
-    arrived = batch.where(F.col("comment_id").isNotNull()).select(*facts.COMMENT_INPUTS)
 
-    comments = arrived
+    comments, touched = arrived, arrived.select("issue_url")
     if fact.exists() and comment_urls.exists():
         moved = _moved_urls(issues, issue_urls.read_matching(issues.select("issue_id")))
         unsettled = lookup(comment_urls.read(), moved, "issue_url", "left_semi")
         stored = fact.read_matching(unsettled.select("comment_id")).join(unsettled, "comment_id")
-        comments = upsert(stored.select(*facts.COMMENT_INPUTS), arrived, ["comment_id"])
+        comments, touched = upsert(stored, arrived, ["comment_id"]).select(*arrived.columns), touched.union(moved)
 
-    fact.merge(facts.comment_facts(comments, upsert(issue_urls.read(), issues, ["issue_id"])), ["comment_id"], label)
+    owners = upsert(lookup(issue_urls.read(), touched.distinct(), "issue_url", "left_semi"), issues, ["issue_id"])
+    fact.merge(facts.comment_facts(comments, owners), ["comment_id"], label)
     comment_urls.merge(arrived.select("comment_id", "issue_url"), ["comment_id"], label)
     issue_urls.merge(issues, ["issue_id"], label)
 

@@ -53,7 +53,8 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = table.to_pydict()
-    if "raw_json" in columns:
+    # Records that went through a landed file may differ in spacing and field order. Other payloads compare exactly.
+    if "raw_json" in columns and "record_id" in columns:
         columns["raw_json"] = [text and json.dumps(json.loads(text), sort_keys=True) for text in columns["raw_json"]]
     return _sorted(zip(*columns.values()))
 

@@ -1,11 +1,18 @@
 import json
+from functools import partial
+from itertools import count
+
+import pytest
 
 from issuemill.enrichment import job
 from issuemill.enrichment.classifiers import INSTRUCTIONS, KeywordRules, RecordedReplies, RemoteModel, hosted_model
+from issuemill.enrichment.queries import enrich_with_hosted_model
 from issuemill.sources.dataset import SCHEMAS
-from issuemill.sources.http import HttpClient, Response
-from tests.builders import frame, verdict
+from issuemill.sources.http import HttpClient, Response, ServiceError
+from issuemill.sources.tables import Table
+from tests.builders import frame, issue, loaded, verdict, write_dataset
 from tests.comparison import tuples
+from tests.stops import Stopped
 
 ISSUES = "issue_id string, title string, body string"
 
@@ -64,3 +71,38 @@ def test_issues_that_keep_failing_do_not_hold_up_the_others(spark, warehouse):
     silent = RecordedReplies(frame(spark, [], SCHEMAS["model_replies"]))
     asked = [tuples(job.enrich(warehouse, issues, silent, 1).failures, "issue_id") for _ in range(3)]
     assert asked == [[("1",)], [("2",)], [("1",)]]
+
+
+def test_a_stopped_run_repeats_the_calls_of_one_chunk_at_most(spark, warehouse, tmp_path, monkeypatch):
+    calls, answer = tmp_path / "calls.txt", json.dumps({"choices": [{"message": {"content": verdict()}}]})
+
+    def send(request, timeout_seconds):
+        with calls.open("a") as record:
+            record.write(".")
+        return Response(200, answer)
+
+    data_dir = write_dataset(tmp_path / "data", bronze_issues=loaded(1, *map(issue, range(60))))
+    service = {"model_url": "https://models.example", "model_name": "grader", "send": send}
+    run = partial(enrich_with_hosted_model, spark, data_dir, warehouse.path, tasks=1, chunk_size=20, **service)
+    append, appends = Table.append, count()
+
+    def append_until_the_second_chunk(*given):
+        if next(appends) == 2:
+            raise Stopped
+        append(*given)
+
+    monkeypatch.setattr(Table, "append", append_until_the_second_chunk)
+    with pytest.raises(Stopped):
+        run()
+    logged, paid = warehouse.enrichment_log.read().count(), len(calls.read_text())
+    assert 10 < logged < paid < logged + 30
+    assert run().count() == 60 - logged == len(calls.read_text()) - paid
+    assert tuples(warehouse.enrichment_log.read(), "issue_id") == sorted((str(number),) for number in range(60))
+
+
+@pytest.mark.parametrize("token_variable, complaint", [("ISSUEMILL_UNSET_TOKEN", "is not set"), (None, "Status 401")])
+def test_a_missing_or_refused_token_fails_the_run(spark, warehouse, token_variable, complaint):
+    client = HttpClient(token_variable, send=lambda request, timeout_seconds: Response(401, "who are you"))
+    with pytest.raises(ServiceError, match=complaint):
+        job.enrich(warehouse, frame(spark, [("1", "", "")], ISSUES), hosted_model("https://models.example", "m", client))
+    assert not warehouse.tables()

@@ -1,6 +1,7 @@
 """Extraction over HTTP. A function stands in for the network, so no socket is opened."""
 
 import json
+import time
 from email import message_from_string
 from io import BytesIO
 from urllib.parse import parse_qs, urlsplit
@@ -9,10 +10,11 @@ from urllib.response import addinfourl
 
 import pytest
 
-from issuemill.sources.extract import ExtractFailedError, extract, landed_records, raise_if_failed
+from issuemill.sources import extract as extraction
+from issuemill.sources.extract import ExtractFailedError, extract, landed_records, raise_if_incomplete
 from issuemill.sources.http import NO_RESPONSE, HttpClient, Response
 from issuemill.sources.landing import Landing
-from issuemill.sources.transports import ENDPOINTS, HttpTransport
+from issuemill.sources.transports import ENDPOINTS, HttpTransport, endpoints_up_to
 from tests.builders import frame
 from tests.comparison import tuples
 
@@ -48,17 +50,18 @@ def test_no_page_is_requested_after_a_short_one_the_cap_or_a_refusal(spark):
 def test_only_finished_extracts_replace_landed_files(spark, tmp_path, caplog):
     landing, repositories = Landing(spark, str(tmp_path)), named(spark, "team/a", "b")
     first = {"team/a/labels": [3], "team/a/issues": [100, 100, 7], "team/a/issues/comments": [100, 0]}
-    raise_if_failed(extract(repositories, tracker(first | {"b/labels": [100, 100, 100]}), landing))
+    with pytest.raises(ExtractFailedError, match="1 truncated"):
+        raise_if_incomplete(extract(repositories, tracker(first | {"b/labels": [100, 100, 100]}), landing))
     assert "1 truncated, such as the labels of b" in caplog.text
 
     report = extract(repositories, tracker({"team/a/issues": [100, None], "b/labels": [1]}), landing)
     assert tuples(report.where("status <> 'complete'")) == [
-        ("team/a", "comments", "skipped"),
-        ("team/a", "issues", "failed"),
+        ("team/a", "comments", "skipped", 0, 0, None, None, None),
+        ("team/a", "issues", "failed", 2, 0, "refused", 403, '{"message": "slow down"}'),
     ]
     assert spark.read.parquet(str(tmp_path / "reports" / "*")).count() == 16
     with pytest.raises(ExtractFailedError, match="issues of team/a"):
-        raise_if_failed(report)
+        raise_if_incomplete(report)
     assert tuples(landed_records(landing).groupBy("repository", "entity").count()) == [
         ("b", "labels", 1),
         ("team/a", "comments", 100),
@@ -68,6 +71,30 @@ def test_only_finished_extracts_replace_landed_files(spark, tmp_path, caplog):
     assert lines[99:101] == ['{"id":1099,"title":"café"}', '{"id":2000,"title":"café"}']
 
 
+def test_an_extract_without_caps_reads_to_the_last_page_and_lands_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_PART", 10)
+    landing, service = Landing(spark, str(tmp_path)), tracker({"a/labels": [100] * 3 + [0], "a/issues": [100] * 101 + [5]})
+    report = extract(named(spark, "a"), service, landing, endpoints_up_to(None))
+    raise_if_incomplete(report)
+    read = tuples(report.where("record_count > 0"), "entity", "pages_read", "record_count")
+    assert read == [("issues", 102, 10_105), ("labels", 4, 300)]
+    assert landing.parts(["issues"]).count() == 11
+    lines = tuples(landed_records(landing).where("entity = 'issues'"), "line_no", "raw_json")
+    ids = [json.loads(line)["id"] for _, line in lines]
+    assert len(ids) == 10_105 and ids == sorted(set(ids))
+
+
+@pytest.mark.parametrize(
+    "header, pauses", [("90", [90]), ("Thu, 01 Jan 1970 00:02:00 GMT", [120]), ("soon", [1]), ("86400", [])]
+)
+def test_a_service_that_says_when_to_come_back_is_waited_for(monkeypatch, header, pauses):
+    slept, answers = [], iter([Response(403, "", header), Response(200, "")])
+    monkeypatch.setattr(time, "sleep", slept.append)
+    monkeypatch.setattr(time, "time", lambda: 0)
+    response = HttpClient(send=lambda request, timeout_seconds: next(answers)).call("https://tracker.example")
+    assert (slept, response.status) == (pauses, 200 if pauses else 403)
+
+
 @pytest.mark.parametrize(
     "answers, status",
     [([500, 429, 200], 200), ([403], 403), ([TimeoutError(), 200], 200), ([502, 503, OSError()], NO_RESPONSE)],
@@ -81,7 +108,7 @@ def test_passing_troubles_are_retried_and_refusals_are_not(answers, status):
             raise answer
         return Response(answer, "")
 
-    assert HttpClient(first_pause_seconds=0, send=send).call("https://tracker.example").status == status
+    assert HttpClient(attempts=3, first_pause_seconds=0, send=send).call("https://tracker.example").status == status
     assert not remaining
 
 

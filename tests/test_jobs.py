@@ -4,10 +4,14 @@ import pytest
 
 from issuemill.enrichment.classifiers import KeywordRules
 from issuemill.models import silver
-from issuemill.models.entities import ISSUES
+from issuemill.models.added_columns import add_column
+from issuemill.models.entities import COMMENTS, ISSUES
+from issuemill.models.queries import fact_issues_full_refresh
 from issuemill.plans import merges, queries
+from issuemill.plans.backfill import backfill
 from issuemill.plans.build import GOLD_TABLES, build
 from issuemill.plans.daily import run_daily
+from issuemill.quality.star_schema import key_columns
 from issuemill.sources.warehouse import Warehouse
 from tests.builders import bronze_of, comment, day, issue, label, land, loaded, user
 from tests.comparison import assert_matches_statement, assert_same_frame, tuples
@@ -45,6 +49,74 @@ def test_a_daily_job_stopped_after_every_stage_ends_like_a_fresh_build(spark, wa
     assert severities == [("1", "medium"), ("2", "medium"), ("3", "low")]
 
 
+@pytest.mark.parametrize("writer", ["full refresh", "merge", "late load"])
+def test_a_build_equals_a_fresh_one_whoever_wrote_the_facts_last(spark, warehouse, writer):
+    issues, comments = loaded(1, issue(1, labels=[{"id": 100}])), loaded(1, comment(20, 1), comment(21, 3))
+    earlier = bronze_of(spark, issues=issues + loaded(5, issue(2, user=user(12))), comments=comments)
+    warehouse.bronze.copy_from(earlier, "test.1")
+    build(warehouse, warehouse.bronze)
+
+    changed = issue(1, url="moved/1", labels=[{"id": 101}], user=user(10, login="renamed"))
+    arrived = loaded(3 if writer == "late load" else 7, changed, issue(3, labels=[{"id": 100}], user=user(13)), None)
+    warehouse.bronze.copy_from(bronze_of(spark, issues=arrived), "test.2")
+    if writer == "full refresh":
+        fact_issues_full_refresh(spark, warehouse.path, warehouse.path)
+    elif writer == "merge":
+        merges.merge_issues(warehouse, warehouse.bronze)
+
+    assert "silver_issues.issue_id not_null: 1" in build(warehouse, warehouse.bronze).failed
+    assert tuples(warehouse.gold("dim_issues_labels").read()) == [("1", "101"), ("3", "100")]
+    names = [None, "renamed", "user11", "user12", "user13"]
+    assert [name for (name,) in tuples(warehouse.gold("dim_users").read(), "username")] == names
+    assert tuples(warehouse.gold("fact_issues").read(), "issue_url") == [("moved/1",), ("u/2",), ("u/3",)]
+    assert tuples(warehouse.gold("fact_comments").read(), "comment_id", "issue_id") == [("20", None), ("21", "3")]
+    if writer == "late load":
+        assert backfill(warehouse, warehouse.bronze).changes.count() == 0
+
+
+def test_builds_checks_and_comment_merges_parse_each_new_row_once(spark, warehouse, monkeypatch):
+    parsed, extracted = [], silver.extracted
+
+    def counting(bronze, entity, *columns):
+        parsed.append((entity.name, bronze.table(entity.name).count()))
+        return extracted(bronze, entity, *columns)
+
+    rows = loaded(1, issue(1), issue(2)) + loaded(2, issue(1))
+    bronze, names = bronze_of(spark, issues=rows, comments=rows, labels=rows), ("comments", "issues", "labels")
+    build(warehouse, bronze.loaded_before(day(2)))
+    merges.issue_urls(warehouse, bronze.loaded_before(day(2)))
+    monkeypatch.setattr(silver, "extracted", counting)
+    for job, expected in (
+        (lambda: merges.merge_comments(warehouse, bronze), [("comments", 1), ("issues", 1)]),
+        (lambda: build(warehouse, bronze), [*((name, 1) for name in names), ("milestones", 0)]),
+        (lambda: key_columns(spark, bronze), [*((name, 3) for name in names), ("milestones", 0)]),
+    ):
+        parsed.clear()
+        job()
+        assert sorted(parsed) == expected
+
+
+def test_an_added_column_stays_filled_through_later_daily_runs(spark, warehouse, tmp_path):
+    def run(on_day: int, record_id: int) -> None:
+        reactions = {"reactions": {"by_kind": {"+1": on_day}}}
+        land(tmp_path, "raw/issues/a/f.json", issue(record_id) | reactions)
+        land(tmp_path, "raw/comments/a/f.json", comment(record_id, 1) | reactions)
+        run_daily(spark, str(tmp_path), warehouse.path, day(on_day), KeywordRules())
+
+    run(1, 1)
+    for entity in (ISSUES, COMMENTS, ISSUES):
+        add_column(warehouse, entity, "likes", "reactions.by_kind.+1", "bigint")
+    for name, path in (("likes", "other"), ("title", "other"), ("whole_user", "user"), ("Bad name", "other")):
+        with pytest.raises(ValueError):
+            add_column(warehouse, ISSUES, name, path, "bigint")
+    for on_day in (2, 3):
+        run(on_day, 2)
+    for entity in (ISSUES, COMMENTS):
+        assert tuples(merges.fact_table(warehouse, entity).read(), entity.key, "likes") == [("1", None), ("2", 3)]
+    runs = tuples(warehouse.audit("runs").read(), "run_at", "rows_loaded", "classified", "published_rows")
+    assert runs == [(day(1), 2, 1, 1), (day(2), 2, 1, 2), (day(3), 2, 0, 2)]
+
+
 def test_a_merge_takes_only_rows_above_the_mark_and_sets_idless_ones_aside_once(spark, warehouse):
     first = loaded(1, issue(1), issue(2), issue(None))
     merges.merge_issues(warehouse, bronze_of(spark, issues=first))
@@ -67,7 +139,7 @@ def test_a_repair_attaches_orphans_and_touches_nothing_else(spark, warehouse):
         comments=loaded(1, comment(20, 1), comment(21, 2), comment(22, 3)),
     )
     fact, issues = warehouse.gold("fact_comments"), silver.current(bronze, ISSUES, "issue_url")
-    merges.merge_comments(warehouse, bronze, silver.current(bronze.loaded_before(day(2)), ISSUES, "issue_url"))
+    merges.merge_comments(warehouse, bronze.loaded_before(day(2)))
     before = fact.read()
     outcomes = [tuples(merges.repair_orphans(warehouse, bronze, issues), "comment_id", "repaired") for _ in range(2)]
     assert outcomes == [[("21", True), ("22", False)], [("22", False)]]

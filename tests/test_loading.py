@@ -5,11 +5,12 @@ from random import Random
 import pytest
 
 from issuemill.quality.audits import line_findings
+from issuemill.sources import compaction
 from issuemill.sources.archive import LandingArchive
 from issuemill.sources.bronze import LoadOutcome, MalformedLinesError
 from issuemill.sources.dataset import SCHEMAS
 from issuemill.sources.landing import Landing
-from tests.builders import day, frame, land
+from tests.builders import bronze_of, day, frame, land, loaded
 from tests.comparison import tuples
 
 ISSUES_FILE = "raw/issues/a/issues_raw.json"
@@ -38,6 +39,53 @@ def test_a_load_goes_on_past_bad_lines_and_sets_them_aside(warehouse, folder, la
     assert tuples(bronze.rejects()) == [('{"id": 1', day(1), ISSUES_FILE)]
 
 
+def test_every_file_is_loaded_whatever_its_name(warehouse, folder, landing):
+    names = [".github/f.json", "_tools/f.json.gz", "a/.f", "a/_f.json", "a/f.json", "b/issues.part1", "c:d/e:f", "top"]
+    for name in names:
+        land(folder, f"raw/issues/{name}", {"name": name})
+    assert warehouse.bronze.load(landing, day(1)) == LoadOutcome(file_count=len(names))
+    expected = [(f"raw/issues/{name}", json.dumps({"name": name})) for name in names]
+    assert tuples(warehouse.bronze.table("issues"), "source_file", "raw_json") == expected
+
+
+def test_an_unreadable_file_is_reported_and_loads_once_after_it_is_mended(warehouse, folder, landing):
+    other_labels, bronze = "raw/labels/b/labels_raw.json.gz", warehouse.bronze
+    land(folder, LABELS_FILE, *({"id": number} for number in range(50_000)))
+    land(folder, other_labels, {"id": -1})
+    # Cut off on purpose.
+    whole = (folder / LABELS_FILE).read_bytes()
+    (folder / LABELS_FILE).write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(MalformedLinesError, match="1 unreadable"):
+        bronze.load(landing, day(1), ["labels"], on_error="abort")
+    assert bronze.load(landing, day(1)) == LoadOutcome(2, 0, LABELS_FILE, failed_files=1)
+    (folder / LABELS_FILE).write_bytes(whole)
+    for number in (2, 3):
+        bronze.load(landing, day(number), ["labels"])
+    history = bronze.history().where(f"source_file = '{LABELS_FILE}'").selectExpr("run_at", "action", "error <> ''")
+    assert tuples(history) == [(day(1), "failed", True), (day(2), "new", None), (day(3), "unchanged", None)]
+    assert tuples(bronze.table("labels").groupBy("ingestion_timestamp").count()) == [(day(1), 1), (day(2), 50_000)]
+
+
+def test_an_aborted_entity_holds_back_no_other(warehouse, folder, landing):
+    land(folder, ISSUES_FILE, b"not json")
+    land(folder, LABELS_FILE, {"id": 2})
+    with pytest.raises(MalformedLinesError):
+        warehouse.bronze.load(landing, day(1), on_error="abort")
+    assert tuples(warehouse.bronze.history(), "source_file", "rows_loaded") == [(LABELS_FILE, 1)]
+
+
+def test_the_compact_copy_breaks_at_a_missed_load_and_gives_bronze_back(spark, warehouse):
+    rows = [*loaded(1, "x", None, None), *loaded(2, "x", ""), *loaded(4, "x", None), *loaded(3, "x", file="other")]
+    assert tuples(compaction.compact(warehouse, bronze_of(spark, issues=rows), "issues").drop("source_file")) == [
+        (None, day(1), day(1), 2),
+        (None, day(4), day(4), 1),
+        ("", day(2), day(2), 1),
+        ("x", day(1), day(4), 3),
+        ("x", day(3), day(3), 1),
+    ]
+    assert tuples(compaction.expanded(warehouse).table("issues")) == tuples(bronze_of(spark, x=rows).table("x").distinct())
+
+
 def test_only_new_and_changed_files_are_appended(warehouse, folder, landing):
     land(folder, ISSUES_FILE, {"id": 1})
     land(folder, LABELS_FILE, {"id": 2})
@@ -60,7 +108,7 @@ def test_only_new_and_changed_files_are_appended(warehouse, folder, landing):
 def test_an_aborted_load_leaves_nothing_and_can_be_repeated(warehouse, folder, landing, tmp_path):
     land(folder, ISSUES_FILE, {"id": 1}, b"not json")
     with pytest.raises(MalformedLinesError, match=ISSUES_FILE):
-        warehouse.bronze.load(landing, day(1), on_error="abort")
+        warehouse.bronze.load(landing, day(1), ["issues"], on_error="abort")
     assert not list(tmp_path.rglob("*.parquet"))
     land(folder, ISSUES_FILE, {"id": 1})
     warehouse.bronze.load(landing, day(1), on_error="abort")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from issuemill.models import dimensions, silver
+from issuemill.models import dimensions, precedence, silver
 from issuemill.models.entities import ISSUES
 from issuemill.plans.build import build
 from issuemill.quality import checks
@@ -109,3 +109,30 @@ def test_a_mistyped_value_is_null_unless_reading_is_strict(spark):
     assert tuples(silver.records(bronze, ISSUES), *columns) == [("9007199254740993", None, None, "NULL")]
     with pytest.raises(SparkRuntimeException, match="Cannot read x as issues.number in raw/"):
         silver.records(bronze, ISSUES, strict=True).collect()
+
+
+@pytest.mark.parametrize("most_broadcast_ties", [0, 100])
+@pytest.mark.parametrize("files", ["aaa", "abc"])
+def test_ties_go_to_the_greatest_payload_however_little_the_columns_differ(spark, monkeypatch, files, most_broadcast_ties):
+    monkeypatch.setattr(precedence, "MOST_BROADCAST_TIES", most_broadcast_ties)
+    rivals = [
+        [{"title": "z"}, {"title": "m"}, {"title": "a"}],
+        [{"title": "x"}, {"body": "x"}, {"title": "x"}],
+        [{"labels": []}, {"labels": [{}]}, {}],
+    ]
+    rows = [
+        row
+        for record_id, fields in enumerate(rivals)
+        for rank, own, file in zip((1, 3, 2), fields, files)
+        for row in loaded(1, {"rank": rank, "id": record_id} | own, file=file)
+    ]
+    current = silver.current(bronze_of(spark, issues=rows), ISSUES, "title", "body", "label_ids", "source_file")
+    winners = [("0", "m", None, None), ("1", None, "x", None), ("2", None, None, [None])]
+    assert tuples(current) == [(*winner, files[1]) for winner in winners]
+
+
+def test_a_payload_with_a_tail_has_no_fields_and_an_object_is_no_id(spark):
+    # Made-up payloads, corrupted on purpose.
+    payloads = ['{"id":2,"title":"a"} junk', '{"id":2}}', '{"id":2}{"id":3}', '[{"id":2}]', {"id": {"a": 1}, "title": "b"}]
+    parsed = silver.records(bronze_of(spark, issues=loaded(1, *payloads)), ISSUES)
+    assert tuples(parsed, "issue_id", "title") == [(None, None)] * 4 + [(None, "b")]

@@ -34,9 +34,10 @@ def test_a_payload_is_parsed_once_and_only_for_the_wanted_fields(bronze, plan_of
     assert "body" not in plan
 
 
-def test_copies_of_a_record_are_dropped_before_the_only_shuffle(bronze, plan_of):
-    _, below_shuffle = plan_of(silver.current(bronze, COMMENTS, "issue_url")).split("Exchange")
-    assert "WindowGroupLimit" in below_shuffle
+def test_copies_of_a_record_are_dropped_before_the_only_shuffle_and_payloads_never_reach_it(bronze, plan_of):
+    _, below_shuffle = plan_of(silver.Latest(COMMENTS, ["issue_url"]).leaders(bronze)).split("Exchange")
+    assert "partial_max" in below_shuffle
+    assert "raw_json" not in below_shuffle.split("Generate")[0]
 
 
 def test_the_lifecycle_needs_no_python_no_broadcast_and_no_single_task(bronze, plan_of):
@@ -50,7 +51,7 @@ def test_a_merge_does_not_open_earlier_loads(spark, warehouse, plan_of):
     lines = [("{}", day(number), "raw/issues/a/f.json") for number in (1, 2)]
     schema = "line string, ingestion_timestamp timestamp_ntz, source_file string"
     warehouse.bronze.append(frame(spark, lines, schema), "two.days")
-    plan = plan_of(silver.current(warehouse.bronze.loaded_after(day(2)), ISSUES, "title"))
+    plan = plan_of(silver.Latest(ISSUES, ["title"]).leaders(warehouse.bronze.loaded_after(day(2))))
     partition_filters, pushed_filters = plan.split("PartitionFilters")[1].split("PushedFilters")
     assert ">= 2025-01-02" in partition_filters
     assert "GreaterThanOrEqual(ingestion_timestamp" in pushed_filters

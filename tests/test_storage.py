@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from issuemill.session import configure
-from issuemill.sources import scratch, tables
+from issuemill.sources import commits, scratch, tables
+from issuemill.sources.files import Folder
 from tests.builders import day, frame
 from tests.comparison import tuples
 
@@ -66,6 +68,57 @@ def test_deltas_are_folded_in_without_changing_the_contents(spark, table, monkey
     assert table.high_water_mark() == day(3)
 
 
+@pytest.mark.parametrize("ids", [["2", "2"], ["2", None]])
+def test_a_fact_refuses_a_delta_with_a_repeated_or_null_key(spark, warehouse, ids):
+    fact = warehouse.gold("fact_issues")
+    fact.merge(frame(spark, [("1",)], "issue_id string"), ["issue_id"])
+    with pytest.raises(ValueError, match="Refused"):
+        fact.merge(frame(spark, [(each,) for each in ids], "issue_id string"), ["issue_id"])
+    assert tuples(fact.read()) == [("1",)]
+
+
+def test_a_merge_makes_as_many_file_calls_after_ten_thousand_commits_as_after_ten(spark, warehouse, monkeypatch):
+    def calls_after(commit_count: int) -> list[str]:
+        name, rows, calls = f"after_{commit_count}", frame(spark, [("a", 1, day(1))], SCHEMA), []
+        warehouse.gold(name).replace(rows)
+        # The history is made up: every later state repeats the first.
+        root = Path(warehouse.path, "gold", name)
+        state = (root / "_commits/00000001.json").read_text()
+        for version in range(2, commit_count + 1):
+            (root / f"_commits/{version:08d}.json").write_text(state)
+        Folder(spark, str(root)).overwrite_text("_newest_commit", str(commit_count))
+        with monkeypatch.context() as patch:
+            for method in ("exists", "names", "matching", "size", "read_text", "overwrite_text"):
+                real = getattr(Folder, method)
+                patch.setattr(Folder, method, lambda *given, real=real: calls.append(real.__name__) or real(*given))
+            warehouse.gold(name).merge(rows, ["key"])
+        assert (root / f"_commits/{commit_count + 1:08d}.json").exists()
+        return calls
+
+    few = calls_after(10)
+    assert calls_after(10_000) == few and "names" not in few
+
+
+@pytest.mark.parametrize("hint", ["", "1"])
+def test_a_lost_or_lagging_hint_hides_no_commit(spark, warehouse, table, hint):
+    table.merge(frame(spark, [("c", 1, day(3))], SCHEMA), ["key"])
+    Path(warehouse.path, "gold/numbers/_newest_commit").write_text(hint)
+    assert table.read().count() == 4
+
+
+def test_small_appends_are_folded_in_tiers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(commits, "APPENDS_PER_FOLD", 2)
+    log, schema = warehouse.gold("log"), "line string, ingestion_timestamp timestamp_ntz, source_file string"
+    for number in (1, 2, 3, 4, 4, 5):
+        rows = frame(spark, [(line, day(number), "raw/issues/a/f.json") for line in ("{}", "{")], schema)
+        log.append(rows, f"stream.{number}")
+        warehouse.bronze.append(rows, f"stream.{number}")
+    for path in ("gold/log", "bronze"):
+        assert [each.tier for each in commits.state_of(Folder(spark, f"{warehouse.path}/{path}")).live] == [2, 0]
+    assert log.read().count() == 10
+    assert tuples(warehouse.bronze.table("issues").union(warehouse.bronze.rejects())) == tuples(log.read())
+
+
 def test_a_missing_table_is_empty_only_if_it_has_a_schema(warehouse):
     assert warehouse.gold("missing", SCHEMA).read().count() == 0
     assert warehouse.gold("missing").high_water_mark() is None

@@ -71,3 +71,12 @@ def test_a_running_stream_picks_up_new_files_and_late_rows_never_win(spark, ware
     finally:
         stream.stop()
     assert tuples(warehouse.gold("fact_issues").read(), "issue_id", "state") == [("1", "closed"), ("2", "open")]
+
+
+def test_the_state_holds_no_payload_and_a_tie_across_batches_goes_to_the_greater_one(spark, warehouse, tmp_path):
+    for marker, title in (("b", "second"), ("c", "greatest"), ("a", "third")):
+        payload = {"unread": f"only in the payload {marker}"} | issue(1, title=title)
+        fact = QUERIES["stream_fact_issues"](spark, deliver(tmp_path, bronze_issues=loaded(1, payload)), warehouse.path)
+    assert tuples(fact, "title") == [("greatest",)]
+    (state,) = spark.read.format("statestore").load(warehouse.progress("fact_issues")).collect()
+    assert "only in the payload" not in str(state) and str(state).count("Something is off") == 1
