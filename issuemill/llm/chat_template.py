@@ -53,7 +53,7 @@ class ChatTemplate:
         is_named = np.array([role not in MARKS for role in roles])
         is_first = np.isin(np.arange(len(roles)), offsets)
 
-        # A turn is: the begin mark if it is the first, its opening mark, a name and a mark if named, text, closing mark.
+        # A turn is: a begin mark if it is the first, opening mark, a name and a mark if named, text, closing mark.
         bounds = offsets_of(np.diff(text_offsets) + np.diff(name_offsets) + 2 + is_first + is_named)
         opening, closing = bounds[:-1] + is_first, bounds[1:] - 1
         text_starts = closing - np.diff(text_offsets)

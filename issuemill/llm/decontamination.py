@@ -1,9 +1,9 @@
 """Finding documents that hold benchmark items, even with their sentences reordered or some words changed.
 
 A seed is a run of as many words as the shortest tile has. One pass over the corpus keeps of each document only its
-excerpt: the words under seeds that a Bloom filter of the benchmark lets through. Every tile consists of shared seeds, so
-tiling the excerpt equals tiling the whole text. An exact join on the seeds then names the pairs worth tiling. Only the
-filter, of bounded size, is broadcast; a benchmark that overfills it makes the excerpts longer and changes no result.
+excerpt: the words under seeds that a Bloom filter of the benchmark lets through. Every tile consists of shared seeds,
+so tiling the excerpt equals tiling the whole text. An exact join on the seeds then names the pairs worth tiling. Only
+the filter, of bounded size, is broadcast; a benchmark that overfills it lengthens the excerpts and changes no result.
 """
 
 import unicodedata

@@ -32,6 +32,9 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story".sp
 
 FURNITURE, LINK_WORDS, LINE_BREAK = "<furniture>", "link words", "<br>"
 
+# An element with more words than this holds more than a headline, a byline and a teaser.
+_MOST_TITLE_WORDS = 70
+
 # Tags that close an open element of these names without an end tag.
 _CLOSES = {name: {"p"} for name in BLOCKS} | {
     "li": {"p", "li"},
@@ -197,7 +200,7 @@ def _zones(tokens: list[Token], elements: list[_Element]) -> dict[str, range]:
     substantial = sorted(filter(is_substantial, elements), key=prose, reverse=True)
     candidates = {
         "article": [element for element in (*around_headline, *substantial) if element.name == "article"],
-        "headline": [element for element in around_headline if is_substantial(element)],
+        "headline": [each for each in around_headline if is_substantial(each) or prose(each) > _MOST_TITLE_WORDS],
         "name": [element for element in reversed(substantial) if element.name == "main" or element.role == "content"],
     }
     return {evidence: range(found[0].start + 1, found[0].end) for evidence, found in candidates.items() if found}

@@ -38,7 +38,7 @@ _NOISY_BELOW_CHARS = 200
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Plain data that can be pickled. ``typical`` is each language's usual cross-entropy on text that it has not seen."""
+    """Plain data that can be pickled. ``typical`` is each language's usual cross-entropy on unseen text."""
 
     languages: list[str]
     models: list[CharacterModel]

@@ -15,7 +15,8 @@ from issuemill.llm.pii_candidates import CUES, KINDS, OTHER_CUES, iban_remainder
 
 # In a format, # is a digit, N a digit from 2 up, X a hexadecimal digit, W a word, and L the digit that completes Luhn.
 EVIDENT_FORMATS = {
-    "email": "W@W.com|W.W@W.example|Wé@W.fr|W##@Wü.de|W [at] W [dot] com|W(at)W.org|W.W[at]W.net|W at W dot com|W @ W.es",
+    "email": "W@W.com|W.W@W.example|Wé@W.fr|W##@Wü.de|W [at] W [dot] com|W(at)W.org|W.W[at]W.net"
+    "|W at W dot com|W @ W.es",
     "ip": "2001:db8:XXXX:XXXX:XXXX:XXX:XXXX:XXXX|2001:db8::XXXX:XXX|fe80::XXXX:XXXX:XXXX:XXXX|2a0X:XXXX:XX::X",
     "card": "4##############L|4### #### #### ###L|5###-####-####-###L|37## ###### ####L|34############L"
     "|5###.####.####.###L|6011###########L|5##############L",

@@ -1,4 +1,7 @@
-"""Sharding by jump consistent hashing: Lamping and Veach, "A Fast, Minimal Memory, Consistent Hash Algorithm" (2014)."""
+"""Sharding by jump consistent hashing.
+
+See Lamping and Veach, "A Fast, Minimal Memory, Consistent Hash Algorithm" (2014).
+"""
 
 from collections.abc import Sequence
 

@@ -42,7 +42,7 @@ def _common_prefixes(order: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
 def maximal_repeats(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of every occurrence of a repeat that lies in no longer one, in order of both starts and ends.
 
-    The innermost longest-common-prefix interval around a suffix has the greater of the suffix's two neighbouring values.
+    The innermost longest-common-prefix interval around a suffix has the greater of its two neighbouring values.
     That is the longest repeat to start there, and cannot grow to the right. It cannot grow to the left either unless
     the repeat that starts one place earlier is longer.
     """

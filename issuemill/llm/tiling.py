@@ -19,7 +19,7 @@ class Tile(NamedTuple):
 def greedy_tiles(pattern: Sequence[int], text: Sequence[int], min_length: int) -> list[Tile]:
     """Common runs of at least ``min_length`` tokens, marked longest first so that no token is used twice.
 
-    The runs may stand in any order. Of equally long ones, the first in the pattern wins, and then the first in the text.
+    The runs may stand in any order. Of equally long ones, the first in the pattern wins, then the first in the text.
     """
     pattern, text, tiles = list(pattern), list(text), []
     search_length = max(min_length, _FIRST_SEARCH_LENGTH)

@@ -41,7 +41,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, text_column: str
 
 
 class MergeCounter:
-    """A table of merges. A single byte is the symbol of its character's code, and merged ones are numbered after that."""
+    """A table of merges. A single byte is the symbol of its character's code, and merged ones come after those."""
 
     def __init__(self, merges: list[list[str]]):
         numbers: dict[str, int] = {}

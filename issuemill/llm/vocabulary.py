@@ -69,7 +69,7 @@ class Vocabulary:
 
 
 class _LibraryEncoder:
-    """Encodes many chunks per call of the library, and tells their ids apart by the number of bytes that each spells."""
+    """Encodes many chunks per call of the library, and tells their ids apart by how many bytes each spells."""
 
     def __init__(self, definition: str, widths: np.ndarray):
         self._definition, self._widths = definition, widths

@@ -59,7 +59,7 @@ def test_every_conversation_is_read_back_exactly(spark, template, turns_per_part
     chance = Random(2)
     roles = ["system", "user", "assistant", "assistant", "tool", "[TEXT]", "", None]
     talks = [[(chance.choice(roles), hostile_text(chance)) for _ in range(1 + at % 9)] for at in range(80)]
-    talks += [[("assistant", text) for text in (*ODD_TEXTS, "long " * 100_000)], [("assistant", "<"), ("assistant", r"\s>")]]
+    talks.append([("assistant", text) for text in (*ODD_TEXTS, "long " * 100_000, "<", r"\s>")])
     rows = [(at, number, *turn) for at, talk in enumerate(talks) for number, turn in enumerate(talk, at % 5 - 1)]
     chance.shuffle(rows)
     turns = with_clashes(frame(spark, rows, TURNS), "turns", "whole", "input_ids")

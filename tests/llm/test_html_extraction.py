@@ -22,7 +22,7 @@ LAYOUTS = [
     f'<section id="comments"><article>{CHATTER}</article></section></article></main><aside>{CHATTER}</aside>',
     f'<body class="has-sidebar"><div class=cookieNotice>{CHATTER}</div><div class="post">{HEADING}{BODY}</div>'
     f'<div class="comment-list">{CHATTER * 3}</div><div id="footer">Small print</div>',
-    f"<div>{LINKS}</div><div><div>{HEADING}</div><div>{BODY}</div></div><div><h3>Replies</h3>{CHATTER}</div>",
+    f"<div>{LINKS}</div><div><div>{HEADING}</div><div>{BODY}</div></div><div><h3>Replies</h3>{CHATTER * 4}</div>",
     f"<form><table><tr><td>{LINKS}<td>{HEADING}{BODY}<td>{LINKS}<tr><td>Small print</table></form>",
     f'<ARTICLE>{HEADING}<div class="ad">{LINKS}{CHATTER}</div><p class=promo>Buy<p hidden>Secret{BODY}'
     "<form><input><button>Send</button></form><script>'</p></article>'</script><!-- <p>Draft</p>",
