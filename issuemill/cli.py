@@ -60,7 +60,7 @@ def load(
     outcome.raise_if_unreadable()
 
 
-def widen(spark: SparkSession, warehouse_dir: str, fact: str, column: str, path: str, data_type: str = "string") -> None:
+def widen(spark: SparkSession, warehouse_dir: str, fact: str, column: str, path: str, data_type: str) -> None:
     """Let fact_issues or fact_comments take a further payload value, at a dotted path, in all later runs."""
     entities = {"fact_issues": ISSUES, "fact_comments": COMMENTS}
     if fact not in entities:

@@ -121,8 +121,8 @@ class RemoteModel:
     """Calls ``complete`` with each issue's prompt, from the executors.
 
     The calls wait on the network, so each of the ``tasks`` keeps ``calls_per_task`` of them in flight. The product of
-    the two is the most that the service ever sees at once; choose it to fit the service's quota. Calls cost money, so the
-    job logs their answers in chunks of about ``chunk_size`` issues.
+    the two is the most that the service ever sees at once; choose it to fit the service's quota. Calls cost money, so
+    the job logs their answers in chunks of about ``chunk_size`` issues.
     """
 
     model_name: str

@@ -19,7 +19,7 @@ from issuemill.operators.columns import with_column_once
 from issuemill.operators.combine import union_all
 from issuemill.operators.ranking import first_per_group
 from issuemill.sources.bronze import Bronze
-from issuemill.sources.scratch import Slot, materialize
+from issuemill.sources.scratch import Slot, materialize_with
 
 LINEAGE = ("source_file", "ingestion_timestamp")
 USER_COLUMNS = ("user_id", "username", "type", "site_admin", *LINEAGE)
@@ -67,7 +67,8 @@ class Parsed:
     def __init__(self, bronze: Bronze, entity: Entity, *columns: str):
         self._bronze, self.entity = bronze, entity
         typed = rows(bronze, entity, *Latest(entity, columns).inputs, "raw_json")
-        self.rows = materialize(typed.withColumn("raw_json", F.when(F.isnull(entity.key), F.col("raw_json"))))
+        narrowed = typed.withColumn("raw_json", F.when(F.isnull(entity.key), F.col("raw_json")))
+        self.rows, self.has_rows_without_id = materialize_with(narrowed, F.bool_or(F.isnull(entity.key)))
 
     def current(self, *columns: str) -> DataFrame:
         latest = Latest(self.entity, columns)

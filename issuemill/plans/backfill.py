@@ -26,7 +26,7 @@ _WHOLE_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM
 
 
 class Backfill(NamedTuple):
-    """``changes`` has the ``table_name`` and ``record_key`` of whatever was ``inserted``, ``updated`` or ``deleted``."""
+    """``changes`` has the ``table_name`` and ``record_key`` of what was ``inserted``, ``updated`` or ``deleted``."""
 
     changes: DataFrame
     checks: QualityReport
@@ -35,8 +35,8 @@ class Backfill(NamedTuple):
 def backfill(warehouse: Warehouse, bronze: Bronze) -> Backfill:
     """Build in whatever the warehouse lacks of ``bronze``, however old, and store the changes as an audit table.
 
-    A build leaves the earlier contents of its tables in place, so they can be compared afterwards. Only keys and digests
-    of rows are shuffled for that.
+    A build leaves the earlier contents of its tables in place, so they can be compared afterwards. Only keys and
+    digests of rows are shuffled for that.
     """
     before = _row_digests(warehouse).withColumn("is_new", F.lit(False))
     checks = build(warehouse, bronze)

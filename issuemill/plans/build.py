@@ -3,7 +3,7 @@
 The warehouse lists the loads that are built into it, with their sizes. A build compares that list with bronze, and
 parses each table once, from its oldest unlisted load on. So it also takes in loads that arrived late, and does not
 depend on the facts' high-water marks, which other jobs move. Everything else is computed from stored, typed tables, and
-ends as after a fresh build. The list follows the facts, so a build that stopped anywhere can be repeated from its start.
+ends as after a fresh build. The list follows the facts, so a build that stopped anywhere can simply be repeated.
 """
 
 from collections.abc import Callable
@@ -179,7 +179,8 @@ class _StarUpdate:
     def _set_aside(self, entity: Entity) -> None:
         table, new = merges.set_aside_table(self._warehouse, entity), self._new[entity]
         earlier = [rows.where(F.col("ingestion_timestamp") < load_time(new.since)) for rows in self._stored(table)]
-        table.replace(union_all([new.parsed.without_id(), *earlier]))
+        if new.parsed.has_rows_without_id or table.exists():
+            table.replace(union_all([new.parsed.without_id(), *earlier]))
 
     def _renew(self, table: Table, entity: Entity, rows: DataFrame) -> None:
         """Replace a table by ``rows`` and its stored rows of the records that were not loaded again."""

@@ -18,7 +18,7 @@ from issuemill.models.entities import COMMENTS, ISSUES, Entity
 from issuemill.operators.combine import lookup
 from issuemill.operators.ranking import greatest_per_group
 from issuemill.session import concurrently
-from issuemill.sources.bronze import Bronze
+from issuemill.sources.bronze import BRONZE_SCHEMA, Bronze
 from issuemill.sources.scratch import materialize, materialize_with
 from issuemill.sources.tables import Table
 from issuemill.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def fact_table(warehouse: Warehouse, entity: Entity) -> Table:
 
 def set_aside_table(warehouse: Warehouse, entity: Entity) -> Table:
     """The bronze rows that could not be merged because they have no id."""
-    return warehouse.audit(f"{entity.name}_without_id")
+    return warehouse.audit(f"{entity.name}_without_id", f"{entity.key} string, {BRONZE_SCHEMA}")
 
 
 def merge_issues(warehouse: Warehouse, bronze: Bronze) -> None:
@@ -124,5 +124,5 @@ def _unmerged(warehouse: Warehouse, bronze: Bronze, entity: Entity, columns: Seq
     new = bronze.loaded_after(fact_table(warehouse, entity).high_water_mark())
     parsed = silver.Parsed(new, entity, *columns, *entity.added)
     is_unseen = F.col("ingestion_timestamp") > load_time(aside.high_water_mark() or datetime.min)
-    set_aside = partial(aside.append, parsed.without_id().where(is_unseen))
-    return concurrently(warehouse.spark, partial(parsed.current, *columns, *entity.added), set_aside)[0]
+    set_aside = [partial(aside.append, parsed.without_id().where(is_unseen))] if parsed.has_rows_without_id else []
+    return concurrently(warehouse.spark, partial(parsed.current, *columns, *entity.added), *set_aside)[0]

@@ -118,7 +118,7 @@ class BronzeStore(Bronze):
         return rows.select(F.col("raw_json").alias("line"), "ingestion_timestamp", "source_file")
 
     def history(self) -> DataFrame:
-        """One row per load and file that it saw. The ``action`` is ``new``, ``changed``, ``unchanged`` or ``failed``."""
+        """One row per load and file that it saw. ``action`` is ``new``, ``changed``, ``unchanged`` or ``failed``."""
         return self._scan([_HISTORY], HISTORY_SCHEMA).drop("commit", "table")
 
     def load(
@@ -159,8 +159,9 @@ class BronzeStore(Bronze):
             with committing(self._root, "append", label) as draft:
                 _write_rows(rows, draft.folder)
         while small := state_of(self._root).foldable_appends():
+            folded = self._scan([*ENTITY_NAMES, _REJECTS], f"{BRONZE_SCHEMA}, table string", small)
             with committing(self._root, "append", replacing=small) as draft:
-                _write_rows(self._scan([*ENTITY_NAMES, _REJECTS], f"{BRONZE_SCHEMA}, table string", small), draft.folder)
+                _write_rows(folded, draft.folder)
 
     def _is_due(self, entity: str, label: str) -> bool:
         labels = [each.label for each in state_of(self._root).live if each.label.startswith(f"load_{entity}.")]
@@ -202,7 +203,8 @@ class BronzeStore(Bronze):
             .groupBy("source_file")
             .agg(F.count_if(~is_reject).alias("rows_loaded"), F.count_if(is_reject).alias("rows_rejected"))
         )
-        listed = files.select(load_time(run_at).alias("run_at"), "source_file", "modified_at", "size", "action", "error")
+        described = ("source_file", "modified_at", "size", "action", "error")
+        listed = files.select(load_time(run_at).alias("run_at"), *described)
         history = listed.join(counts, "source_file", "left").fillna(0)
         offending_file = F.min(F.when(has_failed | (F.col("rows_rejected") > 0), F.col("source_file")))
         totals = (F.count("*"), F.coalesce(F.sum("rows_rejected"), F.lit(0)), offending_file, F.count_if(has_failed))
@@ -229,7 +231,7 @@ def _is_pending() -> Column:
 
 
 def _reading_plan(entity: str) -> Column:
-    """What the scan of an entity must know beforehand. The names are a part of the listing that the scan holds anyway."""
+    """What the scan of an entity must know beforehand. The names are among those that the scan lists anyway."""
     is_own = entity_of() == entity
     return F.struct(
         F.min(F.when(is_own & _is_pending(), F.col("written_at"))).cast("string").alias("oldest_pending"),

@@ -49,7 +49,8 @@ class State(NamedTuple):
 
     def foldable_appends(self) -> list[Commit]:
         """The appends that are due to be rewritten as one, if any."""
-        tiers = ([each for each in self.live if (each.kind, each.tier) == ("append", tier)] for tier in range(LAST_TIER))
+        appends = [commit for commit in self.live if commit.kind == "append"]
+        tiers = ([commit for commit in appends if commit.tier == tier] for tier in range(LAST_TIER))
         return next((tier for tier in tiers if len(tier) >= APPENDS_PER_FOLD), [])
 
 

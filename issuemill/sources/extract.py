@@ -58,8 +58,9 @@ def troubles() -> Column:
 
     def summary(status: str) -> Column:
         reason = F.concat(F.lit(" ("), "cause", F.lit(", status "), F.col("http_status").cast("string"), F.lit(")"))
-        example = F.min(F.when(F.col("status") == status, F.concat_ws("", "entity", F.lit(" of "), "repository", reason)))
-        return F.concat(F.count_if(F.col("status") == status).cast("string"), F.lit(f" {status}, such as the "), example)
+        applies = F.col("status") == status
+        example = F.min(F.when(applies, F.concat_ws("", "entity", F.lit(" of "), "repository", reason)))
+        return F.concat(F.count_if(applies).cast("string"), F.lit(f" {status}, such as the "), example)
 
     return F.concat_ws("; ", summary("failed"), summary("truncated"))
 
@@ -127,8 +128,8 @@ def _statuses(repositories: DataFrame, pages: DataFrame, endpoints: Sequence[End
     page_no, is_full = F.col("page_no"), F.col("record_count") >= PAGE_SIZE
     full = pages.where(is_full & (page_no >= 1)).select(*_EXTRACT, "page_no")
     reachable = full.withColumn("page_no", page_no + 1).union(extracts.select(*_EXTRACT, F.lit(1)))
-    first_not_full = reachable.join(full, full.columns, "left_anti").groupBy(*_EXTRACT).agg(F.min(page_no).alias("stop"))
-    ends = extracts.join(first_not_full, _EXTRACT).withColumn("last_page", F.least("stop", "page_cap"))
+    stops = reachable.join(full, full.columns, "left_anti").groupBy(*_EXTRACT).agg(F.min(page_no).alias("stop"))
+    ends = extracts.join(stops, _EXTRACT).withColumn("last_page", F.least("stop", "page_cap"))
 
     is_failure = (page_no == F.col("last_page")) & F.isnull("record_count")
     read = (

@@ -65,7 +65,7 @@ class HttpClient:
     send: Send = send_over_network
 
     def call(self, url: str, json_body: str | None = None) -> Response:
-        """GET ``url``, or POST ``json_body`` to it. A failure is returned as a response; only a missing token raises."""
+        """GET ``url``, or POST ``json_body`` to it. A failure comes as a response; only a missing token raises."""
         request = Request(url, headers={"Accept": "application/json"})
         if json_body is not None:
             request.data = json_body.encode()

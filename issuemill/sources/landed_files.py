@@ -27,7 +27,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def list_files(root_uri: str, folders: list[str], share_count: int, batches: Batches) -> Batches:
-    """The non-empty files under ``folders``. Their subfolders are dealt into shares, which the column ``id`` numbers."""
+    """The non-empty files under ``folders``. Their subfolders are dealt into shares, numbered by the column ``id``."""
     file_system, root = open_root(root_uri)
     shares = {share for batch in batches for share in batch["id"].to_pylist()}
 

@@ -148,7 +148,8 @@ class Table:
         delta_count = len(_base_and_deltas(state)[1])
         if delta_count < COMPACT_FROM_DELTAS:
             return False
-        return delta_count >= MOST_DELTAS or state.notes["delta_bytes"] >= COMPACT_FROM_SHARE * state.notes["base_bytes"]
+        is_large = state.notes["delta_bytes"] >= COMPACT_FROM_SHARE * state.notes["base_bytes"]
+        return is_large or delta_count >= MOST_DELTAS
 
 
 def _schema(notes: dict) -> StructType:

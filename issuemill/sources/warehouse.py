@@ -53,8 +53,8 @@ class Warehouse:
     def gold(self, name: str, schema: str | None = None) -> Table:
         return self._table("gold", name, schema)
 
-    def audit(self, name: str) -> Table:
-        return self._table("audit", name)
+    def audit(self, name: str, schema: str | None = None) -> Table:
+        return self._table("audit", name, schema)
 
     def archive(self, name: str) -> Table:
         return self._table("archive", name)

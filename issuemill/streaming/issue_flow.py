@@ -35,7 +35,8 @@ def start_transitions(warehouse: Warehouse, bronze: BronzeStream, every: str | N
     A late version can fall between two stored ones and move or undo a transition, so an issue's versions, one per load,
     are always replaced together.
     """
-    versions, sink = silver.Latest(ISSUES, ["state", "closed_at"], per_load=True), partial(_revise_transitions, warehouse)
+    versions = silver.Latest(ISSUES, ["state", "closed_at"], per_load=True)
+    sink = partial(_revise_transitions, warehouse)
     return runner.start_latest(warehouse, "transitions", bronze, versions, sink, every)
 
 

@@ -103,6 +103,7 @@ def test_a_stopped_run_repeats_the_calls_of_one_chunk_at_most(spark, warehouse,
 @pytest.mark.parametrize("token_variable, complaint", [("ISSUEMILL_UNSET_TOKEN", "is not set"), (None, "Status 401")])
 def test_a_missing_or_refused_token_fails_the_run(spark, warehouse, token_variable, complaint):
     client = HttpClient(token_variable, send=lambda request, timeout_seconds: Response(401, "who are you"))
+    classifier = hosted_model("https://models.example", "grader", client, tasks=1)
     with pytest.raises(ServiceError, match=complaint):
-        job.enrich(warehouse, frame(spark, [("1", "", "")], ISSUES), hosted_model("https://models.example", "m", client))
+        job.enrich(warehouse, frame(spark, [("1", "", "")], ISSUES), classifier)
     assert not warehouse.tables()

@@ -73,7 +73,8 @@ def test_only_finished_extracts_replace_landed_files(spark, tmp_path, caplog):
 
 def test_an_extract_without_caps_reads_to_the_last_page_and_lands_in_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(extraction, "PAGES_PER_PART", 10)
-    landing, service = Landing(spark, str(tmp_path)), tracker({"a/labels": [100] * 3 + [0], "a/issues": [100] * 101 + [5]})
+    landing = Landing(spark, str(tmp_path))
+    service = tracker({"a/labels": [100] * 3 + [0], "a/issues": [100] * 101 + [5]})
     report = extract(named(spark, "a"), service, landing, endpoints_up_to(None))
     raise_if_incomplete(report)
     read = tuples(report.where("record_count > 0"), "entity", "pages_read", "record_count")

@@ -86,6 +86,8 @@ def test_builds_checks_and_comment_merges_parse_each_new_row_once(spark, warehou
     build(warehouse, bronze.loaded_before(day(2)))
     merges.issue_urls(warehouse, bronze.loaded_before(day(2)))
     monkeypatch.setattr(silver, "extracted", counting)
+    # The silver views are only declared, never read.
+    monkeypatch.setattr(silver, "views", lambda *_: {})
     for job, expected in (
         (lambda: merges.merge_comments(warehouse, bronze), [("comments", 1), ("issues", 1)]),
         (lambda: build(warehouse, bronze), [*((name, 1) for name in names), ("milestones", 0)]),

@@ -83,7 +83,7 @@ def test_the_compact_copy_breaks_at_a_missed_load_and_gives_bronze_back(spark, w
         ("x", day(1), day(4), 3),
         ("x", day(3), day(3), 1),
     ]
-    assert tuples(compaction.expanded(warehouse).table("issues")) == tuples(bronze_of(spark, x=rows).table("x").distinct())
+    assert sorted(tuples(compaction.expanded(warehouse).table("issues")), key=str) == sorted(set(rows), key=str)
 
 
 def test_only_new_and_changed_files_are_appended(warehouse, folder, landing):

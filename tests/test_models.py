@@ -113,7 +113,7 @@ def test_a_mistyped_value_is_null_unless_reading_is_strict(spark):
 
 @pytest.mark.parametrize("most_broadcast_ties", [0, 100])
 @pytest.mark.parametrize("files", ["aaa", "abc"])
-def test_ties_go_to_the_greatest_payload_however_little_the_columns_differ(spark, monkeypatch, files, most_broadcast_ties):
+def test_ties_go_to_the_greatest_payload_however_alike_the_columns(spark, monkeypatch, files, most_broadcast_ties):
     monkeypatch.setattr(precedence, "MOST_BROADCAST_TIES", most_broadcast_ties)
     rivals = [
         [{"title": "z"}, {"title": "m"}, {"title": "a"}],
@@ -133,6 +133,6 @@ def test_ties_go_to_the_greatest_payload_however_little_the_columns_differ(spark
 
 def test_a_payload_with_a_tail_has_no_fields_and_an_object_is_no_id(spark):
     # Made-up payloads, corrupted on purpose.
-    payloads = ['{"id":2,"title":"a"} junk', '{"id":2}}', '{"id":2}{"id":3}', '[{"id":2}]', {"id": {"a": 1}, "title": "b"}]
-    parsed = silver.records(bronze_of(spark, issues=loaded(1, *payloads)), ISSUES)
+    payloads = ['{"id":2,"title":"a"} junk', '{"id":2}}', '{"id":2}{"id":3}', '[{"id":2}]']
+    parsed = silver.records(bronze_of(spark, issues=loaded(1, *payloads, {"id": {"a": 1}, "title": "b"})), ISSUES)
     assert tuples(parsed, "issue_id", "title") == [(None, None)] * 4 + [(None, "b")]

@@ -105,7 +105,8 @@ CASES = {
     ),
     "check_unique_keys": Case([("1", 2, 2, 1), ("2", 2, 2, 1), ("4", 3, 2, 2)], without="model"),
     "check_null_keys": Case(
-        [("comments", "user.id", A, FIRST, 1, 7), ("issues", "id", A, FIRST, 1, 4), ("issues", "user.id", A, FIRST, 1, 4)]
+        [("comments", "user.id", A, FIRST, 1, 7)]
+        + [("issues", "id", A, FIRST, 1, 4), ("issues", "user.id", A, FIRST, 1, 4)]
     ),
     "check_relationships": Case([("dim_issues_labels", "label_id", "999", 1)]),
     "silver_cast_failures": Case([("issues", "3", "locked", "maybe", A, FIRST)]),
@@ -185,7 +186,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """The coming rows of each selected case. Such small queries mostly wait for their planning, so several run at once."""
+    """The coming rows of each selected case. Small queries mostly wait for their planning, so several run at once."""
     data_dir = write_dataset(tmp_path_factory.mktemp("tracker"), **tracker())
 
     def run(name: str) -> list[tuple]:
@@ -200,5 +201,6 @@ def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
 
 @pytest.mark.parametrize("name", CASES)
 def test_query_gives_the_rows_worked_out_by_hand(results, name):
-    rounded = [tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in results[name].result()]
+    rows = results[name].result()
+    rounded = [tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows]
     assert rounded == CASES[name].rows
