@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # The working memory of a Python worker is a small multiple of this, or of the longest single value.
 SLICE_BYTES = 3 << 20
 
+# Spark's default of 64 MB fills the socket to a worker in both directions at once, on which some kernels stall.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def text_of(column: str) -> Column:
     """A column as valid text that is never null."""
@@ -37,6 +40,8 @@ def annotate(rows: DataFrame, value: Column, compute: Callable[[pa.Array], Seque
     Only ``value`` leaves the JVM, and nothing is shuffled. ``compute`` is broadcast, so it must be of bounded size. A
     Python worker unpacks it once, and whatever it remembers serves all tasks of that worker.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
     shipped = rows.sparkSession.sparkContext.broadcast({"packed": cloudpickle.dumps(compute)})

@@ -9,9 +9,8 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from issuemill.llm.frames import annotate, text_of
 from issuemill.llm.ragged import binary_rows, list_rows, offsets_of, row_numbers
@@ -63,11 +62,8 @@ def pack_documents(
         .repartition("lane")
         .sortWithinPartitions("lane", "arrival", "id", "piece")
     )
-    placed = queued.mapInArrow(
-        lambda batches: _place(batches, lane_count, capacity, open_bins),
-        StructType([*queued.schema]).add("sequence_id", "long").add("offset", "long"),
-    )
-    return placed.select(F.col("id").alias(id_column), *described, "sequence_id", "offset", *payload)
+    place = F.inline(F.array(_place(F.col("lane"), F.col("length"), lane_count, capacity, open_bins)))
+    return queued.select(F.col("id").alias(id_column), *described, place, *payload)
 
 
 class OpenBins:
@@ -117,15 +113,19 @@ def _cut(ids: np.ndarray, offsets: np.ndarray, end_id: int, capacity: int) -> pa
     return list_rows(pa.StructArray.from_arrays(columns, ["piece", "start", "length", "token_ids"]), piece_offsets)
 
 
-def _place(batches: Iterator[pa.RecordBatch], lane_count: int, capacity: int, limit: int) -> Iterator[pa.RecordBatch]:
-    current_lane = bins = None
-    for batch in batches:
-        sequences, offsets = [], []
-        for lane, length in zip(batch["lane"].to_pylist(), batch["length"].to_pylist()):
-            if lane != current_lane:
-                current_lane, bins = lane, OpenBins(capacity, limit)
-            number, offset = bins.place(length)
-            sequences.append(number * lane_count + lane)
-            offsets.append(offset)
-        batch = batch.append_column("sequence_id", pa.array(sequences, pa.int64()))
-        yield batch.append_column("offset", pa.array(offsets, pa.int64()))
+def _place(lane: Column, length: Column, lane_count: int, capacity: int, limit: int) -> Column:
+    """The sequence and offset of each piece of a partition that is sorted by lane. The token ids stay in the JVM."""
+
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current_lane = bins = None
+        for lanes, lengths in batches:
+            places = np.empty((2, len(lanes)), np.int64)
+            for at, (own_lane, own_length) in enumerate(zip(lanes.to_pylist(), lengths.to_pylist())):
+                if own_lane != current_lane:
+                    current_lane, bins = own_lane, OpenBins(capacity, limit)
+                number, offset = bins.place(own_length)
+                places[:, at] = number * lane_count + own_lane, offset
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
+
+    # A place depends on the pieces before it, so Spark must not move a filter ahead of the function.
+    return F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()(lane, length)

@@ -49,6 +49,7 @@ def test_pieces_give_back_every_document_whatever_the_partitioning(spark, vocabu
     rows = with_clashes(documents(spark, texts), "length", "offset", "sequence_id")
     packed = [pack_documents(each, vocabulary, 2, 32, 4, documents_per_lane=30) for each in (rows, rows.repartition(3))]
     assert tuples(packed[0]) == tuples(packed[1])
+    assert tuples(packed[0].where("doc_id = 50")) == [row for row in tuples(packed[1]) if row[0] == 50]
     pieces = sorted(packed[0].collect())
     assert_gapless(pieces, 32)
     for text, (_, own) in zip(texts, groupby(pieces, lambda row: row.doc_id), strict=True):
