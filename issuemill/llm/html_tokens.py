@@ -32,8 +32,8 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story".sp
 
 FURNITURE, LINK_WORDS, LINE_BREAK = "<furniture>", "link words", "<br>"
 
-# An element with more words than this holds more than a headline, a byline and a teaser.
-_MOST_TITLE_WORDS = 70
+# An element with more words or paragraphs than this holds more than a headline, a byline and a teaser.
+_MOST_TITLE_WORDS, _MOST_TITLE_PARAGRAPHS = 70, 2
 
 # Tags that close an open element of these names without an end tag.
 _CLOSES = {name: {"p"} for name in BLOCKS} | {
@@ -183,6 +183,7 @@ def _role(name: str, attributes: str) -> str | None:
 
 def _zones(tokens: list[Token], elements: list[_Element]) -> dict[str, range]:
     prose_before = list(accumulate((token.word_count * (token.kind != LINK_WORDS) for token in tokens), initial=0))
+    paragraphs_before = list(accumulate((token.kind == "<p>" for token in tokens), initial=0))
 
     def prose(element: _Element) -> int:
         return prose_before[element.end] - prose_before[element.start]
@@ -190,6 +191,10 @@ def _zones(tokens: list[Token], elements: list[_Element]) -> dict[str, range]:
     def is_substantial(element: _Element) -> bool:
         return 3 * prose(element) >= prose_before[-1] > 0
 
+    def has_body(element: _Element) -> bool:
+        paragraphs = paragraphs_before[element.end] - paragraphs_before[element.start]
+        return prose(element) > _MOST_TITLE_WORDS or paragraphs > _MOST_TITLE_PARAGRAPHS
+
     headline = next((element for element in elements if element.name == "h1" and prose(element)), None)
     around_headline, outer = [], headline and headline.parent
     while outer and outer.name not in ("body", "html"):
@@ -200,7 +205,7 @@ def _zones(tokens: list[Token], elements: list[_Element]) -> dict[str, range]:
     substantial = sorted(filter(is_substantial, elements), key=prose, reverse=True)
     candidates = {
         "article": [element for element in (*around_headline, *substantial) if element.name == "article"],
-        "headline": [each for each in around_headline if is_substantial(each) or prose(each) > _MOST_TITLE_WORDS],
+        "headline": [element for element in around_headline if is_substantial(element) or has_body(element)],
         "name": [element for element in reversed(substantial) if element.name == "main" or element.role == "content"],
     }
     return {evidence: range(found[0].start + 1, found[0].end) for evidence, found in candidates.items() if found}
