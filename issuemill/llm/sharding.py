@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from issuemill.llm.frames import unused_name
 
-# Slots are counted in this many stretches over all shards, which bounds the table of their offsets.
-STRETCHES = 1 << 16
+# Slots are counted in about this many stretches, or one per shard. So these two bound the table of their offsets.
+STRETCHES = 1 << 13
+MAX_SHARDS = 1 << 20
 
 # The multiplier of the algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -54,12 +55,13 @@ def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id", spread
     ``spread_by``. Rows that agree in all of these, nulls included, take neighbouring slots in any order. The counts
     come from a second pass over just these columns, so ``rows`` must give the same rows each time.
     """
-    if shard_count > STRETCHES:
-        raise ValueError(f"There can be at most {STRETCHES} shards.")
+    if shard_count > MAX_SHARDS:
+        raise ValueError(f"There can be at most {MAX_SHARDS} shards.")
     place, start = unused_name(rows, "place"), unused_name(rows, "start")
     order = F.xxhash64(key, *spread_by)
     shard = shard_of(F.col(key), shard_count).alias("shard")
-    placed = rows.withColumn(place, F.struct(shard, F.pmod(order, F.lit(STRETCHES // shard_count)).alias("stretch")))
+    stretch = F.pmod(order, F.lit(max(1, STRETCHES // shard_count))).alias("stretch")
+    placed = rows.withColumn(place, F.struct(shard, stretch))
     earlier = Window.partitionBy(f"{place}.shard").orderBy(f"{place}.stretch")
     starts = placed.groupBy(place).count().select(place, (F.sum("count").over(earlier) - F.col("count")).alias(start))
     within = F.row_number().over(Window.partitionBy(place).orderBy(order, key, *spread_by)) - 1
