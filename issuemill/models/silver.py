@@ -91,6 +91,21 @@ def current(bronze: Bronze, entity: Entity, *columns: str, slot: Slot | None = N
     return latest.settle(latest.leaders(bronze), bronze, slot)
 
 
+def current_and_idless(bronze: Bronze, entity: Entity, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """``current``, and from the same pass the bronze rows that it passes over, each ranked as a group of its own."""
+    keys, wanted = [entity.key, "_idless"], [name for name in dict.fromkeys(columns) if name != entity.key]
+    copy = F.monotonically_increasing_id().alias("copy")
+    whole_row = F.when(F.isnull(entity.key), F.struct("raw_json", *LINEAGE, copy))
+
+    def parse(some: Bronze) -> DataFrame:
+        return rows(some, entity, *Latest(entity, columns).inputs, "raw_json").withColumn("_idless", whole_row)
+
+    leaders = precedence.leaders(parse(bronze), keys, wanted)
+    both = precedence.settle(leaders, keys, bronze, parse, Slot(leaders.sparkSession))
+    idless = both.where(F.isnull(entity.key)).select(entity.key, "_idless.*").drop("copy")
+    return both.dropna(subset=entity.key).drop("_idless"), idless
+
+
 def versions(bronze: Bronze, entity: Entity, *columns: str) -> DataFrame:
     """The id, ``ingestion_timestamp`` and ``columns`` of each record in each load that holds it."""
     latest = Latest(entity, columns, per_load=True)

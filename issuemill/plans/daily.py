@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from issuemill.enrichment import job as enrichment
 from issuemill.enrichment.classifiers import Classifier
 from issuemill.functions.dates import CALENDAR, Calendar, load_time
+from issuemill.operators.combine import union_all
 from issuemill.plans.build import build
 from issuemill.quality.star_schema import QualityReport
 from issuemill.sources import extract
 from issuemill.sources.bronze import LoadOutcome
-from issuemill.sources.frames import constant_frame
 from issuemill.sources.landing import Landing
 from issuemill.sources.warehouse import Warehouse
 
@@ -85,7 +85,7 @@ def run_daily(
 
 
 def _record(warehouse: Warehouse, run_at: datetime, run: DailyRun, verdicts: DataFrame | None) -> None:
-    """A repeated run replaces its own rows."""
+    """A repeated run replaces its row in the log."""
     stamp, failures = load_time(run_at).alias("run_at"), None
     if run.extracts is not None:
         failures = run.extracts.where(F.col("status") == "failed")
@@ -99,13 +99,12 @@ def _record(warehouse: Warehouse, run_at: datetime, run: DailyRun, verdicts: Dat
         "classified": verdicts,
         "published_rows": warehouse.enriched_mart.read(),
     }
-    totals = {name: F.lit(0) if rows is None else rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
-    totals["rows_loaded"] = F.coalesce(files.agg(F.sum("rows_loaded")).scalar(), F.lit(0))
-    totals["failed_checks"] = F.lit(len(run.checks.failed))
-    row = constant_frame(
-        warehouse.spark,
+    tallies = [rows.select(F.lit(name).alias("name")) for name, rows in counted.items() if rows is not None]
+    row = union_all([files.select("rows_loaded"), *tallies]).agg(
         stamp,
-        *(total.cast("bigint").alias(name) for name, total in totals.items()),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"),
+        *(F.count_if(F.col("name") == name).alias(name) for name in counted),
+        F.lit(len(run.checks.failed)).cast("bigint").alias("failed_checks"),
         F.lit(list(run.checks.failed)).cast("array<string>").alias("failed_check_names"),
     )
     warehouse.audit("runs").merge(row, ["run_at"])

@@ -122,7 +122,6 @@ def _unmerged(warehouse: Warehouse, bronze: Bronze, entity: Entity, columns: Seq
     """
     entity, aside = with_added_columns(warehouse, entity), set_aside_table(warehouse, entity)
     new = bronze.loaded_after(fact_table(warehouse, entity).high_water_mark())
-    parsed = silver.Parsed(new, entity, *columns, *entity.added)
-    is_unseen = F.col("ingestion_timestamp") > load_time(aside.high_water_mark() or datetime.min)
-    set_aside = [partial(aside.append, parsed.without_id().where(is_unseen))] if parsed.has_rows_without_id else []
-    return concurrently(warehouse.spark, partial(parsed.current, *columns, *entity.added), *set_aside)[0]
+    current, idless = silver.current_and_idless(new, entity, *columns, *entity.added)
+    aside.append(idless.where(F.col("ingestion_timestamp") > load_time(aside.high_water_mark() or datetime.min)))
+    return current
