@@ -1,8 +1,12 @@
 import pytest
 
+from issuemill import cli
 from issuemill.cli import main
+from issuemill.models.added_columns import with_added_columns
+from issuemill.models.entities import COMMENTS
 from tests.builders import comment, issue, label, land
 from tests.comparison import tuples
+from tests.test_extraction import tracker
 
 
 def test_from_a_failed_day_to_reports_on_the_warehouse(spark, warehouse, tmp_path, capsys):
@@ -38,3 +42,17 @@ def test_a_strict_load_fails_on_a_malformed_line(warehouse, tmp_path, caplog):
 def test_an_unknown_model_needs_an_address(warehouse):
     with pytest.raises(SystemExit, match="--model-url"):
         main(["enrich", warehouse.path, "grader"])
+
+
+@pytest.mark.parametrize("options, exit_code, line_count", [([], 0, 301), (["--max-pages", "3"], 1, 300)])
+def test_an_extract_reads_all_pages_or_signals_the_cut(spark, tmp_path, monkeypatch, options, exit_code, line_count):
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_: tracker({"a/labels": [100, 100, 100, 1]}))
+    (tmp_path / "list.txt").write_text("a\n\n")
+    places = ["https://tracker.example", str(tmp_path / "list.txt"), str(tmp_path)]
+    assert main(["extract", *places, *options]) == exit_code
+    assert len((tmp_path / "raw/labels/a/labels_raw.json").read_bytes().splitlines()) == line_count
+
+
+def test_a_fact_is_widened_by_a_command(warehouse):
+    assert main(["widen", warehouse.path, "fact_comments", "is_pinned", "pinned", "boolean"]) == 0
+    assert with_added_columns(warehouse, COMMENTS).added["is_pinned"].path == "pinned"
