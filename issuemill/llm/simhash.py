@@ -76,9 +76,10 @@ def drop_near_duplicates(
     """
     members = _members(documents, method, id_column, text_column)
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
-    keepers = members.groupBy("component").agg(first.alias("key")).select("key")
+    keepers = members.groupBy("component").agg(first.cast("string").alias("key")).select("key")
+    # As text the keys of both sides have one type. A cast between two structs would cost a second shuffle of the rows.
     wrapped = documents.select(
-        document_key(id_column, text_column).alias("key"),
+        document_key(id_column, text_column).cast("string").alias("key"),
         F.struct("*").alias("row"),
         F.struct("*").withField(text_column, F.lit("")).cast("string").alias("other_columns"),
     )

@@ -101,3 +101,9 @@ def test_null_and_repeated_ids_leave_one_row_per_group(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_shuffles_the_rows_once(spark, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents(spark, ["a", "b"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["rows", "components", "keepers", "fingerprints", "links"])
