@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -24,6 +24,8 @@ from issuemill.operators.combine import lookup
 from issuemill.sources.scratch import materialize, materialize_with
 
 MAX_FILTER_WORDS = 1 << 22
+# A seed that the benchmark holds more often than this is a stock phrase.
+WIDESPREAD_SEED_COUNT = 8
 
 # A word is a run of letters and digits, or one character of a script that is written without spaces.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
@@ -102,10 +104,7 @@ def _match(
     # Copies, and documents that merely quote the same passage, have one excerpt, which is joined and tiled once.
     holders = scanned.where(F.size("seeds") > 0).withColumn("excerpt", F.unhex(F.md5(F.col("words").cast("string"))))
     excerpts = materialize(holders.select("excerpt", "words", "seeds").distinct())
-    shared = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed")).join(item_seeds, "seed")
-    # A shared seed covers at most its own words, so the pairs left out here cannot reach the coverage.
-    promising = F.col("count") * rules.min_tile_words / F.col("size") >= rules.min_coverage
-    pairs = shared.groupBy("excerpt", "item", "size").count().where(promising)
+    pairs = _promising_pairs(excerpts, item_seeds, rules)
     pairs = pairs.join(items.select("item", F.col("words").alias("pattern")), "item")
     tiled = annotate(
         pairs.join(excerpts.select("excerpt", "words"), "excerpt"),
@@ -119,6 +118,29 @@ def _match(
     return scanned.select("key"), lookup(holders.select("key", "excerpt").distinct(), found, "excerpt", "inner")
 
 
+def _promising_pairs(excerpts: DataFrame, item_seeds: DataFrame, rules: TilingRules) -> DataFrame:
+    """Each ``excerpt`` and ``item`` that share enough seeds to reach the coverage, as a seed covers only its own words.
+
+    A stock phrase would pair every excerpt that has it with every item that has it. So an item does not join on its
+    most widespread seeds, but takes them as shared. It does that for too few to suffice, and so loses no pair.
+    """
+
+    def suffice(seed_count: Column) -> Column:
+        return seed_count * rules.min_tile_words / F.col("size") >= rules.min_coverage
+
+    widespread = item_seeds.groupBy("seed").count().where(F.col("count") > WIDESPREAD_SEED_COUNT)
+    of_item = Window.partitionBy("item")
+    is_waived = F.col("count").isNotNull() & ~suffice(F.row_number().over(of_item.orderBy(F.desc("count"), "seed")))
+    probes = (
+        lookup(item_seeds, widespread, "seed")
+        .withColumn("is_waived", is_waived)
+        .withColumn("waived", F.count_if("is_waived").over(of_item))
+        .where("not is_waived")
+    )
+    shared = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed")).join(probes, "seed")
+    return shared.groupBy("excerpt", "item", "size", "waived").count().where(suffice(F.col("count") + F.col("waived")))
+
+
 def _bloom_filter(seeds: DataFrame, seed_count: int) -> np.ndarray:
     """At most ``MAX_FILTER_WORDS`` 64-bit words. The low bits of a seed choose one, and its high bits set two there."""
     size = min(MAX_FILTER_WORDS, 1 << (8 * seed_count).bit_length())

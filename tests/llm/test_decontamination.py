@@ -41,8 +41,9 @@ def test_hashed_tiling_equals_trying_all_places():
         assert greedy_tiles(pattern, text, min_length) == plain_tiles(pattern, text, min_length)
 
 
-@pytest.mark.parametrize("filter_words", [1, 1 << 22])
-def test_the_seed_join_finds_what_tiling_all_pairs_does(spark, monkeypatch, filter_words):
+@pytest.mark.parametrize("filter_words, widespread_from", [(1, 100), (1 << 22, 0)])
+def test_the_seed_join_finds_what_tiling_all_pairs_does(spark, monkeypatch, filter_words, widespread_from):
+    monkeypatch.setattr(decontamination, "WIDESPREAD_SEED_COUNT", widespread_from)
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", filter_words)
     chance = Random(2)
     items = [chance.choices("abcd", k=chance.randint(2, 14)) for _ in range(10)]
