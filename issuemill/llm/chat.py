@@ -14,13 +14,16 @@ from pyspark.sql.types import StructType
 from issuemill.llm.chat_template import ChatTemplate
 from issuemill.llm.frames import annotate, text_of
 from issuemill.llm.ragged import list_rows, offsets_of
-from issuemill.operators.combine import union_all
+from issuemill.operators.combine import lookup, union_all
+from issuemill.sources.scratch import materialize_with
 
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
 _SUMMED = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = 1024) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 1024, max_part_rows: int = 4096
+) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``input_ids`` and ``loss_mask``.
 
     Turns are expected to be numbered from 0. Every ``turns_per_part`` numbers make a ``part``, which is a sequence and
@@ -28,22 +31,17 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
 
     Turns stand in order of ``turn``, null last in part 0, then of role and text. Repeated rows all stay. A null role or
     text is empty, null ids form one conversation, and other columns are ignored.
+
+    Repeated or null numbers can crowd any share of the table into one part. One with more than ``max_part_rows`` is
+    never gathered: each of its rows becomes a sequence. ``first_turn`` is the number that a sequence begins with.
     """
+    if not 1 <= turns_per_part <= max_part_rows:
+        raise ValueError("A part needs a turn, and room for a row per turn.")
     number = F.col("turn").cast("long")
-    content = F.struct(number.isNull(), number, text_of("role").alias("role"), text_of("text").alias("text"))
-    part = F.coalesce(F.floor(number / turns_per_part), F.lit(0))
-    rows = turns.select("conv_id", part.alias("part"), content.alias("content"))
-    # A row without content tells part 0 that there are other parts.
-    notices = rows.where("part != 0").select("conv_id", F.lit(0).alias("part")).distinct()
-    parts = (
-        union_all([rows, notices])
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("content")).alias("turns"),
-            ((F.col("part") == 0) & (F.count("content") == F.count("*"))).alias("whole"),
-        )
-        .where(F.size("turns") > 0)
-    )
+    content = F.struct(number.isNull(), number.alias("turn"), *(text_of(name).alias(name) for name in ("role", "text")))
+    part = F.coalesce(F.floor(number / turns_per_part), F.lit(0)).alias("part")
+    rows = turns.select(F.struct("conv_id", part).alias("key"), content.alias("content"))
+    parts = _sequences(rows, max_part_rows).withColumn("first_turn", F.col("turns")[0]["turn"])
 
     def assemble(sequences: pa.Array) -> list[pa.Array]:
         roles, texts = (sequences.flatten().field(name).to_pylist() for name in ("role", "text"))
@@ -79,6 +77,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         "conv_id",
         "part",
         "whole",
+        "first_turn",
+        F.when(~F.col("whole"), F.col("turns")[0]).alias("opening"),
         F.size("turns").alias("n_turns"),
         digest_if_whole(F.array_join(lines, "")).alias("turns_sha256"),
         F.length("loss_text").alias("loss_chars"),
@@ -95,7 +95,28 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         while some := list(islice(folded, 4096)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(fold, schema)
+    order = ("conv_id", "part", F.asc_nulls_last("first_turn"), "opening")
+    return parts.repartition("conv_id").sortWithinPartitions(*order).drop("opening").mapInArrow(fold, schema)
+
+
+def _sequences(rows: DataFrame, max_part_rows: int) -> DataFrame:
+    """From the ``content`` of each turn and the ``key`` of its part, the ordered ``turns`` of each sequence."""
+    sizes = rows.groupBy("key").count()
+    crowded, crowded_count = materialize_with(sizes.where(F.col("count") > max_part_rows), F.count("*"))
+    marked = lookup(rows, crowded if crowded_count else crowded.limit(0), "key")
+    # A row without content tells part 0 that there are other parts.
+    notices = rows.where("key.part != 0").select("key.conv_id", F.lit(0).alias("part")).distinct()
+    gathered = (
+        union_all([marked.where("count is null").select("key.*", "content"), notices])
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sort_array(F.collect_list("content")).alias("turns"),
+            ((F.col("part") == 0) & (F.count("content") == F.count("*"))).alias("whole"),
+        )
+        .where(F.size("turns") > 0)
+    )
+    single = marked.where("count is not null").select("key.*", F.array("content").alias("turns"))
+    return gathered.unionByName(single.withColumn("whole", F.lit(False)))
 
 
 def _fold_parts(parts: Iterator[dict]) -> dict:

@@ -82,5 +82,19 @@ def test_a_long_conversation_is_cut_into_parts(spark, template):
     assert parts == [(1, 0, False), (1, 1, False), (1, 2, False), (2, 0, True)]
 
 
+def test_a_part_crowded_by_repeated_or_null_numbers_is_not_gathered_and_keeps_its_order(spark, template):
+    crowd = [(turn, role, text) for turn in (0, 1, None) for role in ("assistant", "user") for text in "aab"]
+    ordered, calm = [*crowd, (2, "user", "late"), (3, "assistant", "later")], [(0, "user", "a"), (0, "user", "b")]
+    rows = [(None, *turn) for turn in ordered] + [(1, *turn) for turn in calm]
+    Random(3).shuffle(rows)
+    formatted = format_conversations(frame(spark, rows, TURNS), template, turns_per_part=2, max_part_rows=2)
+    shapes = [(None, 0, False)] * len(crowd) + [(None, 1, False), (1, 0, True)]
+    assert tuples(formatted, "conv_id", "part", "whole") == shapes
+    digests = conversation_digests(formatted, template)
+    assert tuples(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == [
+        (conv_id, *plain_digests([turn[1:] for turn in turns])) for conv_id, turns in ((None, ordered), (1, calm))
+    ]
+
+
 def test_an_empty_table_has_no_conversations(spark, template):
     assert conversation_digests(format_conversations(frame(spark, [], TURNS), template), template).collect() == []
