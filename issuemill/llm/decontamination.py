@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from issuemill.llm import bloom
 from issuemill.llm.chunks import ChunkMemo
-from issuemill.llm.frames import annotate, document_key, text_of, unused_name
+from issuemill.llm.frames import annotate, document_key, text_of
 from issuemill.llm.ragged import list_rows
 from issuemill.llm.tiling import greedy_tiles
 from issuemill.operators.combine import lookup
@@ -81,11 +82,15 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``find_contamination`` finds clean, with exactly the columns that they came with."""
+    """The rows that ``find_contamination`` finds clean, with exactly the columns that they came with.
+
+    A sieve lets nearly all clean rows go by, so that their texts are not shuffled for the sake of a few others.
+    """
     _, matches = _match(documents, benchmark, rules, id_column, text_column)
-    key = unused_name(documents, "key")
-    flagged = materialize(matches.select(F.col("key").alias(key)).distinct())
-    return documents.withColumn(key, document_key(id_column, text_column)).join(flagged, key, "left_anti").drop(key)
+    flagged, flagged_count = materialize_with(matches.select("key").distinct(), F.count("*"))
+    wrapped = documents.select(document_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
+    clean, doubtful = bloom.sieve(wrapped, flagged, flagged_count)
+    return clean.unionByName(doubtful.join(flagged, "key", "left_anti")).select("row.*")
 
 
 def _match(
@@ -97,7 +102,8 @@ def _match(
     items, seed_count = materialize_with(items, F.sum(F.size("seeds")))
     item_seeds = items.select("item", F.size("words").alias("size"), F.explode("seeds").alias("seed"))
 
-    seeder = _Seeder(rules.min_tile_words, _bloom_filter(item_seeds, seed_count or 0))
+    filter_words = min(MAX_FILTER_WORDS, 1 << (8 * (seed_count or 0)).bit_length())
+    seeder = _Seeder(rules.min_tile_words, bloom.collect_filter(item_seeds, F.col("seed"), filter_words))
     keyed = documents.select(document_key(id_column, text_column).alias("key"), text_of(text_column).alias("text"))
     scanned = materialize(annotate(keyed, F.col("text"), seeder, _SEEDED).drop("text"))
 
@@ -141,16 +147,6 @@ def _promising_pairs(excerpts: DataFrame, item_seeds: DataFrame, rules: TilingRu
     return shared.groupBy("excerpt", "item", "size", "waived").count().where(suffice(F.col("count") + F.col("waived")))
 
 
-def _bloom_filter(seeds: DataFrame, seed_count: int) -> np.ndarray:
-    """At most ``MAX_FILTER_WORDS`` 64-bit words. The low bits of a seed choose one, and its high bits set two there."""
-    size = min(MAX_FILTER_WORDS, 1 << (8 * seed_count).bit_length())
-    bits = F.expr("shiftleft(1L, int(seed >> 58 & 63)) | shiftleft(1L, int(seed >> 52 & 63))")
-    filled = seeds.groupBy(F.col("seed").bitwiseAND(size - 1).alias("at")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["at"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
 class _Seeder:
     """Gives the hashes of the seeds of texts that pass a Bloom filter, if there is one, and of the words under them."""
 
@@ -163,7 +159,7 @@ class _Seeder:
         seeds = np.zeros(max(0, len(words) - self._width + 1), np.int64)
         for skip in range(self._width):
             seeds = seeds * _MIXER + words[skip : skip + len(seeds)]
-        starts = self._passing(seeds)
+        starts = np.arange(len(seeds)) if self._filter is None else bloom.passing(self._filter, seeds)
         starts = starts[starts + self._width <= offsets[np.searchsorted(offsets, starts, "right")]]
         kept = np.unique(starts[:, None] + np.arange(self._width))
         owners = np.searchsorted(offsets, kept, "right") - 1
@@ -172,12 +168,6 @@ class _Seeder:
         excerpts = list_rows(np.insert(words[kept], gaps, _GAP), excerpt_offsets)
         return [excerpts, list_rows(seeds[starts], np.searchsorted(starts, offsets))]
 
-    def _passing(self, seeds: np.ndarray) -> np.ndarray:
-        if self._filter is None:
-            return np.arange(len(seeds))
-        stored = self._filter[seeds & (len(self._filter) - 1)]
-        return np.flatnonzero((stored >> (seeds >> 58 & 63)) & (stored >> (seeds >> 52 & 63)) & 1)
-
 
 def _word_hashes(chunk: str) -> bytes:
     words = _WORD.findall(unicodedata.normalize("NFKC", chunk).casefold())

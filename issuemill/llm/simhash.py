@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from issuemill.llm.bloom import sieve
 from issuemill.llm.frames import annotate, document_key, text_of
 from issuemill.llm.gray_index import GrayIndex
 from issuemill.operators.combine import lookup, union_all
@@ -72,20 +73,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: the one with the smallest id.
 
-    Null ids come last. Among rows of one id, a hash of the text decides, and then the other columns do.
+    Null ids come last. Among rows of one id, a hash of the text decides, and then the other columns do. A sieve lets
+    nearly all rows that are alone in their group go by without a shuffle.
     """
     members = _members(documents, method, id_column, text_column)
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
-    keepers = members.groupBy("component").agg(first.cast("string").alias("key")).select("key")
+    groups = members.groupBy("component").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
+    rivals = lookup(members, groups, "component", "inner").select(
+        F.col("key").cast("string"), (F.col("key") == F.col("first")).alias("stays")
+    )
+    rivals, rival_count = materialize_with(rivals.distinct(), F.count("*"))
     # As text the keys of both sides have one type. A cast between two structs would cost a second shuffle of the rows.
     wrapped = documents.select(
         document_key(id_column, text_column).cast("string").alias("key"),
         F.struct("*").alias("row"),
         F.struct("*").withField(text_column, F.lit("")).cast("string").alias("other_columns"),
     )
+    alone, doubtful = sieve(wrapped, rivals, rival_count)
     # Ranking first drops the copies of a row before the shuffle, whose partitioning then serves the join as well.
-    ranked = wrapped.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("other_columns")))
-    return ranked.where("rank = 1").join(keepers, "key", "left_semi").select("row.*")
+    ranked = doubtful.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("other_columns")))
+    winners = ranked.where("rank = 1").join(rivals.where("not stays"), "key", "left_anti")
+    return alone.select("row").union(winners.select("row")).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from issuemill.llm import gray_index
+from issuemill.llm import bloom, gray_index
 from issuemill.llm.queries import near_duplicates
 from issuemill.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.builders import frame
@@ -103,7 +103,16 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_dropping_shuffles_the_rows_once(spark, set_conf, capsys):
+def test_dropping_shuffles_only_the_rows_that_the_sieve_holds_back_and_those_once(spark, set_conf, capsys):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    drop_near_duplicates(documents(spark, ["a", "b"])).explain()
-    assert capsys.readouterr().out.count("Exchange") == len(["rows", "components", "keepers", "fingerprints", "links"])
+    drop_near_duplicates(documents(spark, ["a", "b", "b"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(key") == len(["doubtful rows", "keys that go"])
+    assert plan.index("Union") < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(key")
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1 << 22])
+def test_dropping_keeps_the_first_of_each_group_however_full_the_sieve(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(bloom, "MAX_SIEVE_WORDS", sieve_words)
+    rows = documents(spark, [prose(at % 200, 30) for at in range(300)])
+    assert tuples(drop_near_duplicates(rows), "doc_id") == [(at,) for at in range(200)]
