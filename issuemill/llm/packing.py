@@ -57,9 +57,11 @@ def pack_documents(
     )
     payload = ["token_ids"] if with_ids else []
     described = ["piece", "start", "length", "ids_crc32"]
+    # Lanes are dealt to the tasks in turn. By hash, some tasks would get several and others none.
+    task_count = min(lane_count, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     queued = (
         pieces.select("lane", "arrival", "id", *described, *payload)
-        .repartition("lane")
+        .repartitionById(task_count, F.col("lane").cast("int"))
         .sortWithinPartitions("lane", "arrival", "id", "piece")
     )
     place = F.inline(F.array(_place(F.col("lane"), F.col("length"), lane_count, capacity, open_bins)))
