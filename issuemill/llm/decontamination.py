@@ -38,14 +38,21 @@ _SEEDED = "words array<long>, seeds array<long>"
 
 @dataclass(frozen=True)
 class TilingRules:
-    """A document holds an item if tiles of ``min_tile_words`` or more cover at least ``min_coverage`` of its words."""
+    """A document holds an item if tiles of ``min_tile_words`` or more cover at least ``min_coverage`` of its words.
+
+    Of a long item ``enough_words`` suffice, so that one copied paragraph of a reading passage is a leak as well.
+    """
 
     min_tile_words: int = 4
     min_coverage: float = 0.5
+    enough_words: int = 50
 
     def __post_init__(self):
-        if self.min_tile_words < 1 or not 0 < self.min_coverage <= 1:
-            raise ValueError("Tiles need a word, and the coverage must be above 0 and at most 1.")
+        if min(self.min_tile_words, self.enough_words) < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("Numbers of words must be positive, and the coverage above 0 and at most 1.")
+
+    def are_met(self, covered_words: Column, item_words: Column) -> Column:
+        return (covered_words / item_words >= self.min_coverage) | (covered_words >= self.enough_words)
 
 
 def find_contamination(
@@ -116,23 +123,24 @@ def _match(
         pairs.join(excerpts.select("excerpt", "words"), "excerpt"),
         F.array("pattern", "words"),
         lambda both: _tile(both, rules.min_tile_words),
-        "coverage double, n_tiles long, longest_tile long",
+        "covered long, n_tiles long, longest_tile long",
     )
-    found = tiled.where(F.col("coverage") >= rules.min_coverage).select(
-        "excerpt", F.col("item.id").alias("item_id"), "coverage", "n_tiles", "longest_tile"
+    covered, size = F.col("covered"), F.col("size")
+    found = tiled.where(rules.are_met(covered, size)).select(
+        "excerpt", F.col("item.id").alias("item_id"), (covered / size).alias("coverage"), "n_tiles", "longest_tile"
     )
     return scanned.select("key"), lookup(holders.select("key", "excerpt").distinct(), found, "excerpt", "inner")
 
 
 def _promising_pairs(excerpts: DataFrame, item_seeds: DataFrame, rules: TilingRules) -> DataFrame:
-    """Each ``excerpt`` and ``item`` that share enough seeds to reach the coverage, as a seed covers only its own words.
+    """Each ``excerpt`` and ``item`` that share enough seeds to meet the rules, as a seed covers only its own words.
 
     A stock phrase would pair every excerpt that has it with every item that has it. So an item does not join on its
     most widespread seeds, but takes them as shared. It does that for too few to suffice, and so loses no pair.
     """
 
     def suffice(seed_count: Column) -> Column:
-        return seed_count * rules.min_tile_words / F.col("size") >= rules.min_coverage
+        return rules.are_met(seed_count * rules.min_tile_words, F.col("size"))
 
     widespread = item_seeds.groupBy("seed").count().where(F.col("count") > WIDESPREAD_SEED_COUNT)
     of_item = Window.partitionBy("item")
@@ -175,8 +183,8 @@ def _word_hashes(chunk: str) -> bytes:
 
 
 def _tile(pairs: pa.Array, min_length: int) -> list[tuple]:
-    def describe(pattern: list[int], text: list[int]) -> tuple[float, int, int]:
+    def describe(pattern: list[int], text: list[int]) -> tuple[int, int, int]:
         lengths = [tile.length for tile in greedy_tiles(pattern, text, min_length)]
-        return sum(lengths) / len(pattern), len(lengths), max(lengths, default=0)
+        return sum(lengths), len(lengths), max(lengths, default=0)
 
     return list(zip(*(describe(*pair) for pair in pairs.to_pylist())))

@@ -74,6 +74,18 @@ def test_reordered_restyled_and_edited_passages_are_caught(spark):
     assert by_id(found, "contaminated", "coverage", "n_tiles") == list(cases.values())
 
 
+def test_a_paragraph_of_a_long_item_is_a_leak_even_if_all_its_seeds_are_widespread(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WIDESPREAD_SEED_COUNT", 0)
+    words = prose(1, 500).split()
+    cases = {
+        " ".join(words[200:250]): (True, 0.1, 1),
+        " ".join([*words[400:425], "and", *words[100:125]]): (True, 0.1, 2),
+        " ".join(words[200:249]): (False, 0.0, 0),
+    }
+    found = find_contamination(documents(spark, list(cases)), benchmark(spark, [" ".join(words)]))
+    assert by_id(found, "contaminated", "coverage", "n_tiles") == list(cases.values())
+
+
 def test_null_and_repeated_ids_are_judged_by_their_own_text(spark):
     leak, clean = prose(1, 12), prose(2, 12)
     rows = with_clashes(documents(spark, [leak, leak, clean, leak, clean, None], [1, 1, 1, None, None, 2]), "item_id")
