@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm.frames import annotate, text_of
-from issuemill.llm.ragged import binary_rows, list_rows, offsets_of, row_numbers
+from issuemill.llm.ragged import binary_rows, flat_bytes, list_rows, offsets_of, row_numbers
 from issuemill.llm.vocabulary import ID_TYPE, Vocabulary
 
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, token_ids: binary>>"
@@ -68,6 +68,20 @@ def pack_documents(
     return queued.select(F.col("id").alias(id_column), *described, place, *payload)
 
 
+def assemble_sequences(pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """One training row per sequence of ``pack_documents``: its ``sequence_id``, ``input_ids`` and ``pieces``.
+
+    The ids are not padded. ``pieces`` lists the ``offset``, ``length``, document id and ``piece`` of each in order,
+    which is what a trainer needs to keep attention within a document. Null and repeated ids are listed like any
+    other, and other columns are ignored. A group is one sequence, so the capacity bounds it.
+    """
+    described = F.struct("offset", "length", id_column, "piece", "token_ids")
+    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(described)).alias("pieces"))
+    spliced = annotate(sequences, F.col("pieces.token_ids"), lambda parts: [_splice(parts)], "input_ids array<int>")
+    boundaries = F.transform("pieces", lambda piece: piece.dropFields("token_ids"))
+    return spliced.select("sequence_id", "input_ids", boundaries.alias("pieces"))
+
+
 class OpenBins:
     """At most ``limit`` partly filled bins. Bit f of a bitset is set while one of them has exactly f places free."""
 
@@ -115,6 +129,12 @@ def _cut(ids: np.ndarray, offsets: np.ndarray, end_id: int, capacity: int) -> pa
     return list_rows(pa.StructArray.from_arrays(columns, ["piece", "start", "length", "token_ids"]), piece_offsets)
 
 
+def _splice(parts: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(parts.flatten())
+    offsets = parts.offsets.to_numpy()
+    return list_rows(np.frombuffer(data, ID_TYPE), bounds[offsets - offsets[0]] // ID_TYPE.itemsize)
+
+
 def _place(lane: Column, length: Column, lane_count: int, capacity: int, limit: int) -> Column:
     """The sequence and offset of each piece of a partition that is sorted by lane. The token ids stay in the JVM."""
 

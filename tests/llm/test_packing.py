@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import accumulate, groupby
 from random import Random
 from zlib import crc32
@@ -5,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from issuemill.llm.packing import OpenBins, pack_documents
+from issuemill.llm.packing import OpenBins, assemble_sequences, pack_documents
 from issuemill.llm.queries import packed_sequences
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -65,8 +66,20 @@ def test_rows_with_null_or_repeated_ids_are_packed_each(spark, vocabulary):
     assert tuples(packed, "doc_id", "length", "sequence_id") == [(None, 1, 0), (7, 2, 0), (7, 2, 0)]
 
 
-def test_an_empty_table_has_no_pieces(spark, vocabulary):
-    assert pack_documents(documents(spark, []), vocabulary, 2).collect() == []
+def test_assembled_sequences_hold_every_piece_at_its_offset(spark, vocabulary):
+    texts = [*ODD_TEXTS, "same id", "same id", "no id"]
+    pieces = pack_documents(documents(spark, texts, [*range(len(ODD_TEXTS)), 77, 77, None]), vocabulary, 2, 64)
+    found = Counter()
+    for sequence_id, ids, boundaries in assemble_sequences(with_clashes(pieces.drop("start"), "input_ids")).collect():
+        assert [*(each.offset for each in boundaries), len(ids)] == [0, *accumulate(each.length for each in boundaries)]
+        for offset, length, doc_id, piece in boundaries:
+            found[sequence_id, offset, doc_id, piece, np.array(ids[offset : offset + length], "<u4").tobytes()] += 1
+    assert found == Counter(tuples(pieces, "sequence_id", "offset", "doc_id", "piece", "token_ids"))
+
+
+def test_an_empty_table_has_no_pieces_and_no_sequences(spark, vocabulary):
+    pieces = pack_documents(documents(spark, []), vocabulary, 2)
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []
 
 
 def test_little_room_is_wasted_on_realistic_documents(spark, sample_dir):
