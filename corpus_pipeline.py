@@ -2,20 +2,26 @@
 
 Every stage takes the session, the documents that the stage before kept, and the corpus folder. All but the last return
 the columns that they were given, extra ones included. An empty table passes through all stages as an empty table.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR``.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.llm.decontamination import drop_contaminated
-from issuemill.llm.packing import pack_documents
+from issuemill.llm.packing import assemble_sequences, pack_documents
 from issuemill.llm.pii import fit_pii_detector, redact_pii
 from issuemill.llm.pii_examples import made_up_examples
 from issuemill.llm.queries import END_OF_DOCUMENT_ID, corpus_table
 from issuemill.llm.repetition import drop_low_quality
 from issuemill.llm.simhash import SimHash, drop_near_duplicates
+from issuemill.llm.stages import StageOutput, run_stages
 from issuemill.llm.vocabulary import Vocabulary
-from issuemill.session import configure
+from issuemill.session import configure, session_builder
 from issuemill.sources.scratch import Slot
 
 
@@ -61,3 +67,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         (rows,) = slot.store(stage(spark, rows, sf_dir))
     return rows
+
+
+def write_training_data(spark: SparkSession, corpus_dir: str, output_dir: str) -> list[StageOutput]:
+    """Keep the result of every stage, and last one row of token ids per sequence. After a stop, run it again."""
+    assembly = ("training_sequences", lambda spark, pieces, corpus_dir: assemble_sequences(pieces))
+    return run_stages(spark, [*STAGES, assembly], corpus_dir, output_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=write_training_data.__doc__)
+    parser.add_argument("corpus_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder, or that of a stopped run")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("issuemill").setLevel(logging.INFO)
+    write_training_data(session_builder().getOrCreate(), options.corpus_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
