@@ -2,14 +2,17 @@
 
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation" (2009). If a
 token is part of the article with probability p, a word scores -log(1 - p), which is positive, and a tag scores log(p),
-which is negative. The probabilities are counted on labelled pages, by the token's kind and by its place: inside or
-outside the page's most reliable zone. Every page also teaches the weights for its less reliable zones and for none, so
-well-marked pages prepare the model for pages without such marks.
+which is negative. The probabilities are counted on labelled pages, by the token's kind, and hold anywhere on a page.
+
+The page's most reliable zone only gives a bounded bonus: its tokens may score higher, and a run that stays within it
+saves a small toll. The scan runs over the whole page, so a body outside the zone wins by its own words.
 """
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import accumulate
 from math import log
 
@@ -24,6 +27,10 @@ _KNOWN_TAGS = BLOCKS | VOID | {"a", "b", "code", "em", "furniture", "i", "small"
 _ANYWHERE = "anywhere"
 # The starting guess for a probability weighs as much as this many observed tokens.
 _PRIOR_WEIGHT = 5
+# A zone raises the probability of a token to this at most.
+_ZONE_PROBABILITY = 0.98
+# Leaving a zone costs what this many words beyond its edge gain, which keeps out a line of small print.
+_TOLL_WORDS = 15
 _COUNTS = "counts array<struct<kind: string, place: string, in_article: boolean, count: long>>"
 
 
@@ -34,10 +41,13 @@ class TokenWeights:
     counts: dict[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
     def weight(self, kind: str, place: str) -> float:
-        in_article, seen = self.counts.get((_counted_as(kind), place), (0, 0))
-        probability = (in_article + _PRIOR_WEIGHT * _prior(kind, place)) / (seen + _PRIOR_WEIGHT)
+        probability = max(self._probability(kind, _ANYWHERE), min(self._probability(kind, place), _ZONE_PROBABILITY))
         return log(probability) if kind.startswith("<") else -log(1 - probability)
 
+    def _probability(self, kind: str, place: str) -> float:
+        in_article, seen = self.counts.get((_counted_as(kind), place), (0, 0))
+        return (in_article + _PRIOR_WEIGHT * _prior(kind, place)) / (seen + _PRIOR_WEIGHT)
+
 
 def fit_token_weights(
     pages: DataFrame, max_pages: int = 2000, label_column: str | None = None, html_column: str = "html"
@@ -74,15 +84,16 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str
     """
 
     def extract(htmls: pa.Array) -> list[list[str]]:
-        known: dict[tuple[str, str], float] = {}
+        weight = cache(weights.weight)
 
         def main_text(page: Page) -> str:
-            scores = []
-            for token, place in zip(page.tokens, _places(page, next(iter(page.zones), None))):
-                if (token.kind, place) not in known:
-                    known[token.kind, place] = weights.weight(token.kind, place)
-                scores.append(known[token.kind, place] * _size(token))
-            return _join_blocks(page.tokens[best_run(scores)])
+            evidence = next(iter(page.zones), None)
+            places = _places(page, evidence)
+            scores = [weight(token.kind, place) * _size(token) for token, place in zip(page.tokens, places)]
+            tokens = page.tokens
+            if evidence:
+                tokens, scores = _with_tolls(tokens, scores, page.zones[evidence])
+            return _join_blocks(tokens[best_run(scores)])
 
         return [[main_text(read_page(html)) for html in htmls.to_pylist()]]
 
@@ -101,27 +112,49 @@ def best_run(scores: Sequence[float]) -> slice:
     return best
 
 
+def _with_tolls(tokens: list[Token], scores: list[float], zone: range) -> tuple[list[Token], list[float]]:
+    """Put an empty token that bears the toll at each edge of ``zone``.
+
+    A toll takes at most half of the zone's score, so that a short title block stays with the body beside it.
+    """
+    most = max(0.0, sum(scores[zone.start : zone.stop]) / 2)
+
+    def toll(outwards: Iterable[int]) -> float:
+        gain, wanted = 0.0, _TOLL_WORDS
+        for at in outwards:
+            if taken := min(wanted, tokens[at].word_count):
+                gain, wanted = gain + scores[at] * taken / tokens[at].word_count, wanted - taken
+        return min(gain, most)
+
+    def edged(values: list, before: object, after: object) -> list:
+        return [*values[: zone.start], before, *values[zone.start : zone.stop], after, *values[zone.stop :]]
+
+    entering, leaving = toll(reversed(range(zone.start))), toll(range(zone.stop, len(tokens)))
+    return edged(tokens, Token(""), Token("")), edged(scores, -entering, -leaving)
+
+
 def _size(token: Token) -> int:
     return token.word_count if token.text else 1
 
 
 def _counted_as(kind: str) -> str:
+    """Headings of all levels share their counts, and so do all rare tags."""
+    kind = re.sub(r"\bh[2-6]\b", "h1", kind)
     return "<other>" if kind.startswith("<") and kind.strip("</>") not in _KNOWN_TAGS else kind
 
 
 def _prior(kind: str, place: str) -> float:
     if place != _ANYWHERE:
-        return 0.98 if place.startswith("inside") else 0.002
+        return _ZONE_PROBABILITY
     if kind.startswith("<"):
         return 0.3 if kind.strip("</>") in BLOCKS - {"p"} else 0.8
     return 0.1 if kind == LINK_WORDS else 0.7
 
 
 def _places(page: Page, evidence: str | None) -> list[str]:
-    if evidence is None:
-        return [_ANYWHERE] * len(page.tokens)
-    places, zone = [f"outside {evidence}"] * len(page.tokens), page.zones[evidence]
-    places[zone.start : zone.stop] = [f"inside {evidence}"] * len(zone)
+    places = [_ANYWHERE] * len(page.tokens)
+    if zone := page.zones.get(evidence):
+        places[zone.start : zone.stop] = [f"inside {evidence}"] * len(zone)
     return places
 
 
@@ -130,11 +163,17 @@ def _count_tokens(page: Page, label: str | None) -> list[tuple[str, str, bool, i
     if not article:
         return []
     counts = Counter()
+    # Furniture shows what unmarked menus are made of. Its prose says nothing against a body in the same kind of block.
     for token in page.furniture:
-        counts[token.kind, _ANYWHERE, False] += _size(token)
-    for evidence in (*page.zones, None):
-        for at, (token, place) in enumerate(zip(page.tokens, _places(page, evidence))):
-            counts[token.kind, place, at in article] += _size(token)
+        if not token.text or token.kind == LINK_WORDS:
+            counts[token.kind, _ANYWHERE, False] += _size(token)
+    for at, token in enumerate(page.tokens):
+        counts[token.kind, _ANYWHERE, at in article] += _size(token)
+    for evidence, zone in page.zones.items():
+        # A zone that serves as the label could only confirm itself.
+        if label is not None or evidence != "article":
+            for at in zone:
+                counts[page.tokens[at].kind, f"inside {evidence}", at in article] += _size(page.tokens[at])
     return [(_counted_as(kind), place, in_article, count) for (kind, place, in_article), count in counts.items()]
 
 

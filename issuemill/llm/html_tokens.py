@@ -16,17 +16,20 @@ BLOCKS = frozenset(
     " form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot"
     " th thead tr ul".split()
 )
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
+FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 # Words that mark furniture when they occur in a class, an id or an ARIA role.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr"
-    " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
-    " related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts comment commentlist comments consent contentinfo"
+    " cookie cookies copyright disqus gdpr promo replies reply respond signup sponsor sponsored subscribe".split()
+)
+# These mark furniture too, but are also found on wrappers of the whole content, as in "layout sidebar-left".
+FRAME_TAGS = frozenset(("form", "header"))
+FRAME_WORDS = frozenset(
+    "alert banner breadcrumb breadcrumbs complementary dialog foot footer header masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup recommended related share sharing side sidebar social"
+    " toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 
@@ -34,6 +37,8 @@ FURNITURE, LINK_WORDS, LINE_BREAK = "<furniture>", "link words", "<br>"
 
 # An element with more words or paragraphs than this holds more than a headline, a byline and a teaser.
 _MOST_TITLE_WORDS, _MOST_TITLE_PARAGRAPHS = 70, 2
+# The share of a page's prose that makes a frame a wrapper, and the share it takes if content is marked beside it.
+_WRAPPER_SHARE, _CONTESTED_WRAPPER_SHARE = 0.5, 0.9
 
 # Tags that close an open element of these names without an end tag.
 _CLOSES = {name: {"p"} for name in BLOCKS} | {
@@ -54,6 +59,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A class such as "has-sidebar" or "tag-social" tells of the page, not of the element.
 _CLASS_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]+(?![a-z])|[A-Z]?[a-z]+)")
+_DISCUSSION_HEADING = re.compile(r"[\W\d]*+(?:comments?|reply|replies|responses)[\W\d]*+", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and no character has a number of more than seven.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -90,10 +96,32 @@ class _Element:
 
 def read_page(html: str) -> Page:
     tokens, elements = _parse(html)
+    kept, furniture = _sort_out(tokens, elements, set())
+    if wrappers := _wrappers(tokens, elements, kept):
+        kept, furniture = _sort_out(tokens, elements, wrappers)
+
+    shown = [True] * len(tokens)
+    for element in furniture:
+        tokens[element.start] = Token(FURNITURE, ends_block=element.name in BLOCKS)
+        shown[element.start + 1 : element.end] = [False] * (element.end - element.start - 1)
+    shown_before = list(accumulate(shown, initial=0))
+    for element in kept:
+        element.start, element.end = shown_before[element.start], shown_before[element.end]
+    sequence = list(compress(tokens, shown))
+    zones = _zones(sequence, kept)
+    if zones:
+        _mute_discussions(sequence, kept, next(iter(zones.values())))
+    return Page(sequence, zones, [token for token, is_shown in zip(tokens, shown) if not is_shown])
+
+
+def _sort_out(
+    tokens: list[Token], elements: list[_Element], wrappers: set[int]
+) -> tuple[list[_Element], list[_Element]]:
+    """The elements that stay, and the outermost pieces of furniture. ``wrappers`` are named by their starts."""
     words_before = list(accumulate((token.word_count for token in tokens), initial=0))
     headlines_before = list(accumulate((token.kind == "<h1>" for token in tokens), initial=0))
 
-    kept, shown, done, article_end = [], [True] * len(tokens), 0, 0
+    kept, furniture, done, article_end = [], [], 0, 0
     for element in elements:
         if element.start < done:
             continue
@@ -101,20 +129,59 @@ def read_page(html: str) -> Page:
         holds_most = 2 * (words_before[element.end] - words_before[element.start]) > words_before[-1]
         in_article = element.name == "article" or element.start < article_end
         # A form or a wrapper around the whole article is no furniture, and neither is the article's own header.
-        if element.role == "furniture" and not (has_headline and (holds_most or in_article)):
-            tokens[element.start] = Token(FURNITURE, ends_block=element.name in BLOCKS)
-            shown[element.start + 1 : element.end] = [False] * (element.end - element.start - 1)
+        is_spared = element.start in wrappers or (has_headline and (holds_most or in_article))
+        if element.role in ("furniture", "frame") and not is_spared:
+            furniture.append(element)
             done = element.end
         else:
             kept.append(element)
             if element.name in ("article", "main"):
                 article_end = max(article_end, element.end)
+    return kept, furniture
 
-    shown_before = list(accumulate(shown, initial=0))
-    for element in kept:
-        element.start, element.end = shown_before[element.start], shown_before[element.end]
-    sequence = list(compress(tokens, shown))
-    return Page(sequence, _zones(sequence, kept), [token for token, is_shown in zip(tokens, shown) if not is_shown])
+
+def _wrappers(tokens: list[Token], elements: list[_Element], kept: list[_Element]) -> set[int]:
+    """The starts of the frames that hold the content of the page, with or without a headline."""
+    frames = [element for element in elements if element.role == "frame"]
+    if not frames:
+        return set()
+    counts, kept_starts, done = list(map(_prose_count, tokens)), {element.start for element in kept}, 0
+    for element in elements:
+        if element.role == "furniture" and element.start >= done and element.start not in kept_starts:
+            counts[element.start : element.end], done = [0] * (element.end - element.start), element.end
+    prose_before = list(accumulate(counts, initial=0))
+    paragraphs_before = list(accumulate((token.kind == "<p>" for token in tokens), initial=0))
+
+    def prose(element: _Element) -> int:
+        return prose_before[element.end] - prose_before[element.start]
+
+    marked = [each for each in filter(prose, kept) if each.name in ("article", "main", "h1") or each.role == "content"]
+    first_end = min((element.end for element in marked), default=len(tokens))
+    last_start = max((element.start for element in marked), default=0)
+
+    def wraps(frame: _Element) -> bool:
+        has_text = paragraphs_before[frame.end] > paragraphs_before[frame.start] or prose(frame) > _MOST_TITLE_WORDS
+        is_contested = frame.name != "form" and (first_end <= frame.start or last_start >= frame.end)
+        share = _CONTESTED_WRAPPER_SHARE if is_contested else _WRAPPER_SHARE
+        return has_text and prose(frame) > share * prose_before[-1]
+
+    return {frame.start for frame in frames if wraps(frame)}
+
+
+def _mute_discussions(tokens: list[Token], elements: list[_Element], zone: range) -> None:
+    """Blank the words of sections that follow ``zone`` and declare themselves by a heading such as "3 comments"."""
+    for element in elements:
+        if element.start < zone.stop or element.parent.start >= zone.start or element.name in SUBHEADINGS:
+            continue
+        texts = [at for at in range(element.start, element.end) if tokens[at].word_count]
+        opening = tokens[texts[0]] if texts else None
+        if opening and opening.kind.split()[0] in SUBHEADINGS and _DISCUSSION_HEADING.fullmatch(opening.text):
+            for at in texts:
+                tokens[at] = Token(tokens[at].kind, " ")
+
+
+def _prose_count(token: Token) -> int:
+    return token.word_count * (token.kind != LINK_WORDS)
 
 
 def _parse(html: str) -> tuple[list[Token], list[_Element]]:
@@ -165,11 +232,11 @@ def _parse(html: str) -> tuple[list[Token], list[_Element]]:
 
 
 def _role(name: str, attributes: str) -> str | None:
-    """What an element says about itself: ``furniture``, ``content`` or nothing."""
+    """What an element says about itself: ``furniture``, ``frame``, ``content`` or nothing."""
     if name in FURNITURE_TAGS:
         return "furniture"
     if not attributes or name in ("html", "body", "main"):
-        return None
+        return "frame" if name in FRAME_TAGS else None
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "").lower()):
         return "furniture"
@@ -177,12 +244,14 @@ def _role(name: str, attributes: str) -> str | None:
     naming = ("class", "role", "itemprop") if name in ("h1", "h2", "h3", "h4") else ("class", "role", "itemprop", "id")
     words = {word.lower() for key in naming if key in values for word in _CLASS_WORD.findall(values[key])}
     if words & FURNITURE_WORDS:
-        return "furniture"
+        return "frame" if words & CONTENT_WORDS else "furniture"
+    if name in FRAME_TAGS or words & FRAME_WORDS:
+        return "frame"
     return "content" if words & CONTENT_WORDS else None
 
 
 def _zones(tokens: list[Token], elements: list[_Element]) -> dict[str, range]:
-    prose_before = list(accumulate((token.word_count * (token.kind != LINK_WORDS) for token in tokens), initial=0))
+    prose_before = list(accumulate(map(_prose_count, tokens), initial=0))
     paragraphs_before = list(accumulate((token.kind == "<p>" for token in tokens), initial=0))
 
     def prose(element: _Element) -> int:

@@ -59,6 +59,45 @@ def test_layouts_that_the_weights_have_never_seen(spark, weights):
     assert extracted(spark, weights, LAYOUTS) == ["\n\n".join(BLOCKS)] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_a_body_outside_the_title_block_is_kept_with_it(spark, weights, tag):
+    opening, body = ["Title", "By A", "1 Jan", "Teaser"], [prose(seed, 100) for seed in range(20)]
+    title = "<div><h1>Title</h1><p>By A</p><p>1 Jan</p><p>Teaser</p></div>"
+    blocks = "".join(f"<{tag}>{block}</{tag}>" for block in body)
+    htmls = [f"{LINKS}{title}<div {naming}>{blocks}</div>{LINKS}" for naming in ("class=content", "")]
+    for each in (weights, TokenWeights()):
+        assert extracted(spark, each, htmls) == ["\n\n".join(opening + body)] * 2
+
+
+def test_an_article_in_sibling_parts_is_kept_whole(spark, weights):
+    first, other = f"<article>{HEADING}{BODY}</article>", f"<article>{BODY}</article>"
+    htmls = [first + other, f"{first}<div class=ad>{CHATTER}</div>{other}", other + first]
+    expected = [BLOCKS + BLOCKS[1:], BLOCKS + BLOCKS[1:], BLOCKS[1:] + BLOCKS]
+    assert extracted(spark, weights, htmls) == list(map("\n\n".join, expected))
+
+
+def test_a_wrapper_of_the_whole_content_needs_no_headline(spark, weights):
+    content = f"<h2>{BLOCKS[0]}</h2>{BODY}"
+    htmls = [
+        f"<form><nav>{LINKS}</nav>{content}<footer>Small print</footer></form>",
+        f'<header><h1>Site</h1></header><div class="layout sidebar-left">{content}<p class=share>Share</div>',
+        f'<form><div class="post comments-open">{content}</div></form><div id=comments>{CHATTER * 3}</div>',
+        f"{HEADING}<form>{BODY}</form>",
+    ]
+    assert extracted(spark, weights, htmls) == ["\n\n".join(BLOCKS)] * len(htmls)
+    assert extracted(spark, weights, ["<form><h2>Title</h2><p>Text</p></form>"]) == ["Title\n\nText"]
+
+
+def test_small_print_sidebars_and_replies_beside_an_article_stay_out(spark, weights):
+    besides = [
+        "<p>All rights reserved by the site</p>",
+        f"<div class=sidebar>{CHATTER * 3}</div>",
+        f"<div><h3>50 comments</h3>{CHATTER * 50}</div>",
+    ]
+    htmls = [f"<p>Welcome back</p><article>{HEADING}{BODY}</article>{beside}" for beside in besides]
+    assert extracted(spark, weights, htmls) == ["\n\n".join(BLOCKS)] * len(htmls)
+
+
 def test_labelled_pages_teach_a_layout_without_any_marks(spark):
     def page(seed: int) -> tuple[str, str]:
         article = prose(seed, 30)
