@@ -40,19 +40,22 @@ _SEEDED = "words array<long>, seeds array<long>"
 class TilingRules:
     """A document holds an item if tiles of ``min_tile_words`` or more cover at least ``min_coverage`` of its words.
 
-    Of a long item ``enough_words`` suffice, so that one copied paragraph of a reading passage is a leak as well.
+    Of a long item ``enough_words`` suffice, so that one copied paragraph of a reading passage is a leak as well. So is
+    a single tile of ``verbatim_words``, whatever share of its item that is.
     """
 
     min_tile_words: int = 4
     min_coverage: float = 0.5
     enough_words: int = 50
+    verbatim_words: int = 13
 
     def __post_init__(self):
-        if min(self.min_tile_words, self.enough_words) < 1 or not 0 < self.min_coverage <= 1:
+        if min(self.min_tile_words, self.enough_words, self.verbatim_words) < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("Numbers of words must be positive, and the coverage above 0 and at most 1.")
 
-    def are_met(self, covered_words: Column, item_words: Column) -> Column:
-        return (covered_words / item_words >= self.min_coverage) | (covered_words >= self.enough_words)
+    def are_met(self, covered_words: Column, longest_tile: Column, item_words: Column) -> Column:
+        is_covered = (covered_words / item_words >= self.min_coverage) | (covered_words >= self.enough_words)
+        return is_covered | (longest_tile >= self.verbatim_words)
 
 
 def find_contamination(
@@ -126,7 +129,7 @@ def _match(
         "covered long, n_tiles long, longest_tile long",
     )
     covered, size = F.col("covered"), F.col("size")
-    found = tiled.where(rules.are_met(covered, size)).select(
+    found = tiled.where(rules.are_met(covered, F.col("longest_tile"), size)).select(
         "excerpt", F.col("item.id").alias("item_id"), (covered / size).alias("coverage"), "n_tiles", "longest_tile"
     )
     return scanned.select("key"), lookup(holders.select("key", "excerpt").distinct(), found, "excerpt", "inner")
@@ -140,7 +143,8 @@ def _promising_pairs(excerpts: DataFrame, item_seeds: DataFrame, rules: TilingRu
     """
 
     def suffice(seed_count: Column) -> Column:
-        return rules.are_met(seed_count * rules.min_tile_words, F.col("size"))
+        # Seeds cover the most words if none overlap. Within one tile, each further seed adds a single word.
+        return rules.are_met(seed_count * rules.min_tile_words, seed_count + rules.min_tile_words - 1, F.col("size"))
 
     widespread = item_seeds.groupBy("seed").count().where(F.col("count") > WIDESPREAD_SEED_COUNT)
     of_item = Window.partitionBy("item")

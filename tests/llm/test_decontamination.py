@@ -67,7 +67,9 @@ def test_reordered_restyled_and_edited_passages_are_caught(spark):
         "!! |\n".join(words).upper(): (True, 1.0, 1),
         " ".join("edit" if at % 10 == 9 else word for at, word in enumerate(words)): (True, 0.9, 4),
         " ".join(words[:20]): (True, 0.5, 1),
-        " ".join(words[:19] * 3): (False, 0.0, 0),
+        " ".join(words[:19] * 3): (True, 0.475, 1),
+        " ".join([*words[:10], "and", *words[10:20]]): (True, 0.5, 2),
+        " ".join([*words[:10], "and", *words[10:19]] * 3): (False, 0.0, 0),
         " ".join(reversed(words)): (False, 0.0, 0),
     } | dict.fromkeys(ODD_TEXTS, (False, 0.0, 0))
     found = find_contamination(documents(spark, list(cases)), benchmark(spark, [" ".join(sentences), None, "", "one"]))
@@ -80,12 +82,26 @@ def test_a_paragraph_of_a_long_item_is_a_leak_even_if_all_its_seeds_are_widespre
     cases = {
         " ".join(words[200:250]): (True, 0.1, 1),
         " ".join([*words[400:425], "and", *words[100:125]]): (True, 0.1, 2),
-        " ".join(words[200:249]): (False, 0.0, 0),
+        " ".join(words[200:249]): (True, 0.098, 1),
+        " and ".join(" ".join(words[at : at + 10]) for at in range(200, 250, 10)): (True, 0.1, 5),
+        " and ".join(" ".join(words[at : at + 7]) for at in range(200, 249, 7)): (False, 0.0, 0),
     }
     found = find_contamination(documents(spark, list(cases)), benchmark(spark, [" ".join(words)]))
     assert by_id(found, "contaminated", "coverage", "n_tiles") == list(cases.values())
 
 
+@pytest.mark.parametrize("widespread_from", [100, 0])
+def test_one_verbatim_run_of_thirteen_words_is_a_leak(spark, monkeypatch, widespread_from):
+    monkeypatch.setattr(decontamination, "WIDESPREAD_SEED_COUNT", widespread_from)
+    words = prose(1, 59).split()
+    runs = [words[10:39], words[:13], words[-13:], words[20:32]]
+    rows = documents(spark, [" ".join(["before", *run, "after"]) for run in runs])
+    items = benchmark(spark, [" ".join(words)])
+    found = by_id(find_contamination(rows, items), "contaminated", "coverage", "longest_tile")
+    assert found == [(True, 29 / 59, 29), (True, 13 / 59, 13), (True, 13 / 59, 13), (False, 0.0, 0)]
+    assert tuples(drop_contaminated(rows, items), "doc_id") == [(3,)]
+
+
 def test_null_and_repeated_ids_are_judged_by_their_own_text(spark):
     leak, clean = prose(1, 12), prose(2, 12)
     rows = with_clashes(documents(spark, [leak, leak, clean, leak, clean, None], [1, 1, 1, None, None, 2]), "item_id")
