@@ -6,7 +6,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,34 +14,30 @@ from pyspark.sql.types import StructType
 from issuemill.llm.chat_template import ChatTemplate
 from issuemill.llm.frames import annotate, text_of
 from issuemill.llm.ragged import list_rows, offsets_of
-from issuemill.operators.combine import lookup, union_all
-from issuemill.sources.scratch import materialize_with
+from issuemill.operators.combine import lookup
+from issuemill.sources.scratch import materialize, materialize_with
 
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
 _SUMMED = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 
 
-def format_conversations(
-    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 1024, max_part_rows: int = 4096
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = 1024) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``input_ids`` and ``loss_mask``.
 
-    Turns are expected to be numbered from 0. Every ``turns_per_part`` numbers make a ``part``, which is a sequence and
-    a row of its own, so a huge conversation is spread over many tasks. ``whole`` marks a part 0 that has no other part.
+    Turns stand in order of ``turn``, null last, then of role and text. Repeated rows all stay. A null role or text is
+    empty, null ids form one conversation, and other columns are ignored.
 
-    Turns stand in order of ``turn``, null last in part 0, then of role and text. Repeated rows all stay. A null role or
-    text is empty, null ids form one conversation, and other columns are ignored.
-
-    Repeated or null numbers can crowd any share of the table into one part. One with more than ``max_part_rows`` is
-    never gathered: each of its rows becomes a sequence. ``first_turn`` is the number that a sequence begins with.
+    Every ``turns_per_part`` consecutive turns make a ``part``, however they are numbered. A part is a sequence and a
+    row of its own, so a huge conversation is spread over many tasks. ``whole`` marks a part 0 that has no other part,
+    and ``first_turn`` is the number that a sequence begins with.
     """
-    if not 1 <= turns_per_part <= max_part_rows:
-        raise ValueError("A part needs a turn, and room for a row per turn.")
+    if turns_per_part < 1:
+        raise ValueError("A part needs a turn.")
     number = F.col("turn").cast("long")
-    content = F.struct(number.isNull(), number.alias("turn"), *(text_of(name).alias(name) for name in ("role", "text")))
-    part = F.coalesce(F.floor(number / turns_per_part), F.lit(0)).alias("part")
-    rows = turns.select(F.struct("conv_id", part).alias("key"), content.alias("content"))
-    parts = _sequences(rows, max_part_rows).withColumn("first_turn", F.col("turns")[0]["turn"])
+    said = (text_of(name).alias(name) for name in ("role", "text"))
+    content = F.struct(number.isNull().alias("unnumbered"), number.alias("turn"), *said)
+    rows = turns.select(F.struct("conv_id").alias("key"), content.alias("content"))
+    parts = _sequences(rows, turns_per_part).withColumn("first_turn", F.col("turns")[0]["turn"])
 
     def assemble(sequences: pa.Array) -> list[pa.Array]:
         roles, texts = (sequences.flatten().field(name).to_pylist() for name in ("role", "text"))
@@ -77,8 +73,6 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         "conv_id",
         "part",
         "whole",
-        "first_turn",
-        F.when(~F.col("whole"), F.col("turns")[0]).alias("opening"),
         F.size("turns").alias("n_turns"),
         digest_if_whole(F.array_join(lines, "")).alias("turns_sha256"),
         F.length("loss_text").alias("loss_chars"),
@@ -95,28 +89,55 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         while some := list(islice(folded, 4096)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    order = ("conv_id", "part", F.asc_nulls_last("first_turn"), "opening")
-    return parts.repartition("conv_id").sortWithinPartitions(*order).drop("opening").mapInArrow(fold, schema)
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(fold, schema)
+
 
+def _sequences(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """From the ``content`` of each turn and the ``key`` of its conversation, the ordered ``turns`` of each part.
 
-def _sequences(rows: DataFrame, max_part_rows: int) -> DataFrame:
-    """From the ``content`` of each turn and the ``key`` of its part, the ordered ``turns`` of each sequence."""
+    A conversation that fits one part needs no ranks, as all its turns fall in part 0.
+    """
     sizes = rows.groupBy("key").count()
-    crowded, crowded_count = materialize_with(sizes.where(F.col("count") > max_part_rows), F.count("*"))
-    marked = lookup(rows, crowded if crowded_count else crowded.limit(0), "key")
-    # A row without content tells part 0 that there are other parts.
-    notices = rows.where("key.part != 0").select("key.conv_id", F.lit(0).alias("part")).distinct()
-    gathered = (
-        union_all([marked.where("count is null").select("key.*", "content"), notices])
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("content")).alias("turns"),
-            ((F.col("part") == 0) & (F.count("content") == F.count("*"))).alias("whole"),
-        )
-        .where(F.size("turns") > 0)
+    long, long_count = materialize_with(sizes.where(F.col("count") > turns_per_part), F.count("*"))
+    marked = lookup(rows, long if long_count else long.limit(0), "key")
+    whole = (
+        marked.where("count is null")
+        .groupBy("key.conv_id")
+        .agg(F.sort_array(F.collect_list("content")).alias("turns"))
+        .select("conv_id", F.lit(0).cast("long").alias("part"), "turns", F.lit(True).alias("whole"))
     )
-    single = marked.where("count is not null").select("key.*", F.array("content").alias("turns"))
-    return gathered.unionByName(single.withColumn("whole", F.lit(False)))
+    if not long_count:
+        return whole
+    parts = _cut(_ranked(marked.where("count is not null")), turns_per_part)
+    return whole.unionByName(parts.withColumn("whole", F.lit(False)))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Each distinct turn with its number of ``copies``, and the ``rank`` from 0 of the first in its conversation.
+
+    No task holds a whole conversation: turns are counted within ranges, and the counts of earlier ranges are added.
+    """
+    distinct = rows.groupBy("key", "content").agg(F.count("*").alias("copies"))
+    # The bounds of the ranges are sampled, so both counts must read one stored outcome.
+    ranged = materialize(distinct.repartitionByRange("key", "content").withColumn("range", F.spark_partition_id()))
+
+    def copies_before(order: str, *group: str) -> Column:
+        return F.sum("copies").over(Window.partitionBy(*group).orderBy(order)) - F.col("copies")
+
+    sizes = ranged.groupBy("key", "range").agg(F.sum("copies").alias("copies"))
+    offsets = sizes.select("key", "range", copies_before("range", "key").alias("offset"))
+    within = ranged.withColumn("rank", copies_before("content", "key", "range"))
+    return within.join(offsets, ["key", "range"]).withColumn("rank", F.col("rank") + F.col("offset"))
+
+
+def _cut(ranked: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``turns`` of each run of consecutive ranks. The copies of one turn may reach over several runs."""
+    start, stop, part = F.col("rank"), F.col("rank") + F.col("copies"), F.col("part")
+    reached = F.sequence(F.floor(start / turns_per_part), F.floor((stop - 1) / turns_per_part))
+    copies = F.least(stop, (part + 1) * turns_per_part) - F.greatest(start, part * turns_per_part)
+    held = F.sort_array(F.collect_list(F.struct("content", copies.cast("int").alias("copies"))))
+    turns = F.flatten(F.transform(held, lambda turn: F.array_repeat(turn["content"], turn["copies"])))
+    return ranked.withColumn("part", F.explode(reached)).groupBy("key.conv_id", "part").agg(turns.alias("turns"))
 
 
 def _fold_parts(parts: Iterator[dict]) -> dict:

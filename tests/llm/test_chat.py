@@ -82,13 +82,14 @@ def test_a_long_conversation_is_cut_into_parts(spark, template):
     assert parts == [(1, 0, False), (1, 1, False), (1, 2, False), (2, 0, True)]
 
 
-def test_a_part_crowded_by_repeated_or_null_numbers_is_not_gathered_and_keeps_its_order(spark, template):
+def test_a_conversation_crowded_by_repeated_or_null_numbers_is_cut_by_count_and_keeps_its_order(spark, template):
     crowd = [(turn, role, text) for turn in (0, 1, None) for role in ("assistant", "user") for text in "aab"]
-    ordered, calm = [*crowd, (2, "user", "late"), (3, "assistant", "later")], [(0, "user", "a"), (0, "user", "b")]
+    ordered = [*crowd[:12], (2, "user", "late"), (3, "assistant", "later"), *crowd[12:]]
+    calm = [(0, "user", "a"), (0, "user", "b")]
     rows = [(None, *turn) for turn in ordered] + [(1, *turn) for turn in calm]
     Random(3).shuffle(rows)
-    formatted = format_conversations(frame(spark, rows, TURNS), template, turns_per_part=2, max_part_rows=2)
-    shapes = [(None, 0, False)] * len(crowd) + [(None, 1, False), (1, 0, True)]
+    formatted = format_conversations(frame(spark, rows, TURNS), template, turns_per_part=2)
+    shapes = [(None, part, False) for part in range(10)] + [(1, 0, True)]
     assert tuples(formatted, "conv_id", "part", "whole") == shapes
     digests = conversation_digests(formatted, template)
     assert tuples(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == [
@@ -96,5 +97,24 @@ def test_a_part_crowded_by_repeated_or_null_numbers_is_not_gathered_and_keeps_it
     ]
 
 
+def test_gaps_in_the_numbers_do_not_part_a_question_from_its_answer(spark, template):
+    turns = frame(spark, [(1, 1000, "user", "Why?"), (1, 2000, "assistant", "Because.")], TURNS)
+    (found,) = read_back(format_conversations(turns, template), template).collect()
+    assert (found.whole, found.first_turn, found.rendered) == (True, 1000, "<s>[INST]Why?[/INST][ANSWER]Because.</s>")
+
+
+def test_parts_are_consecutive_runs_at_every_size(spark, template, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    talks = {size: [(at % 3, "user", str(at % 700)) for at in range(size)] for size in (1024, 1025, 4096, 4097)}
+    talks[None] = [(None, "assistant", "same")] * 4097
+    turns = frame(spark, [(conv_id, *turn) for conv_id, talk in talks.items() for turn in talk], TURNS)
+    found = read_back(format_conversations(turns, template), template).collect()
+    assert {(row.conv_id, row.part, row.whole): list(map(tuple, row.turns)) for row in found} == {
+        (conv_id, at // 1024, len(talk) <= 1024): [turn[1:] for turn in sorted(talk)[at : at + 1024]]
+        for conv_id, talk in talks.items()
+        for at in range(0, len(talk), 1024)
+    }
+
+
 def test_an_empty_table_has_no_conversations(spark, template):
     assert conversation_digests(format_conversations(frame(spark, [], TURNS), template), template).collect() == []
