@@ -52,14 +52,15 @@ class TokenWeights:
 def fit_token_weights(
     pages: DataFrame, max_pages: int = 2000, label_column: str | None = None, html_column: str = "html"
 ) -> TokenWeights:
-    """Count tokens on up to ``max_pages`` distinct pages, drawn by a hash of their HTML.
+    """Count tokens on up to ``max_pages`` distinct pages, drawn from the labelled ones by a hash of their HTML.
 
     ``label_column`` holds a page's known main text; the article then runs from its first words to its last. Without the
     column, a page's own ``article`` element is its label. Pages whose label is missing or not found teach nothing.
     """
     label = text_of(label_column) if label_column else F.lit(None).cast("string")
     hashed = pages.select(text_of(html_column).alias("html"), label.alias("label"))
-    hashed = hashed.withColumn("hash", F.xxhash64("html"))
+    is_labelled = F.col("label").rlike(r"(?U)\S") if label_column else F.col("html").rlike(r"<(?i)article[\s/>]")
+    hashed = hashed.where(is_labelled).withColumn("hash", F.xxhash64("html"))
     drawn = hashed.select("hash").distinct().orderBy("hash").limit(max_pages)
     sample = hashed.join(F.broadcast(drawn), "hash", "left_semi").distinct()
 

@@ -110,6 +110,14 @@ def test_labelled_pages_teach_a_layout_without_any_marks(spark):
     assert fit_token_weights(labelled.limit(20), 3, "main").counts["<pre>", "anywhere"] == (0, 3)
 
 
+@pytest.mark.parametrize("label_column", [None, "main"])
+def test_a_few_labelled_pages_among_many_all_teach(spark, label_column):
+    labelled = [(f"<ARTICLE id=a><p>{prose(seed, 30)}</p></ARTICLE>", prose(seed, 30)) for seed in range(5)]
+    others = [(f"<article-list><p>{prose(seed, 30)}</p>", (None, "", " \n")[seed % 3]) for seed in range(5, 1000)]
+    pages = frame(spark, labelled + others, "html string, main string")
+    assert fit_token_weights(pages, 5, label_column).counts.get(("p words", "anywhere")) == (150, 150)
+
+
 def test_references_white_space_and_odd_pages(spark, weights):
     cases = {
         None: "",
