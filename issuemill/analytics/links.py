@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.text import sibling_url
 from issuemill.models.facts import url_owners
 from issuemill.operators import graphs
-from issuemill.operators.combine import lookup, union_all
+from issuemill.operators.combine import lookup, shuffled, union_all
 from issuemill.operators.ranking import greatest_per_group
 from issuemill.sources.scratch import materialize
 
@@ -41,8 +41,9 @@ def mention_groups(issues: DataFrame, comments: DataFrame) -> DataFrame:
         F.col("issue_url").alias("source"), F.explode("numbers").alias("number")
     )
     members = graphs.connected_components(_links_between(urls, mentions)).toDF("issue_url", "group_url")
-    sizes = members.groupBy("group_url").agg((F.count("*") + 1).alias("group_size"))
-    grouped = urls.join(members, "issue_url", "left").withColumn("group_url", F.coalesce("group_url", "issue_url"))
+    sizes = shuffled(members.groupBy("group_url").agg((F.count("*") + 1).alias("group_size")))
+    group_url = F.coalesce("group_url", "issue_url")
+    grouped = urls.join(shuffled(members), "issue_url", "left").withColumn("group_url", group_url)
     return lookup(grouped, sizes, "group_url").fillna(1, "group_size").select("issue_url", "group_url", "group_size")
 
 
@@ -63,5 +64,5 @@ def _links_between(urls: DataFrame, mentions: DataFrame) -> DataFrame:
     """Add the ``target`` URL of each mentioned ``number``. Both ends must be among ``urls``, and differ."""
     links = mentions.withColumn("target", sibling_url("source", "number")).where(F.col("source") != F.col("target"))
     for end in ("source", "target"):
-        links = lookup(links, urls.toDF(end), end, "left_semi")
+        links = lookup(links, shuffled(urls.toDF(end)), end, "left_semi")
     return links

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import date_keys
 from issuemill.models.entities import COMMENTS, ISSUES
 from issuemill.models.silver import LINEAGE
-from issuemill.operators.combine import lookup
+from issuemill.operators.combine import lookup, shuffled
 
 # The silver columns that each fact is made of.
 ISSUE_INPUTS = (*ISSUES.published, *LINEAGE)
@@ -44,7 +44,7 @@ def url_owners(issues: DataFrame, *columns: str) -> DataFrame:
 
 def with_issue_id(rows: DataFrame, issues: DataFrame) -> DataFrame:
     """Add the ``issue_id`` that each row's ``issue_url`` stands for, or null."""
-    return lookup(rows, url_owners(issues), "issue_url")
+    return lookup(rows, shuffled(url_owners(issues)), "issue_url")
 
 
 def with_thread_totals(issues: DataFrame, comments: DataFrame, *aggregates: Column) -> DataFrame:

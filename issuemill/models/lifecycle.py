@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import in_days, in_hours, seconds_between
 from issuemill.models.facts import url_owners
 from issuemill.models.silver import label_pairs
-from issuemill.operators.combine import lookup
+from issuemill.operators.combine import lookup, shuffled
 
 ISSUE_COLUMNS = ("issue_id", "title", "state", "locked", "created_at", "updated_at", "closed_at")
 
@@ -41,7 +41,7 @@ def label_metrics(bridge: DataFrame, labels: DataFrame) -> DataFrame:
     """Unknown labels count for nothing; a nameless one is counted but not listed. A group is one payload's list."""
     names = F.sort_array(F.collect_list("name"))
     return (
-        lookup(bridge, labels.select("label_id", "name"), "label_id", "inner")
+        lookup(bridge, shuffled(labels.select("label_id", "name")), "label_id", "inner")
         .groupBy("issue_id")
         .agg(F.count("*").alias("label_count"), F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("labels"))
     )
@@ -50,8 +50,8 @@ def label_metrics(bridge: DataFrame, labels: DataFrame) -> DataFrame:
 def _assemble(issues: DataFrame, discussions: DataFrame, labelling: DataFrame) -> DataFrame:
     return (
         issues.select(*ISSUE_COLUMNS)
-        .join(discussions, "issue_id", "left")
-        .join(labelling, "issue_id", "left")
+        .join(shuffled(discussions), "issue_id", "left")
+        .join(shuffled(labelling), "issue_id", "left")
         .select(
             *ISSUE_COLUMNS,
             "comment_count",

@@ -7,7 +7,7 @@ lost executor costs at most the iteration in progress.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.operators.combine import lookup, union_all
+from issuemill.operators.combine import lookup, shuffled, union_all
 from issuemill.sources.scratch import Slot, materialize, materialize_with
 
 EDGES_PER_SALT = 250_000
@@ -26,7 +26,7 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
     remaining_before = None
     while remaining not in (0, remaining_before):
         onward = state.select(F.col("source").alias("root"), F.struct("root", "hops", "finished").alias("onward"))
-        advanced = lookup(state.where(~F.col("finished")), onward, "root").select(
+        advanced = lookup(state.where(~F.col("finished")), shuffled(onward), "root").select(
             "source",
             "target",
             F.coalesce("onward.root", "root").alias("root"),
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("neighbour").alias("smallest"))
+    return shuffled(links.groupBy("node").agg(F.min("neighbour").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from issuemill.functions.dates import CALENDAR, Calendar, load_time
 from issuemill.models import backlog, dimensions, facts, lifecycle, silver
 from issuemill.models.added_columns import with_added_columns
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, LABELS, MILESTONES, Entity
-from issuemill.operators.combine import union_all
+from issuemill.operators.combine import shuffled, union_all
 from issuemill.plans import merges
 from issuemill.quality.star_schema import QualityReport, run_checks, with_checked_silver
 from issuemill.session import concurrently
@@ -154,7 +154,7 @@ class _StarUpdate:
         if not self._incremental:
             return
         attached = fact.read().select("comment_id", F.col("issue_id").alias("attached_to"))
-        owners = facts.with_issue_id(self._comment_urls().read(), issues).join(attached, "comment_id")
+        owners = facts.with_issue_id(self._comment_urls().read(), issues).join(shuffled(attached), "comment_id")
         moved = owners.where(~F.equal_null("issue_id", "attached_to")).select("comment_id", "issue_id")
         moved, moved_count = materialize_with(moved, F.count("*"))
         if moved_count:
@@ -184,7 +184,7 @@ class _StarUpdate:
 
     def _renew(self, table: Table, entity: Entity, rows: DataFrame) -> None:
         """Replace a table by ``rows`` and its stored rows of the records that were not loaded again."""
-        reloaded = self._new[entity].current
+        reloaded = shuffled(self._new[entity].current)
         kept = [stored.join(reloaded, entity.key, "left_anti") for stored in self._stored(table)]
         table.replace(union_all([rows, *kept]), origin=_ORIGIN)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import load_time
 from issuemill.functions.payload import extract_fields
 from issuemill.functions.text import entity_of
-from issuemill.operators.combine import union_all
+from issuemill.operators.combine import shuffled, union_all
 from issuemill.session import concurrently
 from issuemill.sources import compaction
 from issuemill.sources.archive import LandingArchive
@@ -111,7 +111,7 @@ def load_bronze_changed_files(
         bronze.load(archive.restore(run_at), run_at)
     # A restored file carries the time of its restoring, so the time of its first landing is taken from the archive.
     seen = union_all(archive.versions_at(run_at).withColumn("run_at", load_time(run_at)) for run_at in run_times)
-    history = bronze.history().drop("modified_at")
+    history = shuffled(bronze.history().drop("modified_at"))
     return seen.join(history, ["run_at", "source_file"]).select(
         "run_at", "source_file", "modified_at", "action", "rows_loaded"
     )

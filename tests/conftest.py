@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from issuemill.session import configure, session_builder
 from issuemill.sources.warehouse import Warehouse
@@ -60,3 +60,16 @@ def set_conf(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(capsys, monkeypatch) -> Callable[[], str]:
+    """Gives the physical plans of all frames that the test has written as Parquet since the last call."""
+    parquet = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out

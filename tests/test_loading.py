@@ -66,6 +66,17 @@ def test_an_unreadable_file_is_reported_and_loads_once_after_it_is_mended(wareho
     assert tuples(bronze.table("labels").groupBy("ingestion_timestamp").count()) == [(day(1), 1), (day(2), 50_000)]
 
 
+def test_the_names_of_unreadable_files_stay_out_of_the_plans(warehouse, folder, landing, written_plans, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "10000"})
+    land(folder, LABELS_FILE, {"id": 1})
+    for number in range(20):
+        # Made-up files, cut off on purpose.
+        (folder / f"raw/labels/a/damaged-{number}.gz").write_bytes((folder / LABELS_FILE).read_bytes()[:15])
+    assert warehouse.bronze.load(landing, day(1), ["labels"]).failed_files == 20
+    assert "damaged-" not in written_plans()
+    assert tuples(warehouse.bronze.table("labels"), "source_file") == [(LABELS_FILE,)]
+
+
 def test_an_aborted_entity_holds_back_no_other(warehouse, folder, landing):
     land(folder, ISSUES_FILE, b"not json")
     land(folder, LABELS_FILE, {"id": 2})
@@ -105,6 +116,17 @@ def test_only_new_and_changed_files_are_appended(warehouse, folder, landing):
     ]
 
 
+def test_a_later_load_broadcasts_no_list_of_files(warehouse, folder, landing, written_plans):
+    land(folder, "raw/issues/b/issues_raw.json", {"id": 0})
+    for number in (1, 2):
+        land(folder, ISSUES_FILE, *[{"id": number}] * number)
+        warehouse.bronze.load(landing, day(number), ["issues"])
+    plans = written_plans()
+    assert "Join" in plans
+    assert "Broadcast" not in plans
+    assert tuples(warehouse.bronze.table("issues").groupBy("ingestion_timestamp").count()) == [(day(1), 2), (day(2), 2)]
+
+
 def test_an_aborted_load_leaves_nothing_and_can_be_repeated(warehouse, folder, landing, tmp_path):
     land(folder, ISSUES_FILE, {"id": 1}, b"not json")
     with pytest.raises(MalformedLinesError, match=ISSUES_FILE):

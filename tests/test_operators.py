@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from issuemill.analytics.links import mention_groups
 from issuemill.operators import graphs
 from issuemill.operators.combine import upsert
 from issuemill.operators.quantiles import RANGE_WIDTH, exact_quantiles
@@ -88,6 +89,19 @@ def test_components_equal_those_of_merging_sets(spark):
     assert tuples(graphs.connected_components(frame(spark, edges * 2, EDGES))) == expected
 
 
+def test_following_links_broadcasts_neither_nodes_nor_edges(spark, written_plans):
+    schema = "issue_url string, body string"
+    issues = frame(spark, [("u/1", None), ("u/2", "#1"), ("u/3", None), ("u/4", "#9")], schema)
+    groups = mention_groups(issues, frame(spark, [("u/3", "#2")], schema))
+    groups.explain()
+    roots = graphs.chain_roots(frame(spark, [(3, 2), (2, 1)], EDGES))
+    plans = written_plans()
+    assert "Join" in plans
+    assert "Broadcast" not in plans
+    assert tuples(groups) == [("u/1", "u/1", 3), ("u/2", "u/1", 3), ("u/3", "u/1", 3), ("u/4", "u/4", 1)]
+    assert tuples(roots, "source", "root", "hops") == [(2, 1, 1), (3, 1, 2)]
+
+
 def test_page_rank_with_salted_hubs_equals_power_iteration(spark, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_SALT", 4)
     random, size = Random(4), 20

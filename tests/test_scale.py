@@ -8,8 +8,8 @@ from issuemill.analytics import discussions
 from issuemill.models import facts, lifecycle, silver
 from issuemill.models.entities import COMMENTS, ISSUES, LABELS
 from issuemill.sources.dataset import Dataset
-from tests.builders import day, frame
-from tests.comparison import assert_matches_statement
+from tests.builders import bronze_of, day, frame, loaded
+from tests.comparison import assert_matches_statement, tuples
 
 
 @pytest.fixture
@@ -57,6 +57,18 @@ def test_a_merge_does_not_open_earlier_loads(spark, warehouse, plan_of):
     assert "GreaterThanOrEqual(ingestion_timestamp" in pushed_filters
 
 
+def test_payloads_reach_the_folders_of_their_load_dates_unsorted(spark, warehouse, tmp_path):
+    rows = [*loaded(2, "a"), *loaded(1, "b"), *loaded(2, "c")]
+    warehouse.bronze.copy_from(bronze_of(spark, issues=rows), "two.days")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan
+    assert "Sort" not in plan
+    assert tuples(warehouse.bronze.table("issues")) == rows
+    assert {folder.name for folder in tmp_path.rglob("load_date=*")} == {"load_date=2025-01-01", "load_date=2025-01-02"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_the_comments_of_a_hot_thread_are_resolved_by_many_tasks(spark, set_conf):
     set_conf(
         {
