@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from issuemill.enrichment.verdicts import prompt
 from issuemill.functions.text import ascii_lower, issue_text
+from issuemill.operators.combine import shuffled
 from issuemill.operators.ranking import first_per_group
 from issuemill.sources.http import HttpClient, ServiceError, is_passing_trouble
 
@@ -88,7 +89,8 @@ class RecordedReplies:
 
     def ask(self, issues: DataFrame) -> DataFrame:
         attempts = self.replies.where(F.col("attempt_no") == self.attempt_no)
-        return issues.join(first_per_group(attempts, ["issue_id"], ["call_id"]), "issue_id", "left").select(
+        first_replies = first_per_group(attempts, ["issue_id"], ["call_id"])
+        return issues.join(shuffled(first_replies), "issue_id", "left").select(
             *issues.columns, "reply_text", F.lit(None).cast("string").alias("error"), "model_name", "replied_at"
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.payload import parse_whole
 from issuemill.functions.text import entity_of, repository_of
-from issuemill.operators.combine import lookup, union_all
+from issuemill.operators.combine import lookup, shuffled, union_all
 from issuemill.sources.frames import write_measured
 from issuemill.sources.landing import Landing
 from issuemill.sources.scratch import materialize
@@ -128,12 +128,13 @@ def _statuses(repositories: DataFrame, pages: DataFrame, endpoints: Sequence[End
     page_no, is_full = F.col("page_no"), F.col("record_count") >= PAGE_SIZE
     full = pages.where(is_full & (page_no >= 1)).select(*_EXTRACT, "page_no")
     reachable = full.withColumn("page_no", page_no + 1).union(extracts.select(*_EXTRACT, F.lit(1)))
-    stops = reachable.join(full, full.columns, "left_anti").groupBy(*_EXTRACT).agg(F.min(page_no).alias("stop"))
-    ends = extracts.join(stops, _EXTRACT).withColumn("last_page", F.least("stop", "page_cap"))
+    not_full = reachable.join(shuffled(full), full.columns, "left_anti")
+    stops = not_full.groupBy(*_EXTRACT).agg(F.min(page_no).alias("stop"))
+    ends = extracts.join(shuffled(stops), _EXTRACT).withColumn("last_page", F.least("stop", "page_cap"))
 
     is_failure = (page_no == F.col("last_page")) & F.isnull("record_count")
     read = (
-        lookup(pages.drop("records"), ends, _EXTRACT, "right")
+        lookup(pages.drop("records"), shuffled(ends), _EXTRACT, "right")
         .groupBy(*ends.columns)
         .agg(
             F.sum(F.when(page_no.between(1, F.col("last_page")), F.col("record_count"))).alias("record_count"),
@@ -172,7 +173,7 @@ def _lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
     file_name = F.format_string("raw/%s/%s/%s_raw.json", "entity", F.url_encode("repository"), "entity")
     part = F.floor((F.col("page_no") - 1) / PAGES_PER_PART)
     return (
-        counted.join(pages, [*_EXTRACT, "page_no"], "left")
+        counted.join(shuffled(pages), [*_EXTRACT, "page_no"], "left")
         .select(file_name.alias("file_name"), "page_no", F.posexplode_outer("records").alias("index", "line"))
         .select("file_name", part.alias("part"), F.struct("page_no", "index").alias("position"), "line")
     )

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.operators.combine import lookup
+from issuemill.operators.combine import lookup, shuffled
 from issuemill.operators.ranking import first_per_group
 from issuemill.sources.http import HttpClient, Response
 
@@ -69,7 +69,7 @@ class RecordedTransport:
     def fetch(self, repositories: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
         paths = [endpoint.path for endpoint in endpoints]
         responses = self.recording.where((F.col("run_no") == self.run_no) & F.col("endpoint").isin(paths))
-        asked = lookup(responses, repositories, "repository", "left_semi")
+        asked = lookup(responses, shuffled(repositories), "repository", "left_semi")
         return first_per_group(asked, ["repository", "endpoint", "page_no"], ["request_id"]).select(*PAGE_COLUMNS)
 
 

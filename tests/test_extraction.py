@@ -11,11 +11,12 @@ from urllib.response import addinfourl
 import pytest
 
 from issuemill.sources import extract as extraction
+from issuemill.sources.dataset import Dataset
 from issuemill.sources.extract import ExtractFailedError, extract, landed_records, raise_if_incomplete
 from issuemill.sources.http import NO_RESPONSE, HttpClient, Response
 from issuemill.sources.landing import Landing
-from issuemill.sources.transports import ENDPOINTS, HttpTransport, endpoints_up_to
-from tests.builders import frame
+from issuemill.sources.transports import ENDPOINTS, HttpTransport, RecordedTransport, endpoints_up_to
+from tests.builders import frame, write_dataset
 from tests.comparison import tuples
 
 
@@ -47,6 +48,22 @@ def test_no_page_is_requested_after_a_short_one_the_cap_or_a_refusal(spark):
     ]
 
 
+def test_an_extraction_broadcasts_neither_pages_nor_repositories(spark, tmp_path, written_plans):
+    class ExplainedLanding(Landing):
+        def write(self, lines, has_later_parts):
+            lines.explain()
+            super().write(lines, has_later_parts)
+
+    pages = [(no, "a", 1, "issues", no, 200, json.dumps([{"id": no}] * size)) for no, size in ((1, 100), (2, 3))]
+    recording = Dataset(spark, write_dataset(tmp_path / "data", api_pages=pages)).table("api_pages")
+    transport, landing = RecordedTransport(recording, 1), ExplainedLanding(spark, str(tmp_path / "landing"))
+    extract(transport.repositories(), transport, landing)
+    plans = written_plans()
+    assert "Join" in plans
+    assert "Broadcast" not in plans
+    assert tuples(landed_records(landing).groupBy("raw_json").count()) == [('{"id":1}', 100), ('{"id":2}', 3)]
+
+
 def test_only_finished_extracts_replace_landed_files(spark, tmp_path, caplog):
     landing, repositories = Landing(spark, str(tmp_path)), named(spark, "team/a", "b")
     first = {"team/a/labels": [3], "team/a/issues": [100, 100, 7], "team/a/issues/comments": [100, 0]}
