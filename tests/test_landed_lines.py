@@ -1,14 +1,15 @@
-"""Reading landed files by name: the work follows their bytes, and every line arrives once."""
+"""Reading and writing landed files by name: the work follows their bytes, and every line arrives once."""
 
 import bz2
 import gzip
 import zlib
 from codecs import BOM_UTF8
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.sources import landing
+from issuemill.sources import landed_files, landing
 from issuemill.sources.landing import Landing
 from tests.builders import day, land
 from tests.comparison import tuples
@@ -39,6 +40,17 @@ def test_a_long_file_is_shared_among_tasks_and_keeps_its_lines(spark, tmp_path,
     assert len({row.task for row in read}) > 1
 
 
+def test_many_files_are_written_whole_and_reported_in_one_batch(tmp_path):
+    (tmp_path / "drafts").mkdir()
+    files = {f"raw/{number}/f.json.gz": [b"%d\n" % number, b"", b"{}\n"] for number in range(50)}
+    rows = [{"name": name, "content": line} for name, lines in files.items() for line in lines]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=7)
+    (report,) = landed_files.write_files(tmp_path.as_uri(), "drafts", iter([batches[0][:0], *batches]))
+    assert report["name"].to_pylist() == list(files)
+    for name, lines in files.items():
+        assert gzip.decompress((tmp_path / name).read_bytes()) == b"".join(lines)
+
+
 def test_every_kind_of_compression_is_read(spark, warehouse, tmp_path):
     packers = {"bz2": bz2.compress, "deflate": zlib.compress, "gz": gzip.compress, "gzip": gzip.compress}
     folder = tmp_path / "landing"
