@@ -14,7 +14,7 @@ from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, LABELS, MILEST
 from issuemill.operators.combine import union_all
 from issuemill.quality import checks
 from issuemill.quality.checks import Key, not_null, relationship, unique
-from issuemill.session import concurrently
+from issuemill.session import concurrently, defaulting
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.warehouse import Warehouse
 
@@ -52,6 +52,9 @@ RELATIONSHIP_CHECKS = (
 )
 CHECKS = KEY_CHECKS + RELATIONSHIP_CHECKS
 
+# A task holds the counts of all its keys, which take about 30 times the bytes of the shuffled keys themselves.
+_SHUFFLED_KEYS_PER_TASK = "8m"
+
 
 class ChecksFailedError(Exception):
     """The star schema was built, but failed some of its checks."""
@@ -75,7 +78,8 @@ class QualityReport:
 
 def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> QualityReport:
     """Run every check, whichever of them fail, and store the results in the warehouse."""
-    results = warehouse.audit("quality_report").replace(checks.report(models, CHECKS))
+    with defaulting(warehouse.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLED_KEYS_PER_TASK):
+        results = warehouse.audit("quality_report").replace(checks.report(models, CHECKS))
     description = F.format_string("%s.%s %s: %d", *checks.CHECK_COLUMNS, "failures")
     failed = tuple(sorted(row[0] for row in results.where(~F.col("passed")).select(description).collect()))
     if failed:

@@ -1,12 +1,16 @@
 """Properties of the physical plans on which the jobs depend when tables are large or one key is hot."""
 
+from contextlib import ExitStack
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from issuemill.analytics import discussions
 from issuemill.models import facts, lifecycle, silver
 from issuemill.models.entities import COMMENTS, ISSUES, LABELS
+from issuemill.quality import checks, star_schema
+from issuemill.session import defaulting
 from issuemill.sources.dataset import Dataset
 from tests.builders import bronze_of, day, frame, loaded
 from tests.comparison import assert_matches_statement, tuples
@@ -69,6 +73,26 @@ def test_payloads_reach_the_folders_of_their_load_dates_unsorted(spark, warehous
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_a_write_keeps_its_open_files_when_an_overlapping_one_ends_first(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(defaulting(spark, name, "64"))
+        with defaulting(spark, name, "64"):
+            first.close()
+            assert spark.conf.get(name, None) == "64"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_million_shuffled_keys_are_checked_by_several_tasks(spark, warehouse, set_conf, monkeypatch):
+    set_conf({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    keys = spark.range(1_000_000).select(F.md5(F.col("id").cast("string")).alias("key")).repartition("key")
+    share = Observation()
+    observed = keys.withColumn("task", F.spark_partition_id()).observe(share, F.max("task").alias("last_task"))
+    monkeypatch.setattr(star_schema, "CHECKS", [checks.unique(checks.Key("records", "key"))])
+    assert star_schema.run_checks(warehouse, {"records": observed}).passed
+    assert share.get["last_task"] >= 3
+
+
 def test_the_comments_of_a_hot_thread_are_resolved_by_many_tasks(spark, set_conf):
     set_conf(
         {
