@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from issuemill.analytics import discussions
-from issuemill.models import facts, lifecycle, silver
+from issuemill.models import facts, lifecycle, precedence, silver
 from issuemill.models.entities import COMMENTS, ISSUES, LABELS
 from issuemill.quality import checks, star_schema
 from issuemill.session import defaulting
 from issuemill.sources.dataset import Dataset
-from tests.builders import bronze_of, day, frame, loaded
+from tests.builders import bronze_of, day, frame, issue, loaded
 from tests.comparison import assert_matches_statement, tuples
 
 
@@ -32,6 +32,14 @@ def bronze(spark, messy_dir):
     return Dataset(spark, messy_dir).bronze
 
 
+@pytest.fixture
+def tied_bronze(spark):
+    """Issue 1 ties in the first load and issue 2 in the second. Issue 3 only ties in a load that no longer counts."""
+    titles = {1: [(1, "a"), (1, "b"), (2, "z"), (3, "x"), (3, "y")], 2: [(2, "d"), (2, "c"), (2, "d"), (3, "e")]}
+    rows = [row for on in titles for number, title in titles[on] for row in loaded(on, issue(number, title=title))]
+    return bronze_of(spark, issues=rows)
+
+
 def test_a_payload_is_parsed_once_and_only_for_the_wanted_fields(bronze, plan_of):
     plan = plan_of(silver.rows(bronze, ISSUES, "state", "closed_at").where("state = 'open' and closed_at is null"))
     assert plan.count("from_json") == 1
@@ -44,6 +52,23 @@ def test_copies_of_a_record_are_dropped_before_the_only_shuffle_and_payloads_nev
     assert "raw_json" not in below_shuffle.split("Generate")[0]
 
 
+def test_ties_are_broadcast_as_hashes_and_not_as_ids_or_file_names(tied_bronze, written_plans):
+    current = silver.current(tied_bronze, ISSUES, "title")
+    broadcasts = [line for line in written_plans().splitlines() if "BroadcastExchange" in line]
+    assert broadcasts
+    assert not [line for line in broadcasts if "string" in line]
+    assert tuples(current) == [("1", "b"), ("2", "d"), ("3", "e")]
+
+
+def test_very_many_ties_are_not_broadcast_and_their_copies_are_not_shuffled(tied_bronze, written_plans, monkeypatch):
+    monkeypatch.setattr(precedence, "MOST_BROADCAST_TIES", 1)
+    current = silver.current(tied_bronze, ISSUES, "title")
+    plan = written_plans().split("== Physical Plan ==")[-1]
+    assert "Broadcast" not in plan
+    assert "WindowGroupLimit" in plan.split("Generate")[0].split("Exchange")[-1]
+    assert tuples(current) == [("1", "b"), ("2", "d"), ("3", "e")]
+
+
 def test_the_lifecycle_needs_no_python_no_broadcast_and_no_single_task(bronze, plan_of):
     inputs = ((ISSUES, lifecycle.ISSUE_INPUTS), (COMMENTS, lifecycle.COMMENT_INPUTS), (LABELS, lifecycle.LABEL_INPUTS))
     records = (silver.current(bronze, entity, *columns) for entity, columns in inputs)
