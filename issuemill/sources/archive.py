@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import load_time
-from issuemill.operators.combine import lookup
+from issuemill.operators.combine import lookup, shuffled
 from issuemill.sources.landing import Landing, is_entity_file
 from issuemill.sources.scratch import materialize_with
 
@@ -46,7 +46,7 @@ class LandingArchive:
         if self._restored_until:
             lines = lines.where(F.col("modified_at") >= load_time(self._restored_until))
         part = F.floor((F.col("line_no") - F.col("first_line")) / self._lines_per_part)
-        parts = lookup(lines, versions, ["source_file", "modified_at"], "inner").select(
+        parts = lookup(lines, shuffled(versions), ["source_file", "modified_at"], "inner").select(
             part.alias("part"),
             F.col("source_file").alias("file_name"),
             F.col("line_no").alias("position"),

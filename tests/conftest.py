@@ -73,3 +73,16 @@ def written_plans(capsys, monkeypatch) -> Callable[[], str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     return lambda: capsys.readouterr().out
+
+
+@pytest.fixture
+def all_plans(written_plans, monkeypatch) -> Callable[[], str]:
+    """Like ``written_plans``, with the plans of the jobs that write landed files as well."""
+    save = DataFrameWriter.save
+
+    def explain_and_save(writer: DataFrameWriter) -> None:
+        writer._df.explain()
+        save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    return written_plans

@@ -10,7 +10,8 @@ from issuemill.sources.archive import LandingArchive
 from issuemill.sources.bronze import LoadOutcome, MalformedLinesError
 from issuemill.sources.dataset import SCHEMAS
 from issuemill.sources.landing import Landing
-from tests.builders import bronze_of, day, frame, land, loaded
+from issuemill.sources.queries import load_bronze_changed_files
+from tests.builders import bronze_of, day, frame, land, loaded, write_dataset
 from tests.comparison import tuples
 
 ISSUES_FILE = "raw/issues/a/issues_raw.json"
@@ -127,6 +128,19 @@ def test_a_later_load_broadcasts_no_list_of_files(warehouse, folder, landing, wr
     assert tuples(warehouse.bronze.table("issues").groupBy("ingestion_timestamp").count()) == [(day(1), 2), (day(2), 2)]
 
 
+def test_loads_from_the_archive_broadcast_neither_versions_nor_lines(spark, tmp_path, all_plans):
+    first, replaced, last = datetime(2025, 1, 1, 8), datetime(2025, 1, 2, 8), datetime(2025, 1, 2, 9)
+    versions = {first: 1, replaced: 3, last: 2}
+    lines = [(ISSUES_FILE, at, number + 1, b"{}") for at, length in versions.items() for number in range(length)]
+    data_dir = write_dataset(tmp_path / "data", landing_lines=lines)
+    history = load_bronze_changed_files(spark, data_dir, run_times=[day(2), day(3)])
+    history.explain()
+    plans = all_plans()
+    assert "line_bytes" in plans
+    assert "Broadcast" not in plans
+    assert tuples(history) == [(day(2), ISSUES_FILE, first, "new", 1), (day(3), ISSUES_FILE, last, "changed", 2)]
+
+
 def test_an_aborted_load_leaves_nothing_and_can_be_repeated(warehouse, folder, landing, tmp_path):
     land(folder, ISSUES_FILE, {"id": 1}, b"not json")
     with pytest.raises(MalformedLinesError, match=ISSUES_FILE):
