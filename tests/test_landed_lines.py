@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import struct
 import zlib
 from codecs import BOM_UTF8
 
@@ -29,6 +30,27 @@ def test_a_load_starts_no_task_per_repository(spark, warehouse, tmp_path, set_co
     assert warehouse.bronze.table("issues").distinct().count() == repository_count
 
 
+def test_a_load_starts_no_task_per_snappy_file(spark, warehouse, tmp_path, set_conf):
+    context, folder = spark.sparkContext, tmp_path / "landing"
+    file_count, tracker = 100 + 4 * context.defaultParallelism, context.statusTracker()
+    (folder / "raw/issues").mkdir(parents=True)
+    for number in range(file_count):
+        line = b"%d\n" % number
+        block = pa.compress(line, "snappy", asbytes=True)
+        (folder / f"raw/issues/{number}.snappy").write_bytes(struct.pack(">II", len(line), len(block)) + block)
+    files, earlier_jobs = Landing(spark, str(folder)), set(tracker.getJobIdsForGroup())
+    # A session on a cluster leaves this setting open.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    set_conf({listing_tasks: "10000"})
+    spark.conf.unset(listing_tasks)
+    warehouse.bronze.load(files, day(1), ["issues"])
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < file_count
+    expected = sorted((f"raw/issues/{number}.snappy", str(number)) for number in range(file_count))
+    assert tuples(warehouse.bronze.table("issues"), "source_file", "raw_json") == expected
+
+
 @pytest.mark.parametrize("bytes_per_task", [1_000, 1_001])
 def test_a_long_file_is_shared_among_tasks_and_keeps_its_lines(spark, tmp_path, monkeypatch, bytes_per_task):
     monkeypatch.setattr(landing, "BYTES_PER_TASK", bytes_per_task)
