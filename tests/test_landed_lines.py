@@ -5,6 +5,8 @@ import gzip
 import struct
 import zlib
 from codecs import BOM_UTF8
+from functools import partial
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -82,3 +84,31 @@ def test_every_kind_of_compression_is_read(spark, warehouse, tmp_path):
     warehouse.bronze.load(Landing(spark, str(folder)), day(1), ["issues"])
     expected = [(f"raw/issues/a [b]/f.{suffix}", line) for suffix in packers for line in "12"]
     assert tuples(warehouse.bronze.table("issues"), "source_file", "raw_json") == expected
+
+
+def test_files_in_standard_codecs_are_checked_and_read_without_gathering_their_names(spark, warehouse, tmp_path):
+    zstd = partial(pa.compress, codec="zstd", asbytes=True)
+    packers = {"GZip": gzip.compress, "deflate": zlib.compress, "gzip": gzip.compress, "zstd": zstd}
+    text = b"".join(b"%d\n" % number for number in range(1_000))
+    contents = {f"raw/issues/{number}.{suffix}": pack(text) for number, (suffix, pack) in enumerate(packers.items())}
+    folder, bronze = tmp_path / "landing", warehouse.bronze
+    (folder / "raw/issues").mkdir(parents=True)
+    for name, content in contents.items():
+        # Made-up files, cut off on purpose.
+        (folder / name).write_bytes(content[: len(content) // 2])
+    files = Landing(spark, str(folder))
+    assert files.parts().select(landing.reading_plan(F.lit(True))).first()[0].hadoop_names == []
+    bronze.load(files, day(1), ["issues"])
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    bronze.load(files, day(2), ["issues"])
+    expected = [(name, *load) for name in contents for load in ((day(1), "failed", 0), (day(2), "new", 1_000))]
+    assert tuples(bronze.history(), "source_file", "run_at", "action", "rows_loaded") == expected
+
+
+def test_a_long_compressed_file_is_read_once_from_its_start(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "BYTES_PER_TASK", 50_000)
+    line = Random(1).randbytes(60_000).hex()
+    (tmp_path / "raw/issues").mkdir(parents=True)
+    (tmp_path / "raw/issues/long.deflate").write_bytes(zlib.compress(f"{line}\nlast".encode()))
+    assert tuples(Landing(spark, str(tmp_path)).lines(), "line") == [(line,), ("last",)]
