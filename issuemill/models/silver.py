warehouse_backfill: stop rereading rows that are already built in

Symptom: A late load made the build parse and merge every later load again, and the steps around it rescanned whole tables for a few rows.
Evidence: On 1.08 million bronze rows the query read 27,105,270 rows in 200 scans and 191 stages and shuffled 716 MB. The backfill parsed 568,400 rows for a load of 158,496.
Fix: Parse only the span of unbuilt loads and keep the stored rows of later ones. Write tied and id-less rows to files of their own, check silver and gold keys in one scan, and compare only a fact's merged rows with its old ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2046 -> 1965 s, shuffle 7.78 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 6.52 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 9095 -> 6312 s, shuffle 46.49 -> 30.83 GB, spill 0.00 -> 0.00 GB, read 58.31 -> 39.29 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2704 -> 2070 s, shuffle 7.76 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 6.57 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -16,10 +16,10 @@ from issuemill.functions.text import repository_of
 from issuemill.models import precedence
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, Entity, Field
 from issuemill.operators.columns import with_column_once
-from issuemill.operators.combine import union_all
+from issuemill.operators.combine import shuffled, union_all
 from issuemill.operators.ranking import first_per_group
 from issuemill.sources.bronze import Bronze
-from issuemill.sources.scratch import Slot, materialize_with
+from issuemill.sources.scratch import Slot, SparseSlot
 
 LINEAGE = ("source_file", "ingestion_timestamp")
 USER_COLUMNS = ("user_id", "username", "type", "site_admin", *LINEAGE)
@@ -67,16 +67,22 @@ class Parsed:
     def __init__(self, bronze: Bronze, entity: Entity, *columns: str):
         self._bronze, self.entity = bronze, entity
         typed = rows(bronze, entity, *Latest(entity, columns).inputs, "raw_json")
-        narrowed = typed.withColumn("raw_json", F.when(F.isnull(entity.key), F.col("raw_json")))
-        self.rows, self.has_rows_without_id = materialize_with(narrowed, F.bool_or(F.isnull(entity.key)))
+        is_idless, slot = F.isnull(entity.key), SparseSlot(typed.sparkSession, "_idless")
+        marks = {"raw_json": F.when(is_idless, F.col("raw_json")), "_idless": F.when(is_idless, True)}
+        _, self.has_rows_without_id = slot.store(typed.withColumns(marks), F.bool_or(is_idless))
+        self.rows, self._idless = slot.all_rows().drop("_idless"), slot.filled_rows()
 
-    def current(self, *columns: str) -> DataFrame:
+    def current(self, *columns: str, excluding: DataFrame | None = None) -> DataFrame:
+        """One row per record, apart from the records whose ids are in ``excluding``."""
         latest = Latest(self.entity, columns)
-        return latest.settle(latest.leaders(self.rows), self._bronze)
+        leaders = latest.leaders(self.rows)
+        if excluding is not None:
+            leaders = leaders.join(shuffled(excluding), self.entity.key, "left_anti")
+        return latest.settle(leaders, self._bronze, SparseSlot(leaders.sparkSession, "tie"))
 
     def without_id(self) -> DataFrame:
         """The rows that ``current`` passes over, with their payloads."""
-        return self.rows.where(F.isnull(self.entity.key)).select(self.entity.key, "raw_json", *LINEAGE)
+        return self._idless.select(self.entity.key, "raw_json", *LINEAGE)
 
     def authors(self) -> DataFrame:
         return self.rows.select(*AUTHOR_INPUTS).toDF(*USER_COLUMNS)

@@ -36,12 +36,19 @@ def backfill(warehouse: Warehouse, bronze: Bronze) -> Backfill:
     """Build in whatever the warehouse lacks of ``bronze``, however old, and store the changes as an audit table.
 
     A build leaves the earlier contents of its tables in place, so they can be compared afterwards. Only keys and
-    digests of rows are shuffled for that.
+    digests of rows are shuffled for that. Where the build only merged into a table, just the merged rows are compared
+    with the old ones: a merge deletes nothing, so all other keys are unchanged.
     """
-    before = _row_digests(warehouse).withColumn("is_new", F.lit(False))
+    tables = {name: warehouse.gold(name) for name in RECORD_KEYS}
+    versions = {name: table.version() for name, table in tables.items()}
+    before = _row_digests({name: table.read() for name, table in tables.items()}).withColumn("is_new", F.lit(False))
     checks = build(warehouse, bronze)
-    after = _row_digests(warehouse).withColumn("is_new", F.lit(True))
-    change = F.when(F.sum("old") == 0, "inserted").when(F.sum("new") == 0, "deleted").otherwise("updated")
+    deltas = {name: table.merged_since(versions[name]) for name, table in tables.items()}
+    merged = {name: rows for name, rows in deltas.items() if rows is not None}
+    replaced = {name: table.read() for name, table in tables.items() if name not in merged}
+    after = _row_digests(merged | replaced).withColumn("is_new", F.lit(True))
+    if_missing = F.when(F.col("table_name").isin(*replaced), "deleted")
+    change = F.when(F.sum("old") == 0, "inserted").when(F.sum("new") == 0, if_missing).otherwise("updated")
     changes = (
         before.union(after)
         .groupBy("table_name", "record_key", "digest")
@@ -53,11 +60,9 @@ def backfill(warehouse: Warehouse, bronze: Bronze) -> Backfill:
     return Backfill(warehouse.audit("backfill_changes").replace(changes), checks)
 
 
-def _row_digests(warehouse: Warehouse) -> DataFrame:
+def _row_digests(tables: dict[str, DataFrame]) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _WHOLE_TIMES), 256)).alias("digest")
     return union_all(
-        warehouse.gold(name)
-        .read()
-        .select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("record_key"), digest)
+        tables[name].select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("record_key"), digest)
         for name, key in RECORD_KEYS.items()
     )

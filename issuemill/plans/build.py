@@ -1,9 +1,9 @@
 """The warehouse build: silver views, the star schema, two marts and the checks, in the order of their dependencies.
 
 The warehouse lists the loads that are built into it, with their sizes. A build compares that list with bronze, and
-parses each table once, from its oldest unlisted load on. So it also takes in loads that arrived late, and does not
-depend on the facts' high-water marks, which other jobs move. Everything else is computed from stored, typed tables, and
-ends as after a fresh build. The list follows the facts, so a build that stopped anywhere can simply be repeated.
+parses each table once, from its oldest unlisted load to its newest. So it also takes in loads that arrived late, and
+does not depend on the facts' high-water marks, which other jobs move. Everything else is computed from stored, typed
+tables, and ends as after a fresh build. The list follows the facts, so a build that stopped anywhere can be repeated.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import CALENDAR, Calendar, load_time
@@ -40,6 +40,7 @@ _INPUTS = {
     LABELS: dimensions.LABEL_INPUTS,
     MILESTONES: dimensions.MILESTONE_INPUTS,
 }
+_RECORD_TABLES = {ISSUES: "fact_issues", COMMENTS: "fact_comments", LABELS: "dim_labels", MILESTONES: "dim_milestones"}
 
 
 def build(
@@ -100,10 +101,25 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+class _Span(NamedTuple):
+    """The loads to parse, from ``first`` to ``last``. Stored rows stand in for the later ones, up to the ``newest``."""
+
+    first: datetime
+    last: datetime = datetime.max
+    newest: datetime = datetime.max
+
+    def is_earlier(self) -> Column:
+        return F.col("ingestion_timestamp") < load_time(self.first)
+
+    def is_later(self) -> Column:
+        loaded_at = F.col("ingestion_timestamp")
+        return (loaded_at > load_time(self.last)) & (loaded_at <= load_time(self.newest))
+
+
 class _NewRows(NamedTuple):
-    """All rows of an entity loaded ``since`` some time, and the ``current`` ones among them."""
+    """All rows of an entity loaded in some ``span``, and the ``current`` ones among them."""
 
-    since: datetime
+    span: _Span
     parsed: silver.Parsed
     current: DataFrame
 
@@ -119,12 +135,11 @@ class _StarUpdate:
 
         tagged = (bronze.table(entity.name).withColumn("entity", F.lit(entity.name)) for entity in ENTITIES)
         self._loads = union_all(tagged).groupBy("entity", "ingestion_timestamp").count()
-        since = {entity.name: datetime.max if self._incremental else datetime.min for entity in ENTITIES}
+        spans = {entity.name: _Span(datetime.max if self._incremental else datetime.min) for entity in ENTITIES}
         if self._incremental:
             self._loads = materialize(self._loads)
-            unbuilt = self._loads.join(self._built_loads.read(), self._loads.columns, "left_anti")
-            since.update(unbuilt.groupBy("entity").agg(F.min("ingestion_timestamp")).collect())
-        parses = (partial(self._parse, bronze, entity, since[entity.name]) for entity in ENTITIES)
+            spans.update(self._unbuilt_spans())
+        parses = (partial(self._parse, bronze, entity, spans[entity.name]) for entity in ENTITIES)
         self._new = dict(zip(ENTITIES, concurrently(warehouse.spark, *parses)))
 
     def store_dimensions(self, calendar: Calendar) -> None:
@@ -162,13 +177,38 @@ class _StarUpdate:
             fact.merge(stored.join(moved, "comment_id"), [COMMENTS.key])
 
     def store_built_loads(self) -> None:
-        self._built_loads.replace(self._loads, origin=_ORIGIN)
+        self._built_loads.replace(self._loads.withColumn("star_version", F.lit(self._star_version())), origin=_ORIGIN)
+
+    def _star_version(self) -> int:
+        """Rises with every write to a dimension or fact."""
+        return sum(self._warehouse.gold(name).version() for name in DIMENSIONS + FACTS)
+
+    def _unbuilt_spans(self) -> dict[str, _Span]:
+        """Stored rows only stand in for a built load if nothing has written to them since the last build ended."""
+        built, loaded_at = self._built_loads.read(), F.col("ingestion_timestamp")
+        is_intact = F.col("star_version") == self._star_version() if "star_version" in built.columns else F.lit(False)
+        loads = self._loads.join(built.withColumn("is_intact", is_intact), self._loads.columns, "left")
+        is_unbuilt = F.isnull("is_intact")
+        spans = loads.groupBy("entity").agg(
+            F.min(F.when(is_unbuilt, loaded_at)).alias("first"),
+            F.max(F.when(is_unbuilt | ~F.col("is_intact"), loaded_at)).alias("last"),
+            F.max(loaded_at).alias("newest"),
+        )
+        return {entity: _Span(*times) for entity, *times in spans.dropna().collect()}
 
-    def _parse(self, bronze: Bronze, entity: Entity, since: datetime) -> _NewRows:
+    def _parse(self, bronze: Bronze, entity: Entity, span: _Span) -> _NewRows:
+        """A record that a later load has brought again keeps its stored row."""
         widened = with_added_columns(self._warehouse, entity)
         columns, author = (*_INPUTS[entity], *widened.added), silver.AUTHOR_INPUTS if "user_id" in entity.fields else ()
-        parsed = silver.Parsed(bronze.loaded_since(since), widened, *columns, *author)
-        return _NewRows(since, parsed, parsed.current(*columns))
+        if widened.added:
+            # Stored rows may be older than the added columns, and so cannot stand in for their payloads.
+            span = _Span(span.first)
+        unbuilt, reloaded = bronze.loaded_since(span.first), None
+        if span.last < span.newest:
+            unbuilt = unbuilt.loaded_until(span.last)
+            reloaded = self._warehouse.gold(_RECORD_TABLES[entity]).read().where(span.is_later())
+        parsed = silver.Parsed(unbuilt, widened, *columns, *author)
+        return _NewRows(span, parsed, parsed.current(*columns, excluding=reloaded))
 
     def _store_users(self) -> None:
         """The stored users stand in for all the earlier loads that they won against."""
@@ -178,9 +218,9 @@ class _StarUpdate:
 
     def _set_aside(self, entity: Entity) -> None:
         table, new = merges.set_aside_table(self._warehouse, entity), self._new[entity]
-        earlier = [rows.where(F.col("ingestion_timestamp") < load_time(new.since)) for rows in self._stored(table)]
+        kept = [rows.where(new.span.is_earlier() | new.span.is_later()) for rows in self._stored(table)]
         if new.parsed.has_rows_without_id or table.exists():
-            table.replace(union_all([new.parsed.without_id(), *earlier]))
+            table.replace(union_all([new.parsed.without_id(), *kept]))
 
     def _renew(self, table: Table, entity: Entity, rows: DataFrame) -> None:
         """Replace a table by ``rows`` and its stored rows of the records that were not loaded again."""

@@ -1,4 +1,4 @@
-"""Declarative checks on keys, evaluated together in one scan per model and one shuffle.
+"""Declarative checks on keys, evaluated together in one scan per table and one shuffle.
 
 Run one by one, 35 checks would scan the facts a dozen times and join on keys as skewed as a bot's user id. Instead all
 checked columns that hold the same kind of key are counted side by side, per value. A row of those counts then answers
@@ -18,6 +18,9 @@ from issuemill.sources.frames import constant_frame
 
 CHECK_COLUMNS = ("model", "column_name", "check_type")
 
+# The rows of a model, or several frames that hold them together. A frame that models share is scanned once.
+Model = DataFrame | tuple[DataFrame, ...]
+
 
 class Key(NamedTuple):
     model: str
@@ -25,20 +28,20 @@ class Key(NamedTuple):
 
 
 class Check(NamedTuple):
-    """``parent`` is the key that defines which values exist. For a check of a key itself, that is the ``subject``."""
+    """The ``subject`` is counted beside the ``parent`` key, which in a relationship defines the values that exist."""
 
     check_type: str
     subject: Key
     parent: Key
 
 
-def unique(key: Key) -> Check:
-    """No non-null value occurs twice."""
-    return Check("unique", key, key)
+def unique(key: Key, beside: Key | None = None) -> Check:
+    """No non-null value occurs twice. Counted ``beside`` a key of the same values, it adds no rows to the shuffle."""
+    return Check("unique", key, beside or key)
 
 
-def not_null(key: Key) -> Check:
-    return Check("not_null", key, key)
+def not_null(key: Key, beside: Key | None = None) -> Check:
+    return Check("not_null", key, beside or key)
 
 
 def relationship(child: Key, parent: Key) -> Check:
@@ -46,7 +49,7 @@ def relationship(child: Key, parent: Key) -> Check:
     return Check("relationships", child, parent)
 
 
-def violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def violations(models: Mapping[str, Model], checks: Sequence[Check]) -> DataFrame:
     """One row per check and offending ``value``, as text, with the ``row_count`` that holds it."""
     domains = _domains(checks)
     width = max(map(len, domains.values()))
@@ -67,7 +70,7 @@ def violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     return per_check.where((row_count > 0) & offends).select(*CHECK_COLUMNS, "value", "row_count")
 
 
-def report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def report(models: Mapping[str, Model], checks: Sequence[Check]) -> DataFrame:
     """One row per check. ``failures`` counts repeated values for ``unique`` and offending rows for the others."""
     found = violations(models, checks)
     failures = F.when(F.col("check_type") == "unique", 1).otherwise(F.col("row_count"))
@@ -91,14 +94,16 @@ def _domains(checks: Sequence[Check]) -> dict[Key, list[Key]]:
     return domains
 
 
-def _tagged_values(models: Mapping[str, DataFrame], domains: Mapping[Key, list[Key]]) -> DataFrame:
+def _tagged_values(models: Mapping[str, Model], domains: Mapping[Key, list[Key]]) -> DataFrame:
     cells = defaultdict(list)
     for domain, members in enumerate(domains.values()):
         for slot, key in enumerate(members):
-            cells[key.model].append(f"{domain}, {slot}, cast(`{key.column}` as string)")
+            model = models[key.model]
+            for frame in model if isinstance(model, tuple) else (model,):
+                cells[frame].append(f"{domain}, {slot}, cast(`{key.column}` as string)")
     return union_all(
-        models[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (domain, slot, value)")
-        for model, rows in cells.items()
+        frame.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (domain, slot, value)")
+        for frame, rows in cells.items()
     )
 
 

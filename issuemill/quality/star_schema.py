@@ -13,7 +13,7 @@ from issuemill.models import dimensions, facts, silver
 from issuemill.models.entities import COMMENTS, ENTITIES, ISSUES, LABELS, MILESTONES, Entity
 from issuemill.operators.combine import union_all
 from issuemill.quality import checks
-from issuemill.quality.checks import Key, not_null, relationship, unique
+from issuemill.quality.checks import Key, Model, not_null, relationship, unique
 from issuemill.session import concurrently, defaulting
 from issuemill.sources.bronze import Bronze
 from issuemill.sources.warehouse import Warehouse
@@ -28,12 +28,12 @@ _MILESTONE = Key("dim_milestones", "milestone_id")
 _DATE = Key("dim_dates", "date_key")
 
 _RECORD_KEYS = {ISSUES: _ISSUE, COMMENTS: _COMMENT, LABELS: _LABEL, MILESTONES: _MILESTONE}
-_PRIMARY_KEYS = (
-    *(Key(f"silver_{entity.name}", entity.key) for entity in ENTITIES),
-    Key("silver_users", "user_id"),
-    *_RECORD_KEYS.values(),
-    _USER,
-)
+# For each silver key, the gold key that holds the same values.
+_GOLD_KEYS = {
+    **{Key(f"silver_{entity.name}", entity.key): key for entity, key in _RECORD_KEYS.items()},
+    Key("silver_users", "user_id"): _USER,
+}
+_PRIMARY_KEYS = (*_GOLD_KEYS, *_GOLD_KEYS.values())
 _PARENTS = {
     "fact_issues": (_USER, _MILESTONE),
     "fact_comments": (_ISSUE, _USER),
@@ -45,7 +45,7 @@ _DATED_EVENTS = {
     "dim_milestones": dimensions.MILESTONE_EVENTS,
 }
 
-KEY_CHECKS = tuple(check(key) for key in _PRIMARY_KEYS for check in (unique, not_null))
+KEY_CHECKS = tuple(check(key, _GOLD_KEYS.get(key)) for key in _PRIMARY_KEYS for check in (unique, not_null))
 RELATIONSHIP_CHECKS = (
     *(relationship(Key(model, parent.column), parent) for model, parents in _PARENTS.items() for parent in parents),
     *(relationship(Key(model, f"{name}_date_key"), _DATE) for model, names in _DATED_EVENTS.items() for name in names),
@@ -76,7 +76,7 @@ class QualityReport:
             raise ChecksFailedError("; ".join(self.failed))
 
 
-def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> QualityReport:
+def run_checks(warehouse: Warehouse, models: Mapping[str, Model]) -> QualityReport:
     """Run every check, whichever of them fail, and store the results in the warehouse."""
     with defaulting(warehouse.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLED_KEYS_PER_TASK):
         results = warehouse.audit("quality_report").replace(checks.report(models, CHECKS))
@@ -87,19 +87,16 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Quality
     return QualityReport(results, failed)
 
 
-def with_checked_silver(star: Mapping[str, DataFrame], without_id: Mapping[Entity, DataFrame]) -> dict[str, DataFrame]:
+def with_checked_silver(star: Mapping[str, DataFrame], without_id: Mapping[Entity, DataFrame]) -> dict[str, Model]:
     """Add the silver models as they are checked: the current records, and every row without an id.
 
     The repeats that full extracts bring are expected, so they must not fail the uniqueness check.
     """
-    checked = {
-        f"silver_{entity.name}": star[key.model].select(entity.key).union(without_id[entity].select(entity.key))
-        for entity, key in _RECORD_KEYS.items()
-    }
+    checked = {f"silver_{entity.name}": (star[key.model], without_id[entity]) for entity, key in _RECORD_KEYS.items()}
     return {**star, **checked, "silver_users": star["dim_users"]}
 
 
-def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, DataFrame]:
+def key_columns(spark: SparkSession, bronze: Bronze) -> dict[str, Model]:
     """The checked columns of every model, straight from bronze, for checking data without building a warehouse."""
 
     def parse(entity: Entity, events: Mapping[str, str], *columns: str) -> tuple[silver.Parsed, DataFrame]:

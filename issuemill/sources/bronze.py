@@ -66,6 +66,16 @@ class Bronze:
         """The rows loaded strictly after a high-water mark; all rows if there is no mark yet."""
         return self.loaded_since(mark + datetime.resolution) if mark else self
 
+    def loaded_until(self, moment: datetime) -> "Bronze":
+        """The rows loaded at or before ``moment``. Partitions of later load dates are not opened."""
+        until = load_time(moment)
+
+        def read(entity: str) -> DataFrame:
+            rows = self._read(entity).where(F.col("ingestion_timestamp") <= until)
+            return rows.where(F.col("load_date") <= F.to_date(until)) if "load_date" in rows.columns else rows
+
+        return Bronze(read)
+
 
 class BronzeStream(Bronze):
     """The four tables as streams. ``at_rest`` holds at least the rows that they have delivered, whenever it is read."""

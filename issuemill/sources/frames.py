@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
-def write_measured(rows: DataFrame, path: str, *measures: Column) -> tuple:
+def write_measured(rows: DataFrame, path: str, *measures: Column, partition_by: str | None = None) -> tuple:
     """Add ``rows`` to a Parquet folder. Returns the values of the aggregates ``measures``, taken in the same pass."""
     observation, names = Observation(), [f"measure_{at}" for at in range(len(measures))]
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names)))
-    rows.write.mode("append").parquet(path)
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer.mode("append").parquet(path)
     return tuple(observation.get[name] for name in names)
 
 

@@ -57,6 +57,19 @@ class Table:
         rows = join_groups(self._scan(state, state.live), keys, keys.columns, "left_semi")
         return (_newest_rows(rows, keys.columns) if _base_and_deltas(state)[1] else rows).drop("commit")
 
+    def version(self) -> int:
+        """The number of writes that the table has had."""
+        return state_of(self._root).version
+
+    def merged_since(self, version: int) -> DataFrame | None:
+        """The stored rows of the keys merged after ``version``. None unless there were merges since, and only those."""
+        state = state_of(self._root)
+        deltas, write_count = _base_and_deltas(state)[1], state.version - version
+        if not 0 < write_count <= len(deltas):
+            return None
+        rows = self._scan(state, deltas[-write_count:])
+        return (_newest_rows(rows, state.notes["key"]) if write_count > 1 else rows).drop("commit")
+
     def high_water_mark(self) -> datetime | None:
         """The latest ``ingestion_timestamp`` in the table, if any. Every write notes it, so no row is read."""
         loaded_until = state_of(self._root).notes.get("loaded_until")

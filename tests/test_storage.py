@@ -31,6 +31,30 @@ def test_later_merges_win_and_nothing_is_deleted(spark, table):
     assert table.high_water_mark() == day(4)
 
 
+def test_the_rows_merged_since_a_version_are_known_until_the_table_is_rewritten(spark, table):
+    table.merge(frame(spark, [("b", 2, day(3))], SCHEMA), ["key"])
+    version = table.version()
+    table.merge(frame(spark, [("a", 2, day(3)), (None, 2, day(3))], SCHEMA), ["key"])
+    table.merge(frame(spark, [("a", 3, day(4)), ("a", 3, day(4))], SCHEMA), ["key"])
+    assert tuples(table.merged_since(version), "key", "value") == [(None, 2), ("a", 3), ("a", 3)]
+    table.compact()
+    table.merge(frame(spark, [("c", 1, day(5))], SCHEMA), ["key"])
+    assert table.merged_since(version) is None
+
+
+def test_the_rare_rows_of_a_sparse_slot_are_found_without_scanning_the_others(spark, capsys):
+    slot, schema = scratch.SparseSlot(spark, "note"), "key string, note string"
+    assert tuples(slot.store(frame(spark, [], schema))[0]) == []
+    rows = [(None, None), ("a", None), ("a", None), ("b", "rare")]
+    stored, count = slot.store(frame(spark, rows, schema), F.count("note"))
+    assert (tuples(stored), count) == (rows, 1)
+    stored.where("note is not null").explain()
+    (scan,) = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert "PartitionFilters: []" not in scan
+    assert tuples(slot.extend(frame(spark, [("c", None)], schema))) == [*rows, ("c", None)]
+    assert tuples(slot.filled_rows()) == [("b", "rare")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     failing = table.read().withColumn("value", F.raise_error(F.col("key")).cast("int")).dropna(subset="key")
