@@ -7,6 +7,7 @@ the load. That mark lives in the fact itself: a stopped merge has moved nothing,
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,18 @@ from issuemill.operators.combine import lookup
 from issuemill.operators.ranking import greatest_per_group
 from issuemill.session import concurrently
 from issuemill.sources.bronze import BRONZE_SCHEMA, Bronze
-from issuemill.sources.scratch import materialize, materialize_with
+from issuemill.sources.scratch import SparseSlot, materialize, materialize_with
 from issuemill.sources.tables import Table
 from issuemill.sources.warehouse import Warehouse
 
 
+class NewIssues(NamedTuple):
+    """The ``current`` issues among the rows loaded after ``mark``."""
+
+    mark: datetime | None
+    current: DataFrame
+
+
 def fact_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.gold(f"fact_{entity.name}")
 
@@ -33,13 +41,19 @@ def set_aside_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.audit(f"{entity.name}_without_id", f"{entity.key} string, {BRONZE_SCHEMA}")
 
 
-def merge_issues(warehouse: Warehouse, bronze: Bronze) -> None:
+def new_issues(warehouse: Warehouse, bronze: Bronze) -> NewIssues:
+    """Parse the issues that the fact lacks. A run of both merges over ``bronze`` gives them to each as ``parsed``."""
+    mark = fact_table(warehouse, ISSUES).high_water_mark()
+    return NewIssues(mark, _unmerged(warehouse, bronze, ISSUES, facts.ISSUE_INPUTS))
+
+
+def merge_issues(warehouse: Warehouse, bronze: Bronze, parsed: NewIssues | None = None) -> None:
     """Merge the newly loaded issues."""
-    issues = _unmerged(warehouse, bronze, ISSUES, facts.ISSUE_INPUTS)
+    issues = (parsed or new_issues(warehouse, bronze)).current
     fact_table(warehouse, ISSUES).merge(facts.issue_facts(issues), [ISSUES.key])
 
 
-def merge_comments(warehouse: Warehouse, bronze: Bronze) -> None:
+def merge_comments(warehouse: Warehouse, bronze: Bronze, parsed: NewIssues | None = None) -> None:
     """Merge the newly loaded comments, each resolved against the present URLs of all issues in ``bronze``.
 
     A comment that comes before its issue stays an orphan until it is loaded again, or a repair or a build runs.
@@ -47,16 +61,23 @@ def merge_comments(warehouse: Warehouse, bronze: Bronze) -> None:
     comments, issues = concurrently(
         warehouse.spark,
         partial(_unmerged, warehouse, bronze, COMMENTS, facts.COMMENT_INPUTS),
-        partial(issue_urls, warehouse, bronze),
+        partial(issue_urls, warehouse, bronze, parsed),
     )
     fact_table(warehouse, COMMENTS).merge(facts.comment_facts(comments, issues), [COMMENTS.key])
 
 
-def issue_urls(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
-    """The present ``issue_url`` of every issue, from a stored list into which only newly loaded issues are merged."""
-    table = warehouse.state("merged_issue_urls")
-    new = bronze.loaded_after(table.high_water_mark())
-    table.merge(silver.current(new, ISSUES, "issue_url", "ingestion_timestamp"), [ISSUES.key])
+def issue_urls(warehouse: Warehouse, bronze: Bronze, parsed: NewIssues | None = None) -> DataFrame:
+    """The present ``issue_url`` of every issue, from a stored list into which only newly loaded issues are merged.
+
+    Issues that are ``parsed`` already spare it a pass over bronze, if they begin where the list ends.
+    """
+    table, columns = warehouse.state("merged_issue_urls"), ("issue_url", "ingestion_timestamp")
+    mark = table.high_water_mark()
+    if parsed and parsed.mark == mark:
+        new = parsed.current.select(ISSUES.key, *columns)
+    else:
+        new = silver.current(bronze.loaded_after(mark), ISSUES, *columns, slot=SparseSlot(warehouse.spark, "tie"))
+    table.merge(new, [ISSUES.key])
     return table.read()
 
 

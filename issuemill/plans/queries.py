@@ -197,7 +197,9 @@ def facts_schema_evolution(
 
     def merge_both(run_at: datetime) -> None:
         jobs = (merges.merge_issues, merges.merge_comments)
-        concurrently(spark, *(partial(merge, warehouse, bronze.loaded_before(run_at)) for merge in jobs))
+        loaded = bronze.loaded_before(run_at)
+        issues = merges.new_issues(warehouse, loaded)
+        concurrently(spark, *(partial(merge, warehouse, loaded, issues) for merge in jobs))
 
     merge_both(run_times[0])
     for entity in (ISSUES, COMMENTS):
