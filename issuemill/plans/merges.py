@@ -88,10 +88,11 @@ def repair_orphans(warehouse: Warehouse, bronze: Bronze, issues: DataFrame) -> D
     """
     fact = fact_table(warehouse, COMMENTS)
     orphans, oldest_load = materialize_with(
-        fact.read().where(F.col("issue_id").isNull()).drop("issue_id"), F.min("ingestion_timestamp").cast("string")
+        fact.read(where=F.col("issue_id").isNull()).drop("issue_id"), F.min("ingestion_timestamp").cast("string")
     )
     recent = bronze.loaded_since(datetime.fromisoformat(oldest_load) if oldest_load else datetime.max)
-    located = orphans.join(silver.current(recent, COMMENTS, "issue_url"), "comment_id", "left")
+    urls = silver.current(recent, COMMENTS, "issue_url", slot=SparseSlot(warehouse.spark, "tie"))
+    located = orphans.join(urls, "comment_id", "left")
     resolved = materialize(facts.with_issue_id(located, issues))
     is_repaired = F.col("issue_id").isNotNull()
     fact.merge(resolved.where(is_repaired).drop("issue_url"), [COMMENTS.key])

@@ -1,4 +1,4 @@
-"""What the stand-alone merges read, and how they treat odd rows."""
+"""What the stand-alone merges and the repair of orphans read, and how they treat odd rows."""
 
 from issuemill.models import silver
 from issuemill.models.entities import COMMENTS, ISSUES
@@ -30,3 +30,29 @@ def test_comments_find_the_issues_that_only_the_issue_fact_had_merged(spark, war
     merges.merge_issues(warehouse, bronze.loaded_before(day(2)))
     merges.merge_comments(warehouse, bronze, merges.new_issues(warehouse, bronze))
     assert tuples(warehouse.gold("fact_comments").read(), "issue_id") == [("1",)]
+
+
+def test_a_repair_finds_the_remaining_orphans_without_ranking_the_whole_fact(spark, warehouse, written_plans):
+    # Made-up payloads. Some lack an id or a URL, are missing, tie or come twice on purpose.
+    comments = [
+        *loaded(1, comment(20, 9), comment(21, 1), comment(22, 9), comment(23, 9, issue_url=None, body=None), None),
+        *loaded(2, comment(20, 1), comment(21, 2), comment(21, 2), comment(22, 9), comment(24, 9), comment(None, 2)),
+        *loaded(3, comment(24, 1), comment(25, 9)),
+        *loaded(4, comment(25, 1), comment(25, 2)),
+    ]
+    bronze = bronze_of(spark, issues=loaded(1, issue(1)) + loaded(4, issue(2), issue(3, url=None)), comments=comments)
+    for on_day in (2, 3, 4):
+        merges.merge_comments(warehouse, bronze.loaded_before(day(on_day)))
+    issues = merges.issue_urls(warehouse, bronze)
+    written_plans()
+    assert tuples(merges.repair_orphans(warehouse, bronze, issues)) == [
+        ("21", "u/2", "2", True),
+        ("22", "u/9", None, False),
+        ("23", None, None, False),
+        ("25", "u/2", "2", True),
+    ]
+    stored = tuples(warehouse.gold("fact_comments").read(), "comment_id", "issue_id")
+    assert stored == [("20", "1"), ("21", "2"), ("22", None), ("23", None), ("24", "1"), ("25", "2")]
+    search_for_orphans = written_plans().split("== Physical Plan ==")[1]
+    assert "Window" not in search_for_orphans
+    assert search_for_orphans.count("FileScan") == 2
